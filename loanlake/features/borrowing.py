@@ -35,7 +35,7 @@ def monthly_exposure(loans: DataFrame, financials: DataFrame) -> DataFrame:
     )
     salaries = History(financials.select("customer_id", "snapshot_date", "monthly_inhand_salary"), "financials_date")
     salary = F.expr(not_nan("monthly_inhand_salary"))
-    with_salary = asof_join(totals, [salaries], spread_by=None).drop("financials_date")
+    with_salary = asof_join(totals, [salaries], hot=None).drop("financials_date")
     return with_salary.withColumn("debt_service_ratio", F.when(salary > 0, F.col("total_due") / salary))
 
 

@@ -53,8 +53,8 @@ def version_intervals(attributes: DataFrame) -> DataFrame:
 def versions_by_loan_day(raw_loans: DataFrame, attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """The versions in force on each day that the raw loans mention, mid-month days included."""
     ids = conform(raw_loans, {name: LOANS.columns[name] for name in gold.ROW_IDS})
-    loan_days = ids.where("snapshot_date IS NOT NULL").distinct()
-    return gold.look_up(loan_days, gold.attribute_history(attributes), gold.financial_history(financials))
+    histories = gold.attribute_history(attributes), gold.financial_history(financials)
+    return gold.look_up(ids.where("snapshot_date IS NOT NULL").distinct(), *histories, hot=gold.busy_customers(ids))
 
 
 def corrected_encodings(features: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.features import borrowing, customers, repayment
-from loanlake.operators.columns import pick
 from loanlake.plans import gold
 from loanlake.plans.book import LoanBook
 from loanlake.plans.silver import clean_attributes, clean_financials, to_silver
@@ -37,14 +36,14 @@ def asof_join_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan month's most recent clickstream, up to three months old, in place of zeros for a gap."""
     book = LoanBook(spark, data_dir)
     recent = gold.clickstream_history(book.clickstream, max_age_months=3)
-    return gold.zero_fill_clicks(gold.look_up(pick(book.loans, gold.ROW_IDS), recent))
+    return gold.zero_fill_clicks(book.look_up(recent))
 
 
 def corrected_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan type and age flags without the standard encoding's two quirks, marking where they differ."""
     book = LoanBook(spark, data_dir)
     histories = gold.attribute_history(book.attributes), gold.financial_history(book.financials)
-    return customers.corrected_encodings(gold.with_encodings(gold.look_up(pick(book.loans, gold.ROW_IDS), *histories)))
+    return customers.corrected_encodings(gold.with_encodings(book.look_up(*histories)))
 
 
 def ever_delinquent_labels(spark: SparkSession, data_dir: str) -> DataFrame:

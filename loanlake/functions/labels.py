@@ -33,5 +33,9 @@ class LabelDefinition:
         """1 at or above the threshold, else 0, also where the days past due are unknown."""
         return F.when(dpd >= self.dpd, 1).otherwise(0)
 
+    def columns(self) -> dict[str, Column]:
+        """The ``label`` of a silver loan row, and its tag ``label_def``."""
+        return {"label": self.label(F.col("dpd")), "label_def": F.lit(self.name)}
+
 
 DEFAULT_LABEL = LabelDefinition()

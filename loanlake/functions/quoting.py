@@ -33,9 +33,14 @@ def one_of(column: str, values: Iterable[object], data_type: str) -> str:
     return f"{quote(column)} IN ({listed})" if listed else "false"
 
 
+def is_finite(column: str) -> str:
+    """False for NaN and the infinities, and null for null."""
+    return f"abs(double({quote(column)})) < double('inf')"
+
+
 def finite(column: str) -> str:
     """The column as a double, with NaN and the infinities turned into null."""
-    return f"CASE WHEN abs(double({quote(column)})) < double('inf') THEN double({quote(column)}) END"
+    return f"IF({is_finite(column)}, double({quote(column)}), NULL)"
 
 
 def not_nan(column: str) -> str:

@@ -54,10 +54,8 @@ class Horizon:
         return F.col("snapshot_date") >= self.first_scored
 
 
-def behaviour_rows(
-    loans: DataFrame, clickstream: DataFrame, attributes: DataFrame, financials: DataFrame, horizon: Horizon
-) -> DataFrame:
-    """The performing loan months to train on or to score: ids, inputs as of that month, and the ``label``.
+def performing_months(loans: DataFrame, horizon: Horizon) -> DataFrame:
+    """The performing loan months to train on or to score, with their repayment features and ``label``.
 
     The label is 1 if the loan is late in one of the next months, and null while those are not all in yet.
     """
@@ -68,10 +66,12 @@ def behaviour_rows(
     carried = [name for name in gold.LOAN_COLUMNS if name not in ("loan_id", "snapshot_date")]
     history = behaviour_features(labelled, carry=[*carried, "label"])
     is_performing = (F.col("dpd") < LATE_DPD) & (F.col("balance") > 0)
-    eligible = history.where(is_performing & (horizon.is_training() | horizon.is_scored()))
+    return history.where(is_performing & (horizon.is_training() | horizon.is_scored()))
 
-    histories = gold.clickstream_history(clickstream), gold.attribute_history(attributes), gold.financial_history(financials)
-    rows = gold.with_ratios(gold.zero_fill_clicks(gold.look_up(eligible, *histories)))
+
+def model_inputs(months: DataFrame, horizon: Horizon) -> DataFrame:
+    """The ids, label and inputs of performing months that have been given their customer data."""
+    rows = gold.with_ratios(months)
     bounded = {name: F.expr(f"least(greatest({name}, {low}), {high})") for name, (low, high) in BOUNDED_RATIOS.items()}
     months_to_run = F.expr(f"least(greatest(bigint(tenure) - mob, 0), {horizon.months})")
     inputs = rows.withColumns({**bounded, "months_to_run": months_to_run})

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import finite, literal, quote
+from loanlake.functions.quoting import finite, is_finite, literal, quote
 from loanlake.models.inputs import Standardizer, read_parameters, write_parameters
 from loanlake.operators.correlation import pairwise_correlations
 from loanlake.plans.gold import click_features
@@ -32,10 +32,9 @@ def customer_means(clickstream: DataFrame) -> DataFrame:
 
 def _distances(centres: Centres) -> Column:
     """The distances from the array column ``point`` to each centre."""
-    squares = (
-        " + ".join(f"pow(point[{axis}] - {literal(value)}, 2)" for axis, value in enumerate(centre)) for centre in centres
-    )
-    return F.expr(f"array({', '.join(f'sqrt({total})' for total in squares)})")
+    listed = ", ".join(f"array({', '.join(map(literal, centre))})" for centre in centres)
+    squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"transform(array({listed}), centre -> sqrt(aggregate({squares}, 0D, (sum, term) -> sum + term)))")
 
 
 def _with_nearest(points: DataFrame, centres: Centres, name: str = "segment") -> DataFrame:
@@ -108,7 +107,7 @@ def principal_components(clickstream: DataFrame, count: int = 5) -> DataFrame:
     number of features. Each component is signed so that its largest loading is positive.
     """
     features = click_features(clickstream)
-    complete = clickstream.where(" AND ".join(f"{finite(name)} IS NOT NULL" for name in features))
+    complete = clickstream.where(" AND ".join(map(is_finite, features)))
     matrix, usable_rows = np.zeros((len(features), len(features))), 0
     for a, b, usable_rows, correlation in pairwise_correlations(complete, features).collect():
         matrix[a, b] = matrix[b, a] = correlation or 0.0

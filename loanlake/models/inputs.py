@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import finite, literal
+from loanlake.functions.quoting import finite, is_finite, literal, quote
 from loanlake.operators.columns import melt
 from loanlake.sources.filesystem import FileSystem
 
@@ -34,8 +34,8 @@ class Standardizer:
     def expressions(self) -> list[str]:
         """SQL for each standardised input. A missing value, and an input without spread, count as average."""
         return [
-            f"coalesce(({finite(name)} - {literal(mean)}) / {literal(deviation)}, 0D)" if deviation else "0D"
-            for name, mean, deviation in zip(self.columns, self.means, self.deviations)
+            f"IF({is_finite(name)}, ({quote(name)} - {literal(mean)}) * {literal(1 / spread)}, 0D)" if spread else "0D"
+            for name, mean, spread in zip(self.columns, self.means, self.deviations)
         ]
 
     def array(self) -> Column:

@@ -92,8 +92,8 @@ def behaviour_default_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each performing loan's chance of falling 30 days behind within three months, beside the outcome so far."""
     book = LoanBook(spark, data_dir)
     horizon = behaviour.Horizon(FIRST_BEHAVIOUR_SCORE, as_of=book.calendar.last)
-    rows = behaviour.behaviour_rows(book.loans, book.clickstream, book.attributes, book.financials, horizon)
-    rows = materialize(rows, "behaviour-set")
+    months = book.with_customer_data(behaviour.performing_months(book.loans, horizon))
+    rows = materialize(behaviour.model_inputs(months, horizon), "behaviour-set")
     scored = behaviour.fit(rows.where(horizon.is_training())).score(rows.where(horizon.is_scored()))
     return scored.selectExpr("loan_id", "customer_id", "snapshot_date", "label AS outcome", "probability")
 

@@ -32,7 +32,7 @@ class Scorecard:
             return None
         inputs = Standardizer.fit(rows, columns)
         # Spark halves its regParam, and must not rescale the inputs a second time.
-        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=200)
+        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=200)
         fitted = regression.fit(rows.select("label", inputs.vector().alias("features")))
         return cls(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept).save(rows.sparkSession, path)
 

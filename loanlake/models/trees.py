@@ -18,7 +18,7 @@ Learner = RandomForestClassifier | GBTClassifier
 _COLUMNS = {"featuresCol": "_inputs", "predictionCol": "_prediction", "seed": 1}
 
 
-def random_forest(trees: int = 100, depth: int = 6) -> RandomForestClassifier:
+def random_forest(trees: int = 40, depth: int = 6) -> RandomForestClassifier:
     """Large leaves keep the forest's probabilities steady when defaults are few."""
     return RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=20, featureSubsetStrategy="onethird", **_COLUMNS

@@ -43,8 +43,8 @@ CANDIDATES = (
     Candidate("logistic", {"penalty": 0.5}),
     Candidate("logistic", {"penalty": 0.05}),
     Candidate("logistic", {"penalty": 0.005}),
-    Candidate("random_forest", {"trees": 50, "depth": 4}),
-    Candidate("random_forest", {"trees": 50, "depth": 7}),
+    Candidate("random_forest", {"trees": 30, "depth": 4}),
+    Candidate("random_forest", {"trees": 30, "depth": 7}),
     Candidate("boosted_trees", {"trees": 20, "depth": 2}),
 )
 

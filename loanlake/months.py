@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import literal, one_of
+from loanlake.functions.quoting import literal, one_of, quote
 
 
 def parse_date(value: str | date) -> date:
@@ -71,7 +71,9 @@ class Calendar:
 
     def contains(self, column: str = "snapshot_date") -> Column:
         """True on exactly these days. The test is pushed down to file scans and prunes partitions."""
-        return F.expr(one_of(column, self.months, "date"))
+        # Joins add the null test to one side only. Stating it here keeps two uses of a table identical, so
+        # that Spark computes their common part once.
+        return F.expr(f"{quote(column)} IS NOT NULL AND {one_of(column, self.months, 'date')}")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One ``snapshot_date`` row per date, for reports that must also show empty months."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from loanlake.functions.quoting import quote
 from loanlake.operators.columns import union_all
-from loanlake.operators.skew import ROWS_PER_SLOT, SLOT, HotKeys
+from loanlake.operators.skew import SLOT, HotKeys
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,9 @@ def asof_join(
     rows: DataFrame,
     histories: Sequence[History],
     *,
+    hot: HotKeys | None,
     key: str = "customer_id",
     on: str = "snapshot_date",
-    spread_by: Sequence[str] | None,
-    rows_per_slot: int = ROWS_PER_SLOT,
 ) -> DataFrame:
     """Give each row, from every history, its key's latest version dated on or before the row.
 
@@ -41,41 +40,36 @@ def asof_join(
 
     Rows and versions are merged into one timeline per key, along which the last version seen is carried
     forward. That is one shuffle and one sort for any number of histories, and no row is ever paired with
-    more than its match. Hot keys are split by the columns ``spread_by``; pass None if ``rows`` has only one
-    row per key and date.
+    more than its match. The ``hot`` keys get several timelines; pass None only if ``rows`` has a single row
+    per key and date.
     """
-    payloads = [[name for name in history.versions.columns if name not in (key, on)] for history in histories]
+    names = [f"_version_{position}" for position in range(len(histories))]
     probes = rows.selectExpr("*", "true AS _is_probe")
-    versions = union_all(
-        _packed(history.versions, key, on, payload, f"_version_{position}")
-        for position, (history, payload) in enumerate(zip(histories, payloads))
-    )
+    versions = union_all(_packed(history, key, on, name) for history, name in zip(histories, names))
     group = quote(key)
-    if spread_by is not None:
-        hot = HotKeys(rows, [key], rows_per_slot)
-        probes, versions, group = hot.spread(probes, spread_by), hot.replicate(versions), f"{group}, {SLOT}"
+    if hot:
+        probes, versions, group = hot.spread(probes), hot.replicate(versions), f"{group}, {SLOT}"
 
+    # On one date, versions sort before the rows that look for them.
     timeline = f"PARTITION BY {group} ORDER BY {quote(on)}, _is_probe ROWS UNBOUNDED PRECEDING"
     kept = [quote(name) for name in rows.columns]
-    carried = [f"last(_version_{n}, true) OVER ({timeline}) AS _match_{n}" for n in range(len(histories))]
+    carried = (f"last({name}, true) OVER ({timeline}) AS {name}" for name in names)
     matched = union_all([probes, versions]).selectExpr(*kept, "_is_probe", *carried).where("_is_probe")
-
-    looked_up = []
-    for position, (history, payload) in enumerate(zip(histories, payloads)):
-        match = f"_match_{position}"
-        fields = {history.date_as: on, **{name: name for name in payload}}
-        for name, field in fields.items():
-            value = f"{match}.{quote(field)}"
-            if history.max_age_months is not None:
-                oldest = f"add_months({quote(on)}, {-history.max_age_months})"
-                value = f"CASE WHEN {match}.{quote(on)} >= {oldest} THEN {value} END"
-            looked_up.append(f"{value} AS {quote(name)}")
-    return matched.selectExpr(*kept, *looked_up)
+    recent = matched.selectExpr(*kept, *(_if_recent(history, on, name) for history, name in zip(histories, names)))
+    return recent.selectExpr(*kept, *(f"{name}.*" for name in names))
 
 
-def _packed(versions: DataFrame, key: str, on: str, payload: Sequence[str], name: str) -> DataFrame:
+def _packed(history: History, key: str, on: str, name: str) -> DataFrame:
     """Each version as one struct, so that a null field is not filled in from an older version."""
-    fields = ", ".join(map(quote, [on, *payload]))
-    return versions.where(f"{quote(key)} IS NOT NULL AND {quote(on)} IS NOT NULL").selectExpr(
+    values = [quote(column) for column in history.versions.columns if column not in (key, on)]
+    fields = ", ".join([f"{quote(on)} AS {quote(history.date_as)}", *values])
+    return history.versions.where(f"{quote(key)} IS NOT NULL AND {quote(on)} IS NOT NULL").selectExpr(
         quote(key), quote(on), "false AS _is_probe", f"struct({fields}) AS {name}"
     )
+
+
+def _if_recent(history: History, on: str, name: str) -> str:
+    if history.max_age_months is None:
+        return name
+    oldest = f"add_months({quote(on)}, {-history.max_age_months})"
+    return f"IF({name}.{quote(history.date_as)} >= {oldest}, {name}, NULL) AS {name}"

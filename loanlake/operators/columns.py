@@ -47,11 +47,9 @@ def _converted(name: str, current: str, wanted: str) -> str:
     column = quote(name)
     if wanted == "string":
         return f"nullif(string({column}), '')"
-    converted = f"try_cast({column} AS {wanted})"
-    if current == "string" and wanted in ("int", "bigint"):
-        without_fraction = rf"regexp_replace({column}, r'\.[0-9]*\s*\z', '')"
-        return f"coalesce({converted}, try_cast({without_fraction} AS {wanted}))"
-    return converted
+    if current == "string" and wanted == "int":
+        column = f"try_cast({column} AS double)"
+    return f"try_cast({column} AS {wanted})"
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], value: Callable[[str], str]) -> DataFrame:

@@ -22,9 +22,16 @@ MAX_HOT_KEYS = 10_000
 
 
 class HotKeys:
-    """The most common values of ``keys`` in ``rows``, each with the number of slots it is split into."""
+    """The most common values of ``keys``, each with the number of slots it is split into.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slot: int = ROWS_PER_SLOT):
+    The counts decide only how even the work is, never its result. So ``rows`` may be a cheaper stand-in for
+    the table to be split, such as its raw source. ``spread_by`` names columns that vary within one key.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_slot: int = ROWS_PER_SLOT
+    ):
+        self._spread_by = ", ".join(map(quote, spread_by))
         self._copies = [f"_hot_{position}" for position in range(len(keys))]
         self._match = F.expr(" AND ".join(f"{quote(key)} <=> {copy}" for key, copy in zip(keys, self._copies)))
         counts = rows.groupBy(*map(quote, keys)).count().toDF(*self._copies, "_rows")
@@ -35,9 +42,9 @@ class HotKeys:
             .selectExpr(*self._copies, f"int(least(ceil(_rows / {rows_per_slot}), {MAX_SLOTS})) AS _slots")
         )
 
-    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Put each row in one slot of its key, chosen by a hash of ``by``, so that retries choose alike."""
-        return self._with_slot(rows, f"int(pmod(xxhash64({', '.join(map(quote, by))}), coalesce(_slots, 1)))")
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one slot of its key. A hash chooses it, so that a retried task chooses alike."""
+        return self._with_slot(rows, f"int(pmod(xxhash64({self._spread_by}), coalesce(_slots, 1)))")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every slot of its key."""
@@ -59,9 +66,9 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
-    ``spread_by`` names columns that vary among the rows of one key. Null keys never match, as in any join.
+    Null keys never match, as in any join, but are spread like any other hot key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    hot = HotKeys(rows, keys, rows_per_slot)
-    return hot.spread(rows, spread_by).join(hot.replicate(lookup), [*keys, SLOT], how).drop(SLOT)
+    hot = HotKeys(rows, keys, spread_by, rows_per_slot)
+    return hot.spread(rows).join(hot.replicate(lookup), [*keys, SLOT], how).drop(SLOT)

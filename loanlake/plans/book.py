@@ -5,17 +5,28 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import DEFAULT_CALENDAR, Calendar
-from loanlake.plans.gold import build_labels, derive_features, join_customer_data, with_encodings
+from loanlake.operators.asof import History
+from loanlake.operators.columns import pick
+from loanlake.operators.skew import HotKeys
+from loanlake.operators.timeline import loan_months, timeline
+from loanlake.plans import gold
 from loanlake.plans.silver import to_silver
-from loanlake.plans.training import join_labels, join_later_labels
+from loanlake.plans.training import origination_columns
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Source, read_table
 
+_HAS_IDS = "loan_id IS NOT NULL AND customer_id IS NOT NULL"
+
 
 class LoanBook:
-    """The layers over a folder of raw Parquet tables, by the same rules as the stored ones."""
+    """The layers over a folder of raw Parquet tables, by the same rules as the stored ones.
+
+    Reducing the loans to one row per month is the costliest step, so each view goes through it only once:
+    labels are read off the loan rows before these get their features, where the stored tables need a join.
+    """
 
     def __init__(
         self,
@@ -28,9 +39,12 @@ class LoanBook:
         self.data_dir = data_dir
         self.calendar = calendar
         self.definition = definition
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     def raw(self, source: Source) -> DataFrame:
         """Every row of a source, on any date."""
@@ -59,19 +73,34 @@ class LoanBook:
     def financials(self) -> DataFrame:
         return self.silver(FINANCIALS)
 
-    def with_customer_data(self, loans: DataFrame) -> DataFrame:
-        return join_customer_data(loans, self.clickstream, self.attributes, self.financials)
+    @cached_property
+    def _busy_customers(self) -> HotKeys:
+        return gold.busy_customers(self.landed(LOANS))
+
+    def look_up(self, *histories: History) -> DataFrame:
+        """The ids of each silver loan row with what the histories knew about its customer on its date."""
+        return gold.look_up(pick(self.loans, gold.ROW_IDS), *histories, hot=self._busy_customers)
+
+    def with_customer_data(self, loans: DataFrame | None = None) -> DataFrame:
+        """The given rows of this book's loans, or all, with their clickstream, attributes and financials."""
+        loans = pick(self.loans, gold.LOAN_COLUMNS) if loans is None else loans
+        return gold.join_customer_data(loans, self.clickstream, self.attributes, self.financials, self._busy_customers)
 
     def features(self) -> DataFrame:
-        return derive_features(self.with_customer_data(self.loans))
+        return gold.derive_features(self.with_customer_data())
 
     def labels(self) -> DataFrame:
-        return build_labels(self.loans, self.definition)
+        return gold.build_labels(self.loans, self.definition)
 
     def training_set(self) -> DataFrame:
-        observed = self.with_customer_data(self.loans.where(self.definition.observed()))
-        return join_labels(derive_features(observed), self.labels(), self.definition)
+        observed = pick(self.loans.where(self.definition.observed()).where(_HAS_IDS), gold.LOAN_COLUMNS)
+        return gold.derive_features(self.with_customer_data(observed)).withColumns(self.definition.columns())
 
     def origination_set(self) -> DataFrame:
-        opened = self.with_customer_data(self.loans.where("mob = 0"))
-        return join_later_labels(with_encodings(opened), self.labels(), self.definition)
+        mob, labels = self.definition.mob, self.definition.columns()
+        label_month = timeline("loan_id", "customer_id").rangeBetween(mob, mob)
+        labels["label"] = F.max(F.when(self.definition.observed(), labels["label"])).over(label_month)
+        both_ends = loan_months(self.loans.where(f"mob IN (0, {mob}) AND {_HAS_IDS}"))
+        openings = both_ends.withColumns(labels).where("mob = 0 AND label IS NOT NULL")
+        features = self.with_customer_data(pick(openings, [*gold.ROW_IDS, "tenure", "loan_amt", *labels]))
+        return origination_columns(gold.with_encodings(features), self.definition)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from loanlake.functions.ratios import guarded_ratio, pairwise_products, product_
 from loanlake.months import Calendar
 from loanlake.operators.asof import History, asof_join
 from loanlake.operators.columns import pick, with_prefix
+from loanlake.operators.skew import HotKeys
 from loanlake.plans.datamart import Datamart
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FEATURE_PREFIX, FINANCIALS, LOANS
 
@@ -64,9 +67,17 @@ def clickstream_history(clickstream: DataFrame, max_age_months: int = 0) -> Hist
     return History(clickstream, "clickstream_date", max_age_months)
 
 
-def look_up(loans: DataFrame, *histories: History) -> DataFrame:
-    """Attach to each loan row what the histories knew about its customer on its date."""
-    return asof_join(loans, histories, spread_by=["loan_id"])
+def busy_customers(loans: DataFrame) -> HotKeys:
+    """The customers whose loans have to be dealt out over several tasks."""
+    return HotKeys(loans, ["customer_id"], spread_by=["loan_id"])
+
+
+def look_up(loans: DataFrame, *histories: History, hot: HotKeys | None = None) -> DataFrame:
+    """Attach to each loan row what the histories knew about its customer on its date.
+
+    Where ``loans`` are costly to compute, pass the ``busy_customers`` of their raw source as ``hot``.
+    """
+    return asof_join(loans, histories, hot=hot or busy_customers(loans))
 
 
 def zero_fill_clicks(rows: DataFrame) -> DataFrame:
@@ -75,16 +86,11 @@ def zero_fill_clicks(rows: DataFrame) -> DataFrame:
 
 
 def join_customer_data(
-    loans: DataFrame, clickstream: DataFrame, attributes: DataFrame, financials: DataFrame
+    loans: DataFrame, clickstream: DataFrame, attributes: DataFrame, financials: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Each silver loan row with that month's clickstream and the customer's latest versions up to its date."""
-    joined = look_up(
-        pick(loans, LOAN_COLUMNS),
-        clickstream_history(clickstream),
-        attribute_history(attributes),
-        financial_history(financials),
-    )
-    return zero_fill_clicks(joined.drop("clickstream_date", "attributes_date", "financials_date"))
+    """Each loan row with that month's clickstream and the customer's latest versions up to its date."""
+    histories = clickstream_history(clickstream), attribute_history(attributes), financial_history(financials)
+    return zero_fill_clicks(look_up(loans, *histories, hot=hot).drop(*(history.date_as for history in histories)))
 
 
 def with_loan_type_flags(rows: DataFrame, trim: bool = False) -> DataFrame:
@@ -134,37 +140,23 @@ def with_packed_lists(features: DataFrame) -> DataFrame:
 
 def build_labels(loans: DataFrame, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
     """One label per silver loan row at the definition's month on book. Repaid arrears do not count."""
-    return loans.where(definition.observed()).select(
-        "loan_id",
-        "customer_id",
-        definition.label(F.col("dpd")).alias("label"),
-        F.lit(definition.name).alias("label_def"),
-        "snapshot_date",
-    )
+    labelled = loans.where(definition.observed()).withColumns(definition.columns())
+    return pick(labelled, ["loan_id", "customer_id", "label", "label_def", "snapshot_date"])
 
 
-def join_stored_customer_data(mart: Datamart, loans: DataFrame, calendar: Calendar) -> DataFrame:
-    """``join_customer_data`` against the stored silver tables, for loan rows dated within the calendar.
+def publish_features(mart: Datamart, calendar: Calendar) -> None:
+    """Rebuild the calendar's months of the feature store from the stored silver tables.
 
-    History is read from its beginning, because a version stays valid however old it is.
+    Customer history is read from its beginning, because a version stays valid however old it is.
     """
-    known = F.col("snapshot_date") <= calendar.last
+    known = F.col("snapshot_date") <= max(calendar, default=date.min)
+    loans, clickstream = (mart.silver(source).read(calendar) for source in (LOANS, CLICKSTREAM))
     attributes, financials = (mart.silver(source).read().where(known) for source in (ATTRIBUTES, FINANCIALS))
-    return join_customer_data(loans, mart.silver(CLICKSTREAM).read(calendar), attributes, financials)
-
-
-def publish_features(mart: Datamart, calendar: Calendar) -> None:
-    """Rebuild the calendar's months of the feature store from the stored silver tables."""
-    if calendar:
-        joined = join_stored_customer_data(mart, mart.silver(LOANS).read(calendar), calendar)
-        mart.features().overwrite(joined, calendar, finish=derive_features)
-
-
-def write_labels(mart: Datamart, loans: DataFrame, calendar: Calendar, definition: LabelDefinition) -> None:
-    """Replace the calendar's months of one definition by the labels of the given silver loan rows."""
-    mart.labels(definition).overwrite(build_labels(loans, definition).drop("label_def"), calendar)
+    joined = join_customer_data(pick(loans, LOAN_COLUMNS), clickstream, attributes, financials)
+    mart.features().overwrite(joined, calendar, finish=derive_features)
 
 
 def publish_labels(mart: Datamart, calendar: Calendar, definition: LabelDefinition = DEFAULT_LABEL) -> None:
     """Rebuild the calendar's months of one definition from the stored silver loans."""
-    write_labels(mart, mart.silver(LOANS).read(calendar), calendar, definition)
+    labels = build_labels(mart.silver(LOANS).read(calendar), definition)
+    mart.labels(definition).overwrite(labels.drop("label_def"), calendar)

@@ -174,19 +174,19 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_join_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute version that each silver loan row sees."""
     book = LoanBook(spark, data_dir)
-    return gold.look_up(pick(book.loans, gold.ROW_IDS), gold.attribute_history(book.attributes))
+    return book.look_up(gold.attribute_history(book.attributes))
 
 
 def asof_join_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial version that each silver loan row sees."""
     book = LoanBook(spark, data_dir)
-    return gold.look_up(pick(book.loans, gold.ROW_IDS), gold.financial_history(book.financials))
+    return book.look_up(gold.financial_history(book.financials))
 
 
 def left_join_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver loan row with its customer's clickstream of that very month, null without one."""
     book = LoanBook(spark, data_dir)
-    return gold.look_up(pick(book.loans, gold.ROW_IDS), gold.clickstream_history(book.clickstream))
+    return book.look_up(gold.clickstream_history(book.clickstream))
 
 
 def fill_feature_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +196,7 @@ def fill_feature_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store's looked-up columns in their order, before anything is derived from them."""
-    book = LoanBook(spark, data_dir)
-    return book.with_customer_data(book.loans)
+    return LoanBook(spark, data_dir).with_customer_data()
 
 
 def split_loan_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.encodings import LOAN_KINDS, AgeBands, loan_type_column
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
+from loanlake.functions.quoting import quote
 from loanlake.operators.columns import pick, union_all
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import ATTRIBUTE_COLUMNS, FINANCIAL_COLUMNS, ROW_IDS, click_features
@@ -27,28 +28,30 @@ def join_labels(features: DataFrame, labels: DataFrame, definition: LabelDefinit
     return pick(joined, [*features.columns, "label", "label_def"])
 
 
-def join_later_labels(
-    features: DataFrame, labels: DataFrame, definition: LabelDefinition = DEFAULT_LABEL
-) -> DataFrame:
-    """Each label with what was known when its loan started, leaving out everything about repayment.
-
-    A loan whose first row is missing, or that has changed customer since, is left out.
-    """
+def origination_columns(labelled_openings: DataFrame, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
+    """Of labelled feature rows at month 0, the ids and dates, the label and all that is not about repayment."""
     inputs = [
         "tenure",
         "loan_amt",
-        *click_features(features),
+        *click_features(labelled_openings),
         *ATTRIBUTE_COLUMNS,
         *FINANCIAL_COLUMNS,
         *map(loan_type_column, LOAN_KINDS),
         *AgeBands().columns,
     ]
-    outcomes = labels.withColumns(
-        {"label_date": F.col("snapshot_date"), "snapshot_date": F.add_months("snapshot_date", -definition.mob)}
-    )
-    joined = features.where("mob = 0").join(outcomes, list(ROW_IDS))
-    columns = ["loan_id", "customer_id", "feature_date", "label_date", *inputs, "label", "label_def"]
-    return pick(joined.withColumnRenamed("snapshot_date", "feature_date"), columns)
+    dates = ["snapshot_date AS feature_date", f"add_months(snapshot_date, {definition.mob}) AS label_date"]
+    return labelled_openings.selectExpr("loan_id", "customer_id", *dates, *map(quote, inputs), "label", "label_def")
+
+
+def join_later_labels(
+    features: DataFrame, labels: DataFrame, definition: LabelDefinition = DEFAULT_LABEL
+) -> DataFrame:
+    """Each label with what was known when its loan started.
+
+    A loan whose first row is missing, or that has changed customer since, is left out.
+    """
+    backdated = labels.withColumn("snapshot_date", F.add_months("snapshot_date", -definition.mob))
+    return origination_columns(features.where("mob = 0").join(backdated, list(ROW_IDS)), definition)
 
 
 def read_training_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
@@ -56,6 +59,11 @@ def read_training_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABE
     return join_labels(mart.features().read(), mart.read_labels(definition), definition)
 
 
+def read_origination_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
+    """The stored labels of one definition joined to the stored features of their loans' first months."""
+    return join_later_labels(mart.features().read(), mart.read_labels(definition), definition)
+
+
 def preview(tables: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
     """The first few rows by key of each named table, each row as one JSON object."""
     return union_all(_first_rows(name, rows, count) for name, (rows, count) in tables.items())

@@ -25,7 +25,7 @@ def join_coverage(
         return History(table.select(*_KEY).distinct(), f"{name}_date", max_age_months)
 
     histories = [dates(attributes, "attributes"), dates(financials, "financials"), dates(clickstream, "clickstream", 0)]
-    matched = asof_join(loans.groupBy(*_KEY).count(), histories, spread_by=None)
+    matched = asof_join(loans.groupBy(*_KEY).count(), histories, hot=None)
 
     def rows_with(*names: str) -> str:
         return f"sum(IF({' AND '.join(f'{name}_date IS NOT NULL' for name in names)}, count, 0))"
@@ -50,16 +50,15 @@ def unmatched_customers(loans: DataFrame, attributes: DataFrame, financials: Dat
         [
             attributes.selectExpr("customer_id", "true AS in_attributes"),
             financials.selectExpr("customer_id", "true AS in_financials"),
-            loans.selectExpr("customer_id", "loan_id", "true AS in_loans"),
         ]
     )
-    customers = sightings.where("customer_id != ''").groupBy("customer_id").agg(
-        F.expr("count(in_attributes) > 0 AS has_attributes"),
-        F.expr("count(in_financials) > 0 AS has_financials"),
-        F.expr("count(in_loans) AS loan_rows"),
-        F.expr("count(DISTINCT loan_id) AS loans"),
+    known = sightings.where("customer_id != ''").groupBy("customer_id").agg(
+        F.expr("count(in_attributes) > 0 AS has_attributes"), F.expr("count(in_financials) > 0 AS has_financials")
     )
-    spelled = customers.withColumn("plain_id", ascii_upper(F.trim("customer_id")))
-    is_complete = F.col("has_attributes") & F.col("has_financials")
-    likely = spelled.where(is_complete).groupBy("plain_id").agg(F.min("customer_id").alias("likely_id"))
-    return spelled.where(~is_complete & (F.col("loan_rows") > 0)).join(likely, "plain_id", "left").drop("plain_id")
+    borrowers = loans.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+        F.expr("count(*) AS loan_rows"), F.expr("count(DISTINCT loan_id) AS loans")
+    )
+    is_complete, plain_id = "has_attributes AND has_financials", ascii_upper(F.trim("customer_id"))
+    unmatched = known.join(borrowers, "customer_id", "right").fillna(False).where(f"NOT ({is_complete})")
+    likely = known.where(is_complete).groupBy(plain_id.alias("plain_id")).agg(F.min("customer_id").alias("likely_id"))
+    return unmatched.withColumn("plain_id", plain_id).join(likely, "plain_id", "left").drop("plain_id")

@@ -56,7 +56,7 @@ def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a source delivers more than once, telling plain copies from rows that disagree."""
     book = LoanBook(spark, data_dir)
-    return union_all(sources.repeated_keys(source, book.raw(source)) for source in SOURCES)
+    return union_all(run_together(spark, lambda source: sources.repeated_keys(source, book.raw(source)), SOURCES))
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def feature_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month of the second year has moved from the first year, feature by feature."""
     book = LoanBook(spark, data_dir)
-    features = book.with_customer_data(book.loans)
+    features = book.with_customer_data()
     columns = [*DRIFT_FEATURES, *click_features(features)]
     watched = materialize(pick(features, ["snapshot_date", *columns]), "drift-features")
     return distributions.drift(watched, columns, shift_months(book.calendar.first, BASELINE_MONTHS))

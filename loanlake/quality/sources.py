@@ -15,6 +15,7 @@ from loanlake.operators.columns import conform, union_all
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.silver import NumberRule, silver_types
 from loanlake.sources.catalog import Source
+from loanlake.workspace import materialize
 
 VERDICTS = ("no_date", "outside_range", "not_month_start", "no_id", "accepted")
 OUTCOMES = ("missing", "unreadable", "out_of_range", "kept")
@@ -66,19 +67,23 @@ def quarantine(mart: Datamart, source: Source, raw: DataFrame, calendar: Calenda
 def repeated_keys(source: Source, raw: DataFrame) -> DataFrame:
     """The keys that have several raw rows: how many, how many different ones, and in which columns."""
     keyed = raw.where(has_text(F.col(source.id_column)) & F.col("snapshot_date").isNotNull())
-    variants = keyed.groupBy(*map(quote, raw.columns)).agg(F.count("*").alias("_copies"))
-    differing = ", ".join(
-        f"IF(min({quote(name)}) != max({quote(name)}) OR count({quote(name)}) NOT IN (0, count(*)), {literal(name)}, NULL)"
-        for name in raw.columns
-        if name not in source.key
-    )
+    # Few keys repeat, and only their rows are worth comparing. Once the keys are stored, Spark knows their
+    # size: it broadcasts them if they are few, and otherwise can split a hot key's side of the join.
+    repeated = materialize(keyed.groupBy(*source.key).count().where("count > 1").drop("count"), "repeated-keys")
+    rows = keyed.join(repeated, list(source.key), "left_semi")
+    variants = rows.groupBy(*map(quote, raw.columns)).agg(F.count("*").alias("_copies"))
+
+    def if_differing(name: str) -> str:
+        column = quote(name)
+        return f"IF(min({column}) != max({column}) OR count({column}) NOT IN (0, count(*)), {literal(name)}, NULL)"
+
+    differing = ", ".join(if_differing(name) for name in raw.columns if name not in source.key)
     per_key = variants.groupBy(*source.key).agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("variants"),
         F.expr(f"concat_ws(',', {differing}) AS differing_columns"),
     )
-    repeated = per_key.where("row_count > 1").withColumnRenamed(source.id_column, "key_id")
-    return repeated.selectExpr(f"{literal(source.table)} AS source", "*")
+    return per_key.withColumnRenamed(source.id_column, "key_id").selectExpr(f"{literal(source.table)} AS source", "*")
 
 
 def cleaning_outcomes(source: Source, raw: DataFrame, rules: Mapping[str, NumberRule]) -> DataFrame:

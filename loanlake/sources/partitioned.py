@@ -121,8 +121,9 @@ class PartitionedTable:
         finish: Transform | None = None,
     ) -> None:
         wanted = one_of(self.partition_by, partitions, dict(rows.dtypes)[self.partition_by])
-        # A rebalance gathers small partitions into few files and splits large ones over many tasks.
-        rows = rows.where(wanted).hint("rebalance", *self._levels)
+        # A rebalance gathers small partitions into few files and splits large ones over many tasks. The sort
+        # is the one that the writer needs anyway, done before ``finish`` widens the rows.
+        rows = rows.where(wanted).hint("rebalance", *self._levels).sortWithinPartitions(*self._levels)
         rows = self._in_table_layout(finish(rows) if finish else rows, types or {})
 
         old_files = {folder: self._files.any_data_file(folder) for folder in self._leaf_folders(partitions)}
