@@ -26,9 +26,9 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, in order and of the same types, and the same rows, repeats included."""
-    left, right = actual.toArrow(), expected if isinstance(expected, pa.Table) else expected.toArrow()
+    left, right = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
     assert _layout(left) == _layout(right)
     assert left.num_rows == right.num_rows
     for got, wanted in zip(_sorted_rows(left), _sorted_rows(right)):
