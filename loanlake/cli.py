@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def find_queries() -> dict[str, Query]:
     }
 
 
-def _date(text: str):
+def _date(text: str) -> date:
     try:
         return parse_date(text)
     except ValueError as error:
@@ -67,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--start", type=_date, default=DEFAULT_START)
     full.add_argument("--end", type=_date, default=DEFAULT_END)
     full.add_argument("--resume", action="store_true", help="redo only what an earlier attempt left unfinished")
-    full.add_argument("--gold-months-per-commit", type=int, metavar="N", help="write the gold tables N months at a time")
+    full.add_argument("--gold-months-per-commit", type=int, metavar="N", help="write gold N months at a time")
 
     monthly = commands.add_parser("monthly", parents=[store], help="add or redo one month")
     monthly.add_argument("--date", type=_date, required=True, help="the first day of the month")

@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.features import borrowing, customers, repayment
 from loanlake.plans import gold
 from loanlake.plans.book import LoanBook
+from loanlake.plans.datamart import Datamart
 from loanlake.plans.silver import clean_attributes, clean_financials, to_silver
 from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, LOANS
-from loanlake.workspace import save, scratch_folder
 
 
 def latest_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's latest attributes and financials as the lookup table for scoring."""
     book = LoanBook(spark, data_dir)
     attributes, financials = clean_attributes(book.landed(ATTRIBUTES)), clean_financials(book.landed(FINANCIALS))
-    return save(customers.latest_profile(attributes, financials), scratch_folder(spark, "customer-profile"))
+    return Datamart.scratch(spark).replace("lookups/customer_profile", customers.latest_profile(attributes, financials))
 
 
 def customer_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the attribute history with validity intervals, a row for each real change."""
     intervals = customers.version_intervals(LoanBook(spark, data_dir).attributes)
-    return save(intervals, scratch_folder(spark, "attribute-history"))
+    return Datamart.scratch(spark).replace("gold/attribute_history", intervals)
 
 
 def asof_join_any_date(spark: SparkSession, data_dir: str) -> DataFrame:

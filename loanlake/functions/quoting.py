@@ -27,6 +27,11 @@ def literal(value: str | int | float | date) -> str:
     return str(int(value))
 
 
+def doubles(values: Iterable[float]) -> str:
+    """A constant array of doubles."""
+    return f"CAST(array({', '.join(literal(float(value)) for value in values)}) AS ARRAY<DOUBLE>)"
+
+
 def one_of(column: str, values: Iterable[object], data_type: str) -> str:
     """A test for membership in ``values``, which is false for an empty list."""
     listed = ", ".join(f"CAST({literal(str(value))} AS {data_type})" for value in values)

@@ -44,10 +44,10 @@ def unusual_records(financials: DataFrame, extreme: float = EXTREME) -> DataFram
     """
     pieces = F.array_remove(split_loan_types(F.col("type_of_loan"), trim=True), "")
     listed = F.when(~F.col("type_of_loan").isin(UNKNOWN, ""), F.size(pieces))
-    quartiles = financials.selectExpr(*(f"percentile_approx({value}, array(0.25, 0.5, 0.75))" for value in MEASURES.values()))
+    quartiles = [f"percentile_approx({value}, array(0.25, 0.5, 0.75))" for value in MEASURES.values()]
 
     deviations = {}
-    for (name, value), found in zip(MEASURES.items(), quartiles.first()):
+    for (name, value), found in zip(MEASURES.items(), financials.selectExpr(*quartiles).first()):
         low, median, high = found or (0.0, 0.0, 0.0)
         scale = max((high - low) / _NORMAL_IQR, _MIN_DEVIATION)
         deviations[f"extreme_{name}"] = f"abs({value} - {literal(median)}) / {literal(scale)}"

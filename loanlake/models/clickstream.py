@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import finite, is_finite, literal, quote
+from loanlake.functions.quoting import doubles, finite, is_finite, quote
 from loanlake.models.inputs import Standardizer, read_parameters, write_parameters
 from loanlake.operators.correlation import pairwise_correlations
 from loanlake.plans.gold import click_features
@@ -27,12 +27,13 @@ SAME_POINT = 1e-9
 def customer_means(clickstream: DataFrame) -> DataFrame:
     """Each customer's ``months_seen`` and the mean of every feature over its finite values."""
     means = (F.expr(f"avg({finite(name)}) AS {quote(name)}") for name in click_features(clickstream))
-    return clickstream.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("months_seen"), *means)
+    by_customer = clickstream.where("customer_id IS NOT NULL").groupBy("customer_id")
+    return by_customer.agg(F.count("*").alias("months_seen"), *means)
 
 
 def _distances(centres: Centres) -> Column:
     """The distances from the array column ``point`` to each centre."""
-    listed = ", ".join(f"array({', '.join(map(literal, centre))})" for centre in centres)
+    listed = ", ".join(map(doubles, centres))
     squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
     return F.expr(f"transform(array({listed}), centre -> sqrt(aggregate({squares}, 0D, (sum, term) -> sum + term)))")
 
@@ -76,18 +77,19 @@ def find_segments(clickstream: DataFrame, count: int = 4) -> tuple[Segments, Dat
     if points.isEmpty():
         return Segments(inputs, []), points.selectExpr("customer_id", "months_seen", "0 AS segment", "0D AS distance")
 
-    kmeans = KMeans(k=count, seed=1, tol=0.01, maxIter=50).fit(points.select(array_to_vector("point").alias("features")))
+    vectors = points.select(array_to_vector("point").alias("features"))
+    kmeans = KMeans(k=count, seed=1, tol=0.01, maxIter=50).fit(vectors)
     seeds = [centre.tolist() for centre in kmeans.clusterCenters()]
     while True:
         means = _member_means(points, seeds)
-        members = _with_nearest(_with_nearest(points, seeds), means, "nearest")
-        members = members.withColumn("distance", F.expr("distances[segment]"))
         if len(means) < len(seeds):
             seeds = means
             continue
-        unsettled, (distance, outlier) = members.selectExpr("avg(int(nearest != segment))", "max((distance, point))").first()
-        if len(means) < count and distance > SAME_POINT:
-            seeds = [*means, outlier]
+        members = _with_nearest(_with_nearest(points, seeds), means, "nearest")
+        members = members.withColumn("distance", F.expr("distances[segment]"))
+        unsettled, farthest = members.selectExpr("avg(int(nearest != segment))", "max((distance, point))").first()
+        if len(means) < count and farthest.distance > SAME_POINT:
+            seeds = [*means, farthest.point]
         elif unsettled > UNSETTLED_SHARE:
             seeds = means
         else:
@@ -117,7 +119,8 @@ def principal_components(clickstream: DataFrame, count: int = 5) -> DataFrame:
     leading = np.argsort(-variances, kind="stable")[: count if usable_rows > 1 else 0]
     for component, position in enumerate(leading, start=1):
         vector = vectors[:, position]
-        vector = vector * np.sign(vector[np.argmax(np.abs(vector).round(12))])
+        largest = np.argmax(np.isclose(np.abs(vector), np.abs(vector).max(), rtol=1e-10))
+        vector = vector * np.sign(vector[largest])
         share = max(float(variances[position]), 0.0) / total if total else None
         loadings += [(component, name, float(loading), share) for name, loading in zip(features, vector)]
     schema = "component int, feature string, loading double, variance_share double"

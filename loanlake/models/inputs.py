@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import finite, is_finite, literal, quote
+from loanlake.functions.quoting import doubles, finite, is_finite, quote
 from loanlake.operators.columns import melt
 from loanlake.sources.filesystem import FileSystem
 
@@ -26,20 +26,18 @@ class Standardizer:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Standardizer:
         spread = F.expr("IF(min(value) < max(value), stddev_pop(value), 0D)")
-        values = melt(rows, [], columns, finite).where("value IS NOT NULL")
-        found = {position: stats for position, *stats in values.groupBy("position").agg(F.avg("value"), spread).collect()}
+        by_input = melt(rows, [], columns, finite).where("value IS NOT NULL").groupBy("position")
+        found = {position: stats for position, *stats in by_input.agg(F.avg("value"), spread).collect()}
         stats = [found.get(position, (0.0, 0.0)) for position in range(len(columns))]
         return cls(list(columns), [mean for mean, _ in stats], [deviation for _, deviation in stats])
 
-    def expressions(self) -> list[str]:
-        """SQL for each standardised input. A missing value, and an input without spread, count as average."""
-        return [
-            f"IF({is_finite(name)}, ({quote(name)} - {literal(mean)}) * {literal(1 / spread)}, 0D)" if spread else "0D"
-            for name, mean, spread in zip(self.columns, self.means, self.deviations)
-        ]
-
     def array(self) -> Column:
-        return F.expr(f"array({', '.join(self.expressions())})")
+        """The standardised inputs. A missing value, and an input without spread, count as average."""
+        values = f"CAST(array({', '.join(f'double({quote(name)})' for name in self.columns)}) AS ARRAY<DOUBLE>)"
+        scales = doubles(1 / deviation if deviation else 0 for deviation in self.deviations)
+        # One lambda for all inputs keeps the generated code small, however many there are.
+        standardised = f"(x - {doubles(self.means)}[n]) * {scales}[n]"
+        return F.expr(f"transform({values}, (x, n) -> IF({is_finite('x')}, {standardised}, 0D))")
 
     def vector(self) -> Column:
         return array_to_vector(self.array())

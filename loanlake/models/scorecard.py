@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import literal
+from loanlake.functions.quoting import doubles
 from loanlake.models.inputs import Standardizer, has_both_labels, read_parameters, write_parameters
 from loanlake.operators.columns import name_positions
 from loanlake.workspace import scratch_folder
@@ -47,20 +47,19 @@ class Scorecard:
         saved = read_parameters(spark, path)
         return cls(Standardizer(**saved["inputs"]), saved["weights"], saved["intercept"])
 
-    def _contributions(self) -> list[str]:
-        return [f"{literal(weight)} * {value}" for weight, value in zip(self.weights, self.inputs.expressions())]
+    def _contributions(self) -> Column:
+        return F.zip_with(self.inputs.array(), F.expr(doubles(self.weights)), lambda value, weight: value * weight)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
-        log_odds = " + ".join([literal(self.intercept), *self._contributions()])
-        return rows.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+        log_odds = F.aggregate(self._contributions(), F.lit(self.intercept), lambda total, term: total + term)
+        return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     def reasons(self, rows: DataFrame, keep: Sequence[str], count: int = 3) -> DataFrame:
         """For each row, the ``count`` inputs that raise its log-odds most, largest first."""
-        entries = ", ".join(
-            f"struct({contribution} AS contribution, {position} AS position)"
-            for position, contribution in enumerate(self._contributions())
+        numbered = "transform(contributions, (contribution, position) -> struct(contribution, position))"
+        top = rows.withColumn("contributions", self._contributions()).selectExpr(
+            *keep, f"posexplode(slice(sort_array({numbered}, false), 1, {count})) AS (n, top)"
         )
-        top = rows.selectExpr(*keep, f"posexplode(slice(sort_array(array({entries}), false), 1, {count})) AS (n, top)")
         ranked = top.selectExpr(*keep, "n + 1 AS reason_no", "top.position", "top.contribution")
         return name_positions(ranked, self.inputs.columns)

@@ -72,7 +72,8 @@ def tune(
 
     trials = product(range(len(candidates)), range(len(folds)))
     scores = materialize(union_all(run_together(spark, validate, trials)), "validation-scores")
-    means = measures(scores, ["candidate", "fold"]).groupBy("candidate").agg(F.count("auc"), F.avg("auc"), F.avg("brier"))
+    per_fold = measures(scores, ["candidate", "fold"])
+    means = per_fold.groupBy("candidate").agg(F.count("auc"), F.avg("auc"), F.avg("brier"))
     results = {number: (0, None, None) for number in range(len(candidates))}
     results.update({number: tuple(result) for number, *result in means.collect()})
     ranking = sorted(results, key=lambda number: (results[number][1] is None, -(results[number][1] or 0), number))

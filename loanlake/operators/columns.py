@@ -53,13 +53,15 @@ def _converted(name: str, current: str, wanted: str) -> str:
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], value: Callable[[str], str]) -> DataFrame:
-    """One row per input row and column: ``keep``, the column's ``position`` in ``columns`` and its ``value``.
+    """One row per input row and numeric column: ``keep``, its ``position`` in ``columns`` and its ``value``.
 
-    ``value`` gives the SQL that reads a column. Positions keep the long table narrow and cheap to group;
-    ``name_positions`` swaps them for names once it has been aggregated.
+    ``value`` gives the SQL that screens a column's doubles, such as ``finite``. It is applied once, to the
+    long table: repeated per column it makes the generated code too large for the JVM to compile. Positions
+    are cheap to group by, and ``name_positions`` swaps them for names afterwards.
     """
-    values = ", ".join(value(name) for name in columns)
-    return rows.selectExpr(*map(quote, keep), f"posexplode(array({values})) AS (position, value)")
+    doubles = ", ".join(f"double({quote(name)})" for name in columns)
+    long = rows.selectExpr(*map(quote, keep), f"posexplode(array({doubles})) AS (position, value)")
+    return long.selectExpr(*map(quote, keep), "position", f"{value('value')} AS value")
 
 
 def name_positions(rows: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.functions.labels import LabelDefinition
 from loanlake.sources.catalog import Source
 from loanlake.sources.partitioned import PartitionedTable
-from loanlake.workspace import scratch_folder
+from loanlake.workspace import save, scratch_folder
 
 _LABEL_SCHEMA = "loan_id string, customer_id string, label int, label_def string, snapshot_date date"
 
@@ -31,6 +31,10 @@ class Datamart:
         """Any further Parquet table that a job keeps beside the standard ones."""
         return PartitionedTable(self.spark, self.path(name), partition_by)
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the whole of an unpartitioned table, and return it as stored."""
+        return save(rows, self.path(name))
+
     def bronze(self, source: Source) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(f"bronze/{source.name}"), file_format="csv")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,7 +147,7 @@ def publish_features(mart: Datamart, calendar: Calendar) -> None:
 
     Customer history is read from its beginning, because a version stays valid however old it is.
     """
-    known = F.col("snapshot_date") <= max(calendar, default=date.min)
+    known = F.col("snapshot_date") <= calendar.last if calendar else F.lit(False)
     loans, clickstream = (mart.silver(source).read(calendar) for source in (LOANS, CLICKSTREAM))
     attributes, financials = (mart.silver(source).read().where(known) for source in (ATTRIBUTES, FINANCIALS))
     joined = join_customer_data(pick(loans, LOAN_COLUMNS), clickstream, attributes, financials)

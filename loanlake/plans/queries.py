@@ -18,7 +18,7 @@ from loanlake.plans.silver import publish_silver, write_silver
 from loanlake.plans.training import log_training_set, preview, read_training_set
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES, Source
 from loanlake.sources.csv import CsvSource
-from loanlake.workspace import run_together, scratch_folder
+from loanlake.workspace import across_cores, run_together, scratch_folder
 
 
 def export_sources(book: LoanBook, sources: Sequence[Source] = SOURCES) -> list[CsvSource]:
@@ -26,7 +26,7 @@ def export_sources(book: LoanBook, sources: Sequence[Source] = SOURCES) -> list[
     folder = scratch_folder(book.spark, "sources")
 
     def export(source: Source) -> CsvSource:
-        return CsvSource.export(source, book.raw(source), f"{folder}/{source.table}")
+        return CsvSource.export(source, across_cores(book.raw(source)), f"{folder}/{source.table}")
 
     return run_together(book.spark, export, sources)
 

@@ -56,7 +56,8 @@ def arrears_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running loan's chance of falling four instalments behind before it matures."""
     book = LoanBook(spark, data_dir)
-    return migration.MigrationModel.fit(book.loans, book.calendar.last).lifetime_defaults(book.loans, book.calendar.last)
+    model = migration.MigrationModel.fit(book.loans, book.calendar.last)
+    return model.lifetime_defaults(book.loans, book.calendar.last)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,6 @@ outlook(months_left, state, chance_of_default) AS (
     SELECT *, least(greatest(tenure::BIGINT - mob, 0), 360)::INT AS months_left FROM (${running_loans})
 )
 SELECT loan_id, customer_id, state, months_left, coalesce(chance_of_default, 0) AS default_probability,
-    default_probability * CASE WHEN balance > 0 AND isfinite(balance) THEN balance ELSE 0 END AS expected_default_balance
+    default_probability * CASE WHEN balance > 0 AND isfinite(balance) THEN balance ELSE 0 END
+        AS expected_default_balance
 FROM running LEFT JOIN outlook USING (state, months_left)

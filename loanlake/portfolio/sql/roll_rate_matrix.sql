@@ -4,7 +4,8 @@ WITH states AS (
     SELECT start.snapshot_date, start.state AS from_state, coalesce(next.state, -1) AS to_state, count(*) AS loans,
         sum(start.balance::DOUBLE) AS total_balance
     FROM states AS start
-    LEFT JOIN states AS next ON next.loan_id = start.loan_id AND next.snapshot_date = start.snapshot_date + INTERVAL 1 MONTH
+    LEFT JOIN states AS next
+        ON next.loan_id = start.loan_id AND next.snapshot_date = start.snapshot_date + INTERVAL 1 MONTH
     WHERE start.snapshot_date < DATE '2024-12-01'
     GROUP BY ALL
 )

@@ -1,6 +1,8 @@
 WITH loans AS (${known_loans}),
 first_rows AS (
-    SELECT DISTINCT ON (loan_id) loan_id, tenure, snapshot_date AS first_date, loan_start_date FROM loans ORDER BY snapshot_date
+    SELECT DISTINCT ON (loan_id) loan_id, tenure, snapshot_date AS first_date, loan_start_date
+    FROM loans
+    ORDER BY snapshot_date
 ), lives AS (
     SELECT first_rows.tenure, min(snapshot_date) FILTER (dpd >= 90) AS default_date,
         date_diff('month', first_date, coalesce(default_date, max(snapshot_date)))::INT AS month_no

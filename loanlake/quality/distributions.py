@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.functions.quoting import finite, literal, not_nan
+from loanlake.functions.quoting import doubles, finite, not_nan
 from loanlake.operators.columns import melt, name_positions
 from loanlake.operators.correlation import pairwise_correlations
 from loanlake.operators.ranking import with_running_totals
@@ -40,16 +41,14 @@ def correlations(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     return name_positions(named.withColumnRenamed("b", "position"), names, "feature_b")
 
 
-def decile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+def decile_cuts(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
     """Each column's distinct exact deciles: the smallest values with k tenths of all at or below them."""
     counts = melt(rows, [], columns, not_nan).where("value IS NOT NULL").groupBy("position", "value").count()
     ranked = with_running_totals(counts, ["position"], "value", ["count"])
     tenths_before = f"{DRIFT_BINS} * count_before DIV count_total"
     tenths_through = f"least({DRIFT_BINS} * (count_before + count) DIV count_total, {DRIFT_BINS - 1})"
-    cuts: dict[str, list[float]] = {name: [] for name in columns}
-    for position, value in sorted(ranked.where(f"{tenths_through} > {tenths_before}").select("position", "value").collect()):
-        cuts[columns[position]].append(value)
-    return cuts
+    found = sorted(ranked.where(f"{tenths_through} > {tenths_before}").select("position", "value").collect())
+    return [[cut.value for cut in found if cut.position == position] for position in range(len(columns))]
 
 
 def drift(features: DataFrame, columns: Sequence[str], monitored_from: date) -> DataFrame:
@@ -60,13 +59,14 @@ def drift(features: DataFrame, columns: Sequence[str], monitored_from: date) ->
     is_baseline = F.col("snapshot_date") < monitored_from
     cuts = decile_cuts(features.where(is_baseline), columns)
 
-    def bin_of(name: str) -> str:
-        below = " + ".join(["0", *(f"int(double({name}) > {literal(cut)})" for cut in cuts[name])])
-        return f"IF({not_nan(name)} IS NULL, {DRIFT_BINS}, {below})"
+    def exceeds_cut(number: int) -> str:
+        of_each_column = (found[number] if number < len(found) else math.inf for found in cuts)
+        return f"int(value > {doubles(of_each_column)}[position])"
 
+    bin_no = F.expr(f"coalesce({' + '.join(map(exceeds_cut, range(DRIFT_BINS - 1)))}, {DRIFT_BINS}) AS bin")
     monitored = features.withColumn("snapshot_date", F.when(~is_baseline, F.col("snapshot_date")))
-    counts = melt(monitored, ["snapshot_date"], columns, bin_of).groupBy("position", "snapshot_date", "value").count()
-    shares = (f"greatest(sum(IF(value = {n}, count, 0)) / sum(count), {MIN_SHARE})" for n in range(DRIFT_BINS + 1))
+    counts = melt(monitored, ["snapshot_date"], columns, not_nan).groupBy("position", "snapshot_date", bin_no).count()
+    shares = (f"greatest(sum(IF(bin = {n}, count, 0)) / sum(count), {MIN_SHARE})" for n in range(DRIFT_BINS + 1))
     periods = counts.groupBy("position", "snapshot_date").agg(
         F.sum("count").alias("row_count"), F.expr(f"array({', '.join(shares)}) AS actual")
     )

@@ -69,7 +69,8 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late corrections arrive for each month, which tells how long a month must stay open for reruns."""
     book = LoanBook(spark, data_dir)
-    return union_all(sources.correction_lags(name, book.table(name)) for name in (LOAN_CORRECTIONS, FINANCIALS_CORRECTIONS))
+    tables = LOAN_CORRECTIONS, FINANCIALS_CORRECTIONS
+    return union_all(sources.correction_lags(name, book.table(name)) for name in tables)
 
 
 def loan_ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.cleaning import has_text
 from loanlake.functions.delinquency import LATE_DPD
-from loanlake.functions.quoting import literal, not_nan
+from loanlake.functions.quoting import doubles, literal, not_nan
 from loanlake.operators.columns import name_positions, union_all
 
-# 2**14 HyperLogLog buckets give a standard error of 0.8%, and 2**15 theta entries one of 0.6%.
+# 2**14 HyperLogLog buckets give a standard error of 0.8%, and 64 shards of 2**9 theta entries one of 0.6%.
 HLL_PRECISION = 14
-THETA_PRECISION = 15
-# A percentile's rank is off by about one part in this many.
-QUANTILE_ACCURACY = 5_000
+THETA_SHARDS = 64
+THETA_PRECISION = 9
+# With a KLL sketch of this size, 99 in 100 percentiles are off by less than 0.04% in rank.
+KLL_SIZE = 8_000
 PERCENTILES = (1, 25, 50, 75, 99)
 # Counts are off by less than 3.5 parts in this many of the month's rows.
 CUSTOMERS_TRACKED = 4_000
@@ -51,23 +52,16 @@ def monthly_percentiles(
     features: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles per month and column. Each estimate is one of the values."""
-    fractions = ", ".join(literal(percentile / 100) for percentile in percentiles)
-
-    def summary(name: str) -> str:
-        estimates = f"percentile_approx({not_nan(name)}, array({fractions}), {QUANTILE_ACCURACY})"
-        return f"struct(count({not_nan(name)}) AS value_count, {estimates} AS estimates)"
-
+    sketches = ", ".join(f"kll_sketch_agg_double({not_nan(name)}, {KLL_SIZE})" for name in columns)
     # Grouping by month alone keeps the groups few enough for Spark to aggregate them without sorting.
-    monthly = features.groupBy("snapshot_date").agg(F.expr(f"array({', '.join(map(summary, columns))}) AS summaries"))
-    per_column = monthly.selectExpr("snapshot_date", "posexplode(summaries) AS (position, summary)")
-    estimates = per_column.selectExpr("*", "posexplode(summary.estimates) AS (n, estimate)").selectExpr(
-        "snapshot_date",
-        "position",
-        f"array({', '.join(map(literal, percentiles))})[n] AS percentile",
-        "summary.value_count",
-        "estimate",
-    )
-    return name_positions(estimates, columns)
+    monthly = features.groupBy("snapshot_date").agg(F.expr(f"array({sketches}) AS sketches"))
+    per_column = monthly.selectExpr("snapshot_date", "posexplode(sketches) AS (position, sketch)")
+    filled = per_column.withColumn("value_count", F.kll_sketch_get_n_double("sketch")).where("value_count > 0")
+    quantiles = f"kll_sketch_get_quantile_double(sketch, {doubles(percentile / 100 for percentile in percentiles)})"
+    percentile = f"array({', '.join(map(literal, percentiles))})[n] AS percentile"
+    estimates = filled.selectExpr("*", f"posexplode_outer({quantiles}) AS (n, estimate)")
+    result = estimates.selectExpr("snapshot_date", "position", percentile, "value_count", "estimate")
+    return name_positions(result, columns)
 
 
 def heavy_customers(raw_loans: DataFrame, share: float = 0.01) -> DataFrame:
@@ -87,18 +81,27 @@ def heavy_customers(raw_loans: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def customer_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every two tables, estimates of the distinct customers of each and of those in both."""
+    """For every two tables, estimates of the distinct customers of each and of those in both.
+
+    Ids are sketched in disjoint shards, whose estimates add up, so that no one task merges all sketches.
+    """
     names = sorted(tables)
-    sketches = union_all(
-        tables[name].where(has_text(F.col("customer_id"))).agg(F.theta_sketch_agg("customer_id", THETA_PRECISION).alias(f"s{n}"))
-        for n, name in enumerate(names)
-    )
-    side_by_side = sketches.selectExpr(*(f"first(s{n}, true) AS s{n}" for n in range(len(names))))
+    shard = F.expr(f"pmod(xxhash64(customer_id), {THETA_SHARDS}) AS shard")
+
+    def sketched(number: int, name: str) -> DataFrame:
+        ids = tables[name].where(has_text(F.col("customer_id")))
+        return ids.groupBy(shard).agg(F.theta_sketch_agg("customer_id", THETA_PRECISION).alias(f"s{number}"))
+
+    def total(sketch: str) -> str:
+        return f"coalesce(sum(theta_sketch_estimate({sketch})), 0)"
+
+    shards = union_all(sketched(number, name) for number, name in enumerate(names))
+    side_by_side = shards.groupBy("shard").agg(*(F.expr(f"first(s{n}, true) AS s{n}") for n in range(len(names))))
     pairs = (
         f"""struct({literal(names[a])} AS source_a, {literal(names[b])} AS source_b,
-                   theta_sketch_estimate(s{a}) AS customers_a, theta_sketch_estimate(s{b}) AS customers_b,
-                   theta_sketch_estimate(theta_intersection(s{a}, s{b})) AS shared)"""
+                   {total(f's{a}')} AS customers_a, {total(f's{b}')} AS customers_b,
+                   {total(f'theta_intersection(s{a}, s{b})')} AS shared)"""
         for a, b in combinations(range(len(names)), 2)
     )
-    overlap = side_by_side.selectExpr(f"inline(array({', '.join(pairs)}))")
+    overlap = side_by_side.selectExpr(f"array({', '.join(pairs)}) AS pairs").selectExpr("inline(pairs)")
     return overlap.withColumn("shared", F.least("shared", "customers_a", "customers_b"))

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT row_no, feature, CASE WHEN isfinite(value) THEN value END AS value
     FROM (
         SELECT row_number() OVER () AS row_no,
-            COLUMNS('^(dpd|age|annual_income|monthly_inhand_salary|interest_rate|[a-z]+_ratio|cum_paid|late_per_miss|fe_.*)$')::DOUBLE
+            COLUMNS('^(dpd|age|annual_income|monthly_inhand_salary|interest_rate)$')::DOUBLE,
+            COLUMNS('^([a-z]+_ratio|cum_paid|late_per_miss|fe_.*)$')::DOUBLE
         FROM (${feature_rows})
     )
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE row_no)))

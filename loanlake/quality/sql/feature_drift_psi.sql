@@ -1,10 +1,14 @@
 WITH watched AS (
-    SELECT snapshot_date, feature, CASE WHEN NOT isnan(value) THEN value END AS value, year(snapshot_date) = 2023 AS is_baseline
+    SELECT snapshot_date, feature, CASE WHEN NOT isnan(value) THEN value END AS value,
+        year(snapshot_date) = 2023 AS is_baseline
     FROM (${feature_values})
     WHERE starts_with(feature, 'fe_')
         OR feature IN ('loan_amt', 'dpd', 'age', 'annual_income', 'interest_rate', 'monthly_balance')
 ), sorted AS (
-    SELECT feature, list(value ORDER BY value) AS baseline FROM watched WHERE is_baseline AND value IS NOT NULL GROUP BY ALL
+    SELECT feature, list(value ORDER BY value) AS baseline
+    FROM watched
+    WHERE is_baseline AND value IS NOT NULL
+    GROUP BY ALL
 ), deciles AS (
     SELECT feature, list_distinct([baseline[(k * len(baseline) + 9) // 10] FOR k IN range(1, 10)]) AS cuts FROM sorted
 ), binned AS (

@@ -2,7 +2,8 @@ WITH matches AS (
     SELECT attribute.snapshot_date, attributes_date, financials_date, clickstream_date
     FROM (${asof_join_attributes}) AS attribute
     JOIN (${asof_join_financials}) AS financial
-        ON financial.loan_id IS NOT DISTINCT FROM attribute.loan_id AND financial.snapshot_date = attribute.snapshot_date
+        ON financial.loan_id IS NOT DISTINCT FROM attribute.loan_id
+        AND financial.snapshot_date = attribute.snapshot_date
     JOIN (${left_join_clickstream}) AS click
         ON click.loan_id IS NOT DISTINCT FROM attribute.loan_id AND click.snapshot_date = attribute.snapshot_date
 )

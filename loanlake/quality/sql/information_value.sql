@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT feature, label, CASE WHEN NOT isnan(value) THEN value END AS value
     FROM (
         SELECT label,
-            COLUMNS('^(loan_amt|tenure|age|annual_income|num_of_loan|interest_rate|delay_from_due_date|monthly_balance|fe_.*)$')::DOUBLE
+            COLUMNS('^(loan_amt|tenure|age|annual_income|num_of_loan|interest_rate)$')::DOUBLE,
+            COLUMNS('^(delay_from_due_date|monthly_balance|fe_.*)$')::DOUBLE
         FROM (${origination_training_set})
     )
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE label)))

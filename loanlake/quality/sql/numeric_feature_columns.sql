@@ -1,2 +1,4 @@
 -- Every numeric column of the feature store as a double.
-COLUMNS(* EXCLUDE (loan_id, customer_id, snapshot_date, loan_start_date, occupation, type_of_loan, payment_behaviour))::DOUBLE
+COLUMNS(* EXCLUDE (
+    loan_id, customer_id, snapshot_date, loan_start_date, occupation, type_of_loan, payment_behaviour
+))::DOUBLE

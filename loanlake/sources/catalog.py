@@ -25,6 +25,11 @@ class Source:
     def key(self) -> tuple[str, str]:
         return self.id_column, "snapshot_date"
 
+    @property
+    def schema(self) -> str:
+        """The needed columns as a Spark schema string."""
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
     def check_columns(self, columns: Iterable[str]) -> None:
         """Raise ``ValueError`` unless every needed column is there, in whatever case."""
         present = {name.lower() for name in columns}

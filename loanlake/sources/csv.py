@@ -19,12 +19,13 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True, infer_types: bool = False) -> DataFrame:
-    """Read a file, or a folder of files with one header, as text.
+    """Read a file, or a folder of files with one header, as text. A file with another header fails the job.
 
     ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
     ``infer_types`` costs an extra pass, and one dirty value turns a column into text; the jobs declare types.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, multiLine=multiline, inferSchema=infer_types)
+    reader = spark.read.options(**CSV_OPTIONS)
+    return reader.csv(path, multiLine=multiline, inferSchema=infer_types, enforceSchema=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

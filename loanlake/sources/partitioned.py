@@ -140,6 +140,9 @@ class PartitionedTable:
         known = self.columns()
         spelling = {name.lower(): name for name in known}
         given = {spelling.get(name.lower(), name): types.get(name, kind) for name, kind in rows.dtypes}
+        retyped = [name for name, kind in given.items() if known.get(name, kind) != kind]
+        if retyped and self._format != "csv":
+            raise ValueError(f"{self.path} holds other types for {', '.join(retyped)}")
         columns = {**known, **given}
         if columns != known:
             self._files.write_text(self._columns_file, json.dumps(columns))

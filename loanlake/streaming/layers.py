@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,30 +35,29 @@ def silver_job(mart: Datamart, source: Source, stream: DataFrame, calendar: Cale
     return each_batch(mart, f"silver_{source.name}", stream, merge)
 
 
-def label_job(
-    mart: Datamart, loans: DataFrame, calendar: Calendar, definition: LabelDefinition = DEFAULT_LABEL
+def gold_job(
+    mart: Datamart,
+    loans: DataFrame,
+    calendar: Calendar,
+    *,
+    labels: Sequence[LabelDefinition] = (DEFAULT_LABEL,),
+    features: bool = True,
 ) -> DataStreamWriter:
-    """Keep the silver loans and their labels current.
-
-    A row at any month on book can take over a key and so withdraw its label, which is why all are kept.
-    """
-
-    def merge(batch: DataFrame, _: int) -> None:
-        gold.publish_labels(mart, upsert_silver(mart, LOANS, batch, calendar), definition)
-
-    return each_batch(mart, f"labels_{definition.name}", loans, merge)
-
-
-def feature_job(mart: Datamart, loans: DataFrame, calendar: Calendar) -> DataStreamWriter:
-    """Keep the silver loans and the feature store current, given the stored silver customer tables.
+    """Keep the silver loans current, and with them the labels of each definition and the feature store.
 
-    Versions are looked up as of each row's own date, so a late row never sees later history.
+    A row at any month on book can take over a key and so withdraw its label, which is why all rows are kept.
+    Features need the stored silver customer tables. Versions are looked up as of each row's own date, so a
+    late row never sees later history.
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        gold.publish_features(mart, upsert_silver(mart, LOANS, batch, calendar))
+        months = upsert_silver(mart, LOANS, batch, calendar)
+        if features:
+            gold.publish_features(mart, months)
+        for definition in labels:
+            gold.publish_labels(mart, months, definition)
 
-    return each_batch(mart, "features", loans, merge)
+    return each_batch(mart, "gold", loans, merge)
 
 
 def loans_with_clickstream(mart: Datamart) -> PartitionedTable:

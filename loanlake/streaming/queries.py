@@ -24,7 +24,7 @@ def stream_silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels published as loan rows arrive, and corrected when a competing row follows."""
     book, mart = LoanBook(spark, data_dir), Datamart.scratch(spark)
-    replay([book.raw(LOANS)], lambda loans: layers.label_job(mart, loans, book.calendar, book.definition))
+    replay([book.raw(LOANS)], lambda loans: layers.gold_job(mart, loans, book.calendar, features=False))
     return mart.read_labels(book.definition)
 
 
@@ -32,7 +32,7 @@ def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store built as loan rows arrive, from stored customer history."""
     book = LoanBook(spark, data_dir)
     mart = store_silver(book, [CLICKSTREAM, ATTRIBUTES, FINANCIALS])
-    replay([book.raw(LOANS)], lambda loans: layers.feature_job(mart, loans, book.calendar))
+    replay([book.raw(LOANS)], lambda loans: layers.gold_job(mart, loans, book.calendar, labels=[]))
     return with_packed_lists(mart.features().read())
 
 
@@ -62,7 +62,8 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver loans after a stream of corrections has been applied."""
     book = LoanBook(spark, data_dir)
     mart = store_silver(book, [LOANS])
-    replay([book.table(LOAN_CORRECTIONS)], lambda stream: deliveries.corrections_job(mart, LOANS, stream, book.calendar))
+    corrections = book.table(LOAN_CORRECTIONS)
+    replay([corrections], lambda stream: deliveries.corrections_job(mart, LOANS, stream, book.calendar))
     return mart.silver(LOANS).read()
 
 

@@ -13,17 +13,19 @@ from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import BRANCH_UPLOADS, CLICKSTREAM, FEATURE_PREFIX, LOANS, Source, read_table
 from loanlake.uploads.flow import build_from_uploads
 from loanlake.uploads.landing import UploadLanding
-from loanlake.uploads.records import current_lines, good_records
+from loanlake.uploads.records import current_files, good_records, split_lines
 from loanlake.uploads.schema import clickstream_long, conform_records, infer_types
-from loanlake.workspace import save, scratch_folder
+from loanlake.workspace import across_cores
 
 # The clickstream features of the widest file layout that branches use.
 BRANCH_FEATURES = tuple(f"{FEATURE_PREFIX}{number}" for number in range(1, 23))
 
 
-def _current_records(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    uploads = read_table(spark, data_dir, BRANCH_UPLOADS).where(F.col("feed") == source.name)
-    return good_records(current_lines(uploads))
+def _current_lines(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
+    uploads = read_table(spark, data_dir, BRANCH_UPLOADS)
+    if source:
+        uploads = uploads.where(F.col("feed") == source.name)
+    return split_lines(across_cores(uploads).join(current_files(uploads), "file_id", "left_semi"))
 
 
 def csv_upload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +37,18 @@ def csv_upload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each current file would be given, showing where dirt makes it text."""
-    return infer_types(current_lines(read_table(spark, data_dir, BRANCH_UPLOADS)))
+    return infer_types(_current_lines(spark, data_dir))
 
 
 def csv_loans_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the current loan files in the loan schema, with null for unreadable values."""
-    return conform_records(_current_records(spark, data_dir, LOANS), silver_types(LOANS))
+    return conform_records(good_records(_current_lines(spark, data_dir, LOANS)), silver_types(LOANS))
 
 
 def csv_clickstream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long history over all current clickstream files, whichever features each of them has."""
-    history = clickstream_long(_current_records(spark, data_dir, CLICKSTREAM))
-    return save(history, scratch_folder(spark, "clickstream-history"))
+    history = clickstream_long(good_records(_current_lines(spark, data_dir, CLICKSTREAM)))
+    return Datamart.scratch(spark).replace("uploads/clickstream_history", history)
 
 
 def uploads_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

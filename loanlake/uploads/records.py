@@ -61,11 +61,6 @@ def split_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of the files that no later delivery has replaced."""
-    return split_lines(uploads.join(current_files(uploads), "file_id", "left_semi"))
-
-
 def good_records(lines: DataFrame) -> DataFrame:
     return lines.where("status = 'good'").select("file_id", "feed", "line_no", "header", "fields")
 

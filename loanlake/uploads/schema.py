@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from loanlake.sources.catalog import CLICKSTREAM, FEATURE_PREFIX
 
 RECORD_ID = ("file_id", "line_no")
 
-
-def read_field(text: Column, data_type: str) -> Column:
-    """A field as a ``string``, ``int``, ``float`` or ``date``; null if it is spelled like none."""
-    if data_type == "float":
-        return to_float(text, allow_nan=True)
-    return {"string": lambda field: field, "int": to_int, "date": to_date}[data_type](text)
+# How a field becomes each type. What is spelled like none becomes null.
+READERS: dict[str, Callable[[Column], Column]] = {
+    "string": lambda text: text,
+    "int": to_int,
+    "float": lambda text: to_float(text, allow_nan=True),
+    "date": to_date,
+}
 
 
 def select_fields(records: DataFrame, names: Sequence[str], carry: Sequence[str] = RECORD_ID) -> DataFrame:
@@ -38,14 +39,15 @@ def select_fields(records: DataFrame, names: Sequence[str], carry: Sequence[str]
 
 def conform_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Each record with the given columns and types, and the number of its fields that were ``unreadable``."""
-    text = select_fields(records, list(types))
-    typed = {name: read_field(F.col(name), kind) for name, kind in types.items() if kind != "string"}
-    filled = " + ".join(["0", *(f"int({quote(name)} IS NOT NULL)" for name in typed)])
-    return (
-        text.withColumn("unreadable", F.expr(filled))
-        .withColumns(typed)
-        .withColumn("unreadable", F.expr(f"unreadable - ({filled})"))
+    # Each type's columns are read by one lambda, which keeps the generated code small for wide files.
+    names = {kind: [name for name in types if types[name] == kind] for kind in dict.fromkeys(types.values())}
+    read = select_fields(records, list(types)).withColumns(
+        {f"_{kind}": F.transform(F.array(*map(quote, listed)), READERS[kind]) for kind, listed in names.items()}
     )
+    values = {quote(name): f"_{kind}[{names[kind].index(name)}]" for name, kind in types.items()}
+    unreadable = " + ".join(f"int({text} IS NOT NULL AND {value} IS NULL)" for text, value in values.items())
+    typed = (f"{value} AS {name}" for name, value in values.items())
+    return read.selectExpr(*RECORD_ID, *typed, f"{unreadable} AS unreadable")
 
 
 def clickstream_long(records: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def clickstream_long(records: DataFrame) -> DataFrame:
         "feature",
         "customer_id",
         "snapshot_date",
-        read_field(F.expr("fields[position]"), "float").alias("feature_value"),
+        READERS["float"](F.expr("fields[position]")).alias("feature_value"),
     )
 
 

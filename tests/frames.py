@@ -20,12 +20,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, schema=layout))
 
 
-def ddl(source: Source) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in source.columns.items())
-
-
 def source_rows(spark: SparkSession, source: Source, rows: Iterable[Mapping]) -> DataFrame:
-    return frame(spark, ddl(source), rows)
+    return frame(spark, source.schema, rows)
 
 
 def column(rows: DataFrame, name: str) -> list:

@@ -48,33 +48,41 @@ def _loans() -> list[dict]:
         {"balance": INF},
         {"balance": -0.0, "paid_amt": -INF},
     ]
-    rows = [loan(f"arrears {n}", mob, **(row if mob == 6 else {})) for n, row in enumerate(arrears) for mob in (0, 5, 6, 7)]
-    rows += [loan(loan_id, 6, customer) for loan_id in (None, "", " ", "ünï", "a,\"b\"\nc") for customer in (None, "", "ODD")]
-    rows += [loan("twins", 6, customer) for customer in ("b", "B", "￿", "🍳", "B")]
+    rows = [loan(f"arrears {n}", 6, **amounts) for n, amounts in enumerate(arrears)]
+    rows += [loan(f"arrears {n}", mob) for n in range(len(arrears)) for mob in (0, 5, 7)]
+    rows += [loan(name, 6, customer) for name in (None, "", " ", "ünï", 'a,"b"\nc') for customer in (None, "", "ODD")]
+    rows += [loan("twins", 6, customer) for customer in ("b", "B", "\uffff", "🍳", "B")]
     rows += [loan("two labels", 6, start=start, overdue_amt=100.0) for start in (0, 8)]
     rows += [loan("loses its label", 6), loan("loses its label", 6, installment_num=5)]
     rows += [loan("gappy", mob, "odd ", overdue_amt=100.0 * mob) for mob in (0, 1, 2, 4, 8, 9, 23)]
     rows += [loan("refunded", mob, paid_amt=paid) for mob, paid in enumerate([0.0, 100.0, 100.0, -150.0, 400.0, 0.0])]
     rows += [loan("extremes", 23, tenure=2**31 - 1, installment_num=-(2**31), loan_start_date=date(1, 1, 1))]
     rows += [loan("no numbers", 23, tenure=None, installment_num=None, loan_amt=None, loan_start_date=None)]
-    rows += [loan("off calendar", 3, overdue_amt=100.0, snapshot_date=day) for day in (date(2023, 3, 31), month(-9), None)]
+    off_calendar = date(2023, 3, 31), month(-9), None
+    rows += [loan("off calendar", 3, overdue_amt=100.0, snapshot_date=day) for day in off_calendar]
     rows += [loan(f"chain {n}", 1, f"link {(n + step) * 37 % 101}") for n in range(60) for step in (0, 1)]
     return [*rows, {}]
 
 
 def _clickstream() -> list[dict]:
-    texts = ["5.", ".5", " 7\t", "+1e2", "1e99", "NaN", "Infinity", "0x10", "1d", "7,5", "", "７", "5\n", "5 ", None]
+    texts = ["5.", ".5", " 7\t", "+1e2", "1e99", "NaN", "Infinity", "0x10", "1d", "7,5", "", "７"]
+    texts += ["5\n", "5\u2028", None]
     scores = {f"fe_{n}": n for n in range(1, 18)}
     rows = [
         {"customer_id": "ODD", "snapshot_date": month(n), **scores, "fe_18": share, "fe_19": 1.0, "fe_20": text}
         for n, (text, share) in enumerate(zip(texts, [NAN, INF, None, -0.0, 0.5] * 3))
     ]
-    rivals = [{"customer_id": name, "snapshot_date": month(6), "fe_18": share} for name in ("B", "", None) for share in (NAN, 2.0)]
+    rivals = [
+        {"customer_id": name, "snapshot_date": month(6), "fe_18": share}
+        for name in ("B", "", None)
+        for share in (NAN, 2.0)
+    ]
     return [*rows, *rivals, {}]
 
 
 def _attributes() -> list[dict]:
-    ages = ["0", "120", "121", "-1", "-0.9", "+24", "25.", "34.99", " 35\t", ".5", "23_", "1e2", "0049", "9" * 12, "", None]
+    ages = ["0", "120", "121", "-1", "-0.9", "+24", "25.", "34.99", " 35\t", ".5", "23_", "1e2", "0049", "9" * 12]
+    ages += ["", None]
     jobs = ["a__b", "___", "Café", "\t", " ", "", None, "🍳x", "x\x0by", "Clerk\xa0II", "A", "A", None, None, "a", "A"]
     remarks = ['say "hi", \\', "line\r\nbreak\r", "\\", " padded ", "#", '"', "x" * 70_000, ""] * 2
     rows = [
@@ -88,7 +96,8 @@ def _attributes() -> list[dict]:
 
 def _financials() -> list[dict]:
     columns = {
-        "type_of_loan": ["Auto Loan, Payday Loan, and Student Loan", " ", "", "\tAuto Loan", "Unknown,Unknown", None, ",", "x and  and y"],
+        "type_of_loan": ["Auto Loan, Payday Loan, and Student Loan", " ", "", "\tAuto Loan", "Unknown,Unknown"]
+        + [None, ",", "x and  and y"],
         "annual_income": ["52000.5_", "-3000", "10000000", "10000001", "1.2.3", "_", "4.2E4", "9" * 50],
         "monthly_inhand_salary": [NAN, 0.0, -5.0, None, INF, 1.0, 2.0, 3.0],
         "num_bank_accounts": [0, 100, 101, -1, None, 1, 1, 1],
@@ -102,7 +111,11 @@ def _financials() -> list[dict]:
         {"customer_id": "ODD", "snapshot_date": month(n), **dict(zip(columns, values))}
         for n, values in enumerate(zip(*columns.values()))
     ]
-    rivals = [{"customer_id": name, "snapshot_date": month(0), "monthly_inhand_salary": pay} for name in ("B", "", None) for pay in (NAN, 9.0)]
+    rivals = [
+        {"customer_id": name, "snapshot_date": month(0), "monthly_inhand_salary": pay}
+        for name in ("B", "", None)
+        for pay in (NAN, 9.0)
+    ]
     return [*rows, *rivals, {}]
 
 
@@ -121,21 +134,22 @@ def _loan_corrections() -> list[dict]:
         (at(5), loan("arrears 2", 6, snapshot_date=None)),
         (at(5), loan("early", 22)),
     ]
-    rows = [{"correction_id": -100 + n, "received_at": time, "is_void": False, **row} for n, (time, row) in enumerate(sent)]
+    rows = [
+        {"correction_id": -100 + n, "received_at": time, "is_void": False, **row} for n, (time, row) in enumerate(sent)
+    ]
     return [*rows, *rows[:6]]
 
 
 def _financials_corrections() -> list[dict]:
-    sent = [("ODD", month(5), "1"), ("ODD", month(5), "2"), ("B", month(2), None), ("", month(1), "3"), ("ODD", None, "4")]
-    return 2 * [
-        {"correction_id": -100 + n, "received_at": at(1), "customer_id": name, "snapshot_date": day, "annual_income": income}
-        for n, (name, day, income) in enumerate(sent)
-    ]
+    sent = [("ODD", 5, "1"), ("ODD", 5, "2"), ("B", 2, None), ("", 1, "3"), ("ODD", None, "4")]
+    rows = [{"customer_id": name, "snapshot_date": n and month(n), "annual_income": pay} for name, n, pay in sent]
+    return 2 * [{"correction_id": -100 + n, "received_at": at(1), **row} for n, row in enumerate(rows)]
 
 
 def _uploads() -> list[dict]:
     loans = (
-        '\r\n\nLOAN_ID,loan_id,"Customer_ID",tenure,installment_num,due_amt,overdue_amt,snapshot_date,,loan_start_date\r\n'
+        "\r\n\n"
+        'LOAN_ID,loan_id,"Customer_ID",tenure,installment_num,due_amt,overdue_amt,snapshot_date,,loan_start_date\r\n'
         'U1,second,"C,""1""", 6. ,6,1e2,NaN,2023-07-01,,0000-01-01\n'
         "\n"
         'U2,,"",9999999999,+6.9,1e99,"1,200.00", 2023-07-01 ,x,2023-02-30\n'
@@ -148,6 +162,8 @@ def _uploads() -> list[dict]:
         " \n"
         f'U8,"{"long, " * 5_000}",C1,1,6,1,1,2023-07-01,,\r'
     )
+    clicks = "FE_1,fe_1,fe_1,fe_,fe_99,CUSTOMER_ID,snapshot_date\n1,2,3,NaN,,C1,2023-07-01\n"
+    types = "a,b,c,d,e,f\n2147483648,1,2023-01-01, 6,,99999999999999999999\n1,NaN,1,6,,1\n"
     files = [
         ("loans", "odd.csv", at(1), loans),
         ("loans", "empty.csv", at(1), ""),
@@ -158,8 +174,8 @@ def _uploads() -> list[dict]:
         ("loans", "resent.csv", at(1), 'loan_id\nreplaced\n"\n'),
         ("attributes", "resent.csv", at(1), "Customer_ID,Age,snapshot_date\nC1,30,2023-01-01\n"),
         ("attributes", "resent.csv", at(1), "Customer_ID,Age,snapshot_date\nC1, 31.5,2023-01-01\n"),
-        ("clickstream", "odd.csv", at(1), "FE_1,fe_1,fe_1,fe_,fe_99,CUSTOMER_ID,snapshot_date\n1,2,3,NaN,,C1,2023-07-01\n"),
-        ("other feed/..", "types.csv", at(1), "a,b,c,d,e,f\n2147483648,1,2023-01-01, 6,,99999999999999999999\n1,NaN,1,6,,1\n"),
+        ("clickstream", "odd.csv", at(1), clicks),
+        ("other feed/..", "types.csv", at(1), types),
     ]
     return [
         {"file_id": -100 + n, "feed": feed, "file_name": name, "received_at": time, "csv_text": text}

@@ -75,7 +75,8 @@ def test_a_resumed_backfill_redoes_only_what_was_left(sources, built, mart, monk
     attempt()
     assert_same_tables(mart, built[0])
     assert all("gold" in path.parts for path in stopped ^ data_files(mart.root))
-    redone = {(row["table_name"], row["snapshot_date"]) for row in records(Ledger(mart).attempts().where("attempt = 2"))}
+    second = records(Ledger(mart).attempts().where("attempt = 2"))
+    redone = {(row["table_name"], row["snapshot_date"]) for row in second}
     assert redone == {(jobs.FEATURE_STORE, CALENDAR.last), (jobs.LABEL_STORE, CALENDAR.last)}
 
     finished = set(Path(mart.root).rglob("*"))

@@ -68,7 +68,8 @@ def test_missing_loan_numbers_become_zero_and_the_rest_stays_null(spark):
         (ATTRIBUTES, "age", {"1e2": None, ".5": None, "３５": None, "9" * 12: None, "": None, None: None}),
         (ATTRIBUTES, "occupation", {"Media_Manager": "Media Manager", "a__b": "a  b", "___": "Unknown", "Café": "Caf"}),
         (ATTRIBUTES, "occupation", {"a🍳b": "a b", "\t": "\t", " ": "Unknown", "": None, None: None}),
-        (FINANCIALS, "type_of_loan", {None: "Unknown", "": "Unknown", " Auto Loan ": "Auto Loan", "  ": "", "\tx": "\tx"}),
+        (FINANCIALS, "type_of_loan", {None: "Unknown", "": "Unknown", " Auto Loan ": "Auto Loan"}),
+        (FINANCIALS, "type_of_loan", {"  ": "", "\tx": "\tx"}),
         (FINANCIALS, "annual_income", {"52000.5_": 52000.5, "-3000": 3000, "$1,000.50": 1000.5, "10000000": 1e7}),
         (FINANCIALS, "annual_income", {"10000001": None, "1.2.3": None, "_": None, ".": None, "9" * 50: None}),
         (FINANCIALS, "num_of_loan", {"3_": 3, "-100": 100, "4.0": 40, "_": None, "9" * 12: None}),
@@ -96,8 +97,9 @@ def test_rules_can_be_swapped_to_keep_signs(spark):
 @pytest.mark.parametrize(
     ("read", "cases"),
     [
-        (to_float, {"5.": 5, ".5": 0.5, "\x0b-1.5E1\n": -15, "1e99": None, "1d": None, "0x1p3": None, "Infinity": None}),
-        (to_int, {"2147483647": 2**31 - 1, "2147483648": None, "-0.9": 0, "6.0.0": None, "6 ": None}),
+        (to_float, {"5.": 5, ".5": 0.5, "\x0b-1.5E1\n": -15}),
+        (to_float, {"1e99": None, "1d": None, "0x1p3": None, "Infinity": None}),
+        (to_int, {"2147483647": 2**31 - 1, "2147483648": None, "-0.9": 0, "6.0.0": None, "6\u2028": None}),
         (to_date, {" 2024-02-29 ": date(2024, 2, 29), "2023-02-30": None, "2023-1-01": None, "0000-01-01": None}),
     ],
 )
@@ -116,14 +118,17 @@ def test_conforming_finds_columns_in_any_case_and_nulls_what_does_not_fit(spark)
 @pytest.mark.parametrize("count", [0, 150])
 def test_clickstream_features_are_found_by_prefix(spark, count):
     features = [f"fe_{number}" for number in range(count)]
-    schema = ", ".join(["FE_BUILD int, feed string, Customer_ID string, snapshot_date date", *(f"{name} int" for name in features)])
+    others = "FE_BUILD int, feed string, Customer_ID string, snapshot_date date"
+    schema = ", ".join([others, *(f"{name} int" for name in features)])
     cleaned = silver.clean_clickstream(frame(spark, schema, [{"Customer_ID": "C", **dict.fromkeys(features, 1)}]))
-    assert cleaned.dtypes == [("customer_id", "string"), ("snapshot_date", "date"), *((name, "float") for name in features)]
+    assert cleaned.columns == ["customer_id", "snapshot_date", *features]
+    assert [kind for _, kind in cleaned.dtypes] == ["string", "date", *["float"] * count]
     assert tuples(cleaned) == [("C", None, *[1.0] * count)]
 
 
 def test_repeats_are_compared_after_cleaning(spark):
-    rows = [{"customer_id": "C", "snapshot_date": month(0), "age": age, "occupation": job} for age, job in [("30", "a"), ("999", "b")]]
+    key = {"customer_id": "C", "snapshot_date": month(0)}
+    rows = [{**key, "age": "30", "occupation": "a"}, {**key, "age": "999", "occupation": "b"}]
     assert tuples(silver.to_silver(ATTRIBUTES, source_rows(spark, ATTRIBUTES, rows))) == [("C", None, "b", month(0))]
 
 

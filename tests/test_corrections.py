@@ -14,7 +14,7 @@ from loanlake.plans.silver import write_silver
 from loanlake.sources.catalog import FINANCIALS, LOANS, SOURCES
 from loanlake.workspace import run_together
 from tests.compare import assert_same
-from tests.frames import data_files, ddl, frame, rewritten_months, source_rows, tuples
+from tests.frames import data_files, frame, rewritten_months, source_rows, tuples
 from tests.odd_rows import at, loan, month
 
 CALENDAR = Calendar.between(month(4), month(8))
@@ -22,7 +22,7 @@ CALENDAR = Calendar.between(month(4), month(8))
 
 def loan_corrections(spark, *sent):
     rows = [{"correction_id": number, "received_at": time, "is_void": False, **row} for number, time, row in sent]
-    return frame(spark, f"correction_id bigint, received_at timestamp, is_void boolean, {ddl(LOANS)}", rows)
+    return frame(spark, f"correction_id bigint, received_at timestamp, is_void boolean, {LOANS.schema}", rows)
 
 
 @pytest.fixture
@@ -51,7 +51,8 @@ def test_the_latest_correction_wins_in_any_order_of_delivery(spark, exported, tm
 def test_a_merge_rewrites_only_its_months_and_can_be_repeated_and_reapplied(spark, mart, exported):
     write_silver(mart, LOANS, exported, CALENDAR)
     table, before = mart.silver(LOANS), data_files(mart.silver(LOANS).path)
-    corrections = loan_corrections(spark, (1, at(1), loan("C", 8)), (2, at(1), loan("A", 5, is_void=True)), (3, at(1), loan("A", 9)))
+    sent = [loan("C", 8), loan("A", 5, is_void=True), loan("A", 9)]
+    corrections = loan_corrections(spark, *((n, at(1), row) for n, row in enumerate(sent)))
     assert list(merge_corrections(mart, LOANS, corrections, CALENDAR)) == [month(5), month(8)]
     assert rewritten_months(before, data_files(table.path)) == {str(month(5)), str(month(8))}
 
@@ -75,7 +76,8 @@ def test_restated_labels_are_listed_and_stored(spark, mart, exported):
     write_silver(mart, LOANS, exported, CALENDAR)
     publish_labels(mart, CALENDAR)
     sent = [loan("A", 6, overdue_amt=100.0), loan("B", 6, is_void=True), loan("C", 6, "new", start=1)]
-    months = merge_corrections(mart, LOANS, loan_corrections(spark, *((n, at(1), row) for n, row in enumerate(sent))), CALENDAR)
+    corrections = loan_corrections(spark, *((n, at(1), row) for n, row in enumerate(sent)))
+    months = merge_corrections(mart, LOANS, corrections, CALENDAR)
     assert tuples(restate_labels(mart, months)) == [
         ("A", month(6), "ODD", "flipped", 0, 1),
         ("B", month(6), "ODD", "removed", 0, None),
@@ -94,21 +96,22 @@ def test_late_rows_rerun_just_their_months(spark, mart, exported, tmp_path):
 
     fresh = Datamart(spark, str(tmp_path / "fresh"))
     load_loan_months(fresh, exported.union(source_rows(spark, LOANS, [loan("C", 6)])), CALENDAR)
-    for read in (lambda store: store.bronze(LOANS).read(), lambda store: store.silver(LOANS).read(), Datamart.read_labels):
-        assert_same(read(mart), read(fresh))
+    assert_same(mart.bronze(LOANS).read(), fresh.bronze(LOANS).read())
+    assert_same(mart.silver(LOANS).read(), fresh.silver(LOANS).read())
+    assert_same(mart.read_labels(), fresh.read_labels())
 
 
 def test_a_late_version_refreshes_features_up_to_the_next_version(spark, mart):
     raw = {source: source_rows(spark, source, []) for source in SOURCES}
     raw[LOANS] = source_rows(spark, LOANS, [loan(name, mob, name) for name in "AB" for mob in range(4, 9)])
-    versions = [{"customer_id": name, "snapshot_date": month(n), "annual_income": str(n)} for name in "AB" for n in (4, 7)]
+    versions = [{"customer_id": name, "snapshot_date": month(n)} for name in "AB" for n in (4, 7)]
     raw[FINANCIALS] = source_rows(spark, FINANCIALS, versions)
     run_together(spark, lambda source: write_silver(mart, source, raw[source], CALENDAR), SOURCES)
     publish_features(mart, CALENDAR)
     before = data_files(mart.features().path)
 
-    late = {"correction_id": 1, "received_at": at(1), "customer_id": "A", "snapshot_date": month(5), "annual_income": "99"}
-    corrections = frame(spark, f"correction_id bigint, received_at timestamp, {ddl(FINANCIALS)}", [late])
+    late = {"correction_id": 1, "received_at": at(1), **versions[0], "snapshot_date": month(5), "annual_income": "99"}
+    corrections = frame(spark, f"correction_id bigint, received_at timestamp, {FINANCIALS.schema}", [late])
     refreshed = refresh_financials(mart, corrections, CALENDAR)
     assert tuples(refreshed.select("loan_id", "mob", "annual_income")) == [("A", 5, 99), ("A", 6, 99)]
     assert rewritten_months(before, data_files(mart.features().path)) == {str(month(5)), str(month(6))}

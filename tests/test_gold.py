@@ -25,19 +25,19 @@ def flagged(row: dict, names: list[str]) -> set[str] | None:
 
 
 @pytest.mark.parametrize(
-    ("listed", "untrimmed", "trimmed"),
+    ("listed", "found", "found_by_trimming"),
     [
-        ("Auto Loan, Payday Loan, and Student Loan", ["Auto Loan", "Student Loan"], ["Auto Loan", "Payday Loan", "Student Loan"]),
-        ("Payday Loan and Credit-Builder Loan", ["Payday Loan", "Credit-Builder Loan"], ["Payday Loan", "Credit-Builder Loan"]),
+        ("Auto Loan, Payday Loan, and Student Loan", ["Auto Loan", "Student Loan"], ["Payday Loan"]),
+        ("Payday Loan and Credit-Builder Loan", ["Payday Loan", "Credit-Builder Loan"], []),
         ("Personal Loan,auto loan,\tAuto Loan", [], []),
-        (None, None, None),
     ],
 )
-def test_loan_type_flags(spark, listed, untrimmed, trimmed):
+def test_loan_type_flags(spark, listed, found, found_by_trimming):
+    rows = frame(spark, "type_of_loan string", [(listed,), (None,)])
     names = [loan_type_column(kind) for kind in LOAN_KINDS]
-    for trim, kinds in ((False, untrimmed), (True, trimmed)):
-        (row,) = records(gold.with_loan_type_flags(frame(spark, "type_of_loan string", [(listed,)]), trim))
-        assert flagged(row, names) == (None if kinds is None else set(map(loan_type_column, kinds)))
+    for trim, kinds in ((False, found), (True, found + found_by_trimming)):
+        flags = [flagged(row, names) for row in records(gold.with_loan_type_flags(rows, trim))]
+        assert flags == [set(map(loan_type_column, kinds)), None]
 
 
 @pytest.mark.parametrize(("bands", "missing"), [(AgeBands(), "50_plus"), (AgeBands(unknown_band=True), "unknown")])
@@ -56,7 +56,7 @@ def test_ratios_and_products(spark):
     assert [tiny[name] for name in gold.RATIO_COLUMNS] == [50, 0.5, 0, 3, 0]
     assert tiny["pay_ratio_x_cum_paid"] == tiny["cum_paid_x_pay_ratio"] == 150
     products = product_columns(gold.RATIO_COLUMNS)
-    assert [name for name in products if undated[name] is None] == [name for name in products if "late_per_miss" in name]
+    assert all((undated[name] is None) == ("late_per_miss" in name) for name in products)
     floats = [name for name, kind in features.select(*gold.RATIO_COLUMNS, *products).dtypes if kind != "double"]
     assert floats == ["cum_paid", "cum_paid_x_cum_paid"]
 
@@ -81,7 +81,8 @@ def test_lazy_training_sets_equal_the_joins_of_features_and_labels(spark, odd_di
 
 def test_previews_are_distinct_rows_of_their_tables(spark, book):
     previews = records(preview_rows(spark, book.data_dir))
-    tables = {**{f"silver_{source.name}": book.silver(source) for source in SOURCES}, "training_set": book.training_set()}
+    tables = {f"silver_{source.name}": book.silver(source) for source in SOURCES}
+    tables["training_set"] = book.training_set()
     for name, table in tables.items():
         shown = [row for row in previews if row["table_name"] == name]
         as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

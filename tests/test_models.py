@@ -1,7 +1,5 @@
 """The default models against a plain NumPy fit and on held-out months."""
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +9,7 @@ from loanlake.models import behaviour, evaluation, queries, tuning
 from loanlake.models.evaluation import TimeSplit
 from loanlake.models.scorecard import Scorecard
 from loanlake.models.trees import TreeEnsemble
+from loanlake.months import shift_months
 from loanlake.plans.silver import clean_loans
 from loanlake.sources.catalog import LOANS
 from loanlake.sql_definitions import expand, sql_for
@@ -64,7 +63,8 @@ def small_set(spark):
     labels = (rng.random(720) < 1 / (1 + np.exp(1 - 2 * signal))).astype(int)
     holed = rng.choice([None, NAN, INF, 1.0, 2.0], 720)
     rows = [(n, month(n % 12), int(labels[n]), signal[n], 0.1, None, holed[n]) for n in range(720)]
-    return frame(spark, "id int, label_date date, label int, signal double, flat double, absent int, holed double", rows)
+    schema = "id int, label_date date, label int, signal double, flat double, absent int, holed double"
+    return frame(spark, schema, rows)
 
 
 SMALL_INPUTS = ["signal", "flat", "absent", "holed"]
@@ -103,10 +103,11 @@ def test_backtest_refits_before_each_quarter(spark, sample_dir, origination):
     assert sorted(found) == list(queries.BACKTEST_QUARTERS)
     for start, row in found.items():
         train = origination[origination.label_date < start]
-        test = origination[origination.label_date.map(lambda day: day.year == 2024 and 0 <= day.month - start.month < 3)]
+        test = origination[origination.label_date.between(start, shift_months(start, 3), inclusive="left")]
         scores, labels = exact_fit(train, test, INPUTS)[0], test.label.to_numpy()
         ks = max(abs((scores[labels == 0] <= score).mean() - (scores[labels == 1] <= score).mean()) for score in scores)
-        expected = [len(train), len(test), labels.sum(), scores.mean(), ((scores - labels) ** 2).mean(), auc(labels, scores), ks]
+        brier = ((scores - labels) ** 2).mean()
+        expected = [len(train), len(test), labels.sum(), scores.mean(), brier, auc(labels, scores), ks]
         assert list(row.values()) == pytest.approx(expected, abs=1e-3)
 
 
@@ -121,7 +122,8 @@ def test_odd_inputs_count_as_average_and_the_saved_model_scores_alike(spark, sma
     model = Scorecard.fit(small_set, SMALL_INPUTS, path=str(tmp_path / "model"))
     assert Scorecard.load(spark, str(tmp_path / "model")) == model
     rows = small_set.toPandas()
-    assert column(model.score(small_set), "probability") == pytest.approx(exact_fit(rows, rows, SMALL_INPUTS)[0], rel=1e-3)
+    expected, _ = exact_fit(rows, rows, SMALL_INPUTS)
+    assert column(model.score(small_set), "probability") == pytest.approx(expected, rel=1e-3)
 
 
 @pytest.mark.parametrize("family", [Scorecard, TreeEnsemble])
@@ -136,7 +138,8 @@ def test_a_quarter_without_training_or_test_rows_has_counts_but_no_measures(smal
 
 
 def test_tuning_keeps_the_best_and_never_looks_at_the_holdout(spark, small_set, tmp_path):
-    candidates = [tuning.Candidate("boosted_trees", {"trees": 1, "depth": 1}), tuning.Candidate("logistic", {"penalty": 0.01})]
+    stump = tuning.Candidate("boosted_trees", {"trees": 1, "depth": 1})
+    candidates = [stump, tuning.Candidate("logistic", {"penalty": 0.01})]
     folds, holdout = [TimeSplit(month(0), 1), TimeSplit(month(5), 4)], TimeSplit(month(9))
     inverted = small_set.withColumn("label", F.expr("IF(label_date >= DATE'2023-10-01', 1 - label, label)"))
     best, runner_up = records(tuning.tune(inverted, SMALL_INPUTS, folds, holdout, str(tmp_path / "best"), candidates))
@@ -156,11 +159,13 @@ def test_behaviour_scores_cover_the_running_book_and_beat_the_interest_rate(spar
         WHERE loan_id IS NOT NULL AND dpd < 30 AND balance > 0 AND snapshot_date >= DATE '2024-06-01'
         ORDER BY loan_id, snapshot_date"""
     expected = connect(sample_dir).sql(expand(statement)).to_arrow_table().to_pandas()
-    scored = queries.behaviour_default_scoring(spark, sample_dir).toPandas().sort_values(["loan_id", "snapshot_date"], ignore_index=True)
-    pd.testing.assert_frame_equal(scored[["loan_id", "snapshot_date", "outcome"]], expected.drop(columns="interest_rate"))
+    key = ["loan_id", "snapshot_date"]
+    scored = queries.behaviour_default_scoring(spark, sample_dir).toPandas().sort_values(key, ignore_index=True)
+    pd.testing.assert_frame_equal(scored[[*key, "outcome"]], expected[[*key, "outcome"]])
     known = scored.outcome.notna()
     assert scored.probability.between(0, 1).all()
-    assert auc(scored.outcome[known], scored.probability[known]) > auc(scored.outcome[known], expected.interest_rate[known].fillna(-1))
+    outcomes = scored.outcome[known]
+    assert auc(outcomes, scored.probability[known]) > auc(outcomes, expected.interest_rate[known].fillna(-1))
 
 
 def test_behaviour_training_rows_do_not_see_past_the_first_scored_month(spark):
@@ -168,7 +173,7 @@ def test_behaviour_training_rows_do_not_see_past_the_first_scored_month(spark):
     rows = [loan(f"late in {late}", mob, overdue_amt=200.0 * (mob == late)) for late in (6, 7) for mob in range(12)]
     months = behaviour.performing_months(clean_loans(source_rows(spark, LOANS, rows)), horizon)
     assert tuples(months.where(horizon.is_training()).where("label = 1").select("loan_id", "mob")) == [("late in 6", 3)]
-    assert set(column(months.where("label IS NULL"), "snapshot_date")) == {date(2023, 10, 1), date(2023, 11, 1), date(2023, 12, 1)}
+    assert set(column(months.where("label IS NULL"), "snapshot_date")) == {month(9), month(10), month(11)}
 
 
 def test_a_book_that_never_defaulted_is_still_scored(spark):

@@ -32,11 +32,13 @@ def skewed_key(rng: random.Random) -> str | None:
 
 
 def test_one_whole_row_survives_per_key(spark):
-    rows = [("a", 2.0, "x"), ("a", None, "z"), (None, NAN, "a"), (None, INF, "b"), ("b", 1.0, "🍳"), ("b", 1.0, "￿")]
+    rows = [("a", 2.0, "x"), ("a", None, "z"), (None, NAN, "a"), (None, INF, "b")]
+    rows += [("b", 1.0, "🍳"), ("b", 1.0, "\uffff")]
     table = frame(spark, "id string, amount double, `odd.name` string", rows * 2).repartition(5)
-    assert tuples(keep_smallest(table, ["id"], "n")) == [("a", None, "z", 4), ("b", 1.0, "￿", 4), (None, INF, "b", 4)]
+    smallest = tuples(keep_smallest(table, ["id"], count_as="n"))
+    assert smallest == [("a", None, "z", 4), ("b", 1.0, "\uffff", 4), (None, INF, "b", 4)]
     assert [row[2] for row in tuples(keep_latest(table, ["id"], ["odd.name"]))] == ["z", "🍳", "b"]
-    assert [row[2] for row in tuples(keep_first_by(table, ["id"], ["amount IS NULL"]))] == ["x", "￿", "b"]
+    assert [row[2] for row in tuples(keep_first_by(table, ["id"], ["amount IS NULL"]))] == ["x", "\uffff", "b"]
     assert tuples(keep_smallest(table.select("id"), ["id"])) == [("a",), ("b",), (None,)]
 
 
@@ -52,8 +54,9 @@ def test_salted_join_equals_a_plain_join(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     rng = random.Random(1)
     rows = frame(spark, "key string, id int", [(skewed_key(rng), n) for n in range(500)])
-    lookup = frame(spark, "key string, value int", [(key, n) for n, key in enumerate(["hot", "hot", None, "k1", "k2", "x"])])
-    assert_same(salted_join(rows, lookup, ["key"], how, spread_by=["id"], rows_per_slot=4), rows.join(lookup, "key", how))
+    lookup = frame(spark, "value int, key string", enumerate(["hot", "hot", None, "k1", "k2", "x"]))
+    salted = salted_join(rows, lookup, ["key"], how, spread_by=["id"], rows_per_slot=4)
+    assert_same(salted, rows.join(lookup, "key", how))
 
 
 def test_salted_join_refuses_to_repeat_unmatched_lookup_rows(spark):
@@ -76,10 +79,11 @@ def test_asof_join_finds_the_latest_whole_version(spark, rows_per_slot):
         return max(usable), history[key, max(usable)]
 
     rows = frame(spark, "id int, customer_id string, snapshot_date date", probes)
-    histories = [
-        History(frame(spark, f"customer_id string, snapshot_date date, v{n} int", [(*k, v) for k, v in history.items()]), f"d{n}", age)
-        for n, (history, age) in enumerate(zip(versions, max_ages))
-    ]
+    histories = []
+    for n, (history, max_age) in enumerate(zip(versions, max_ages)):
+        listed = [(*key, value) for key, value in history.items()]
+        table = frame(spark, f"customer_id string, snapshot_date date, value_{n} int", listed)
+        histories.append(History(table, f"date_{n}", max_age))
     hot = HotKeys(rows, ["customer_id"], ["id"], rows_per_slot) if rows_per_slot else None
     wanted = [(*row, *(v for pair in zip(versions, max_ages) for v in expected(*row[1:], *pair))) for row in probes]
     assert tuples(asof_join(rows, histories, hot=hot)) == sorted(wanted, key=repr)
@@ -89,10 +93,8 @@ def test_asof_join_finds_the_latest_whole_version(spark, rows_per_slot):
 def test_running_totals_span_range_partitions(spark):
     rng = random.Random(3)
     rows = [(group, value, rng.randrange(5)) for group, size in (("big", 400), ("small", 3)) for value in range(size)]
-    expected = [
-        (group, value, weight, sum(w for g, v, w in rows if g == group and v < value), sum(w for g, _, w in rows if g == group))
-        for group, value, weight in rows
-    ]
+    weights = {name: [weight for group, _, weight in rows if group == name] for name in ("big", "small")}
+    expected = [(*row, sum(weights[row[0]][: row[1]]), sum(weights[row[0]])) for row in rows]
     totals = with_running_totals(frame(spark, "name string, value int, n long", rows), ["name"], "value", ["n"])
     assert tuples(totals) == sorted(expected, key=repr)
 
@@ -100,13 +102,16 @@ def test_running_totals_span_range_partitions(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_auc_and_ks_equal_their_definitions(spark):
     rng = random.Random(4)
-    mixed = [("mixed", label, rng.choice([None, -INF, -0.0, 0.0, rng.randrange(40) + 9.0 * label])) for label in [0, 0, 1] * 150]
+    odd = [None, -INF, -0.0, 0.0]
+    mixed = [("mixed", label, rng.choice([*odd, rng.randrange(40) + 9.0 * label])) for label in [0, 0, 1] * 150]
     rows = [*mixed, ("constant", 0, 1.0), ("constant", 1, 1.0), ("one label", 1, 1.0)]
-    found = {row["name"]: row for row in records(separation(frame(spark, "name string, label int, x double", rows), ["name"], "x"))}
+    measured = separation(frame(spark, "name string, label int, x double", rows), ["name"], "x")
+    found = {row["name"]: row for row in records(measured)}
 
     goods, bads = (np.array([x for _, label, x in mixed if label == wanted and x is not None]) for wanted in (0, 1))
     assert found["mixed"]["auc"] == pytest.approx((bads[:, None] > goods).mean() + (bads[:, None] == goods).mean() / 2)
-    assert found["mixed"]["ks"] == pytest.approx(max(abs((goods <= x).mean() - (bads <= x).mean()) for x in [*goods, *bads]))
+    gaps = [abs((goods <= x).mean() - (bads <= x).mean()) for x in [*goods, *bads]]
+    assert found["mixed"]["ks"] == pytest.approx(max(gaps))
     assert (found["constant"]["auc"], found["constant"]["ks"]) == (0.5, 0)
     assert (found["one label"]["auc"], found["one label"]["ks"]) == (None, None)
 
@@ -119,7 +124,7 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     columns = np.column_stack([base, 1e9 - base, holed, constant_where_holed_is_known, np.full(300, NAN)])
     names = list("vwxyz")
     rows = frame(spark, ", ".join(f"{name} double" for name in names), map(tuple, columns.tolist())).repartition(7)
-    found = {(row["a"], row["b"]): (row["pair_rows"], row["correlation"]) for row in records(pairwise_correlations(rows, names))}
+    found = {row[:2]: row[2:] for row in tuples(pairwise_correlations(rows, names))}
 
     assert len(found) == 15
     for a, b in combinations_with_replacement(range(5), 2):

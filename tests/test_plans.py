@@ -34,7 +34,8 @@ def final_plan(rows) -> str:
 def test_loans_are_reduced_once_and_nothing_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, name):
     plan = final_plan(find_queries()[name](spark, sample_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    assert len(re.findall(r"[-:] Exchange hashpartitioning\(_groupingexpression#\w+, loan_id", plan.split("Subquery")[0])) <= 1
+    shuffles_by_loan_month = r"[-:] Exchange hashpartitioning\(_groupingexpression#\w+, loan_id"
+    assert len(re.findall(shuffles_by_loan_month, plan.split("Subquery")[0])) <= 1
 
 
 def test_all_three_lookups_share_one_shuffle_and_one_window(book):

@@ -6,7 +6,7 @@ import pytest
 from loanlake.quality import queries, sketches
 from loanlake.sql_definitions import expand
 from tests.compare import connect, records
-from tests.frames import frame
+from tests.frames import frame, tuples
 from tests.odd_rows import NAN, month
 
 
@@ -19,7 +19,8 @@ def test_distinct_borrowers_per_period(spark):
     table = loans.toPandas().dropna(subset="customer_id")
     periods = {"2023-11": [10], "2023-12": [11], "2024-01": [12], "2023-Q4": [10, 11], "2024-Q1": [12]}
     periods |= {"2023": [10, 11], "2024": [12], "all": [10, 11, 12]}
-    found = {row["period_name"]: row for row in records(sketches.borrowers_by_period(sketches.monthly_borrower_sketches(loans)))}
+    estimates = sketches.borrowers_by_period(sketches.monthly_borrower_sketches(loans))
+    found = {row["period_name"]: row for row in records(estimates)}
     assert set(found) == set(periods)
     for name, months in periods.items():
         rows = table[table.snapshot_date.isin(list(map(month, months)))]
@@ -57,7 +58,9 @@ def test_heavy_customers_stand_out_from_a_long_tail(spark):
 
 def test_overlap_of_large_disjoint_and_empty_tables(spark):
     ranges = {"a": range(200_000), "b": range(150_000, 300_000), "c": range(300_000, 300_005), "d": range(0)}
-    tables = {name: spark.range(ids.start, ids.stop).selectExpr("string(id) AS customer_id") for name, ids in ranges.items()}
+    tables = {
+        name: spark.range(ids.start, ids.stop).selectExpr("string(id) AS customer_id") for name, ids in ranges.items()
+    }
     found = records(sketches.customer_overlap(tables))
     assert len(found) == 6
     for row in found:
@@ -71,13 +74,14 @@ def test_the_reports_are_exact_on_small_tables(spark, odd_dir):
     def exact(statement):
         return connect(odd_dir).sql(expand(statement)).fetchall()
 
-    (overall,) = [row for row in records(queries.approx_distinct_borrowers(spark, odd_dir)) if row["period_name"] == "all"]
+    (overall,) = records(queries.approx_distinct_borrowers(spark, odd_dir).where("period_name = 'all'"))
     [(borrowers,)] = exact("SELECT count(DISTINCT customer_id) FROM (${silver_loans})")
     assert overall["borrowers"] == pytest.approx(borrowers, abs=2)
 
-    reported = {(row["snapshot_month"], row["customer_id"]) for row in records(queries.approx_heavy_customers(spark, odd_dir))}
+    reported = {row[:2] for row in tuples(queries.approx_heavy_customers(spark, odd_dir))}
     shares = exact(
-        """SELECT date_trunc('month', snapshot_date)::DATE AS month, customer_id, count(*) / sum(count(*)) OVER (PARTITION BY month)
+        """SELECT date_trunc('month', snapshot_date)::DATE AS month, customer_id,
+               count(*) / sum(count(*)) OVER (PARTITION BY month)
            FROM loan_daily WHERE customer_id != '' AND snapshot_date IS NOT NULL GROUP BY month, customer_id"""
     )
     assert {row[:2] for row in shares if row[2] >= 0.01} <= reported <= {row[:2] for row in shares if row[2] >= 0.005}
@@ -86,7 +90,8 @@ def test_the_reports_are_exact_on_small_tables(spark, odd_dir):
         ids = [f"SELECT customer_id FROM {row[side]} WHERE customer_id != ''" for side in ("source_a", "source_b")]
         assert [(row["shared"],)] == exact(f"SELECT count(*) FROM ({' INTERSECT '.join(ids)})")
 
-    values = "SELECT snapshot_date, feature, list(value ORDER BY value) FROM (${feature_values}) WHERE NOT isnan(value) GROUP BY ALL"
+    values = """SELECT snapshot_date, feature, list(value ORDER BY value)
+                FROM (${feature_values}) WHERE NOT isnan(value) GROUP BY ALL"""
     ranked = {(day, feature): listed for day, feature, listed in exact(values)}
     estimates = records(queries.approx_feature_quantiles(spark, odd_dir))
     assert len({row["feature"] for row in estimates}) == 29

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlake.months import Calendar
 from loanlake.operators.dedup import keep_smallest
@@ -49,7 +50,15 @@ def test_a_month_is_read_from_its_own_folder_alone(table):
 def test_later_months_may_add_drop_and_reorder_columns(spark, table):
     table.overwrite(frame(spark, "extra double, ID string, snapshot_date date", [(0.5, "c", month(2))]), [month(2)])
     assert table.read().columns == ["snapshot_date", "id", "amount", "extra"]
-    assert tuples(table.read([month(1), month(2)])) == [(month(1), "a", 1, None), (month(1), "b", 1, None), (month(2), "c", None, 0.5)]
+    assert tuples(table.read([month(1)])) == [(month(1), "a", 1, None), (month(1), "b", 1, None)]
+    assert tuples(table.read([month(2)])) == [(month(2), "c", None, 0.5)]
+
+
+def test_a_stored_parquet_column_keeps_its_type(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"))
+    table.overwrite(frame(spark, SCHEMA, [(month(0), "a", 1)]), QUARTER)
+    with pytest.raises(ValueError, match="amount"):
+        table.overwrite(frame(spark, "snapshot_date date, amount double", [(month(1), 0.5)]), [month(1)])
 
 
 def test_a_table_that_was_never_written_says_so(spark, tmp_path):
@@ -60,7 +69,7 @@ def test_a_table_that_was_never_written_says_so(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_rows(spark, table):
     before = tuples(table.read())
     with pytest.raises(Exception, match="disk on fire"):
-        table.overwrite(table.read().selectExpr("snapshot_date", "id", "int(raise_error('disk on fire')) AS amount"), QUARTER)
+        table.overwrite(table.read().withColumn("amount", F.raise_error("disk on fire").cast("int")), QUARTER)
     assert tuples(table.read()) == before
 
 
@@ -95,7 +104,8 @@ def test_stale_folders_of_the_second_level_are_emptied_too(spark, tmp_path):
 
 
 def test_text_survives_delivery_and_landing(spark, mart, tmp_path):
-    texts = ["a\r\nb", "\r", " \n ", "a\\", '\\"', '""', "#x", "\x00", " ", "\t", "﻿", "a,b", "é🍳", "4", "x" * 100_000]
+    texts = ["a\r\nb", "\r", " \n ", "a\\", '\\"', '""', "#x", "\x00", " ", "\t", "\ufeff", "a,b", "é🍳", "4"]
+    texts.append("x" * 100_000)
     rows = [{"customer_id": text, "occupation": text, "snapshot_date": month(0)} for text in [*texts, "", None]]
     land_csv(mart, CsvSource.export(ATTRIBUTES, source_rows(spark, ATTRIBUTES, rows), str(tmp_path / "in")), QUARTER)
     expected = [(text, None, text, month(0)) for text in [*texts, None, None]]
@@ -113,6 +123,14 @@ def test_a_delivery_is_read_by_its_header_and_keeps_its_spelling(mart, tmp_path)
     assert tuples(mart.silver(CLICKSTREAM).read()) == [("C1", month(0), 1.5, None)]
 
 
+def test_files_of_one_delivery_must_agree_on_their_header(mart, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("customer_id,fe_1,fe_2,snapshot_date\nC1,1,2,2023-01-01\n")
+    (tmp_path / "in" / "b.csv").write_text("customer_id,fe_2,fe_1,snapshot_date\nC2,2,1,2023-01-01\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        land_csv(mart, CsvSource(CLICKSTREAM, str(tmp_path / "in")), QUARTER)
+
+
 def test_a_delivery_without_a_needed_column_is_refused(mart, tmp_path):
     path = tmp_path / "attributes.csv"
     path.write_text("customer_id,age,snapshot_date\nC1,30,2023-01-01\n")

@@ -7,7 +7,7 @@ from loanlake.months import DEFAULT_CALENDAR
 from loanlake.sources.catalog import LOANS
 from loanlake.streaming import deliveries, layers, lookups
 from loanlake.streaming.runner import read_stream, run_available
-from tests.frames import data_files, ddl, frame, tuples
+from tests.frames import data_files, frame, tuples
 from tests.odd_rows import at, loan, month
 
 
@@ -27,13 +27,13 @@ class Inbox:
 
 @pytest.fixture
 def loans(spark, tmp_path):
-    return Inbox(spark, tmp_path / "loans", ddl(LOANS))
+    return Inbox(spark, tmp_path / "loans", LOANS.schema)
 
 
 def test_a_competing_row_changes_or_withdraws_a_label(mart, loans):
     def labels_after(*rows):
         loans.deliver(*rows)
-        run_available(layers.label_job(mart, loans.stream(), DEFAULT_CALENDAR))
+        run_available(layers.gold_job(mart, loans.stream(), DEFAULT_CALENDAR, features=False))
         return tuples(mart.read_labels().select("loan_id", "label"))
 
     assert labels_after(loan("A", 6, overdue_amt=100.0), loan("B", 6)) == [("A", 1), ("B", 0)]
@@ -87,7 +87,8 @@ def test_a_late_row_moves_an_alert_earlier_and_a_relapse_raises_none(mart, loans
 
 
 def test_a_correction_counts_once_in_each_of_seven_periods(spark, mart, tmp_path):
-    inbox = Inbox(spark, tmp_path / "in", "correction_id bigint, received_at timestamp, is_void boolean, snapshot_date date")
+    schema = "correction_id bigint, received_at timestamp, is_void boolean, snapshot_date date"
+    inbox = Inbox(spark, tmp_path / "corrections", schema)
     inbox.deliver((1, at(10, 23), True, None), (1, at(10, 23), True, None))
     inbox.deliver((1, at(10, 23), True, None), (2, at(4), False, month(0)))
     run_available(deliveries.volume_job(mart, inbox.stream()))

@@ -11,7 +11,7 @@ from loanlake.plans.silver import clean_financials
 from loanlake.sources.catalog import FINANCIALS
 from loanlake.sql_definitions import sql_for
 from tests.compare import connect, records
-from tests.frames import column, frame, source_rows
+from tests.frames import column, frame, source_rows, tuples
 from tests.odd_rows import INF, NAN, month
 
 SCHEMA = "customer_id string, fe_1 float, fe_2 float"
@@ -67,11 +67,12 @@ def test_components_are_the_leading_eigenvectors(spark, odd_dir):
 
 def test_components_of_degenerate_tables(spark):
     def components(*rows):
-        return [(row["loading"], row["variance_share"]) for row in records(principal_components(frame(spark, SCHEMA, rows), 1))]
+        return [row[2:] for row in tuples(principal_components(frame(spark, SCHEMA, rows), count=1))]
 
     assert components(("a", 1.0, 1.0), ("b", 2.0, NAN)) == []
     assert components(("a", 1.0, 5.0), ("b", 2.0, 5.0)) == [(1, 1), (0, 1)]
-    assert [loading for loading, _ in components(("a", 1.0, 2.0), ("b", 2.0, 1.0))] == pytest.approx([0.5**0.5, -(0.5**0.5)])
+    opposed = components(("a", 1.0, 2.0), ("b", 2.0, 1.0))
+    assert [loading for loading, _ in opposed] == pytest.approx([0.5**0.5, -(0.5**0.5)])
     assert [share for _, share in components(("a", 1.0, 5.0), ("b", 1.0, 5.0))] == [None, None]
 
 

@@ -33,7 +33,8 @@ def test_every_short_line_is_split_as_a_strict_reader_would(spark):
 
 def test_good_records_land_by_feed_and_bad_lines_are_quarantined(spark, mart):
     landing = UploadLanding(mart)
-    files = [(1, "loans", "a.csv", at(1), '\nx,y\r\n1,"2,3"\n\ncut\n"open,4\n,'), (2, "other", "a.csv", at(1), "z\n5\n")]
+    text = '\nx,y\r\n1,"2,3"\n\ncut\n"open,4\n,'
+    files = [(1, "loans", "a.csv", at(1), text), (2, "other", "a.csv", at(1), "z\n5\n")]
     landing.land(frame(spark, SCHEMA, files))
     assert tuples(landing.records.read().select("feed", "line_no", "header", "fields")) == [
         ("loans", 3, ["x", "y"], ["1", "2,3"]),
