@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from loanlake.corrections.late_rows import find_late_rows, load_loan_months, rerun_late_months
 from loanlake.corrections.merge import merge_corrections
-from loanlake.corrections.refresh import refresh_financials, restate_labels
+from loanlake.corrections.refresh import refresh_financials, refresh_loans, restate_labels
 from loanlake.functions.encodings import LOAN_KINDS, loan_type_column
 from loanlake.operators.columns import pick
 from loanlake.plans.book import LoanBook
 from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
-from loanlake.plans.gold import FINANCIAL_COLUMNS, ROW_IDS, publish_features, publish_labels
-from loanlake.plans.queries import store_silver
+from loanlake.plans.gold import FINANCIAL_COLUMNS, ROW_IDS, publish_features, publish_labels, with_packed_lists
+from loanlake.plans.queries import store_gold, store_silver
+from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import FINANCIALS_CORRECTIONS, LOAN_CORRECTIONS, LOANS
 from loanlake.workspace import materialize
 
@@ -55,6 +56,14 @@ def label_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_labels(mart, merge_corrections(mart, LOANS, book.table(LOAN_CORRECTIONS), book.calendar))
 
 
+def corrected_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set after the loan corrections have been carried through the features and the labels."""
+    book = LoanBook(spark, data_dir)
+    mart = store_gold(book)
+    refresh_loans(mart, book.table(LOAN_CORRECTIONS), book.calendar)
+    return with_packed_lists(read_training_set(mart))
+
+
 def late_financials_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial features of every loan month that a late financial version has made stale, refreshed."""
     book = LoanBook(spark, data_dir)

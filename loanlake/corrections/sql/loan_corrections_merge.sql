@@ -1,9 +1,5 @@
-WITH winners AS (
-    SELECT DISTINCT ON (loan_id, snapshot_date) *
-    FROM loan_corrections
-    WHERE loan_id != '' AND snapshot_date IN (${calendar})
-    ORDER BY received_at DESC, correction_id DESC
-), restated AS (
+WITH winners AS (${winning_loan_corrections}),
+restated AS (
     WITH raw_loans AS (SELECT * EXCLUDE (received_at, is_void) FROM winners WHERE NOT is_void)
     SELECT * FROM (${clean_loans})
 )

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.functions.delinquency import MONEY_TOLERANCE
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.functions.quoting import finite
 from loanlake.functions.ratios import guarded_ratio
 from loanlake.operators.timeline import MONTH, last_months, loan_months, timeline
 
-# Amounts are 32-bit floats, so smaller differences are noise and not money.
-MONEY_TOLERANCE = 0.5
-
 
 def behaviour_features(loans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """For every loan month: what has really been paid, the worst recent arrears and the time since arrears."""

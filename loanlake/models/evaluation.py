@@ -13,7 +13,7 @@ from loanlake.models.scorecard import Scorecard
 from loanlake.models.trees import TreeEnsemble
 from loanlake.months import shift_months
 from loanlake.operators.columns import union_all
-from loanlake.operators.ranking import separation
+from loanlake.operators.ranking import count_labels, separation, with_running_totals
 from loanlake.workspace import run_together
 
 Model = Scorecard | TreeEnsemble
@@ -42,17 +42,16 @@ def score(model: Model | None, rows: DataFrame) -> DataFrame:
 
 def measures(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: the mean probability and Brier score for calibration, and AUC and KS for ranking."""
-    calibration = scored.groupBy(*group).agg(
+    errors = scored.groupBy(*group).agg(
         F.expr("avg(probability) AS mean_probability"), F.expr("avg(pow(probability - label, 2)) AS brier")
     )
     ranking = separation(scored, group, "probability").drop("goods", "bads")
-    return calibration.join(ranking, list(group))
+    return errors.join(ranking, list(group))
 
 
 def auc(scored: DataFrame) -> float | None:
     """The exact AUC over all rows; None unless both labels occur."""
-    overall = separation(scored.withColumn("everything", F.lit(0)), ["everything"], "probability").first()
-    return overall.auc if overall else None
+    return separation(scored, [], "probability").first().auc
 
 
 def backtest(rows: DataFrame, train: Trainer, quarters: Sequence[date]) -> DataFrame:
@@ -76,6 +75,26 @@ def backtest(rows: DataFrame, train: Trainer, quarters: Sequence[date]) -> DataF
     return union_all(map(sizes, quarters)).join(results, "quarter_start", "left")
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed default rates in equally filled score bands, numbered from the lowest.
+
+    Equal scores share a band. ``z_score`` is the surplus of defaults in standard deviations, were the scores
+    true; beyond about 2, the band is off by more than chance.
+    """
+    counts = count_labels(scored, ["probability"]).selectExpr("*", "goods + bads AS loans")
+    ranked = with_running_totals(counts, [], "probability", ["loans"])
+    variance = "sum(loans * probability * (1 - probability))"
+    return ranked.groupBy(F.expr(f"int({bands} * loans_before DIV loans_total) + 1 AS band")).agg(
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+        F.sum("loans").alias("loans"),
+        F.sum("bads").alias("defaults"),
+        F.expr("sum(loans * probability) / sum(loans) AS predicted_rate"),
+        F.expr("sum(bads) / sum(loans) AS default_rate"),
+        F.expr(f"try_divide(sum(bads - loans * probability), sqrt({variance})) AS z_score"),
+    )
+
+
 def cutoff_table(scored: DataFrame, step_percent: int = 5) -> DataFrame:
     """For each cut-off, the loans and the defaults that approving every score up to it would let through."""
     lowest_cutoff = f"int(least(greatest(ceil(100 * probability / {step_percent}), 1) * {step_percent}, 100))"

@@ -67,6 +67,18 @@ def score_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cutoff_table(default_model_logistic(spark, data_dir), step_percent=5)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic scores can be taken as probabilities: predicted and observed rates by decile."""
+    return evaluation.calibration(default_model_logistic(spark, data_dir), bands=10)
+
+
+def new_loan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the logistic model on every label so far, and score the loans that are too young to have one."""
+    rows, inputs = _origination_rows(spark, data_dir)
+    scored = score(Scorecard.fit(rows, inputs), LoanBook(spark, data_dir).unlabelled_openings())
+    return scored.selectExpr("loan_id", "customer_id", "snapshot_date AS feature_date", "loan_amt", "probability")
+
+
 def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three inputs that raise each logistic score most."""
     model, test_rows = _trained(spark, data_dir, Scorecard)

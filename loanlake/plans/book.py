@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
-from loanlake.months import DEFAULT_CALENDAR, Calendar
+from loanlake.months import DEFAULT_CALENDAR, Calendar, shift_months
 from loanlake.operators.asof import History
 from loanlake.operators.columns import pick
 from loanlake.operators.skew import HotKeys
@@ -104,3 +104,9 @@ class LoanBook:
         openings = both_ends.withColumns(labels).where("mob = 0 AND label IS NOT NULL")
         features = self.with_customer_data(pick(openings, [*gold.ROW_IDS, "tenure", "loan_amt", *labels]))
         return origination_columns(gold.with_encodings(features), self.definition)
+
+    def unlabelled_openings(self) -> DataFrame:
+        """The first rows of the loans whose label is not due yet, with their customer data."""
+        too_young = F.col("snapshot_date") > shift_months(self.calendar.last, -self.definition.mob)
+        openings = self.loans.where(too_young).where("mob = 0 AND loan_id IS NOT NULL")
+        return self.with_customer_data(pick(openings, gold.LOAN_COLUMNS))

@@ -38,6 +38,13 @@ def store_silver(book: LoanBook, sources: Sequence[Source] = SOURCES) -> Datamar
     return mart
 
 
+def store_gold(book: LoanBook) -> Datamart:
+    """A scratch datamart that holds all silver tables, the feature store and the standard labels."""
+    mart = store_silver(book)
+    run_together(book.spark, lambda publish: publish(mart, book.calendar), [publish_features, publish_labels])
+    return mart
+
+
 def _bronze(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     book, mart = LoanBook(spark, data_dir), Datamart.scratch(spark)
     (delivery,) = export_sources(book, [source])
@@ -128,10 +135,7 @@ def label_store_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features joined to the stored labels of the same day."""
-    book = LoanBook(spark, data_dir)
-    mart = store_silver(book)
-    run_together(spark, lambda publish: publish(mart, book.calendar), [publish_features, publish_labels])
-    rows = read_training_set(mart)
+    rows = read_training_set(store_gold(LoanBook(spark, data_dir)))
     log_training_set(rows)
     return with_packed_lists(rows)
 

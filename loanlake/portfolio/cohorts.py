@@ -1,4 +1,4 @@
-"""Loans followed over their life: vintages, spells of arrears and time to default."""
+"""Loans followed over their life: vintages, spells of arrears, time to default and how they end."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.functions.delinquency import LATE_DPD
+from loanlake.functions.delinquency import LATE_DPD, MONEY_TOLERANCE
 from loanlake.operators.timeline import MONTH, loan_months, timeline
 
 SEVERE_DPD = 90
@@ -71,3 +71,25 @@ def survival_curves(loans: DataFrame, default_dpd: int = SEVERE_DPD) -> DataFram
         F.expr("ended - defaults AS censored"),
         F.product(1 - F.col("defaults") / F.col("at_risk")).over(term).alias("survival"),
     )
+
+
+def loan_endings(loans: DataFrame, as_of: date) -> DataFrame:
+    """How loans leave the book, by the month of their last row, as a share of that month's loans.
+
+    A settled loan ``matured`` or was ``repaid_early``. One that still owes money ``left_in_arrears``, as a
+    write-off does, or is ``unexplained``, which points to missing rows.
+    """
+    is_settled = F.col("balance") <= MONEY_TOLERANCE
+    ending = (
+        F.when(F.lead(MONTH).over(timeline("loan_id")).isNotNull(), None)
+        .when(is_settled & (F.col("mob") >= F.col("tenure")), "matured")
+        .when(is_settled, "repaid_early")
+        .when(F.col("overdue_amt") > 0, "left_in_arrears")
+        .otherwise("unexplained")
+    )
+    past = loan_months(loans).withColumn("ending", ending).where(F.col("snapshot_date") < as_of)
+    counts = past.groupBy("snapshot_date", "ending").agg(
+        F.count("*").alias("loans"), F.sum("balance").alias("balance_left")
+    )
+    book = F.sum("loans").over(Window.partitionBy("snapshot_date"))
+    return counts.withColumn("share", F.col("loans") / book).where("ending IS NOT NULL")

@@ -40,6 +40,12 @@ def time_to_default_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.survival_curves(LoanBook(spark, data_dir).loans)
 
 
+def loan_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans mature, are repaid early or leave in arrears each month, and what they still owed."""
+    book = LoanBook(spark, data_dir)
+    return cohorts.loan_endings(book.loans, book.calendar.last)
+
+
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans move between arrears states from each month to the next."""
     book = LoanBook(spark, data_dir)

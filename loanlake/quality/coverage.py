@@ -1,14 +1,18 @@
-"""How many loans find their customer's data, and who is left without."""
+"""How many loans find their customer's data and their label, and who is left without."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.cleaning import ascii_upper
+from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
 from loanlake.operators.asof import History, asof_join
 from loanlake.operators.columns import union_all
+from loanlake.operators.timeline import MONTH, loan_months, timeline
 
 _KEY = ("customer_id", "snapshot_date")
 
@@ -62,3 +66,31 @@ def unmatched_customers(loans: DataFrame, attributes: DataFrame, financials: Dat
     unmatched = known.join(borrowers, "customer_id", "right").fillna(False).where(f"NOT ({is_complete})")
     likely = known.where(is_complete).groupBy(plain_id.alias("plain_id")).agg(F.min("customer_id").alias("likely_id"))
     return unmatched.withColumn("plain_id", plain_id).join(likely, "plain_id", "left").drop("plain_id")
+
+
+def label_coverage(loans: DataFrame, as_of: date, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
+    """What became of the labels of each month's new loans, and how many of them were late on the way.
+
+    Only ``labelled`` loans reach the origination training set. If the others were late much more or less
+    often before their label was due, the model learns from a biased sample.
+    """
+    loan, mob = timeline("loan_id"), definition.mob
+    labelled_row = F.when(definition.observed(), F.struct("customer_id"))
+    openings = loan_months(loans).withColumns(
+        {
+            "at_label": F.max(labelled_row).over(loan.rangeBetween(mob, mob)),
+            "last_month": F.max(MONTH).over(loan.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "worst_dpd": F.max("dpd").over(loan.rangeBetween(0, max(mob - 1, 0))),
+        }
+    )
+    fate = (
+        F.when(F.add_months("snapshot_date", mob) > as_of, "not_yet_due")
+        .when(F.col("at_label.customer_id") == F.col("customer_id"), "labelled")
+        .when(F.col("at_label").isNotNull(), "customer_differs")
+        .when(F.col("last_month") < F.col(MONTH) + mob, "ended_early")
+        .otherwise("month_missing")
+    )
+    fates = openings.where("mob = 0").groupBy(F.col("snapshot_date").alias("vintage"), fate.alias("fate")).agg(
+        F.count("*").alias("loans"), F.count_if(F.col("worst_dpd") >= definition.dpd).alias("late_before_label")
+    )
+    return fates.withColumn("share", F.col("loans") / F.sum("loans").over(Window.partitionBy("vintage")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.features.repayment import MONEY_TOLERANCE
+from loanlake.functions.delinquency import MONEY_TOLERANCE
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.operators.timeline import MONTH, loan_months, timeline
 

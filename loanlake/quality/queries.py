@@ -96,6 +96,12 @@ def unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unmatched_customers(book.loans, book.landed(ATTRIBUTES), book.landed(FINANCIALS))
 
 
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each month's new loans did or did not get a label, to show what the training set leaves out."""
+    book = LoanBook(spark, data_dir)
+    return coverage.label_coverage(book.loans, book.calendar.last, book.definition)
+
+
 def feature_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statistics of every numeric feature, to catch broken or shifting inputs."""
     features = LoanBook(spark, data_dir).features()

@@ -98,6 +98,29 @@ def test_cutoff_table_counts_the_approved(spark, sample_dir, holdout):
         assert rate == (approved_defaults / approved if approved else None)
 
 
+def test_calibration_compares_predicted_and_observed_rates_by_decile(spark, sample_dir, holdout):
+    test = holdout[0]
+    bands = test.groupby(10 * (test.probability.rank(method="min") - 1) // len(test))
+    table = queries.score_calibration(spark, sample_dir).toPandas().sort_values("band")
+    assert table.band.tolist() == list(range(1, 11))
+    assert table.loans.tolist() == bands.size().tolist()
+    assert table.defaults.tolist() == bands.label.sum().tolist()
+    assert table.predicted_rate.to_numpy() == pytest.approx(bands.probability.mean().to_numpy(), rel=1e-3)
+    spread = bands.probability.agg(lambda p: np.sqrt((p * (1 - p)).sum()))
+    surplus = bands.label.sum() - bands.probability.sum()
+    assert table.z_score.to_numpy() == pytest.approx((surplus / spread).to_numpy(), abs=1e-2)
+
+
+def test_new_loans_are_scored_by_a_model_of_all_labels(spark, sample_dir, origination):
+    young = """SELECT * FROM (${feature_rows})
+               WHERE mob = 0 AND loan_id IS NOT NULL AND snapshot_date > DATE '2024-06-01'
+               ORDER BY loan_id, snapshot_date"""
+    new_loans = connect(sample_dir).sql(expand(young)).to_arrow_table().to_pandas()
+    scored = queries.new_loan_scores(spark, sample_dir).toPandas().sort_values(["loan_id", "feature_date"])
+    assert scored.loan_id.tolist() == new_loans.loan_id.tolist()
+    assert scored.probability.to_numpy() == pytest.approx(exact_fit(origination, new_loans, INPUTS)[0], rel=1e-3)
+
+
 def test_backtest_refits_before_each_quarter(spark, sample_dir, origination):
     found = {row.pop("quarter_start"): row for row in records(queries.default_model_backtest(spark, sample_dir))}
     assert sorted(found) == list(queries.BACKTEST_QUARTERS)
