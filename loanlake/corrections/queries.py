@@ -14,7 +14,7 @@ from loanlake.plans.book import LoanBook
 from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import FINANCIAL_COLUMNS, ROW_IDS, publish_features, publish_labels, with_packed_lists
-from loanlake.plans.queries import store_gold, store_silver
+from loanlake.plans.loading import store_gold, store_silver
 from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import FINANCIALS_CORRECTIONS, LOAN_CORRECTIONS, LOANS
 from loanlake.workspace import materialize

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlake.features.repayment import behaviour_features
 from loanlake.functions.delinquency import LATE_DPD
-from loanlake.models.inputs import Standardizer
+from loanlake.models.inputs import Standardizer, label_counts
 from loanlake.models.scorecard import Scorecard
 from loanlake.months import shift_months
 from loanlake.operators.timeline import loan_months, timeline
@@ -87,6 +87,6 @@ def fit(training_rows: DataFrame, path: str | None = None) -> Scorecard:
     inputs = [*BEHAVIOUR_INPUTS, *gold.click_features(training_rows)]
     if model := Scorecard.fit(training_rows, inputs, penalty=0.001, path=path):
         return model
-    bads, goods = training_rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    goods, bads = label_counts(training_rows)
     base_rate = Scorecard(Standardizer([], [], []), [], math.log((bads + 1) / (goods + 1)))
     return base_rate.save(training_rows.sparkSession, path)

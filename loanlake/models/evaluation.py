@@ -103,6 +103,7 @@ def cutoff_table(scored: DataFrame, step_percent: int = 5) -> DataFrame:
     )
     cutoffs = sorted({*range(step_percent, 100, step_percent), 100})
     every_cutoff = scored.sparkSession.range(1).select(F.explode(F.lit(cutoffs)).alias("cutoff_percent"))
+    # These windows see one row per cut-off.
     up_to = Window.orderBy("cutoff_percent")
     overall = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     table = every_cutoff.join(bands, "cutoff_percent", "left").fillna(0).select(

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import doubles, finite, is_finite, quote
 from loanlake.operators.columns import melt
+from loanlake.operators.ranking import count_labels
 from loanlake.sources.filesystem import FileSystem
 
 
+def input_array(columns: Sequence[str]) -> str:
+    """SQL for the columns as one array of doubles."""
+    return f"CAST(array({', '.join(f'double({quote(name)})' for name in columns)}) AS ARRAY<DOUBLE>)"
+
+
 @dataclass(frozen=True)
 class Standardizer:
     """Each input's mean and population standard deviation over its finite training values."""
@@ -33,20 +39,18 @@ class Standardizer:
 
     def array(self) -> Column:
         """The standardised inputs. A missing value, and an input without spread, count as average."""
-        values = f"CAST(array({', '.join(f'double({quote(name)})' for name in self.columns)}) AS ARRAY<DOUBLE>)"
         scales = doubles(1 / deviation if deviation else 0 for deviation in self.deviations)
         # One lambda for all inputs keeps the generated code small, however many there are.
         standardised = f"(x - {doubles(self.means)}[n]) * {scales}[n]"
-        return F.expr(f"transform({values}, (x, n) -> IF({is_finite('x')}, {standardised}, 0D))")
+        return F.expr(f"transform({input_array(self.columns)}, (x, n) -> IF({is_finite('x')}, {standardised}, 0D))")
 
     def vector(self) -> Column:
         return array_to_vector(self.array())
 
 
-def has_both_labels(rows: DataFrame) -> bool:
-    """Whether a classifier can be learnt from these rows at all."""
-    lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
-    return lowest != highest
+def label_counts(rows: DataFrame) -> tuple[int, int]:
+    """The rows with label 0 and with label 1. A classifier needs some of each."""
+    return tuple(count_labels(rows, []).first())
 
 
 def write_parameters(spark: SparkSession, path: str, parameters: dict) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import doubles
-from loanlake.models.inputs import Standardizer, has_both_labels, read_parameters, write_parameters
+from loanlake.models.inputs import Standardizer, label_counts, read_parameters, write_parameters
 from loanlake.operators.columns import name_positions
 from loanlake.workspace import scratch_folder
 
@@ -28,7 +28,7 @@ class Scorecard:
         cls, rows: DataFrame, columns: Sequence[str], penalty: float = 0.005, path: str | None = None
     ) -> Scorecard | None:
         """Minimise the mean log-loss plus ``penalty`` times the squared weights; None if a label is absent."""
-        if not has_both_labels(rows):
+        if not all(label_counts(rows)):
             return None
         inputs = Standardizer.fit(rows, columns)
         # Spark halves its regParam, and must not rescale the inputs a second time.

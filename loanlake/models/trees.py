@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanlake.models.inputs import Standardizer, has_both_labels, read_parameters, write_parameters
+from loanlake.functions.quoting import is_finite, literal
+from loanlake.models.inputs import input_array, label_counts, read_parameters, write_parameters
 from loanlake.workspace import scratch_folder
 
 Learner = RandomForestClassifier | GBTClassifier
 
-_COLUMNS = {"featuresCol": "_inputs", "predictionCol": "_prediction", "seed": 1}
+# A missing input becomes a value below all real ones, which a tree can split off. No row is lost to it.
+MISSING = -1e30
+MIN_ROWS_PER_TASK = 2_500
+
+_SETTINGS = {"featuresCol": "_inputs", "predictionCol": "_prediction", "minInstancesPerNode": 20, "seed": 1}
 
 
 def random_forest(trees: int = 40, depth: int = 6) -> RandomForestClassifier:
-    """Large leaves keep the forest's probabilities steady when defaults are few."""
-    return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=20, featureSubsetStrategy="onethird", **_COLUMNS
-    )
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", **_SETTINGS)
 
 
 def boosted_trees(trees: int = 20, depth: int = 2) -> GBTClassifier:
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=20, **_COLUMNS)
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, **_SETTINGS)
+
+
+def _vector(columns: Sequence[str]) -> Column:
+    filled = f"transform({input_array(columns)}, x -> IF({is_finite('x')}, x, {literal(MISSING)}))"
+    return array_to_vector(F.expr(filled))
+
+
+def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
+    """Spark draws each tree's sample by row position, so the same rows give the same trees only in one order."""
+    tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("_order", F.xxhash64("*")).repartition(tasks, "_order").sortWithinPartitions("_order")
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees over standardised inputs, so that a missing value is taken as average and no row is lost."""
+    """Trained trees, and the numeric columns that they take."""
 
-    inputs: Standardizer
+    columns: list[str]
     trees: PipelineModel
 
     @classmethod
@@ -41,22 +56,23 @@ class TreeEnsemble:
         cls, rows: DataFrame, columns: Sequence[str], learner: Learner | None = None, path: str | None = None
     ) -> TreeEnsemble | None:
         """Train ``learner``, by default a random forest, and save it in a new folder; None if a label is absent."""
-        if not has_both_labels(rows):
+        goods, bads = label_counts(rows)
+        if not (goods and bads):
             return None
-        spark, inputs = rows.sparkSession, Standardizer.fit(rows, columns)
+        spark = rows.sparkSession
         path = path or scratch_folder(spark, "model")
-        training = rows.select("label", inputs.vector().alias("_inputs"))
+        training = _in_fixed_order(rows, goods + bads).select("label", _vector(columns).alias("_inputs"))
         Pipeline(stages=[learner or random_forest()]).fit(training).save(f"{path}/trees")
-        write_parameters(spark, path, {"inputs": asdict(inputs)})
+        write_parameters(spark, path, {"columns": list(columns)})
         # Only the saved copy is safe to ship to executors. A fresh forest holds on to its session, which
         # Spark 4.1 cannot serialise once any write in it has been observed.
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
-        return cls(Standardizer(**read_parameters(spark, path)["inputs"]), PipelineModel.load(f"{path}/trees"))
+        return cls(read_parameters(spark, path)["columns"], PipelineModel.load(f"{path}/trees"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
-        scored = self.trees.transform(rows.withColumn("_inputs", self.inputs.vector()))
+        scored = self.trees.transform(rows.withColumn("_inputs", _vector(self.columns)))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.functions.labels import LabelDefinition
 from loanlake.sources.catalog import Source
 from loanlake.sources.partitioned import PartitionedTable
-from loanlake.workspace import save, scratch_folder
+from loanlake.workspace import scratch_folder
 
 _LABEL_SCHEMA = "loan_id string, customer_id string, label int, label_def string, snapshot_date date"
 
@@ -27,16 +27,17 @@ class Datamart:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition_by: str = "snapshot_date") -> PartitionedTable:
-        """Any further Parquet table that a job keeps beside the standard ones."""
-        return PartitionedTable(self.spark, self.path(name), partition_by)
+    def table(self, name: str, partition_by: str = "snapshot_date", **layout) -> PartitionedTable:
+        """Any table below the root; ``layout`` takes the further options of ``PartitionedTable``."""
+        return PartitionedTable(self.spark, self.path(name), partition_by, **layout)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole of an unpartitioned table, and return it as stored."""
-        return save(rows, self.path(name))
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def bronze(self, source: Source) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(f"bronze/{source.name}"), file_format="csv")
+        return self.table(f"bronze/{source.name}", file_format="csv")
 
     def silver(self, source: Source) -> PartitionedTable:
         return self.table(f"silver/{source.name}")

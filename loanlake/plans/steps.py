@@ -16,7 +16,7 @@ from loanlake.operators.dedup import keep_latest, keep_smallest
 from loanlake.plans import gold, silver
 from loanlake.plans.book import LoanBook
 from loanlake.plans.datamart import Datamart
-from loanlake.plans.queries import export_sources, store_silver
+from loanlake.plans.loading import export_sources, store_silver
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Source
 from loanlake.sources.csv import read_csv
 from loanlake.sources.partitioned import PartitionedTable

@@ -71,8 +71,8 @@ def preview(tables: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
 
 def _first_rows(name: str, rows: DataFrame, count: int) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in ROW_IDS if column in rows.columns]
-    first = rows.orderBy(*order).limit(count)
-    return first.select(
+    # The limit comes first, so the numbering sees only those few rows.
+    return rows.orderBy(*order).limit(count).select(
         F.lit(name).alias("table_name"),
         F.row_number().over(Window.orderBy(*order)).alias("row_no"),
         F.col("loan_id") if "loan_id" in rows.columns else F.lit(None).cast("string").alias("loan_id"),

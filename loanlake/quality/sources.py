@@ -54,7 +54,7 @@ def with_verdict(source: Source, raw: DataFrame, calendar: Calendar) -> DataFram
 
 def quarantine(mart: Datamart, source: Source, raw: DataFrame, calendar: Calendar) -> DataFrame:
     """Store every row unchanged in the folder of its verdict, and return each verdict's count and share."""
-    screened = mart.table(f"screened/{source.name}", partition_by="verdict")
+    screened = mart.table(f"screened/{source.name}", partition_by="verdict", gather=False)
     screened.overwrite(with_verdict(source, raw, calendar), VERDICTS)
     zeros = mart.spark.sql(f"SELECT explode(array({', '.join(map(literal, VERDICTS))})) AS verdict")
     stored = screened.read().selectExpr("verdict", "true AS is_row")

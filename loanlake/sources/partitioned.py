@@ -22,7 +22,8 @@ class PartitionedTable:
     instead of keeping stale ones; the columns are recorded, so that an empty table is readable and later
     writes may add columns; and a partition can be rewritten from its own rows without a stop losing them.
 
-    Partition values are dates, numbers or plain words. ``split_by`` names a second folder level.
+    Partition values are dates, numbers or plain words. ``split_by`` names a second folder level. Rows are
+    shuffled into few files per partition; turn ``gather`` off if a write has only a handful of partitions.
     """
 
     def __init__(
@@ -30,8 +31,10 @@ class PartitionedTable:
         spark: SparkSession,
         path: str,
         partition_by: str = "snapshot_date",
+        *,
         file_format: str = "parquet",
         split_by: str | None = None,
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -39,6 +42,7 @@ class PartitionedTable:
         self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._levels = [partition_by, split_by] if split_by else [partition_by]
+        self._gather = gather
         self._files = FileSystem(spark, path)
         self._columns_file = f"{path}/_columns.json"
         self._pending_file = f"{path}/_pending.json"
@@ -120,10 +124,11 @@ class PartitionedTable:
         types: Mapping[str, str] | None = None,
         finish: Transform | None = None,
     ) -> None:
-        wanted = one_of(self.partition_by, partitions, dict(rows.dtypes)[self.partition_by])
-        # A rebalance gathers small partitions into few files and splits large ones over many tasks. The sort
-        # is the one that the writer needs anyway, done before ``finish`` widens the rows.
-        rows = rows.where(wanted).hint("rebalance", *self._levels).sortWithinPartitions(*self._levels)
+        rows = rows.where(one_of(self.partition_by, partitions, dict(rows.dtypes)[self.partition_by]))
+        if self._gather:
+            # A rebalance merges small partitions and splits large ones over many tasks. The sort is the one
+            # that the writer needs anyway, done before ``finish`` widens the rows.
+            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels)
         rows = self._in_table_layout(finish(rows) if finish else rows, types or {})
 
         old_files = {folder: self._files.any_data_file(folder) for folder in self._leaf_folders(partitions)}

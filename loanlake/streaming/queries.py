@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.plans.book import LoanBook
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import with_packed_lists
-from loanlake.plans.queries import store_silver
+from loanlake.plans.loading import store_silver
 from loanlake.sources.catalog import ATTRIBUTES, BRANCH_UPLOADS, CLICKSTREAM, FINANCIALS, LOAN_CORRECTIONS, LOANS
 from loanlake.streaming import deliveries, layers, lookups
 from loanlake.streaming.runner import replay

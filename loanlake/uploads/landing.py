@@ -22,7 +22,7 @@ class UploadLanding:
     def __init__(self, mart: Datamart):
         self._spark = mart.spark
         self.deliveries = mart.table("uploads/deliveries", "batch")
-        self.records = PartitionedTable(mart.spark, mart.path("uploads/records"), "batch", split_by="feed")
+        self.records = mart.table("uploads/records", "batch", split_by="feed", gather=False)
         self.quarantine = mart.table("uploads/quarantine", "batch")
 
     def land(self, uploads: DataFrame, batch: int = 0) -> None:
@@ -35,7 +35,7 @@ class UploadLanding:
         rivals = delivered.join(resent_names, ["feed", "file_name"], "left_semi")
         current = current_files(rivals)
         replaced = rivals.where(F.col("batch") != batch).join(current, "file_id", "left_anti")
-        revisit = [number for (number,) in replaced.select("batch").distinct().collect()]
+        revisit = [earlier for (earlier,) in replaced.select("batch").distinct().collect()]
         lines = split_lines(uploads.join(current, "file_id", "left_semi"))
 
         def store(target: tuple[PartitionedTable, DataFrame]) -> None:

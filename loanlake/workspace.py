@@ -29,18 +29,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/loanlake/{purpose}-{uuid4().hex}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the unpartitioned Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which cuts their lineage.
 
     Unlike a cache, the copy survives lost executors, and readers get column pruning and size statistics.
     """
-    return save(rows, scratch_folder(rows.sparkSession, purpose))
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def across_cores(scan: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from loanlake.plans import backfill as jobs
 from loanlake.plans.book import LoanBook
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.ledger import Ledger
-from loanlake.plans.queries import export_sources
+from loanlake.plans.loading import export_sources
 from loanlake.plans.training import read_origination_set, read_training_set
 from loanlake.workspace import run_together
 from tests.compare import assert_same, records

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.models import behaviour, evaluation, queries, tuning
 from loanlake.models.evaluation import TimeSplit
 from loanlake.models.scorecard import Scorecard
-from loanlake.models.trees import TreeEnsemble
+from loanlake.models.trees import TreeEnsemble, random_forest
 from loanlake.months import shift_months
 from loanlake.plans.silver import clean_loans
 from loanlake.sources.catalog import LOANS
@@ -149,6 +149,14 @@ def test_odd_inputs_count_as_average_and_the_saved_model_scores_alike(spark, sma
     assert column(model.score(small_set), "probability") == pytest.approx(expected, rel=1e-3)
 
 
+def test_the_same_rows_give_the_same_forest_in_any_order(small_set):
+    shuffled = small_set.orderBy(F.desc("signal")).repartition(3)
+    first, second = (TreeEnsemble.fit(rows, SMALL_INPUTS, random_forest(trees=3)) for rows in (small_set, shuffled))
+    scores = column(first.score(small_set), "probability")
+    assert scores == column(second.score(small_set), "probability")
+    assert auc(column(small_set, "label"), scores) > 0.8
+
+
 @pytest.mark.parametrize("family", [Scorecard, TreeEnsemble])
 def test_one_label_gives_no_model_and_no_scores(small_set, family):
     for rows in (small_set.where("label = 1"), small_set.limit(0)):

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from loanlake.cli import find_queries
-from loanlake.plans.queries import store_silver
+from loanlake.plans.loading import store_silver
 from loanlake.sources.catalog import LOANS
 
 LAZY_QUERIES = [
