@@ -11,13 +11,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.functions.labels import DEFAULT_LABEL
-from loanlake.months import DEFAULT_END, DEFAULT_START, parse_date
+from loanlake.corrections.refresh import refresh_financials, refresh_loans
+from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
+from loanlake.months import DEFAULT_END, DEFAULT_START, Calendar, parse_date
 from loanlake.plans.backfill import backfill, run_month
+from loanlake.plans.datamart import Datamart
 from loanlake.plans.training import log_training_set
-from loanlake.sources.catalog import SOURCES
+from loanlake.sources.catalog import FINANCIALS, LOANS, SOURCES
 from loanlake.sources.csv import CsvSource
 
+log = logging.getLogger(__name__)
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_MODULES = (
@@ -54,64 +58,103 @@ def _date(text: str) -> date:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loanlake", description="Credit-risk feature and label store on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    datamart = argparse.ArgumentParser(add_help=False)
+    datamart.add_argument("--output", required=True, help="root folder of the datamart")
+    datamart.add_argument("--dpd", type=int, default=DEFAULT_LABEL.dpd, help="days past due that make a default")
+    datamart.add_argument("--mob", type=int, default=DEFAULT_LABEL.mob, help="month on book at which to label")
 
-    store = argparse.ArgumentParser(add_help=False)
+    sources = argparse.ArgumentParser(add_help=False)
     for source in SOURCES:
-        store.add_argument(f"--{source.name}", required=True, metavar="CSV", help=f"file or folder of {source.name}")
-    store.add_argument("--output", required=True, help="root folder of the datamart")
-    store.add_argument("--dpd", type=int, default=DEFAULT_LABEL.dpd, help="days past due that make a default")
-    store.add_argument("--mob", type=int, default=DEFAULT_LABEL.mob, help="month on book at which loans are labelled")
-
-    full = commands.add_parser("backfill", parents=[store], help="build all tables over a date range")
-    full.add_argument("--start", type=_date, default=DEFAULT_START)
-    full.add_argument("--end", type=_date, default=DEFAULT_END)
+        sources.add_argument(f"--{source.name}", required=True, metavar="CSV", help=f"file or folder of {source.name}")
+
+    date_range = argparse.ArgumentParser(add_help=False)
+    date_range.add_argument("--start", type=_date, default=DEFAULT_START, help="a day of the first month")
+    date_range.add_argument("--end", type=_date, default=DEFAULT_END, help="a day of the last month")
+
+    parser = argparse.ArgumentParser(prog="loanlake", description="Credit-risk feature and label store on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    full = command("backfill", _backfill, sources, datamart, date_range)
     full.add_argument("--resume", action="store_true", help="redo only what an earlier attempt left unfinished")
     full.add_argument("--gold-months-per-commit", type=int, metavar="N", help="write gold N months at a time")
 
-    monthly = commands.add_parser("monthly", parents=[store], help="add or redo one month")
+    monthly = command("monthly", _monthly, sources, datamart)
     monthly.add_argument("--date", type=_date, required=True, help="the first day of the month")
 
-    query = commands.add_parser("query", help="run a named query over a folder of raw Parquet tables")
+    correct = command("correct", _correct, datamart, date_range)
+    correct.add_argument("source", choices=[LOANS.name, FINANCIALS.name], help="what is corrected")
+    correct.add_argument("corrections", help="Parquet file or folder of corrections")
+
+    query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--tables", required=True, help="folder that holds the raw tables")
     query.add_argument("--output", help="new folder for the result as Parquet; without it a few rows are shown")
 
-    commands.add_parser("list", help="list the named queries")
+    command("list", _list)
     return parser
 
 
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("loanlake").getOrCreate()
+
+
+def _sources(options: argparse.Namespace) -> list[CsvSource]:
+    return [CsvSource(source, getattr(options, source.name)) for source in SOURCES]
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Build all tables over a date range."""
+    backfill(
+        _session(),
+        _sources(options),
+        options.output,
+        options.start,
+        options.end,
+        options.dpd,
+        options.mob,
+        resume=options.resume,
+        gold_months_per_commit=options.gold_months_per_commit,
+    )
+
+
+def _monthly(options: argparse.Namespace) -> None:
+    """Add or redo one month."""
+    log_training_set(run_month(_session(), _sources(options), options.output, options.date, options.dpd, options.mob))
+
+
+def _correct(options: argparse.Namespace) -> None:
+    """Merge corrections, and refresh the labels and features that they touch."""
+    mart, calendar = Datamart(_session(), options.output), Calendar.between(options.start, options.end)
+    corrections = mart.spark.read.parquet(options.corrections)
+    if options.source == LOANS.name:
+        changes = refresh_loans(mart, corrections, calendar, LabelDefinition(options.dpd, options.mob))
+        log.info("%d labels changed", changes.count())
+    else:
+        log.info("%d feature rows see a corrected version", refresh_financials(mart, corrections, calendar).count())
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a named query over a folder of raw Parquet tables."""
+    result = find_queries()[options.name](_session(), options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the named queries."""
+    for name, query in find_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-        return
-
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanlake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"loanlake {options.command}").getOrCreate()
-    if options.command == "query":
-        result = find_queries()[options.name](spark, options.tables)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show()
-        return
-
-    sources = [CsvSource(source, getattr(options, source.name)) for source in SOURCES]
-    if options.command == "monthly":
-        log_training_set(run_month(spark, sources, options.output, options.date, options.dpd, options.mob))
-    else:
-        backfill(
-            spark,
-            sources,
-            options.output,
-            options.start,
-            options.end,
-            options.dpd,
-            options.mob,
-            resume=options.resume,
-            gold_months_per_commit=options.gold_months_per_commit,
-        )
+    options.run(options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -14,6 +15,9 @@ from loanlake.models.inputs import Standardizer, label_counts, read_parameters,
 from loanlake.operators.columns import name_positions
 from loanlake.workspace import scratch_folder
 
+# Every step of the optimiser is a Spark job, in which smaller tasks cost more to start than to run.
+MIN_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -28,12 +32,14 @@ class Scorecard:
         cls, rows: DataFrame, columns: Sequence[str], penalty: float = 0.005, path: str | None = None
     ) -> Scorecard | None:
         """Minimise the mean log-loss plus ``penalty`` times the squared weights; None if a label is absent."""
-        if not all(label_counts(rows)):
+        goods, bads = label_counts(rows)
+        if not (goods and bads):
             return None
         inputs = Standardizer.fit(rows, columns)
+        training = rows.select("label", inputs.vector().alias("features"))
         # Spark halves its regParam, and must not rescale the inputs a second time.
         regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=200)
-        fitted = regression.fit(rows.select("label", inputs.vector().alias("features")))
+        fitted = regression.fit(training.coalesce(math.ceil((goods + bads) / MIN_ROWS_PER_TASK)))
         return cls(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept).save(rows.sparkSession, path)
 
     def save(self, spark: SparkSession, path: str | None = None) -> Scorecard:

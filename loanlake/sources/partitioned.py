@@ -14,6 +14,9 @@ from loanlake.sources.filesystem import FileSystem
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Enough that few months hash to the same slot. Spark then merges and splits the slots by their size.
+SHUFFLE_SLOTS = 64
+
 
 class PartitionedTable:
     """A Hive-style table that any Spark or SQL client can read, for one writer at a time.
@@ -128,7 +131,7 @@ class PartitionedTable:
         if self._gather:
             # A rebalance merges small partitions and splits large ones over many tasks. The sort is the one
             # that the writer needs anyway, done before ``finish`` widens the rows.
-            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels)
+            rows = rows.hint("rebalance", SHUFFLE_SLOTS, *self._levels).sortWithinPartitions(*self._levels)
         rows = self._in_table_layout(finish(rows) if finish else rows, types or {})
 
         old_files = {folder: self._files.any_data_file(folder) for folder in self._leaf_folders(partitions)}

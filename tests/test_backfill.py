@@ -13,9 +13,11 @@ from loanlake.plans.datamart import Datamart
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.loading import export_sources
 from loanlake.plans.training import read_origination_set, read_training_set
+from loanlake.sources.catalog import FINANCIALS, LOANS
 from loanlake.workspace import run_together
 from tests.compare import assert_same, records
-from tests.frames import data_files, rewritten_months
+from tests.frames import data_files, frame, rewritten_months, tuples
+from tests.odd_rows import at, loan, month
 
 START, END = "2023-01-15", "2023-03-01"
 CALENDAR = Calendar.between(START, END)
@@ -50,10 +52,10 @@ def test_a_backfill_stores_what_the_lazy_views_compute(spark, odd_dir, built):
 
 
 def test_monthly_runs_add_up_to_the_backfill_and_touch_only_their_month(spark, sources, built, mart):
-    for month in [*CALENDAR, CALENDAR.last]:
+    for day in [*CALENDAR, CALENDAR.last]:
         before = data_files(mart.root)
-        jobs.run_month(spark, sources, mart.root, month, DEFINITION.dpd, DEFINITION.mob)
-        assert rewritten_months(before, data_files(mart.root)) == {str(month)}
+        jobs.run_month(spark, sources, mart.root, day, DEFINITION.dpd, DEFINITION.mob)
+        assert rewritten_months(before, data_files(mart.root)) == {str(day)}
     assert_same_tables(mart, built[0])
 
 
@@ -112,7 +114,7 @@ def test_bad_arguments_are_rejected_before_anything_is_written(spark, sources, m
     assert not Path(mart.root).exists()
 
 
-def test_the_command_line_builds_a_datamart_from_plain_files(spark, mart, tmp_path):
+def test_the_command_line_builds_and_corrects_a_datamart(spark, mart, tmp_path):
     files = {
         "loans": "loan_id,Customer_ID,loan_start_date,tenure,installment_num,loan_amt,due_amt,paid_amt,overdue_amt,"
         "balance,snapshot_date\nL1,C1,2022-07-01,10,6.0,1000,100,0,100,500,2023-01-01\n",
@@ -131,6 +133,14 @@ def test_the_command_line_builds_a_datamart_from_plain_files(spark, mart, tmp_pa
     names = ["label", "dpd", "fe_1", "occupation", "annual_income", "loan_type_Student_Loan", "age_bin_25_34"]
     assert [row[name] for name in names] == [1, 31, 7, "Site Manager", 52000, 1, 1]
 
+    receipt = {"correction_id": 1, "received_at": at(1), "is_void": False, "customer_id": "C1"}
+    restated = {LOANS: loan("L1", 6, start=-6), FINANCIALS: {"annual_income": "61000", "snapshot_date": month(0)}}
+    for source, values in restated.items():
+        schema = f"correction_id bigint, received_at timestamp, is_void boolean, {source.schema}"
+        frame(spark, schema, [{**values, **receipt}]).write.parquet(str(tmp_path / source.name))
+        cli.main(["correct", source.name, str(tmp_path / source.name), "--output", mart.root])
+    assert tuples(read_training_set(mart).select("label", "dpd", "annual_income")) == [(0, 0, 61000)]
+
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
