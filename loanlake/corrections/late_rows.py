@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.corrections.merge import restore_corrections
 from loanlake.functions.cleaning import has_text
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
@@ -30,6 +31,7 @@ def load_loan_months(
     """Take the given months of the loan source through bronze, silver and the label store."""
     land(mart, LOANS, source_rows, months)
     publish_silver(mart, LOANS, months)
+    restore_corrections(mart, LOANS, months)
     publish_labels(mart, months, definition)
 
 

@@ -31,22 +31,26 @@ def merge_corrections(mart: Datamart, source: Source, corrections: DataFrame, ca
 
     A correction is a whole source row with ``correction_id``, ``received_at`` and optionally ``is_void``.
     Those without an id or off the calendar are ignored. The outcome does not depend on how corrections are
-    ordered, repeated or cut into deliveries.
+    ordered, repeated or cut into deliveries. A corrected silver row carries its ``correction_id``, which is
+    null on all others.
     """
     usable = corrections.where(calendar.contains() & has_text(F.col(source.id_column)))
     if "is_void" not in usable.columns:
         usable = usable.withColumn("is_void", F.lit(False))
     winners = winning_corrections(mart, source)
     months = Calendar.of(winners.upsert(usable, lambda rows: keep_latest(rows, source.key, RECEIPT_ORDER)))
-    apply_winners(mart, source, months)
+    _apply_winners(mart, source, months)
     return months
 
 
-def apply_winners(mart: Datamart, source: Source, months: Calendar) -> None:
-    """Lay the winning corrections over silver months, for instance after these were rebuilt from bronze.
+def restore_corrections(mart: Datamart, source: Source, months: Calendar) -> None:
+    """Merge earlier corrections again after silver months were written from the source, which lacks them."""
+    stored = Calendar.of(winning_corrections(mart, source).partitions())
+    if corrected := stored & months:
+        _apply_winners(mart, source, corrected)
 
-    A corrected row carries its ``correction_id``; that column is null on all others.
-    """
+
+def _apply_winners(mart: Datamart, source: Source, months: Calendar) -> None:
     winners = winning_corrections(mart, source).read(months)
     restated = CLEANERS[source](winners.where("NOT is_void"), carry=["correction_id"])
 

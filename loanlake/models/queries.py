@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.models import anomalies, behaviour, clickstream, evaluation, tuning
-from loanlake.models.evaluation import TimeSplit, score
+from loanlake.models.evaluation import Model, TimeSplit, score
 from loanlake.models.scorecard import Scorecard
 from loanlake.models.trees import TreeEnsemble
 from loanlake.operators.columns import pick
@@ -44,7 +44,7 @@ def _origination_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     return materialize(pick(rows, [*_LABELLED_LOAN, *inputs]), "origination-set"), inputs
 
 
-def _trained(spark: SparkSession, data_dir: str, family: type[Scorecard | TreeEnsemble]):
+def _trained(spark: SparkSession, data_dir: str, family: type[Model]) -> tuple[Model | None, DataFrame]:
     """A model trained before the holdout and read back from where it was saved, and the holdout's rows."""
     rows, inputs = _origination_rows(spark, data_dir)
     return family.fit(rows.where(HOLDOUT.is_training()), inputs), rows.where(HOLDOUT.is_test())

@@ -54,6 +54,9 @@ class Calendar:
     def __len__(self) -> int:
         return len(self.months)
 
+    def __and__(self, other: Calendar) -> Calendar:
+        return Calendar.of(set(self) & set(other))
+
     @property
     def first(self) -> date:
         return self.months[0]

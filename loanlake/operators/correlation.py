@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _partition_moments():
+def _partition_moments() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is self-contained, so executors do not need this package installed."""
 
     def extremes(values: np.ndarray, known: np.ndarray, pick: np.ufunc, start: float) -> np.ndarray:

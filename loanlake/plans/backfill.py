@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.corrections.merge import restore_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import DEFAULT_END, DEFAULT_START, Calendar, parse_date
 from loanlake.plans.bronze import land_csv
@@ -18,7 +19,7 @@ from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.silver import publish_silver
 from loanlake.plans.training import log_sample, read_training_set
-from loanlake.sources.catalog import SOURCES
+from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, SOURCES
 from loanlake.sources.csv import CsvSource
 from loanlake.workspace import materialize, run_together
 
@@ -63,7 +64,8 @@ def run_month(
 ) -> DataFrame:
     """Add or redo one month in all ten tables, and return its training rows.
 
-    Customer history of earlier months comes from the store, and those months are left untouched.
+    Customer history of earlier months comes from the store, and no other month is rewritten. Redoing a
+    past month leaves the features after it for a resumed backfill to refresh.
     """
     month, definition = parse_date(snapshot_date), LabelDefinition(dpd, mob)
     if month.day != 1:
@@ -93,18 +95,27 @@ def build_tables(
     labels = f"{LABEL_STORE}/{definition.name}"
     layers = [f"{layer}_{source.name}" for layer in ("bronze", "silver") for source in SOURCES]
     attempt = Ledger(mart).begin([*layers, FEATURE_STORE, labels], calendar, resume)
+    # A customer version is seen by all later months, so their stored features depend on it too.
+    new_history = [*attempt.pending(f"silver_{ATTRIBUTES.name}"), *attempt.pending(f"silver_{FINANCIALS.name}")]
+    if new_history:
+        stored = Calendar.of(mart.features().partitions())
+        attempt.reopen(FEATURE_STORE, Calendar.of(month for month in stored if month >= min(new_history)))
 
     def step(table: str, within: Calendar, write: Callable[[Calendar], object]) -> None:
-        months = attempt.pending(table, within)
-        if months:
+        if months := attempt.pending(table) & within:
             write(months)
             attempt.complete(table, months)
-            log.info("attempt %d wrote %d months of %s", attempt.number, len(months), table)
+            log.info("attempt %d wrote %s from %s through %s", attempt.number, table, months.first, months.last)
 
     def load(delivery: CsvSource) -> None:
         source = delivery.source
+
+        def rebuild_silver(months: Calendar) -> None:
+            publish_silver(mart, source, months)
+            restore_corrections(mart, source, months)
+
         step(f"bronze_{source.name}", calendar, lambda months: land_csv(mart, delivery, months))
-        step(f"silver_{source.name}", calendar, lambda months: publish_silver(mart, source, months))
+        step(f"silver_{source.name}", calendar, rebuild_silver)
 
     run_together(mart.spark, load, sources)
     for chunk in gold_chunks:

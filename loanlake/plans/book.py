@@ -42,6 +42,7 @@ class LoanBook:
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """A raw table of the folder, by name."""
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
@@ -55,6 +56,7 @@ class LoanBook:
         return self.raw(source).where(self.calendar.contains())
 
     def silver(self, source: Source) -> DataFrame:
+        """A source's cleaned rows, one per key and month."""
         return to_silver(source, self.landed(source))
 
     @cached_property
@@ -87,16 +89,20 @@ class LoanBook:
         return gold.join_customer_data(loans, self.clickstream, self.attributes, self.financials, self._busy_customers)
 
     def features(self) -> DataFrame:
+        """The feature store: one row per loan month."""
         return gold.derive_features(self.with_customer_data())
 
     def labels(self) -> DataFrame:
+        """The label store for this book's definition."""
         return gold.build_labels(self.loans, self.definition)
 
     def training_set(self) -> DataFrame:
+        """Each label with the features of the same day, as ``training.join_labels`` gives them."""
         observed = pick(self.loans.where(self.definition.observed()).where(_HAS_IDS), gold.LOAN_COLUMNS)
         return gold.derive_features(self.with_customer_data(observed)).withColumns(self.definition.columns())
 
     def origination_set(self) -> DataFrame:
+        """Each label with the features of its loan's start, as ``training.join_later_labels`` gives them."""
         mob, labels = self.definition.mob, self.definition.columns()
         label_month = timeline("loan_id", "customer_id").rangeBetween(mob, mob)
         labels["label"] = F.max(F.when(self.definition.observed(), labels["label"])).over(label_month)

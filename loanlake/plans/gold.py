@@ -49,6 +49,7 @@ RATIO_COLUMNS = ("pay_ratio", "bal_ratio", "ovd_ratio", "cum_paid", "late_per_mi
 
 
 def click_features(rows: DataFrame) -> list[str]:
+    """The names of the clickstream features among a table's columns."""
     return with_prefix(rows, FEATURE_PREFIX)
 
 
@@ -92,11 +93,13 @@ def join_customer_data(
 
 
 def with_loan_type_flags(rows: DataFrame, trim: bool = False) -> DataFrame:
+    """Add a flag per kind of other loan that the customer holds; all null without financials."""
     listed = rows.withColumn("_pieces", split_loan_types(F.col("type_of_loan"), trim))
     return listed.withColumns(loan_type_flags(F.col("_pieces"))).drop("_pieces")
 
 
 def with_age_flags(rows: DataFrame, bands: AgeBands = AgeBands()) -> DataFrame:
+    """Add a flag per age band."""
     return rows.withColumns(bands.flags(F.col("age")))
 
 
@@ -114,6 +117,7 @@ def with_ratios(loans: DataFrame) -> DataFrame:
 
 
 def with_encodings(rows: DataFrame) -> DataFrame:
+    """Add the standard loan type and age flags."""
     return with_age_flags(with_loan_type_flags(rows))
 
 

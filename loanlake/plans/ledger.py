@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -40,12 +39,12 @@ class Ledger:
         """Start the next attempt. With ``resume`` it leaves out the months that are already complete."""
         entries = self.read().collect() if self._files.exists(self._path) else []
         done = {(entry.table_name, entry.snapshot_date) for entry in entries if resume and entry.complete}
-        work = {table: [month for month in calendar if (table, month) not in done] for table in tables}
-        attempt = Attempt(self, max((entry.attempt for entry in entries), default=0) + 1, work)
-        self.record(attempt.number, work, complete=False)
-        return attempt
+        work = {table: Calendar.of(month for month in calendar if (table, month) not in done) for table in tables}
+        number = max((entry.attempt for entry in entries), default=0) + 1
+        self.record(number, work, complete=False)
+        return Attempt(self, number, work)
 
-    def record(self, attempt: int, work: dict[str, list[date]], complete: bool) -> None:
+    def record(self, attempt: int, work: Mapping[str, Calendar], complete: bool) -> None:
         lines = [
             json.dumps({"table_name": table, "snapshot_date": str(month), "attempt": attempt, "complete": complete})
             for table, months in work.items()
@@ -63,14 +62,19 @@ class Ledger:
 class Attempt:
     """One run's share of the work."""
 
-    def __init__(self, ledger: Ledger, number: int, work: dict[str, list[date]]):
+    def __init__(self, ledger: Ledger, number: int, work: dict[str, Calendar]):
         self.number = number
         self._ledger = ledger
         self._work = work
 
-    def pending(self, table: str, calendar: Calendar) -> Calendar:
-        """The months of ``calendar`` that this attempt has to write to ``table``."""
-        return Calendar.of(set(self._work[table]) & set(calendar))
+    def pending(self, table: str) -> Calendar:
+        """The months of ``table`` that this attempt has taken on."""
+        return self._work[table]
+
+    def reopen(self, table: str, months: Calendar) -> None:
+        """Void months that this attempt makes stale. What it does not redo itself, a resumed run will."""
+        self._work[table] = Calendar.of([*self._work[table], *months])
+        self._ledger.record(self.number, {table: months}, complete=False)
 
     def complete(self, table: str, months: Calendar) -> None:
-        self._ledger.record(self.number, {table: list(months)}, complete=True)
+        self._ledger.record(self.number, {table: months}, complete=True)

@@ -72,6 +72,7 @@ def with_delinquency(loans: DataFrame) -> DataFrame:
 
 
 def clean_loans(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed and zero-filled loan rows with their delinquency."""
     return with_delinquency(type_loans(raw, carry))
 
 
@@ -86,6 +87,7 @@ def clean_clickstream(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def clean_attributes(
     raw: DataFrame, carry: Sequence[str] = (), rules: Mapping[str, NumberRule] = ATTRIBUTE_RULES
 ) -> DataFrame:
+    """The age as a plausible whole number or null, and the occupation reduced to letters."""
     rows = _with_clean_numbers(conform(raw, silver_types(ATTRIBUTES), carry), rules)
     return _with_clean_category(rows, "occupation")
 
@@ -93,6 +95,7 @@ def clean_attributes(
 def clean_financials(
     raw: DataFrame, carry: Sequence[str] = (), rules: Mapping[str, NumberRule] = FINANCIAL_RULES
 ) -> DataFrame:
+    """The ten financial fields, with numbers parsed and range-checked and categories tidied."""
     rows = _with_clean_numbers(conform(raw, silver_types(FINANCIALS), carry), rules)
     rows = rows.withColumn("type_of_loan", trim_or_unknown(F.col("type_of_loan")))
     return _with_clean_category(rows, "payment_behaviour")

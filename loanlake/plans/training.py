@@ -89,5 +89,6 @@ def log_sample(name: str, rows: DataFrame, count: int) -> None:
 
 
 def log_training_set(training_set: DataFrame) -> None:
+    """Log the size of a training set and five of its rows."""
     log.info("training_set: %d rows", training_set.count())
     log_sample("training_set", training_set, 5)

@@ -24,6 +24,7 @@ def _clamp(value: Column, high: int) -> Column:
 
 
 def arrears_state() -> Column:
+    """The state of a silver loan row. Being paid ahead counts as being up to date."""
     return _clamp(F.col("installments_missed"), DEFAULTED)
 
 

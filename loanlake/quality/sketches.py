@@ -13,10 +13,10 @@ from loanlake.functions.delinquency import LATE_DPD
 from loanlake.functions.quoting import doubles, literal, not_nan
 from loanlake.operators.columns import name_positions, union_all
 
-# 2**14 HyperLogLog buckets give a standard error of 0.8%, and 64 shards of 2**9 theta entries one of 0.6%.
+# 2**14 HyperLogLog buckets give a standard error of 0.8%, and 64 shards of 2**10 theta entries one of 0.4%.
 HLL_PRECISION = 14
 THETA_SHARDS = 64
-THETA_PRECISION = 9
+THETA_PRECISION = 10
 # With a KLL sketch of this size, 99 in 100 percentiles are off by less than 0.04% in rank.
 KLL_SIZE = 8_000
 PERCENTILES = (1, 25, 50, 75, 99)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.cleaning import has_text
@@ -91,7 +91,7 @@ def cleaning_outcomes(source: Source, raw: DataFrame, rules: Mapping[str, Number
     typed = conform(raw, silver_types(source))
     read = typed.withColumns({f"{name}_read": rule.read(F.col(name)) for name, rule in rules.items()})
 
-    def judged(name: str, rule: NumberRule):
+    def judged(name: str, rule: NumberRule) -> Column:
         given, number = F.col(name), F.col(f"{name}_read")
         outcome = (
             F.when(given.isNull(), "missing")

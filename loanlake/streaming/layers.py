@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loanlake.corrections.merge import restore_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
 from loanlake.operators.dedup import keep_smallest
@@ -23,7 +24,9 @@ from loanlake.workspace import run_together
 def upsert_silver(mart: Datamart, source: Source, raw: DataFrame, calendar: Calendar) -> Calendar:
     """Merge raw rows into a silver table, where a new row wins if it is the smaller; return the months touched."""
     cleaned = CLEANERS[source](raw.where(calendar.contains()))
-    return Calendar.of(mart.silver(source).upsert(cleaned, lambda rows: keep_smallest(rows, source.key)))
+    months = Calendar.of(mart.silver(source).upsert(cleaned, lambda rows: keep_smallest(rows, source.key)))
+    restore_corrections(mart, source, months)
+    return months
 
 
 def silver_job(mart: Datamart, source: Source, stream: DataFrame, calendar: Calendar) -> DataStreamWriter:
@@ -61,6 +64,7 @@ def gold_job(
 
 
 def loans_with_clickstream(mart: Datamart) -> PartitionedTable:
+    """The table that ``clickstream_join_job`` keeps."""
     return mart.table("gold/loan_clickstream")
 
 

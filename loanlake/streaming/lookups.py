@@ -32,6 +32,7 @@ def latest_financials_job(mart: Datamart, financials: DataFrame, buckets: int =
 
 
 def read_latest_financials(mart: Datamart) -> DataFrame:
+    """The table that ``latest_financials_job`` keeps."""
     return as_lookup(financial_history(mart.table(_FINANCIALS, BUCKET).read()))
 
 
@@ -61,4 +62,5 @@ def alert_job(
 
 
 def read_alerts(mart: Datamart) -> DataFrame:
+    """The table that ``alert_job`` keeps."""
     return mart.table(_ALERTS, BUCKET).read().drop(BUCKET)

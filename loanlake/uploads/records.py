@@ -62,10 +62,12 @@ def split_lines(uploads: DataFrame) -> DataFrame:
 
 
 def good_records(lines: DataFrame) -> DataFrame:
+    """The lines that fit their header, as lists of text fields."""
     return lines.where("status = 'good'").select("file_id", "feed", "line_no", "header", "fields")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
+    """The other lines as they came, with where to find them."""
     return lines.where("status = 'bad'").select("file_id", "feed", "file_name", "line_no", "line")
 
 

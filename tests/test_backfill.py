@@ -86,14 +86,25 @@ def test_a_resumed_backfill_redoes_only_what_was_left(sources, built, mart, monk
     assert set(Path(mart.root).rglob("*")) == finished
 
 
+def test_history_that_comes_after_later_months_reaches_them_on_resuming(sources, built, mart):
+    first, *later = CALENDAR
+    jobs.build_tables(mart, sources, Calendar.of(later), DEFINITION)
+    jobs.build_tables(mart, sources, Calendar.of([first]), DEFINITION)
+    before = data_files(mart.root)
+    jobs.build_tables(mart, sources, CALENDAR, DEFINITION, resume=True)
+    assert rewritten_months(before, data_files(mart.root)) == set(map(str, later))
+    assert all("feature_store" in path.parts for path in before ^ data_files(mart.root))
+    assert_same_tables(mart, built[0])
+
+
 def test_a_fresh_attempt_voids_what_earlier_ones_completed(mart):
     ledger = Ledger(mart)
     ledger.begin(["bronze", "silver"], CALENDAR, resume=False).complete("silver", CALENDAR)
     ledger.begin(["bronze", "silver"], Calendar.of([CALENDAR.last]), resume=False)
     resumed = ledger.begin(["bronze", "silver"], CALENDAR, resume=True)
     assert resumed.number == 3
-    assert resumed.pending("bronze", CALENDAR) == CALENDAR
-    assert list(resumed.pending("silver", CALENDAR)) == [CALENDAR.last]
+    assert resumed.pending("bronze") == CALENDAR
+    assert list(resumed.pending("silver")) == [CALENDAR.last]
 
 
 @pytest.mark.parametrize(
@@ -114,7 +125,7 @@ def test_bad_arguments_are_rejected_before_anything_is_written(spark, sources, m
     assert not Path(mart.root).exists()
 
 
-def test_the_command_line_builds_and_corrects_a_datamart(spark, mart, tmp_path):
+def test_the_command_line_builds_and_corrects_a_datamart_and_a_rerun_keeps_the_corrections(spark, mart, tmp_path):
     files = {
         "loans": "loan_id,Customer_ID,loan_start_date,tenure,installment_num,loan_amt,due_amt,paid_amt,overdue_amt,"
         "balance,snapshot_date\nL1,C1,2022-07-01,10,6.0,1000,100,0,100,500,2023-01-01\n",
@@ -124,11 +135,11 @@ def test_the_command_line_builds_and_corrects_a_datamart(spark, mart, tmp_path):
         "Num_of_Loan,Type_of_Loan,Delay_from_due_date,Payment_Behaviour,Monthly_Balance,snapshot_date\n"
         'C1,52000_,3000,1,2,7,2,"Auto Loan, and Student Loan",4,Low_spend,250,2023-01-01\n',
     }
-    arguments = ["backfill", "--output", mart.root, "--end", "2023-01-31"]
+    arguments = ["--output", mart.root]
     for name, text in files.items():
         (tmp_path / f"{name}.csv").write_text(text)
         arguments += [f"--{name}", str(tmp_path / f"{name}.csv")]
-    cli.main(arguments)
+    cli.main(["backfill", "--end", "2023-01-31", *arguments])
     (row,) = records(read_training_set(mart))
     names = ["label", "dpd", "fe_1", "occupation", "annual_income", "loan_type_Student_Loan", "age_bin_25_34"]
     assert [row[name] for name in names] == [1, 31, 7, "Site Manager", 52000, 1, 1]
@@ -141,6 +152,9 @@ def test_the_command_line_builds_and_corrects_a_datamart(spark, mart, tmp_path):
         cli.main(["correct", source.name, str(tmp_path / source.name), "--output", mart.root])
     assert tuples(read_training_set(mart).select("label", "dpd", "annual_income")) == [(0, 0, 61000)]
 
+    cli.main(["monthly", "--date", "2023-01-01", *arguments])
+    assert tuples(read_training_set(mart).select("label", "dpd", "annual_income")) == [(0, 0, 61000)]
+
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])

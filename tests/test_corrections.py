@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 
 from loanlake.corrections.late_rows import find_late_rows, load_loan_months, rerun_late_months
-from loanlake.corrections.merge import apply_winners, merge_corrections
+from loanlake.corrections.merge import merge_corrections, restore_corrections
 from loanlake.corrections.refresh import refresh_financials, restate_labels
 from loanlake.months import Calendar
 from loanlake.plans.datamart import Datamart
@@ -48,7 +48,7 @@ def test_the_latest_correction_wins_in_any_order_of_delivery(spark, exported, tm
         assert rows == [("B", None, 0.0, 4), (None, "ODD", 600.0, None)]
 
 
-def test_a_merge_rewrites_only_its_months_and_can_be_repeated_and_reapplied(spark, mart, exported):
+def test_a_merge_rewrites_only_its_months_and_can_be_repeated_and_restored(spark, mart, exported):
     write_silver(mart, LOANS, exported, CALENDAR)
     table, before = mart.silver(LOANS), data_files(mart.silver(LOANS).path)
     sent = [loan("C", 8), loan("A", 5, is_void=True), loan("A", 9)]
@@ -60,7 +60,7 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated_and_reapplied(spar
     merge_corrections(mart, LOANS, corrections, CALENDAR)
     assert_same(table.read(), merged)
     write_silver(mart, LOANS, exported, CALENDAR)
-    apply_winners(mart, LOANS, CALENDAR)
+    restore_corrections(mart, LOANS, CALENDAR)
     assert_same(table.read(), merged)
 
 
