@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import is_finite, literal
 from loanlake.models.inputs import input_array, label_counts, read_parameters, write_parameters
+from loanlake.operators.columns import melt
 from loanlake.workspace import scratch_folder
 
-Learner = RandomForestClassifier | GBTClassifier
+Learner = RandomForestRegressor | GBTClassifier
 
 # A missing input becomes a value below all real ones, which a tree can split off. No row is lost to it.
 MISSING = -1e30
@@ -25,17 +27,40 @@ MIN_ROWS_PER_TASK = 2_500
 _SETTINGS = {"featuresCol": "_inputs", "predictionCol": "_prediction", "minInstancesPerNode": 20, "seed": 1}
 
 
-def random_forest(trees: int = 40, depth: int = 6) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", **_SETTINGS)
+def random_forest(trees: int = 40, depth: int = 6) -> RandomForestRegressor:
+    """Regression trees on the 0/1 label, whose leaves hold default rates.
+
+    Spark merges the leaves of a classification tree that vote alike, so a risk of 2% would look like one of 40%.
+    """
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", **_SETTINGS)
 
 
 def boosted_trees(trees: int = 20, depth: int = 2) -> GBTClassifier:
     return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, **_SETTINGS)
 
 
+def _filled(value: str) -> str:
+    return f"IF({is_finite(value)}, {value}, {literal(MISSING)})"
+
+
 def _vector(columns: Sequence[str]) -> Column:
-    filled = f"transform({input_array(columns)}, x -> IF({is_finite('x')}, x, {literal(MISSING)}))"
-    return array_to_vector(F.expr(filled))
+    return array_to_vector(F.expr(f"transform({input_array(columns)}, x -> {_filled('x')})"))
+
+
+def _varying(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The inputs that take more than one value, or any one if none does.
+
+    A forest's node may split only on a few inputs drawn at random, and stops growing if these are all constant.
+    """
+    spread = melt(rows, [], columns, _filled).groupBy("position").agg(F.expr("min(value) < max(value) AS varies"))
+    return [columns[position] for position, varies in sorted(spread.collect()) if varies] or list(columns[:1])
+
+
+def _with_draws_fixed(learner: Learner, inputs: int) -> Learner:
+    """Take a third of the inputs as they were given, so that leaving out constant ones costs a node no draws."""
+    if learner.getFeatureSubsetStrategy() != "onethird":
+        return learner
+    return learner.copy({learner.featureSubsetStrategy: str(math.ceil(inputs / 3))})
 
 
 def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
@@ -59,11 +84,12 @@ class TreeEnsemble:
         goods, bads = label_counts(rows)
         if not (goods and bads):
             return None
-        spark = rows.sparkSession
+        learner = _with_draws_fixed(learner or random_forest(), len(columns))
+        spark, columns = rows.sparkSession, _varying(rows, columns)
         path = path or scratch_folder(spark, "model")
         training = _in_fixed_order(rows, goods + bads).select("label", _vector(columns).alias("_inputs"))
-        Pipeline(stages=[learner or random_forest()]).fit(training).save(f"{path}/trees")
-        write_parameters(spark, path, {"columns": list(columns)})
+        Pipeline(stages=[learner]).fit(training).save(f"{path}/trees")
+        write_parameters(spark, path, {"columns": columns})
         # Only the saved copy is safe to ship to executors. A fresh forest holds on to its session, which
         # Spark 4.1 cannot serialise once any write in it has been observed.
         return cls.load(spark, path)
@@ -75,4 +101,6 @@ class TreeEnsemble:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
         scored = self.trees.transform(rows.withColumn("_inputs", _vector(self.columns)))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+        is_forest = isinstance(self.trees.stages[0], RandomForestRegressionModel)
+        probability = F.col("_prediction") if is_forest else vector_to_array("probability")[1]
+        return scored.select(*rows.columns, probability.alias("probability"))
