@@ -9,6 +9,7 @@ from loanlake.functions.parsing import spelled
 from loanlake.operators.dedup import keep_latest
 
 FILE_COLUMNS = ("file_id", "feed", "file_name", "received_at")
+LINES_PER_CHUNK = 1_000
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote. The possessive quantifiers keep the
 # regex engine from recursing, so a line may be of any length.
@@ -20,18 +21,21 @@ def current_files(files: DataFrame) -> DataFrame:
     return keep_latest(files.select(*FILE_COLUMNS), ["feed", "file_name"], ["received_at", "file_id"]).select("file_id")
 
 
+def _pieces(line: Column) -> Column:
+    """A line's fields as they are spelled; null if its quoting is broken. Most lines need no regex for it."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    is_valid = spelled(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_valid, by_pattern)
+
+
 def split_fields(line: Column) -> Column:
-    """A line's fields, untrimmed and null where empty; null altogether if its quoting is broken."""
+    """A line's fields, unquoted but untrimmed, and null where empty; null altogether if its quoting is broken."""
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+    def value(piece: Column) -> Column:
+        inner = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit('""'), F.lit('"'))
+        return F.when(piece.isin("", '""'), None).when(piece.startswith('"'), inner).otherwise(piece)
 
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
-        spelled(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(pieces, unquoted)
-    )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+    return F.transform(_pieces(line), value)
 
 
 def split_lines(uploads: DataFrame) -> DataFrame:
@@ -47,18 +51,34 @@ def split_lines(uploads: DataFrame) -> DataFrame:
             {"header": split_fields(F.col("header_line")), "header_no": F.expr("array_position(lines, header_line)")}
         )
     )
-    lines = files.selectExpr(*FILE_COLUMNS, "header", "header_no", "posexplode_outer(lines) AS (position, line)")
-    return lines.withColumn("fields", split_fields(F.col("line"))).selectExpr(
-        *FILE_COLUMNS,
-        "position + 1 AS line_no",
-        "line",
-        "header",
-        "fields",
-        """CASE WHEN line = '' THEN 'blank'
-                WHEN position + 1 = header_no THEN 'header'
-                WHEN array_size(fields) = array_size(header) THEN 'good'
-                ELSE 'bad' END AS status""",
+    # Files go on in chunks, so that all cores share the parsing of a very large one. The number of tasks is
+    # given because Spark would go by the compressed size, which says little about that work.
+    sliced = f"transform(sequence(1, size(lines), {LINES_PER_CHUNK}), start -> slice(lines, start, {LINES_PER_CHUNK}))"
+    per_file = [*FILE_COLUMNS, "header", "header_no"]
+    lines = (
+        files.selectExpr(*per_file, f"posexplode_outer({sliced}) AS (chunk_no, chunk)")
+        .repartition(uploads.sparkSession.sparkContext.defaultParallelism, "file_id", "chunk_no")
+        .selectExpr(*per_file, "chunk_no", "posexplode_outer(chunk) AS (position, line)")
     )
+    # The status needs only the number of fields, so reports that never read the fields do not unquote them.
+    line = F.col("line")
+    numbered = lines.withColumns(
+        {
+            "line_no": F.expr(f"chunk_no * {LINES_PER_CHUNK} + position + 1"),
+            "fields": split_fields(line),
+            "width": F.array_size(_pieces(line)),
+        }
+    )
+    status = """CASE WHEN line = '' THEN 'blank'
+                     WHEN line_no = header_no THEN 'header'
+                     WHEN width = array_size(header) THEN 'good'
+                     ELSE 'bad' END"""
+    return numbered.selectExpr(*FILE_COLUMNS, "line_no", "line", "header", "fields", f"{status} AS status")
+
+
+def current_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of the files that no later delivery has replaced."""
+    return split_lines(uploads.join(current_files(uploads), "file_id", "left_semi"))
 
 
 def good_records(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from loanlake.uploads.landing import UploadLanding
-from loanlake.uploads.records import split_fields
+from loanlake.uploads.records import LINES_PER_CHUNK, good_records, split_fields, split_lines
 from tests.compare import records
 from tests.frames import data_files, frame, tuples
 from tests.odd_rows import at
@@ -31,6 +31,14 @@ def test_every_short_line_is_split_as_a_strict_reader_would(spark):
     assert {row["line"]: row["fields"] for row in records(split)} == {line: strict_fields(line) for line in lines}
 
 
+def test_line_numbers_run_on_across_the_chunks_of_a_large_file(spark):
+    first_record = LINES_PER_CHUNK + 3
+    numbers = range(first_record, 3 * LINES_PER_CHUNK + 1)
+    text = "\n" * (first_record - 2) + "own_line_no\n" + "\n".join(map(str, numbers))
+    found = good_records(split_lines(frame(spark, SCHEMA, [(1, "loans", "large.csv", at(1), text)])))
+    assert sorted(tuples(found.select("line_no", "fields"))) == [(number, [str(number)]) for number in numbers]
+
+
 def test_good_records_land_by_feed_and_bad_lines_are_quarantined(spark, mart):
     landing = UploadLanding(mart)
     text = '\nx,y\r\n1,"2,3"\n\ncut\n"open,4\n,'
