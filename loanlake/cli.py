@@ -16,7 +16,6 @@ from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import DEFAULT_END, DEFAULT_START, Calendar, parse_date
 from loanlake.plans.backfill import backfill, run_month
 from loanlake.plans.datamart import Datamart
-from loanlake.plans.training import log_training_set
 from loanlake.sources.catalog import FINANCIALS, LOANS, SOURCES
 from loanlake.sources.csv import CsvSource
 
@@ -124,7 +123,8 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _monthly(options: argparse.Namespace) -> None:
     """Add or redo one month."""
-    log_training_set(run_month(_session(), _sources(options), options.output, options.date, options.dpd, options.mob))
+    rows = run_month(_session(), _sources(options), options.output, options.date, options.dpd, options.mob)
+    log.info("%s has %d training rows", options.date, rows.count())
 
 
 def _correct(options: argparse.Namespace) -> None:

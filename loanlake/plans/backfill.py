@@ -18,7 +18,7 @@ from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.silver import publish_silver
-from loanlake.plans.training import log_sample, read_training_set
+from loanlake.plans.training import log_sample, read_training_set, sample_training_set
 from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, SOURCES
 from loanlake.sources.csv import CsvSource
 from loanlake.workspace import materialize, run_together
@@ -72,7 +72,7 @@ def run_month(
         raise ValueError(f"a snapshot date is the first of a month, got {month}")
     mart, calendar = Datamart(spark, output), Calendar.of([month])
     build_tables(mart, sources, calendar, definition)
-    return read_training_set(mart, definition).where(calendar.contains())
+    return read_training_set(mart, definition, calendar)
 
 
 def build_tables(
@@ -135,10 +135,12 @@ def stored_tables(mart: Datamart, calendar: Calendar, definition: LabelDefinitio
 
 def _report(mart: Datamart, calendar: Calendar, definition: LabelDefinition) -> DataFrame:
     """Count what can be read back, and log the totals with a few sample rows."""
-    tables = {**stored_tables(mart, calendar, definition), "training_set": read_training_set(mart, definition)}
+    tables = stored_tables(mart, calendar, definition)
+    tables["training_set"] = read_training_set(mart, definition, calendar)
     counts = materialize(count_by_month(mart.spark, tables, calendar), "row-counts")
     for table, rows in sorted(counts.groupBy("table_name").agg(F.sum("row_count")).collect()):
         log.info("%s: %d rows", table, rows)
-    samples = {**{f"silver_{source.name}": 3 for source in SOURCES}, "training_set": 5}
-    run_together(mart.spark, lambda name: log_sample(name, tables[name], samples[name]), samples)
+    samples = {name: rows.limit(3) for name, rows in tables.items() if name.startswith("silver_")}
+    samples["training_set"] = sample_training_set(mart, 5, definition)
+    run_together(mart.spark, lambda name: log_sample(name, samples[name]), samples)
     return counts

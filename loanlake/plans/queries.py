@@ -109,9 +109,9 @@ def label_store_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features joined to the stored labels of the same day."""
-    rows = read_training_set(store_gold(LoanBook(spark, data_dir)))
-    log_training_set(rows)
-    return with_packed_lists(rows)
+    mart = store_gold(LoanBook(spark, data_dir))
+    log_training_set(mart)
+    return with_packed_lists(read_training_set(mart))
 
 
 def origination_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.encodings import LOAN_KINDS, AgeBands, loan_type_column
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.functions.quoting import quote
+from loanlake.months import Calendar
 from loanlake.operators.columns import pick, union_all
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import ATTRIBUTE_COLUMNS, FINANCIAL_COLUMNS, ROW_IDS, click_features
@@ -54,9 +55,20 @@ def join_later_labels(
     return origination_columns(features.where("mob = 0").join(backdated, list(ROW_IDS)), definition)
 
 
-def read_training_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
-    """All stored feature months joined to all stored label months of one definition."""
-    return join_labels(mart.features().read(), mart.read_labels(definition), definition)
+def read_training_set(
+    mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL, months: Calendar | None = None
+) -> DataFrame:
+    """The stored features joined to the stored labels of one definition, for the given months or all."""
+    labels = mart.read_labels(definition)
+    if months is not None:
+        labels = labels.where(months.contains())
+    return join_labels(mart.features().read(months), labels, definition)
+
+
+def sample_training_set(mart: Datamart, count: int, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
+    """A few training rows. The labels are picked first, so that showing them does not cost the whole join."""
+    labels = mart.read_labels(definition).dropna(subset=list(ROW_IDS)).limit(count)
+    return join_labels(mart.features().read(), labels, definition)
 
 
 def read_origination_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
@@ -82,13 +94,13 @@ def _first_rows(name: str, rows: DataFrame, count: int) -> DataFrame:
     )
 
 
-def log_sample(name: str, rows: DataFrame, count: int) -> None:
-    """Log a few rows of a table, as a check by eye after a run."""
-    for row in rows.limit(count).collect():
+def log_sample(name: str, sample: DataFrame) -> None:
+    """Log a few rows that have been picked from a table, as a check by eye after a run."""
+    for row in sample.collect():
         log.info("%s sample: %s", name, row.asDict())
 
 
-def log_training_set(training_set: DataFrame) -> None:
-    """Log the size of a training set and five of its rows."""
-    log.info("training_set: %d rows", training_set.count())
-    log_sample("training_set", training_set, 5)
+def log_training_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> None:
+    """Log the size of the stored training set and five of its rows."""
+    log.info("training_set: %d rows", read_training_set(mart, definition).count())
+    log_sample("training_set", sample_training_set(mart, 5, definition))

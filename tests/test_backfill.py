@@ -12,7 +12,7 @@ from loanlake.plans.book import LoanBook
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.loading import export_sources
-from loanlake.plans.training import read_origination_set, read_training_set
+from loanlake.plans.training import read_origination_set, read_training_set, sample_training_set
 from loanlake.sources.catalog import FINANCIALS, LOANS
 from loanlake.workspace import run_together
 from tests.compare import assert_same, records
@@ -47,6 +47,8 @@ def test_a_backfill_stores_what_the_lazy_views_compute(spark, odd_dir, built):
     assert_same(mart.features().read(), book.features())
     assert_same(read_training_set(mart, DEFINITION), book.training_set())
     assert_same(read_origination_set(mart, DEFINITION), book.origination_set())
+    sample = sample_training_set(mart, 5, DEFINITION)
+    assert sample.intersect(read_training_set(mart, DEFINITION)).count() == 5
     assert len(counts) == 11 * len(CALENDAR)
     assert sum(row["row_count"] for row in counts if row["table_name"] == "training_set") == book.training_set().count()
 
