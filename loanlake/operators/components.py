@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.skew import ROWS_PER_SLOT, salted_join
-from loanlake.workspace import materialize
+from loanlake.workspace import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,13 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component's smallest node has no row of its own, and neither has a node that is only linked to itself.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct(), "edges")
-    while True:
-        busiest, unsettled = _inspect(edges)
-        if not unsettled:
-            return edges.selectExpr("high AS node", "low AS component")
-        has_hot_node = busiest > ROWS_PER_SLOT
-        edges = materialize(_small_star(_large_star(edges, has_hot_node), has_hot_node), "edges")
+    with scratch_tables(links.sparkSession, "edges") as scratch:
+        edges = scratch.store(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+        while True:
+            busiest, unsettled = _inspect(edges)
+            if not unsettled:
+                return materialize(edges.selectExpr("high AS node", "low AS component"), "components")
+            has_hot_node = busiest > ROWS_PER_SLOT
+            previous, edges = edges, scratch.store(_small_star(_large_star(edges, has_hot_node), has_hot_node))
+            scratch.release(previous)
 
 
 def _inspect(edges: DataFrame) -> tuple[int, int]:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.sources.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -34,11 +37,46 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors, and readers get column pruning and size statistics.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one job. They are written like ``materialize``'s, but do not outlive the job."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._root = scratch_folder(spark, purpose)
+        self._files = FileSystem(spark, self._root)
+        self._tables: list[tuple[DataFrame, ExitStack]] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        removal = ExitStack()
+        table = _stored(rows, removal.enter_context(self._files.temporary_folder(self._root)))
+        self._tables.append((table, removal))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free the space of tables that ``store`` returned and that nothing will read again."""
+        for stored, removal in self._tables:
+            if any(stored is table for table in tables):
+                removal.close()
+
+    def close(self) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """Scratch space for the block. What the job returns must be written elsewhere, as by ``materialize``."""
+    scratch = Scratch(spark, purpose)
+    yield scratch
+    scratch.close()
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan of very few splits over all cores, ahead of costly text work. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
