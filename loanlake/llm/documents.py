@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanlake.functions.quoting import quote
-
 # A run of anything but ASCII white space. Python's ``bytes.split`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 # Where a null id sorts.
@@ -98,6 +96,9 @@ def with_columns(
     return docs.mapInArrow(extend, StructType([*carried, *added]))
 
 
-def same_columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``rows`` cut back to the columns of ``docs``."""
-    return rows.select(*map(quote, docs.columns))
+def preserving_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that ``operator`` leaves, with the other columns of ``docs`` whatever their names."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    hidden = {name: f"carried_{position}" for position, name in enumerate(others)}
+    rows = operator(docs.toDF(*(hidden.get(name, name) for name in docs.columns)))
+    return rows.select(*(F.col(hidden.get(name, name)).alias(name) for name in docs.columns))

@@ -1,0 +1,225 @@
+"""Grouping and joining billions of tiny records, such as tokens or byte positions, many to a row.
+
+A Spark row costs tens of bytes and about a microsecond in every shuffle, which is more than such a record is worth.
+So a *parcel* row holds compressed arrays, and is addressed to a *node*: a block of text, or a bucket of keys. A block
+reduces its records to distinct keys and deals these out to the buckets, so even a key that fills a third of the corpus
+reaches its bucket only once per block. Answers come back in the order asked, and need no keys.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from loanlake.llm.documents import sliced
+
+Arrays = dict[str, np.ndarray]
+# Per topic, the parcels that a node received, by sender in ascending order.
+Inbox = dict[str, dict[int, Arrays]]
+
+RECORDS_PER_BUCKET = 1_500_000
+MIN_BUCKETS = 8
+SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW = pa.schema(
+    {
+        "node": pa.int64(),
+        "sender": pa.int64(),
+        "topic": pa.string(),
+        "figures": pa.list_(pa.float64()),
+        "data": pa.binary(),
+    }
+)
+
+
+class Parcel(NamedTuple):
+    """``figures`` are a few numbers that ``totals`` adds up over a table."""
+
+    node: int
+    topic: str
+    arrays: Arrays
+    figures: Sequence[float] = ()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def text_blocks(rows: DataFrame, column: str, block_bytes: int) -> DataFrame:
+    """Parcels of about ``block_bytes`` of ``column``, as ``text`` and ``lengths``, with the other columns as arrays.
+
+    Their figure is their bytes plus their rows. Store them before use: node numbers follow the partitioning.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in sliced(batch, column, block_bytes))
+        for node, part in enumerate(parts, start=TaskContext.get().partitionId() << 32):
+            arrays = {name: part[name].to_numpy(False) for name in part.column_names if name != column}
+            arrays["lengths"] = pc.binary_length(part[column]).to_numpy().astype(np.int64)
+            arrays["text"] = np.frombuffer(b"".join(part[column].to_numpy(False)), np.uint8)
+            yield _as_rows(node, [Parcel(node, "block", arrays, [len(arrays["text"]) + len(part)])])
+
+    return rows.withColumn(column, F.col(column).cast("binary")).mapInArrow(gather, from_arrow_schema(_ROW))
+
+
+def each(table: DataFrame, work: Callable[[Arrays], Iterable[Parcel]]) -> DataFrame:
+    """What ``work`` sends for each parcel of ``table``. This needs no shuffle."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, data in zip(batch["node"], batch["data"]):
+                yield _as_rows(node.as_py(), work(_unpack(data.as_py())))
+
+    return table.select("node", "data").mapInArrow(send, from_arrow_schema(_ROW))
+
+
+def meet(tables: Sequence[DataFrame], work: Callable[[int, Inbox], Iterable[Parcel]]) -> DataFrame:
+    """Shuffle the parcels to their nodes, and return what ``work`` sends from each node."""
+    return meet_into(tables, lambda node, inbox: pa.table(_as_rows(node, work(node, inbox))), _ROW)
+
+
+def meet_into(tables: Sequence[DataFrame], work: Callable[[int, Inbox], pa.Table], schema: pa.Schema) -> DataFrame:
+    """Like ``meet``, but ``work`` returns ordinary rows."""
+
+    def receive(parcels: pa.Table) -> pa.Table:
+        inbox: Inbox = defaultdict(dict)
+        senders = parcels["sender"].to_pylist()
+        for sender, topic, data in sorted(zip(senders, parcels["topic"].to_pylist(), parcels["data"].to_pylist())):
+            inbox[topic][sender] = _unpack(data)
+        return work(parcels["node"][0].as_py(), inbox)
+
+    mail = reduce(lambda left, right: left.unionByName(right), tables).drop("figures")
+    return mail.groupBy("node").applyInArrow(receive, from_arrow_schema(schema))
+
+
+def about(table: DataFrame, *topics: str) -> DataFrame:
+    return table.where(F.col("topic").isin(*topics))
+
+
+def totals(table: DataFrame, count: int = 1) -> np.ndarray:
+    """The sums of the parcels' first ``count`` figures."""
+    sums = (F.coalesce(F.sum(F.get("figures", position)), F.lit(0.0)) for position in range(count))
+    return np.array(table.agg(*sums).first())
+
+
+def buckets_for(records: float) -> int:
+    return max(MIN_BUCKETS, math.ceil(records / RECORDS_PER_BUCKET))
+
+
+def spread(buckets: int, *keys: np.ndarray) -> np.ndarray:
+    """The bucket of each record, by a hash of its unsigned 64-bit keys."""
+    return (_hash(*keys) >> np.uint64(24)) % np.uint64(buckets)
+
+
+def ask(topic: str, bucket: np.ndarray, **columns: np.ndarray) -> Iterator[Parcel]:
+    """Deal records out to their buckets."""
+    order = _by_bucket(bucket)
+    nodes, starts = np.unique(bucket[order], return_index=True)
+    for node, chosen in zip(nodes.tolist(), np.split(order, starts[1:])):
+        yield Parcel(node, topic, {name: values[chosen] for name, values in columns.items()})
+
+
+def joined(parcels: dict[int, Arrays], name: str, dtype: type = np.int64) -> np.ndarray:
+    """One array of all senders, end to end; empty and of ``dtype`` if there is none."""
+    return np.concatenate([arrays[name] for arrays in parcels.values()]) if parcels else np.empty(0, dtype)
+
+
+def answer(topic: str, questions: dict[int, Arrays], **columns: np.ndarray) -> Iterator[Parcel]:
+    """Return to each sender its share of ``columns``, which line up with the ``joined`` questions."""
+    start = 0
+    for sender, arrays in questions.items():
+        end = start + len(next(iter(arrays.values())))
+        yield Parcel(sender, topic, {name: values[start:end] for name, values in columns.items()})
+        start = end
+
+
+def answers(parcels: dict[int, Arrays], bucket: np.ndarray) -> Arrays:
+    """The answers to the records that were dealt out by ``bucket``, in the order of those records."""
+    place = np.empty(len(bucket), np.int64)
+    place[_by_bucket(bucket)] = np.arange(len(bucket))
+    return {name: joined(parcels, name)[place] for name in next(iter(parcels.values()), ())}
+
+
+def only(parcels: dict[int, Arrays]) -> Arrays:
+    (arrays,) = parcels.values()
+    return arrays
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort pairs of unsigned 64-bit numbers into the distinct ones, and give each pair's place among them.
+
+    Sorting by one key is several times faster than by two. Pairs too wide for one key are ordered by their hash
+    first, and by their values only if that collides.
+    """
+    is_narrow = max(first.max(initial=0), second.max(initial=0)) < 2**32
+    key = first << np.uint64(32) | second if is_narrow else _hash(first, second)
+    order = key.argsort()
+    starts = _changes(key[order])
+    if not is_narrow and (starts != (_changes(first[order]) | _changes(second[order]))).any():
+        order = np.lexsort((second, first, key))
+        starts = _changes(first[order]) | _changes(second[order])
+    places = np.empty(len(order), np.int64)
+    places[order] = starts.cumsum() - 1
+    return first[order[starts]], second[order[starts]], places
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _hash(*keys: np.ndarray) -> np.ndarray:
+    mixed = np.uint64(0)
+    for key in keys:
+        mixed = (mixed ^ key) * SCRAMBLE
+        mixed ^= mixed >> np.uint64(29)
+    return mixed * SCRAMBLE
+
+
+def _by_bucket(bucket: np.ndarray) -> np.ndarray:
+    return bucket.astype(np.min_scalar_type(bucket.max(initial=0))).argsort(kind="stable")
+
+
+def _as_rows(sender: int, parcels: Iterable[Parcel]) -> pa.RecordBatch:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    rows = [(node, sender, topic, list(figures), compress(_pack(arrays))) for node, topic, arrays, figures in parcels]
+    return pa.RecordBatch.from_pylist([dict(zip(_ROW.names, row)) for row in rows], _ROW)
+
+
+def _pack(arrays: Arrays) -> bytes:
+    """Each array's first bytes, then its second ones and so on. Small or sorted numbers then compress well."""
+    layout = [(name, values.dtype.str, len(values)) for name, values in arrays.items()]
+    planes = (np.ascontiguousarray(v).view(np.uint8).reshape(-1, v.itemsize).T.tobytes() for v in arrays.values())
+    return b"".join([json.dumps(layout).encode(), b"\n", *planes])
+
+
+def _unpack(data: bytes) -> Arrays:
+    content, arrays = zstandard.decompress(data), {}
+    start = content.index(b"\n") + 1
+    for name, dtype, count in json.loads(content[:start]):
+        width = np.dtype(dtype).itemsize
+        planes = np.frombuffer(content, np.uint8, width * count, start).reshape(width, count)
+        arrays[name] = np.stack(planes, axis=1).view(dtype).ravel()
+        start += width * count
+    return arrays

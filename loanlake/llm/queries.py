@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import mixing, quality_rules, sharding
-from loanlake.llm.documents import text
+from loanlake.llm import bpe, mixing, quality_classifier, quality_rules, sharding
+from loanlake.llm.documents import in_fold, text
 from loanlake.llm.exact_dedup import find_copies
+from loanlake.llm.language_model import score_documents
+from loanlake.llm.line_dedup import drop_repeated_lines
+from loanlake.llm.simhash import find_near_copies
+from loanlake.llm.substring_dedup import drop_repeated_passages
 from loanlake.sources.catalog import read_table
 from loanlake.workspace import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
 # What a stored row costs beyond its text.
 ROW_BYTES = 8
@@ -31,6 +36,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", _hex("digest").alias("text_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a Pitman-Yor model of the corpus, a tenth of which is held out."""
+    held_out = in_fold(0, 10)
+    rows = score_documents(_documents(spark, data_dir), train=~held_out).withColumn("held_out", held_out)
+    return rows.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it passes the rules calibrated for its language."""
     docs = _documents(spark, data_dir).select("doc_id", "lang", "text")
@@ -40,6 +52,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_cutoffs(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred earlier, and where those were."""
+    rows = drop_repeated_lines(_documents(spark, data_dir))
+    return rows.select("doc_id", "text", "n_removed_lines", "removed_runs")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return bpe.encode(docs, bpe.tokenizer_file(TOKENIZER), round_trip=True).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle into 24 shards of equally many rows."""
     docs = _documents(spark, data_dir).withColumns(
@@ -49,6 +75,32 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte passages of earlier ones, and a digest of the rest."""
+    rows = drop_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    n_bytes = F.octet_length(text()).cast("long")
+    return rows.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id among those linked to it by at most four differing bits."""
+    rows = find_near_copies(_documents(spark, data_dir))
+    return rows.select("doc_id", F.lpad(_hex("fingerprint"), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the votes of its labelled neighbours. A third of the labels is held out."""
+    docs, held_out = _documents(spark, data_dir).select("doc_id", "text"), in_fold(1, 3)
+    model = quality_classifier.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
