@@ -85,7 +85,9 @@ def with_columns(
 ) -> DataFrame:
     """Add the columns ``schema`` in Python. ``compute`` yields each stretch of a task's rows with its new columns."""
     added = StructType.fromDDL(schema)
-    carried = docs.drop(*added.names).schema
+    # ``mapInArrow`` cannot take names that need quoting.
+    plain = docs.toDF(*(name if name.isidentifier() else f"_{name.encode().hex()}" for name in docs.columns))
+    carried = plain.drop(*added.names).schema
     kinds, names = to_arrow_schema(added).types, [*carried.names, *added.names]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +95,8 @@ def with_columns(
             new = [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*rows.select(carried.names).columns, *new], names)
 
-    return docs.mapInArrow(extend, StructType([*carried, *added]))
+    extended = plain.mapInArrow(extend, StructType([*carried, *added]))
+    return extended.toDF(*docs.drop(*added.names).columns, *added.names)
 
 
 def preserving_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
