@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -16,10 +17,13 @@ from loanlake.operators.correlation import pairwise_correlations
 from loanlake.plans.gold import click_features
 from loanlake.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
 # Segments are settled once at most this share of customers is nearer to another segment's mean.
 UNSETTLED_SHARE = 0.005
+MAX_PASSES = 300
 # A customer closer than this to their centre is on it; the rest is floating-point noise.
 SAME_POINT = 1e-9
 
@@ -80,7 +84,7 @@ def find_segments(clickstream: DataFrame, count: int = 4) -> tuple[Segments, Dat
     vectors = points.select(array_to_vector("point").alias("features"))
     kmeans = KMeans(k=count, seed=1, tol=0.01, maxIter=50).fit(vectors)
     seeds = [centre.tolist() for centre in kmeans.clusterCenters()]
-    while True:
+    for number in range(MAX_PASSES):
         means = _member_means(points, seeds)
         if len(means) < len(seeds):
             seeds = means
@@ -88,12 +92,14 @@ def find_segments(clickstream: DataFrame, count: int = 4) -> tuple[Segments, Dat
         members = _with_nearest(_with_nearest(points, seeds), means, "nearest")
         members = members.withColumn("distance", F.expr("distances[segment]"))
         unsettled, farthest = members.selectExpr("avg(int(nearest != segment))", "max((distance, point))").first()
+        log.info("pass %d: %d segments, %.2f%% of the customers would move", number + 1, len(means), 100 * unsettled)
         if len(means) < count and farthest.distance > SAME_POINT:
             seeds = [*means, farthest.point]
         elif unsettled > UNSETTLED_SHARE:
             seeds = means
         else:
             return Segments(inputs, means), members.select("customer_id", "months_seen", "segment", "distance")
+    raise RuntimeError(f"the segments did not settle within {MAX_PASSES} passes")
 
 
 def _member_means(points: DataFrame, centres: Centres) -> Centres:

@@ -10,25 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.models import anomalies, behaviour, clickstream, evaluation, tuning
 from loanlake.models.evaluation import Model, TimeSplit, score
 from loanlake.models.scorecard import Scorecard
-from loanlake.models.trees import TreeEnsemble
+from loanlake.models.versions import ORIGINATION_INPUTS, ModelStore
+from loanlake.months import Calendar, shift_months
 from loanlake.operators.columns import pick
 from loanlake.plans.book import LoanBook
+from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import click_features
-from loanlake.workspace import materialize, scratch_folder
+from loanlake.plans.loading import store_gold
+from loanlake.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
-# What the default models know of a new loan, besides all clickstream features.
-ORIGINATION_INPUTS = (
-    "loan_amt",
-    "tenure",
-    "age",
-    "annual_income",
-    "num_bank_accounts",
-    "interest_rate",
-    "delay_from_due_date",
-    "monthly_balance",
-)
 HOLDOUT = TimeSplit(date(2024, 7, 1))
 VALIDATION_FOLDS = (TimeSplit(date(2024, 1, 1), months=3), TimeSplit(date(2024, 4, 1), months=3))
 BACKTEST_QUARTERS = tuple(date(2024, month, 1) for month in (1, 4, 7, 10))
@@ -44,20 +36,32 @@ def _origination_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     return materialize(pick(rows, [*_LABELLED_LOAN, *inputs]), "origination-set"), inputs
 
 
-def _trained(spark: SparkSession, data_dir: str, family: type[Model]) -> tuple[Model | None, DataFrame]:
-    """A model trained before the holdout and read back from where it was saved, and the holdout's rows."""
-    rows, inputs = _origination_rows(spark, data_dir)
-    return family.fit(rows.where(HOLDOUT.is_training()), inputs), rows.where(HOLDOUT.is_test())
+def _saved(rows: DataFrame, family: str, cutoff: date) -> Model | None:
+    """A model trained before ``cutoff``, as read back from the versions of a scratch datamart."""
+    version = ModelStore(Datamart.scratch(rows.sparkSession), family).fit(rows, cutoff)
+    return version and version.model
+
+
+def _trained(spark: SparkSession, data_dir: str, family: str) -> tuple[Model | None, DataFrame]:
+    """A model trained before the holdout, and the holdout's rows."""
+    rows, _ = _origination_rows(spark, data_dir)
+    return _saved(rows, family, HOLDOUT.start), rows.where(HOLDOUT.is_test())
+
+
+def _model_path(spark: SparkSession, name: str) -> str:
+    path = Datamart.scratch(spark).path(f"models/{name}")
+    log.info("the %s model is saved at %s", name, path)
+    return path
 
 
 def default_model_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the logistic default model, and score the later loans that it has not seen."""
-    return score(*_trained(spark, data_dir, Scorecard)).select(*_LABELLED_LOAN, "probability")
+    return score(*_trained(spark, data_dir, "logistic")).select(*_LABELLED_LOAN, "probability")
 
 
 def default_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a random forest as challenger, score the same later loans, and log its AUC on them."""
-    scored = score(*_trained(spark, data_dir, TreeEnsemble)).select(*_LABELLED_LOAN, "probability")
+    scored = score(*_trained(spark, data_dir, "trees")).select(*_LABELLED_LOAN, "probability")
     log.info("test AUC of the tree ensemble: %s", evaluation.auc(scored))
     return scored
 
@@ -74,14 +78,22 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_loan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic model on every label so far, and score the loans that are too young to have one."""
-    rows, inputs = _origination_rows(spark, data_dir)
-    scored = score(Scorecard.fit(rows, inputs), LoanBook(spark, data_dir).unlabelled_openings())
+    book, (rows, _) = LoanBook(spark, data_dir), _origination_rows(spark, data_dir)
+    scored = score(_saved(rows, "logistic", shift_months(book.calendar.last, 1)), book.unlabelled_openings())
     return scored.selectExpr("loan_id", "customer_id", "snapshot_date AS feature_date", "loan_amt", "probability")
 
 
+def monthly_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores of 2024's new loans, each by the quarterly model version that was in force then."""
+    book = LoanBook(spark, data_dir)
+    mart = store_gold(book)
+    run_together(spark, ModelStore(mart).train, BACKTEST_QUARTERS)
+    return ModelStore(mart).score(Calendar.between(BACKTEST_QUARTERS[0], book.calendar.last))
+
+
 def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three inputs that raise each logistic score most."""
-    model, test_rows = _trained(spark, data_dir, Scorecard)
+    model, test_rows = _trained(spark, data_dir, "logistic")
     if model is None:
         schema = "loan_id string, label_date date, reason_no int, feature string, contribution double"
         return spark.createDataFrame([], schema)
@@ -97,7 +109,7 @@ def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A leaderboard of model families and settings, validated on later months; the best is refitted and saved."""
     rows, inputs = _origination_rows(spark, data_dir)
-    return tuning.tune(rows, inputs, VALIDATION_FOLDS, HOLDOUT, scratch_folder(spark, "model"))
+    return tuning.tune(rows, inputs, VALIDATION_FOLDS, HOLDOUT, _model_path(spark, "tuned"))
 
 
 def behaviour_default_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +125,7 @@ def behaviour_default_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def clickstream_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer segments by average clickstream behaviour, saved for assigning new customers."""
     segments, members = clickstream.find_segments(LoanBook(spark, data_dir).clickstream, count=4)
-    segments.save(spark, scratch_folder(spark, "model"))
+    segments.save(spark, _model_path(spark, "segments"))
     return members
 
 

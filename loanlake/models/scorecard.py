@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,9 +14,6 @@ from loanlake.models.inputs import Standardizer, label_counts, read_parameters,
 from loanlake.operators.columns import name_positions
 from loanlake.workspace import scratch_folder
 
-# Every step of the optimiser is a Spark job, in which smaller tasks cost more to start than to run.
-MIN_ROWS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -39,7 +35,7 @@ class Scorecard:
         training = rows.select("label", inputs.vector().alias("features"))
         # Spark halves its regParam, and must not rescale the inputs a second time.
         regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=200)
-        fitted = regression.fit(training.coalesce(math.ceil((goods + bads) / MIN_ROWS_PER_TASK)))
+        fitted = regression.fit(training)
         return cls(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept).save(rows.sparkSession, path)
 
     def save(self, spark: SparkSession, path: str | None = None) -> Scorecard:

@@ -22,7 +22,8 @@ Learner = RandomForestRegressor | GBTClassifier
 
 # A missing input becomes a value below all real ones, which a tree can split off. No row is lost to it.
 MISSING = -1e30
-MIN_ROWS_PER_TASK = 2_500
+# The parts in which the training rows are laid out. Raise it for large tables; it is one of the model's settings.
+PARTITIONS = 4
 
 _SETTINGS = {"featuresCol": "_inputs", "predictionCol": "_prediction", "minInstancesPerNode": 20, "seed": 1}
 
@@ -63,10 +64,9 @@ def _with_draws_fixed(learner: Learner, inputs: int) -> Learner:
     return learner.copy({learner.featureSubsetStrategy: str(math.ceil(inputs / 3))})
 
 
-def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
-    """Spark draws each tree's sample by row position, so the same rows give the same trees only in one order."""
-    tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn("_order", F.xxhash64("*")).repartition(tasks, "_order").sortWithinPartitions("_order")
+def _in_fixed_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """Spark draws each tree's sample by row position, so the same rows give the same trees only in one layout."""
+    return rows.withColumn("_order", F.xxhash64("*")).repartition(partitions, "_order").sortWithinPartitions("_order")
 
 
 @dataclass(frozen=True)
@@ -78,18 +78,26 @@ class TreeEnsemble:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str], learner: Learner | None = None, path: str | None = None
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        learner: Learner | None = None,
+        path: str | None = None,
+        partitions: int = PARTITIONS,
     ) -> TreeEnsemble | None:
-        """Train ``learner``, by default a random forest, and save it in a new folder; None if a label is absent."""
+        """Train ``learner``, by default a random forest, and save it in a new folder; None if a label is absent.
+
+        The trees depend on the rows, the learner and ``partitions``, and on no setting of the session.
+        """
         goods, bads = label_counts(rows)
         if not (goods and bads):
             return None
         learner = _with_draws_fixed(learner or random_forest(), len(columns))
         spark, columns = rows.sparkSession, _varying(rows, columns)
         path = path or scratch_folder(spark, "model")
-        training = _in_fixed_order(rows, goods + bads).select("label", _vector(columns).alias("_inputs"))
+        training = _in_fixed_order(rows, partitions).select("label", _vector(columns).alias("_inputs"))
         Pipeline(stages=[learner]).fit(training).save(f"{path}/trees")
-        write_parameters(spark, path, {"columns": columns})
+        write_parameters(spark, path, {"columns": columns, "partitions": partitions})
         # Only the saved copy is safe to ship to executors. A fresh forest holds on to its session, which
         # Spark 4.1 cannot serialise once any write in it has been observed.
         return cls.load(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from loanlake.models.evaluation import Model, TimeSplit, auc, measures, score
 from loanlake.models.scorecard import Scorecard
 from loanlake.models.trees import TreeEnsemble, boosted_trees, random_forest
 from loanlake.operators.columns import union_all
-from loanlake.workspace import materialize, run_together
+from loanlake.sources.filesystem import FileSystem
+from loanlake.workspace import materialize, run_together, scratch_folder
 
 _TREE_LEARNERS = {"random_forest": random_forest, "boosted_trees": boosted_trees}
 _LEADERBOARD = (
@@ -64,14 +66,18 @@ def tune(
     """
     spark, known = rows.sparkSession, rows.where(holdout.is_training())
 
-    def validate(trial: tuple[int, int]) -> DataFrame:
+    def validate(trial: tuple[int, int], folder: str) -> DataFrame:
         candidate, fold = trial
-        model = candidates[candidate].fit(known.where(folds[fold].is_training()), columns)
+        training = known.where(folds[fold].is_training())
+        model = candidates[candidate].fit(training, columns, f"{folder}/{candidate}-{fold}")
         scored = score(model, known.where(folds[fold].is_test()))
         return scored.selectExpr(f"{candidate} AS candidate", f"{fold} AS fold", "label", "probability")
 
     trials = product(range(len(candidates)), range(len(folds)))
-    scores = materialize(union_all(run_together(spark, validate, trials)), "validation-scores")
+    parent = scratch_folder(spark, "trial-models")
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        scored_trials = run_together(spark, partial(validate, folder=folder), trials)
+        scores = materialize(union_all(scored_trials), "validation-scores")
     per_fold = measures(scores, ["candidate", "fold"])
     means = per_fold.groupBy("candidate").agg(F.count("auc"), F.avg("auc"), F.avg("brier"))
     results = {number: (0, None, None) for number in range(len(candidates))}

@@ -1,4 +1,4 @@
-"""Scratch space and job concurrency. The caller owns the session; its SQL settings are never changed."""
+"""Scratch space and job concurrency. The caller owns the session."""
 
 from __future__ import annotations
 
@@ -77,12 +77,6 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     scratch.close()
 
 
-def across_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan of very few splits over all cores, ahead of costly text work. Large scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, so that small ones fill the gaps of large ones.
 

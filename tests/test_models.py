@@ -157,6 +157,18 @@ def test_the_same_rows_give_the_same_forest_in_any_order(small_set):
     assert auc(column(small_set, "label"), scores) > 0.8
 
 
+def test_a_large_forest_does_not_depend_on_the_sessions_partitions(spark):
+    rows = spark.range(12_000).selectExpr("sin(id) AS x", "cos(3 * id) AS y", "int(sin(id) + sin(7 * id) > 1) AS label")
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (2, 5):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append(column(TreeEnsemble.fit(rows, ["x", "y"], random_forest(trees=3)).score(rows), "probability"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1]
+
+
 @pytest.mark.parametrize("family", [Scorecard, TreeEnsemble])
 def test_one_label_gives_no_model_and_no_scores(small_set, family):
     for rows in (small_set.where("label = 1"), small_set.limit(0)):
@@ -179,6 +191,35 @@ def test_tuning_keeps_the_best_and_never_looks_at_the_holdout(spark, small_set,
     assert Scorecard.load(spark, str(tmp_path / "best")).weights[0] > 1
 
 
+def test_the_leaderboard_ranks_every_candidate_by_its_validation_months(spark, sample_dir, origination):
+    board = records(queries.default_model_tuning(spark, sample_dir))
+    assert {(row["family"], row["settings"]) for row in board} == {(c.family, c.describe()) for c in tuning.CANDIDATES}
+    assert [(row["rank_no"], row["is_best"], row["folds"]) for row in board] == [(n, n == 1, 2) for n in range(1, 7)]
+    assert [row["validation_auc"] for row in board] == sorted((row["validation_auc"] for row in board), reverse=True)
+    assert board[0]["test_auc"] > 0.6 and all(row["test_auc"] is None for row in board[1:])
+
+    def validation_auc(fold):
+        train = origination[origination.label_date < fold.start]
+        test = origination[origination.label_date.between(fold.start, shift_months(fold.start, 2))]
+        return auc(test.label, exact_fit(train, test, INPUTS)[0])
+
+    (standard,) = [row for row in board if row["settings"] == "penalty=0.005"]
+    expected = np.mean([validation_auc(fold) for fold in queries.VALIDATION_FOLDS])
+    assert standard["validation_auc"] == pytest.approx(expected, abs=1e-3)
+
+
+def test_monthly_scores_come_from_the_quarters_own_model(spark, sample_dir, origination):
+    statement = "FROM (${feature_rows}) WHERE mob = 0 AND loan_id IS NOT NULL AND customer_id IS NOT NULL"
+    openings = connect(sample_dir).sql(expand(statement)).to_arrow_table().to_pandas().sort_values(list(LOANS.key))
+    stored = queries.monthly_scoring_run(spark, sample_dir).toPandas().sort_values(list(LOANS.key))
+    assert len(stored) == (openings.snapshot_date >= queries.BACKTEST_QUARTERS[0]).sum()
+    for start in queries.BACKTEST_QUARTERS:
+        known, scored = origination[origination.label_date < start], stored[stored.model_version == start]
+        new = openings[openings.snapshot_date.between(start, shift_months(start, 2))]
+        assert scored.loan_id.tolist() == new.loan_id.tolist() and set(scored.train_rows) == {len(known)}
+        assert scored.probability.to_numpy() == pytest.approx(exact_fit(known, new, INPUTS)[0], abs=1e-3)
+
+
 def test_behaviour_scores_cover_the_running_book_and_beat_the_interest_rate(spark, sample_dir):
     statement = """
         WITH features AS (${feature_rows})

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from itertools import combinations_with_replacement
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from loanlake.operators.correlation import pairwise_correlations
 from loanlake.operators.dedup import keep_first_by, keep_latest, keep_smallest
 from loanlake.operators.ranking import separation, with_running_totals
 from loanlake.operators.skew import SLOT, HotKeys, salted_join
+from loanlake.workspace import scratch_tables
 from tests.compare import assert_same, records
 from tests.frames import frame, tuples
 from tests.odd_rows import INF, NAN, month
@@ -150,3 +153,12 @@ def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch, hot_degre
 
 def test_no_links_make_no_components(spark):
     assert components.connected_components(spark.range(3).select("id", F.col("id").alias("same"))).isEmpty()
+
+
+def test_scratch_tables_go_when_released_or_when_the_job_ends(spark):
+    with scratch_tables(spark, "test") as scratch:
+        first, second = scratch.store(spark.range(3)), scratch.store(spark.range(4))
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in (first, second)]
+        scratch.release(first)
+        assert [path.exists() for path in files] == [False, True] and second.count() == 4
+    assert not files[1].exists()
