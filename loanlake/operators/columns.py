@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loanlake.functions.parsing import to_date, to_int
 from loanlake.functions.quoting import literal, quote
 
+# A bare cast would read ``1e2`` as an int and ``2023`` as a date.
+_STRICT_READERS = {"int": to_int, "date": to_date}
+
 
 def pick(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Select columns by their exact names, even ones with dots or spaces."""
@@ -39,17 +44,17 @@ def conform(rows: DataFrame, types: Mapping[str, str], carry: Sequence[str] = ()
     missing = [name for name in types if name.lower() not in present]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
-    typed = [f"{_converted(*present[name.lower()], wanted)} AS {quote(name)}" for name, wanted in types.items()]
-    return rows.selectExpr(*typed, *map(quote, carry))
+    typed = [_converted(*present[name.lower()], wanted).alias(name) for name, wanted in types.items()]
+    return rows.select(*typed, *map(quote, carry))
 
 
-def _converted(name: str, current: str, wanted: str) -> str:
+def _converted(name: str, current: str, wanted: str) -> Column:
     column = quote(name)
     if wanted == "string":
-        return f"nullif(string({column}), '')"
-    if current == "string" and wanted == "int":
-        column = f"try_cast({column} AS double)"
-    return f"try_cast({column} AS {wanted})"
+        return F.expr(f"nullif(string({column}), '')")
+    if current == "string" and wanted in _STRICT_READERS:
+        return _STRICT_READERS[wanted](F.col(column))
+    return F.expr(f"try_cast({column} AS {wanted})")
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], value: Callable[[str], str]) -> DataFrame:

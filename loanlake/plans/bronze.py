@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.functions.parsing import to_date
 from loanlake.months import Calendar
 from loanlake.plans.counts import WriteCounter
 from loanlake.plans.datamart import Datamart
@@ -23,11 +24,13 @@ def land(
     Only rows dated exactly on a calendar date are landed. Nothing is cleaned, and repeats stay.
     """
     counter = WriteCounter(calendar)
-    dated = rows.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
+    is_date = dict(rows.dtypes).get("snapshot_date") == "date"
+    dated = rows if is_date else rows.withColumn("snapshot_date", to_date(F.col("snapshot_date").cast("string")))
     mart.bronze(source).overwrite(dated, calendar, types, counter.watch)
     return counter.report(f"bronze_{source.name}")
 
 
 def land_csv(mart: Datamart, delivery: CsvSource, calendar: Calendar) -> dict[date, int]:
-    """Land a CSV delivery in one scan. Values keep their spelling and get their types when bronze is read."""
-    return land(mart, delivery.source, delivery.read(mart.spark), calendar, delivery.declared_types)
+    """Land a CSV delivery. Values keep their spelling and get their types when bronze is read."""
+    text = delivery.read(mart.spark)
+    return land(mart, delivery.source, text, calendar, delivery.column_types(text))

@@ -10,7 +10,7 @@ from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.silver import write_silver
 from loanlake.sources.catalog import SOURCES, Source
 from loanlake.sources.csv import CsvSource
-from loanlake.workspace import across_cores, run_together, scratch_folder
+from loanlake.workspace import run_together, scratch_folder
 
 
 def export_sources(book: LoanBook, sources: Sequence[Source] = SOURCES) -> list[CsvSource]:
@@ -18,11 +18,16 @@ def export_sources(book: LoanBook, sources: Sequence[Source] = SOURCES) -> list[
     folder = scratch_folder(book.spark, "sources")
 
     def export(source: Source) -> CsvSource:
-        return CsvSource.export(source, across_cores(book.raw(source)), f"{folder}/{source.table}")
+        return CsvSource.export(source, book.raw(source), f"{folder}/{source.table}")
 
     return run_together(book.spark, export, sources)
 
 
+def export_files(book: LoanBook) -> list[CsvSource]:
+    """The same deliveries as the command line gets them: paths, with nothing declared."""
+    return [CsvSource(delivery.source, delivery.path) for delivery in export_sources(book)]
+
+
 def store_silver(book: LoanBook, sources: Sequence[Source] = SOURCES) -> Datamart:
     """A scratch datamart that holds the silver tables of ``sources``, for the jobs that start from those."""
     mart = Datamart.scratch(book.spark)

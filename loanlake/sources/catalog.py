@@ -19,7 +19,6 @@ class Source:
     table: str
     id_column: str
     columns: Mapping[str, str]
-    has_free_text: bool = False
 
     @property
     def key(self) -> tuple[str, str]:
@@ -69,7 +68,6 @@ ATTRIBUTES = Source(
     table="customer_attributes",
     id_column="customer_id",
     columns={"customer_id": "string", "age": "string", "occupation": "string", "snapshot_date": "date"},
-    has_free_text=True,
 )
 
 FINANCIALS = Source(
@@ -90,13 +88,13 @@ FINANCIALS = Source(
         "monthly_balance": "string",
         "snapshot_date": "date",
     },
-    has_free_text=True,
 )
 
 SOURCES = (LOANS, CLICKSTREAM, ATTRIBUTES, FINANCIALS)
 
 LOAN_CORRECTIONS = "loan_corrections"
 FINANCIALS_CORRECTIONS = "financials_corrections"
+LOAN_LOSSES = "loan_losses"
 BRANCH_UPLOADS = "branch_uploads"
 
 

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlake.operators.columns import with_prefix
 from loanlake.sources.catalog import FEATURE_PREFIX, Source
+from loanlake.sources.filesystem import FileSystem
+from loanlake.sources.inference import profile_columns
+
+log = logging.getLogger(__name__)
+
+# From this size on, reading a file in one task is worth a warning.
+LARGE_FILE_BYTES = 2**30
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character, and no value is trimmed.
 CSV_OPTIONS = {
@@ -33,13 +43,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
+def has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value may span lines. All tasks share this scan, however large a file is.
+
+    Inner quotes come in pairs, so the line on which such a value opens has an odd number of them.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where(line.contains('"') & (quotes % 2 == 1)).isEmpty()
+
+
 @dataclass(frozen=True)
 class CsvSource:
-    """Where one source is delivered as CSV.
+    """Where one source is delivered as CSV. The path is all that is needed; the rest saves a pass over the files.
 
-    ``types`` declares columns beyond the source's own, such as clickstream features; undeclared ones are
-    text. By default only sources with free text are read as ``multiline``, so that a single huge loan file
-    is still split among tasks.
+    ``types`` declares columns beyond the source's own. A feature that is left out is a number if all its values are.
+    ``multiline`` says whether quoted values hold line breaks. If they do not, a huge file is split among tasks.
     """
 
     source: Source
@@ -49,18 +68,32 @@ class CsvSource:
 
     @classmethod
     def export(cls, source: Source, rows: DataFrame, path: str) -> CsvSource:
-        """Save a table as a CSV delivery of ``source``."""
+        """Save a table as a CSV delivery of ``source``, declaring the types that it had."""
         write_csv(rows, path)
-        return cls(source, path, dict(rows.dtypes), multiline=True)
+        return cls(source, path, dict(rows.dtypes))
 
-    @property
-    def declared_types(self) -> dict[str, str]:
-        return {**self.source.columns, **self.types}
+    def is_multiline(self, spark: SparkSession) -> bool:
+        multiline = has_line_breaks_in_values(spark, self.path) if self.multiline is None else self.multiline
+        if multiline and FileSystem(spark, self.path).largest_file(self.path) > LARGE_FILE_BYTES:
+            log.warning("%s has line breaks in values, so each file is one task; deliver smaller files", self.path)
+        return multiline
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All columns as the text they came in, found by the header in any order and case."""
-        multiline = self.source.has_free_text if self.multiline is None else self.multiline
-        text = read_csv(spark, self.path, multiline)
+        text = read_csv(spark, self.path, self.is_multiline(spark))
         self.source.check_columns(text.columns)
-        spelling = {name.lower(): name for name in self.declared_types if not name.startswith(FEATURE_PREFIX)}
+        declared = {**self.source.columns, **self.types}
+        spelling = {name.lower(): name for name in declared if not name.startswith(FEATURE_PREFIX)}
         return text.toDF(*(spelling.get(name.lower(), name) for name in text.columns))
+
+    def column_types(self, text: DataFrame) -> dict[str, str]:
+        """The type of each column of ``read``'s result. A feature is a number or text, never a date."""
+        declared = {**self.source.columns, **self.types}
+        undeclared = [name for name in with_prefix(text, FEATURE_PREFIX) if name not in declared]
+        profile = profile_columns(text, undeclared) if undeclared else []
+        return declared | {name: feature_type(kind) for name, kind, _, _ in profile}
+
+
+def feature_type(inferred: str) -> str:
+    """How bronze reads a feature. All numbers are doubles, so that a later delivery cannot narrow earlier months."""
+    return "double" if inferred in ("int", "bigint", "double") else "string"

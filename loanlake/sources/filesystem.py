@@ -35,6 +35,11 @@ class FileSystem:
                 return f"{path}/{name}"
         return None
 
+    def largest_file(self, path: str) -> int:
+        """The bytes of the largest file that ``path`` names, be it a file, a folder or a pattern."""
+        matches = self._fs.globStatus(self._path(path)) or []
+        return max((entry.getLen() for match in matches for entry in self._fs.listStatus(match.getPath())), default=0)
+
     def read_text(self, path: str) -> str:
         """The file's content, or the empty string if it does not exist."""
         if not self.exists(path):

@@ -128,7 +128,8 @@ class PartitionedTable:
         finish: Transform | None = None,
     ) -> None:
         rows = rows.where(one_of(self.partition_by, partitions, dict(rows.dtypes)[self.partition_by]))
-        if self._gather:
+        # With a single folder to fill, a shuffle by folder would have one key and gather nothing.
+        if self._gather and (len(partitions) > 1 or len(self._levels) > 1):
             # A rebalance merges small partitions and splits large ones over many tasks. The sort is the one
             # that the writer needs anyway, done before ``finish`` widens the rows.
             rows = rows.hint("rebalance", SHUFFLE_SLOTS, *self._levels).sortWithinPartitions(*self._levels)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.cleaning import ascii_upper
-from loanlake.functions.parsing import DECIMAL, INTEGER, ISO_DATE, spelled, to_date, to_float, to_int
+from loanlake.functions.parsing import to_date, to_float, to_int
 from loanlake.functions.quoting import literal, quote
 from loanlake.sources.catalog import CLICKSTREAM, FEATURE_PREFIX
+from loanlake.sources.inference import narrowest_types
 
 RECORD_ID = ("file_id", "line_no")
 
@@ -70,30 +71,6 @@ def infer_types(lines: DataFrame) -> DataFrame:
     cells = lines.where("status IN ('header', 'good')").selectExpr(
         "file_id", "IF(status = 'good', fields, NULL) AS fields", "posexplode(header) AS (position, column_name)"
     )
-    value = F.col("value")
-    whole = F.when(spelled(value, INTEGER), value.try_cast("bigint"))
-    kind = (
-        F.when(value.isNull(), None)
-        .when(F.col("whole").between(-(2**31), 2**31 - 1), "int")
-        .when(F.col("whole").isNotNull(), "bigint")
-        .when(spelled(value, f"{DECIMAL}|NaN"), "double")
-        .when(spelled(value, ISO_DATE) & value.try_cast("date").isNotNull(), "date")
-        .otherwise("string")
-    )
-    kinds = cells.withColumn("value", F.expr("fields[position]")).withColumn("whole", whole).withColumn("kind", kind)
-    columns = kinds.groupBy("file_id", "position", "column_name").agg(
-        F.count("kind").alias("filled"),
-        *(F.expr(f"count_if(kind = '{name}') AS {name}s") for name in ("int", "bigint", "double", "date")),
-    )
-    return columns.selectExpr(
-        "file_id",
-        "position + 1 AS column_no",
-        "column_name",
-        """CASE WHEN filled = 0 THEN 'string'
-                WHEN filled = ints THEN 'int'
-                WHEN filled = ints + bigints THEN 'bigint'
-                WHEN filled = ints + bigints + doubles THEN 'double'
-                WHEN filled = dates THEN 'date'
-                ELSE 'string' END AS inferred_type""",
-        "filled",
-    )
+    cells = cells.withColumn("value", F.expr("fields[position]"))
+    columns = narrowest_types(cells, ["file_id", "position", "column_name"])
+    return columns.selectExpr("file_id", "position + 1 AS column_no", "column_name", "inferred_type", "filled")

@@ -90,6 +90,12 @@ def test_an_update_that_stops_while_publishing_is_finished_by_the_next_write(spa
     assert tuples(table.read([month(1)])) == [(month(1), "a", -1), (month(1), "b", 1), (month(1), "c", 5)]
 
 
+def test_a_write_of_one_month_is_not_shuffled(spark, table):
+    columns = f"DATE'{month(0)}' AS snapshot_date", "'a' AS id", "1 AS amount"
+    table.overwrite(spark.range(0, 30, numPartitions=3).selectExpr(*columns), [month(0)])
+    assert len(data_files(f"{table.path}/snapshot_date={month(0)}")) == 3
+
+
 def test_a_finished_update_leaves_no_staged_copy(table):
     table.update([month(0)], lambda stored: stored.where("id = 'a'"))
     assert tuples(table.read([month(0)])) == [(month(0), "a", 0)]
