@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from loanlake.months import Calendar
 from loanlake.operators.columns import union_all
 from loanlake.operators.dedup import keep_latest
 from loanlake.plans.datamart import Datamart
+from loanlake.plans.ledger import Ledger
 from loanlake.plans.silver import CLEANERS
-from loanlake.sources.catalog import Source
+from loanlake.sources.catalog import LOANS, SOURCES, Source
 from loanlake.sources.partitioned import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 # Of two corrections of one key, the one received later wins, then the one with the higher id.
 RECEIPT_ORDER = ("received_at", "correction_id")
 
@@ -26,6 +31,29 @@ def winning_corrections(mart: Datamart, source: Source) -> PartitionedTable:
     return mart.table(f"corrections/{source.name}")
 
 
+def loaded_months(mart: Datamart) -> Calendar:
+    """Every month that the store has been built for, also if a source had no rows in it."""
+    with_rows = (month for source in SOURCES for month in mart.silver(source).partitions())
+    return Calendar.of([*with_rows, *Ledger(mart).months(f"silver_{LOANS.name}")])
+
+
+def count_ignored(source: Source, corrections: DataFrame, calendar: Calendar) -> dict[str, int]:
+    """Log and return how many corrections a merge leaves out, by reason."""
+    has_id = F.coalesce(has_text(F.col(source.id_column)), F.lit(False))
+    reasons = {"without an id": ~has_id, "on a day that is not loaded": has_id & ~calendar.contains()}
+    ignored = dict(zip(reasons, corrections.agg(*map(F.count_if, reasons.values())).first()))
+    for reason, count in ignored.items():
+        if count:
+            log.warning("%d %s corrections %s are ignored", count, source.name, reason)
+    return ignored
+
+
+def usable_corrections(source: Source, corrections: DataFrame, calendar: Calendar) -> DataFrame:
+    """Those with an id and a date on the calendar, each with ``is_void``."""
+    usable = corrections.where(calendar.contains() & has_text(F.col(source.id_column)))
+    return usable if "is_void" in usable.columns else usable.withColumn("is_void", F.lit(False))
+
+
 def merge_corrections(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> Calendar:
     """Insert, replace and delete silver rows as ``corrections`` say, and return the months rewritten.
 
@@ -34,10 +62,7 @@ def merge_corrections(mart: Datamart, source: Source, corrections: DataFrame, ca
     ordered, repeated or cut into deliveries. A corrected silver row carries its ``correction_id``, which is
     null on all others.
     """
-    usable = corrections.where(calendar.contains() & has_text(F.col(source.id_column)))
-    if "is_void" not in usable.columns:
-        usable = usable.withColumn("is_void", F.lit(False))
-    winners = winning_corrections(mart, source)
+    usable, winners = usable_corrections(source, corrections, calendar), winning_corrections(mart, source)
     months = Calendar.of(winners.upsert(usable, lambda rows: keep_latest(rows, source.key, RECEIPT_ORDER)))
     _apply_winners(mart, source, months)
     return months

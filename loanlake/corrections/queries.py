@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.corrections.history import read_history, record_runs
 from loanlake.corrections.late_rows import find_late_rows, load_loan_months, rerun_late_months
 from loanlake.corrections.merge import merge_corrections
 from loanlake.corrections.refresh import refresh_financials, refresh_loans, restate_labels
 from loanlake.functions.encodings import LOAN_KINDS, loan_type_column
+from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.operators.columns import pick
 from loanlake.plans.book import LoanBook
 from loanlake.plans.counts import count_by_month
@@ -17,7 +19,7 @@ from loanlake.plans.gold import FINANCIAL_COLUMNS, ROW_IDS, publish_features, pu
 from loanlake.plans.loading import store_gold, store_silver
 from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import FINANCIALS_CORRECTIONS, LOAN_CORRECTIONS, LOANS
-from loanlake.workspace import materialize
+from loanlake.workspace import materialize, run_together
 
 
 def late_rows_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,15 @@ def label_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_labels(mart, merge_corrections(mart, LOANS, book.table(LOAN_CORRECTIONS), book.calendar))
 
 
+def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the 30-day and the 60-day labels, after all monthly runs of corrections."""
+    book = LoanBook(spark, data_dir)
+    mart, definitions = store_silver(book, [LOANS]), [DEFAULT_LABEL, LabelDefinition(dpd=60, mob=6)]
+    run_together(spark, lambda definition: publish_labels(mart, book.calendar, definition), definitions)
+    record_runs(mart, book.table(LOAN_CORRECTIONS), book.calendar)
+    return read_history(mart)
+
+
 def corrected_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set after the loan corrections have been carried through the features and the labels."""
     book = LoanBook(spark, data_dir)

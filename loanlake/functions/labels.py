@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,6 +21,13 @@ class LabelDefinition:
             if not isinstance(value, int) or value < 0:
                 raise ValueError(f"{name} must be a whole number of at least 0, got {value!r}")
 
+    @classmethod
+    def parse(cls, name: str) -> LabelDefinition:
+        """The definition that has this ``name``."""
+        if not (parts := re.fullmatch(r"([0-9]+)dpd_([0-9]+)mob", name)):
+            raise ValueError(f"expected a name such as 30dpd_6mob, got {name!r}")
+        return cls(*map(int, parts.groups()))
+
     @property
     def name(self) -> str:
         """The tag stored with each label, such as ``30dpd_6mob``."""

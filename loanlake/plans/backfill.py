@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.silver import publish_silver
 from loanlake.plans.training import log_sample, read_training_set, sample_training_set
-from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, SOURCES
+from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, LOANS, SOURCES
 from loanlake.sources.csv import CsvSource
 from loanlake.workspace import materialize, run_together
 
@@ -84,8 +85,9 @@ def build_tables(
     resume: bool = False,
     gold_months_per_commit: int | None = None,
 ) -> None:
-    """Write the calendar's months of all ten tables: one scan per source and one write per table.
+    """Write the calendar's months of all ten tables: one write per table.
 
+    Other stored label definitions are redone in the months that they cover and whose loans are loaded anew.
     ``resume`` redoes only what the ledger does not show as complete. ``gold_months_per_commit`` cuts the
     costly gold step into several writes, so that a stop loses less work.
     """
@@ -94,13 +96,22 @@ def build_tables(
     gold_chunks = calendar.chunks(gold_months_per_commit)
     labels = f"{LABEL_STORE}/{definition.name}"
     layers = [f"{layer}_{source.name}" for layer in ("bronze", "silver") for source in SOURCES]
-    attempt = Ledger(mart).begin([*layers, FEATURE_STORE, labels], calendar, resume)
+    ledger = Ledger(mart)
+    attempt = ledger.begin([*layers, FEATURE_STORE, labels], calendar, resume)
     # A customer version is seen by all later months, so their stored features depend on it too.
     new_history = [*attempt.pending(f"silver_{ATTRIBUTES.name}"), *attempt.pending(f"silver_{FINANCIALS.name}")]
     if new_history:
         stored = Calendar.of(mart.features().partitions())
         attempt.reopen(FEATURE_STORE, Calendar.of(month for month in stored if month >= min(new_history)))
 
+    # The labels of other definitions follow the loans as well.
+    definitions = {labels: definition}
+    for other in set(mart.label_definitions()) - {definition}:
+        name, had = f"{LABEL_STORE}/{other.name}", Calendar.of(mart.labels(other).partitions())
+        reloaded = attempt.pending(f"silver_{LOANS.name}") & Calendar.of([*had, *ledger.months(name)])
+        attempt.reopen(name, Calendar.of([*reloaded, *ledger.months(name, only_unfinished=True)]) & calendar)
+        definitions[name] = other
+
     def step(table: str, within: Calendar, write: Callable[[Calendar], object]) -> None:
         if months := attempt.pending(table) & within:
             write(months)
@@ -120,7 +131,8 @@ def build_tables(
     run_together(mart.spark, load, sources)
     for chunk in gold_chunks:
         step(FEATURE_STORE, chunk, lambda months: publish_features(mart, months))
-        step(labels, chunk, lambda months: publish_labels(mart, months, definition))
+        for name, stored_definition in definitions.items():
+            step(name, chunk, partial(publish_labels, mart, definition=stored_definition))
 
 
 def stored_tables(mart: Datamart, calendar: Calendar, definition: LabelDefinition) -> dict[str, DataFrame]:

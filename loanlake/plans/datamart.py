@@ -49,6 +49,10 @@ class Datamart:
         """One definition's labels. Each has a folder of its own, so building one never overwrites another."""
         return self.table(f"gold/label_store/label_def={definition.name}")
 
+    def label_definitions(self) -> list[LabelDefinition]:
+        """The definitions that have been stored."""
+        return [LabelDefinition.parse(name) for name in self.table("gold/label_store", "label_def").partitions()]
+
     def read_labels(self, definition: LabelDefinition | None = None) -> DataFrame:
         """The labels of one definition, or of all, with the folder's name as ``label_def``."""
         labels = self.spark.read.schema(_LABEL_SCHEMA).parquet(self.path("gold/label_store"))

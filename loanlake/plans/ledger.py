@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanlake.months import Calendar
@@ -35,9 +35,17 @@ class Ledger:
         entries = self._spark.read.schema(_SCHEMA).json(self._path, mode="DROPMALFORMED")
         return keep_latest(entries, ["table_name", "snapshot_date"], ["attempt", "complete"])
 
+    def months(self, table: str, only_unfinished: bool = False) -> Calendar:
+        """The months of ``table`` that any attempt took on, empty ones included."""
+        entries = (entry for entry in self._entries() if entry.table_name == table)
+        return Calendar.of(entry.snapshot_date for entry in entries if not (only_unfinished and entry.complete))
+
+    def _entries(self) -> list[Row]:
+        return self.read().collect() if self._files.exists(self._path) else []
+
     def begin(self, tables: Sequence[str], calendar: Calendar, resume: bool) -> Attempt:
         """Start the next attempt. With ``resume`` it leaves out the months that are already complete."""
-        entries = self.read().collect() if self._files.exists(self._path) else []
+        entries = self._entries()
         done = {(entry.table_name, entry.snapshot_date) for entry in entries if resume and entry.complete}
         work = {table: Calendar.of(month for month in calendar if (table, month) not in done) for table in tables}
         number = max((entry.attempt for entry in entries), default=0) + 1
@@ -73,7 +81,7 @@ class Attempt:
 
     def reopen(self, table: str, months: Calendar) -> None:
         """Void months that this attempt makes stale. What it does not redo itself, a resumed run will."""
-        self._work[table] = Calendar.of([*self._work[table], *months])
+        self._work[table] = Calendar.of([*self._work.get(table, ()), *months])
         self._ledger.record(self.number, {table: months}, complete=False)
 
     def complete(self, table: str, months: Calendar) -> None:

@@ -1,12 +1,15 @@
 """Corrections change what they should and nothing else, however they are delivered."""
 
+from datetime import datetime, timezone
 from itertools import permutations
 
 import pytest
 
+from loanlake.corrections import refresh
+from loanlake.corrections.history import labels_after, read_history, record_runs
 from loanlake.corrections.late_rows import find_late_rows, load_loan_months, rerun_late_months
 from loanlake.corrections.merge import merge_corrections, restore_corrections
-from loanlake.corrections.refresh import refresh_financials, restate_labels
+from loanlake.corrections.refresh import refresh_financials, restate_labels, stored_label_changes
 from loanlake.months import Calendar
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import publish_features, publish_labels
@@ -86,6 +89,50 @@ def test_restated_labels_are_listed_and_stored(spark, mart, exported):
     assert tuples(mart.read_labels().select("loan_id", "label")) == [("A", 1), ("C", 0), (None, 0)]
 
 
+def test_earlier_label_changes_outlast_repeats_stops_and_later_deliveries(spark, mart, exported, monkeypatch):
+    def deliver(*sent):
+        restate_labels(mart, merge_corrections(mart, LOANS, loan_corrections(spark, *sent), CALENDAR))
+        return tuples(stored_label_changes(mart).read().select("run", "loan_id", "change", "new_label"))
+
+    def stop(*_):
+        raise ConnectionError("stopped between listing the changes and relabelling")
+
+    write_silver(mart, LOANS, exported, CALENDAR)
+    publish_labels(mart, CALENDAR)
+    late = (1, at(1), loan("A", 6, overdue_amt=100.0))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(refresh, "publish_labels", stop)
+        deliver(late)
+    assert deliver(late) == deliver(late) == [(1, "A", "flipped", 1)]
+    later = deliver((2, at(2), loan("A", 6)), (3, at(2), loan("B", 6, is_void=True)))
+    assert later == [(1, "A", "flipped", 1), (2, "A", "flipped", 0), (2, "B", "removed", None)]
+
+
+def test_the_label_history_is_the_same_run_by_run_or_at_once(spark, exported, tmp_path):
+    def last_hour(number):
+        return datetime(2023, number + 1, 30, 23, tzinfo=timezone.utc)
+
+    late, gone = loan("A", 6, overdue_amt=100.0), loan("B", 6, is_void=True)
+    runs = [
+        [(1, last_hour(8), late), (2, at(1), gone), (3, at(2), loan("B", 6))],
+        [(4, last_hour(9), loan("A", 6, overdue_amt=500.0)), (5, last_hour(9), gone)],
+        [(6, last_hour(10), loan("B", 6, None))],
+    ]
+
+    def history(deliveries):
+        mart = Datamart(spark, str(tmp_path / str(len(deliveries))))
+        write_silver(mart, LOANS, exported, CALENDAR)
+        publish_labels(mart, CALENDAR)
+        for sent in deliveries:
+            record_runs(mart, loan_corrections(spark, *sent))
+        assert tuples(labels_after(mart, month(9)).select("loan_id", "label")) == [("A", 1)]
+        return tuples(read_history(mart).drop("label_def", "snapshot_date"))
+
+    expected = [("A", 1, "ODD", 0, None, month(8)), ("A", 2, "ODD", 1, month(8), None)]
+    expected += [("B", 1, "ODD", 0, None, month(9)), ("B", 2, None, 0, month(10), None)]
+    assert run_together(spark, history, [[*runs, runs[0]], [sum(runs, [])]]) == [expected, expected]
+
+
 def test_late_rows_rerun_just_their_months(spark, mart, exported, tmp_path):
     load_loan_months(mart, exported, CALENDAR)
     before = data_files(mart.root)
