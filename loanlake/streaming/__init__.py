@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep the stored tables current as rows arrive.
 
 No row may be dropped for being late, so no watermark can be set, and a state store would grow without end.
-The state is therefore the stored table itself: each micro-batch is merged into the partitions it touches.
+The state is therefore the stored table itself: each micro-batch is merged into the months it touches, or
+stored beside the earlier ones and reduced on reading.
 Every merge is indifferent to order and repeats, so a batch that is replayed after a stop changes nothing,
 and the final table is the same however the stream was cut.
 

@@ -11,14 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from loanlake.corrections.merge import restore_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
+from loanlake.operators.columns import conform, pick, union_all
 from loanlake.operators.dedup import keep_smallest
 from loanlake.plans import gold
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.silver import CLEANERS
-from loanlake.sources.catalog import CLICKSTREAM, LOANS, Source
+from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Source
 from loanlake.sources.partitioned import PartitionedTable
 from loanlake.streaming.runner import each_batch
-from loanlake.workspace import run_together
+from loanlake.workspace import run_together, scratch_tables
 
 
 def upsert_silver(mart: Datamart, source: Source, raw: DataFrame, calendar: Calendar) -> Calendar:
@@ -50,19 +51,45 @@ def gold_job(
 
     A row at any month on book can take over a key and so withdraw its label, which is why all rows are kept.
     Features need the stored silver customer tables. Versions are looked up as of each row's own date, so a
-    late row never sees later history.
+    late row never sees later history, and only for the batch's own keys.
     """
 
     def merge(batch: DataFrame, _: int) -> None:
         months = upsert_silver(mart, LOANS, batch, calendar)
         if features:
-            gold.publish_features(mart, months)
+            _refresh_features(mart, _matching(mart.silver(LOANS).read(months), _keys(batch, LOANS), LOANS.key), months)
         for definition in labels:
             gold.publish_labels(mart, months, definition)
 
     return each_batch(mart, "gold", loans, merge)
 
 
+def _keys(raw: DataFrame, source: Source) -> DataFrame:
+    return conform(raw, {name: source.columns[name] for name in source.key})
+
+
+def _matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` is among the ``wanted`` ones. As in silver, null is one key value."""
+    keys = wanted.select(*(F.col(name).alias(f"wanted_{name}") for name in key)).distinct()
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], how)
+
+
+def _replace_loans(table: PartitionedTable, loans: DataFrame, fresh: DataFrame, months: Calendar) -> None:
+    """Swap the rows of ``loans`` for their ``fresh`` ones, and carry all others of these months over."""
+    if set(table.partitions()) & set(map(str, months)):
+        table.update(months, lambda stored: union_all([_matching(stored, loans, LOANS.key, "left_anti"), fresh]))
+    else:
+        table.overwrite(fresh, months)
+
+
+def _refresh_features(mart: Datamart, loans: DataFrame, months: Calendar) -> None:
+    with scratch_tables(mart.spark, "batch-loans") as scratch:
+        loans = scratch.store(pick(loans, gold.LOAN_COLUMNS))
+        tables = mart.silver(CLICKSTREAM).read(months), mart.silver(ATTRIBUTES).read(), mart.silver(FINANCIALS).read()
+        joined = gold.join_customer_data(loans, *(_matching(table, loans, ["customer_id"]) for table in tables))
+        _replace_loans(mart.features(), loans, gold.derive_features(joined), months)
+
+
 def loans_with_clickstream(mart: Datamart) -> PartitionedTable:
     """The table that ``clickstream_join_job`` keeps."""
     return mart.table("gold/loan_clickstream")
@@ -74,7 +101,7 @@ def clickstream_join_job(
     """Join the two streams by customer and month, whichever side arrives first.
 
     Spark's own outer stream join needs a watermark and cannot take back a row it has emitted. Here both
-    streams share one query, each side is merged into its silver table, and the touched months are joined anew.
+    streams share one query, each side is merged into its silver table, and the touched loans are joined anew.
     """
     sides = {LOANS: loans, CLICKSTREAM: clickstream}
     tagged = [stream.select(F.struct("*").alias(source.name)) for source, stream in sides.items()]
@@ -84,12 +111,16 @@ def clickstream_join_job(
             return upsert_silver(mart, source, batch.select(f"{source.name}.*"), calendar)
 
         months = Calendar.of(month for touched in run_together(mart.spark, upsert, sides) for month in touched)
-        joined = gold.look_up(
-            mart.silver(LOANS).read(months).select(*gold.ROW_IDS, "dpd"),
-            gold.clickstream_history(mart.silver(CLICKSTREAM).read(months)),
+        stored = mart.silver(LOANS).read(months).select(*gold.ROW_IDS, "dpd")
+        touched = union_all(
+            _matching(stored, _keys(batch.select(f"{source.name}.*"), source), source.key) for source in sides
         )
-        marked = joined.withColumn("clickstream_date", F.col("clickstream_date").isNotNull())
-        rows = gold.zero_fill_clicks(marked.withColumnRenamed("clickstream_date", "has_clickstream"))
-        loans_with_clickstream(mart).overwrite(rows, months)
+        with scratch_tables(mart.spark, "batch-loans") as scratch:
+            changed = scratch.store(touched.distinct())
+            clicks = _matching(mart.silver(CLICKSTREAM).read(months), changed, CLICKSTREAM.key)
+            joined = gold.look_up(changed, gold.clickstream_history(clicks))
+            marked = joined.withColumn("clickstream_date", F.col("clickstream_date").isNotNull())
+            rows = gold.zero_fill_clicks(marked.withColumnRenamed("clickstream_date", "has_clickstream"))
+            _replace_loans(loans_with_clickstream(mart), changed, rows, months)
 
     return each_batch(mart, "loan_clickstream", tagged[0].unionByName(tagged[1], allowMissingColumns=True), merge)

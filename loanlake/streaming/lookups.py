@@ -1,4 +1,4 @@
-"""Tables with one current row per key. No calendar applies, so they are partitioned by a hash of the key."""
+"""Tables with one current row per key, for which a micro-batch costs only its own rows."""
 
 from __future__ import annotations
 
@@ -13,41 +13,77 @@ from loanlake.operators.dedup import keep_first_by
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import financial_history
 from loanlake.plans.silver import clean_financials, clean_loans
-from loanlake.streaming.runner import BUCKET, DEFAULT_BUCKETS, each_batch, with_bucket
+from loanlake.sources.partitioned import Transform
+from loanlake.streaming.runner import each_batch
 
 ALERT_THRESHOLDS = (30, 60, 90)
+COMPACT_EVERY = 32
 
-_FINANCIALS = "lookups/latest_financials"
-_ALERTS = "lookups/delinquency_alerts"
+_BASE = -1
 
 
-def latest_financials_job(mart: Datamart, financials: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
-    """Keep each customer's latest financial version; an older one that arrives later never replaces it."""
+class Winners:
+    """Each batch stores just its own winners, and readers reduce them together with a compacted base.
 
-    def merge(batch: DataFrame, _: int) -> None:
+    ``reduce`` must be indifferent to order and repeats. Batches take turns at ``compact_every`` partitions, all of
+    which are folded into the base before the turn starts again. So a batch can be replayed at any point.
+    """
+
+    def __init__(self, mart: Datamart, name: str, reduce: Transform):
+        self._table = mart.table(f"lookups/{name}", "turn")
+        self._reduce = reduce
+
+    def add(self, rows: DataFrame, batch: int, compact_every: int) -> None:
+        turn = batch % compact_every
+        if turn == 0 and self._table.partitions():
+            self._table.update([_BASE], lambda _: self.read().withColumn("turn", F.lit(_BASE)))
+        self._table.overwrite(self._reduce(rows).withColumn("turn", F.lit(turn)), [turn])
+
+    def read(self) -> DataFrame:
+        return self._reduce(self._table.read().drop("turn"))
+
+
+def _latest_financials(mart: Datamart) -> Winners:
+    return Winners(mart, "latest_financials", latest_version)
+
+
+def latest_financials_job(
+    mart: Datamart, financials: DataFrame, compact_every: int = COMPACT_EVERY
+) -> DataStreamWriter:
+    """Keep each customer's latest financial version; an older one that arrives later never replaces it.
+
+    ``compact_every`` must stay the same for the life of the job's checkpoint.
+    """
+
+    def merge(batch: DataFrame, number: int) -> None:
         versions = clean_financials(batch).where("customer_id IS NOT NULL AND snapshot_date IS NOT NULL")
-        mart.table(_FINANCIALS, BUCKET).upsert(with_bucket(versions, "customer_id", buckets), latest_version)
+        _latest_financials(mart).add(versions, number, compact_every)
 
     return each_batch(mart, "latest_financials", financials, merge)
 
 
 def read_latest_financials(mart: Datamart) -> DataFrame:
     """The table that ``latest_financials_job`` keeps."""
-    return as_lookup(financial_history(mart.table(_FINANCIALS, BUCKET).read()))
+    return as_lookup(financial_history(_latest_financials(mart).read()))
+
+
+def _alerts(mart: Datamart) -> Winners:
+    def first_alerts(alerts: DataFrame) -> DataFrame:
+        return keep_first_by(alerts, ["loan_id", "threshold"], ["alert_date", "-dpd"])
+
+    return Winners(mart, "delinquency_alerts", first_alerts)
 
 
 def alert_job(
-    mart: Datamart, loans: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS, buckets: int = DEFAULT_BUCKETS
+    mart: Datamart, loans: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS, compact_every: int = COMPACT_EVERY
 ) -> DataStreamWriter:
     """Keep one alert per loan and threshold: the first day it was reached, with that day's highest ``dpd``.
 
-    A late row can move an alert earlier, but recovering and relapsing raises no second one.
+    A late row can move an alert earlier, but recovering and relapsing raises no second one. ``compact_every`` must
+    stay the same for the life of the job's checkpoint.
     """
 
-    def first_alerts(alerts: DataFrame) -> DataFrame:
-        return keep_first_by(alerts, ["loan_id", "threshold"], ["alert_date", "-dpd"])
-
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, number: int) -> None:
         rows = clean_loans(batch).where("loan_id IS NOT NULL AND snapshot_date IS NOT NULL")
         candidates = rows.select(
             "loan_id",
@@ -55,12 +91,11 @@ def alert_job(
             F.col("snapshot_date").alias("alert_date"),
             "dpd",
         )
-        reached = with_bucket(candidates.where("dpd >= threshold"), "loan_id", buckets)
-        mart.table(_ALERTS, BUCKET).upsert(reached, first_alerts)
+        _alerts(mart).add(candidates.where("dpd >= threshold"), number, compact_every)
 
     return each_batch(mart, "delinquency_alerts", loans, merge)
 
 
 def read_alerts(mart: Datamart) -> DataFrame:
     """The table that ``alert_job`` keeps."""
-    return mart.table(_ALERTS, BUCKET).read().drop(BUCKET)
+    return _alerts(mart).read()

@@ -5,16 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from loanlake.plans.datamart import Datamart
 from loanlake.workspace import scratch_folder
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
-
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int | None = None
@@ -33,11 +29,6 @@ def each_batch(
     return stream.writeStream.option("checkpointLocation", mart.path(f"checkpoints/{name}")).foreachBatch(merge)
 
 
-def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the partition of a table that has no months. ``buckets`` must stay the same for the table's life."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
-
 def run_available(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()

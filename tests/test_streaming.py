@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlake.months import DEFAULT_CALENDAR
-from loanlake.sources.catalog import LOANS
+from loanlake.plans import gold
+from loanlake.plans.silver import write_silver
+from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from loanlake.streaming import deliveries, layers, lookups
 from loanlake.streaming.runner import read_stream, run_available
-from tests.frames import data_files, frame, tuples
+from tests.compare import assert_same
+from tests.frames import data_files, frame, source_rows, tuples
 from tests.odd_rows import at, loan, month
 
 
@@ -82,10 +85,48 @@ def test_a_loan_is_matched_whichever_side_comes_first(spark, mart, loans, tmp_pa
 def test_a_late_row_moves_an_alert_earlier_and_a_relapse_raises_none(mart, loans):
     loans.deliver(loan("A", 8, overdue_amt=200.0))
     loans.deliver(loan("A", 6, overdue_amt=100.0), loan("A", 7), loan("A", 11, overdue_amt=200.0))
-    run_available(lookups.alert_job(mart, loans.stream(), buckets=2))
+    run_available(lookups.alert_job(mart, loans.stream(), compact_every=2))
     assert tuples(lookups.read_alerts(mart)) == [("A", 30, month(6), 30), ("A", 60, month(8), 62)]
 
 
+def test_a_small_batch_leaves_the_stored_winners_alone_and_compaction_loses_none(spark, mart, tmp_path):
+    inbox = Inbox(spark, tmp_path / "financials", FINANCIALS.schema)
+
+    def deliver(customers, number):
+        version = {"snapshot_date": month(number), "annual_income": str(number)}
+        inbox.deliver(*({"customer_id": f"C{n}", **version} for n in customers))
+        run_available(lookups.latest_financials_job(mart, inbox.stream(), compact_every=2))
+        return dict(tuples(lookups.read_latest_financials(mart).groupBy("annual_income").count()))
+
+    deliver(range(1000), 5)
+    before = data_files(mart.path("lookups"))
+    assert deliver(range(50), 6) == {5: 950, 6: 50}
+    assert before < data_files(mart.path("lookups"))
+    deliver(range(100), 4)
+    assert deliver(range(10), 7) == {5: 950, 6: 40, 7: 10}
+
+
+def test_features_are_looked_up_for_a_batchs_own_keys_only(spark, mart, loans, monkeypatch):
+    ages = [{"customer_id": f"C{n}", "snapshot_date": month(0), "age": str(20 + n)} for n in range(30)]
+    for source in (CLICKSTREAM, ATTRIBUTES, FINANCIALS):
+        write_silver(mart, source, source_rows(spark, source, ages if source is ATTRIBUTES else []), DEFAULT_CALENDAR)
+    looked_up = []
+
+    def counting(rows, clickstream, attributes, financials, join=gold.join_customer_data):
+        looked_up.append((rows.count(), attributes.count()))
+        return join(rows, clickstream, attributes, financials)
+
+    loans.deliver(*(loan(f"L{n}", 1, f"C{n}") for n in range(30)), loan(None, 1, "C9"))
+    loans.deliver(loan("L5", 1, "C1"), loan(None, 1, "C2"))
+    with monkeypatch.context() as patch:
+        patch.setattr(gold, "join_customer_data", counting)
+        run_available(layers.gold_job(mart, loans.stream(), DEFAULT_CALENDAR, labels=[]))
+    assert looked_up == [(31, 30), (2, 2)]
+    streamed = mart.features().read().toArrow()
+    gold.publish_features(mart, DEFAULT_CALENDAR)
+    assert_same(mart.features().read(), streamed)
+
+
 def test_a_correction_counts_once_in_each_of_seven_periods(spark, mart, tmp_path):
     schema = "correction_id bigint, received_at timestamp, is_void boolean, snapshot_date date"
     inbox = Inbox(spark, tmp_path / "corrections", schema)
