@@ -96,10 +96,17 @@ class LoanBook:
         """The label store for this book's definition."""
         return gold.build_labels(self.loans, self.definition)
 
+    def _observed(self) -> DataFrame:
+        return pick(self.loans.where(self.definition.observed()).where(_HAS_IDS), gold.LOAN_COLUMNS)
+
     def training_set(self) -> DataFrame:
         """Each label with the features of the same day, as ``training.join_labels`` gives them."""
-        observed = pick(self.loans.where(self.definition.observed()).where(_HAS_IDS), gold.LOAN_COLUMNS)
-        return gold.derive_features(self.with_customer_data(observed)).withColumns(self.definition.columns())
+        return gold.derive_features(self.with_customer_data(self._observed())).withColumns(self.definition.columns())
+
+    def labelled_with(self, source: Source, *columns: str) -> DataFrame:
+        """The training set's loan columns and labels with ``columns`` of one customer history; no other is read."""
+        history = History(pick(self.silver(source), [*source.key, *columns]), f"{source.name}_date")
+        return gold.look_up(self._observed(), history, hot=self._busy_customers).withColumns(self.definition.columns())
 
     def origination_set(self) -> DataFrame:
         """Each label with the features of its loan's start, as ``training.join_later_labels`` gives them."""

@@ -46,9 +46,15 @@ def roll_rates(loans: DataFrame, as_of: date) -> DataFrame:
     return rolled.withColumn("roll_rate", F.col("loans") / starters)
 
 
-def _running_book(loans: DataFrame, as_of: date) -> DataFrame:
-    running = loans.where(F.col("loan_id").isNotNull() & (F.col("snapshot_date") == as_of))
-    return running.withColumn("state", arrears_state())
+def running_book(loans: DataFrame, as_of: date) -> DataFrame:
+    """The loans of one day with their ``state``, their ``months_left`` and their finite, positive ``exposure``."""
+    return loans.where(F.col("loan_id").isNotNull() & (F.col("snapshot_date") == as_of)).withColumns(
+        {
+            "state": arrears_state(),
+            "months_left": _clamp(F.col("tenure").cast("bigint") - F.col("mob"), MAX_MONTHS_LEFT),
+            "exposure": F.expr(f"double(greatest({finite('balance')}, 0))"),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -83,26 +89,28 @@ class MigrationModel:
             for column, end in enumerate(STATES)
         ]
         table = loans.sparkSession.createDataFrame(paths, "months_ahead int, start int, state int, chance double")
-        book = _running_book(loans, as_of).groupBy(F.col("state").alias("start")).count()
+        book = running_book(loans, as_of).groupBy(F.col("state").alias("start")).count()
         expected = F.expr("sum(chance * coalesce(count, 0)) AS expected_loans")
         return table.join(book, "start", "left").groupBy("months_ahead", "state").agg(expected)
 
-    def lifetime_defaults(self, loans: DataFrame, as_of: date) -> DataFrame:
-        """Each running loan's chance of reaching default before it matures, and the balance expected to."""
+    def with_default_probability(self, rows: DataFrame, months: Column) -> DataFrame:
+        """Add the chance that a loan in its ``state`` has defaulted after ``months``, at most ``MAX_MONTHS_LEFT``."""
         outlook = [
-            (state, months_left, min(float(chances[row, STATES.index(DEFAULTED)]), 1.0))
-            for months_left, chances in enumerate(self._horizons(MAX_MONTHS_LEFT))
+            (state, horizon, min(float(chances[row, STATES.index(DEFAULTED)]), 1.0))
+            for horizon, chances in enumerate(self._horizons(MAX_MONTHS_LEFT))
             for row, state in enumerate(STATES)
         ]
-        table = loans.sparkSession.createDataFrame(outlook, "state int, months_left int, default_probability double")
-        months_left = _clamp(F.col("tenure").cast("bigint") - F.col("mob"), MAX_MONTHS_LEFT)
-        running = _running_book(loans, as_of).withColumn("months_left", months_left)
+        table = rows.sparkSession.createDataFrame(outlook, "state int, horizon_months int, default_probability double")
         # The table has one row per state and month, whatever the size of the book.
-        return running.join(F.broadcast(table), ["state", "months_left"]).selectExpr(
+        return rows.withColumn("horizon_months", months).join(F.broadcast(table), ["state", "horizon_months"])
+
+    def lifetime_defaults(self, loans: DataFrame, as_of: date) -> DataFrame:
+        """Each running loan's chance of reaching default before it matures, and the balance expected to."""
+        return self.with_default_probability(running_book(loans, as_of), F.col("months_left")).selectExpr(
             "loan_id",
             "customer_id",
             "state",
             "months_left",
             "default_probability",
-            f"default_probability * greatest({finite('balance')}, 0) AS expected_default_balance",
+            "default_probability * exposure AS expected_default_balance",
         )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.plans.book import LoanBook
-from loanlake.portfolio import cohorts, default_rates, exposure, migration
-from loanlake.sources.catalog import LOANS
+from loanlake.plans.datamart import Datamart
+from loanlake.portfolio import cohorts, default_rates, exposure, losses, migration
+from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, LOAN_LOSSES, LOANS
+from loanlake.workspace import materialize
 
 
 def portfolio_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +68,27 @@ def lifetime_default_probability(spark: SparkSession, data_dir: str) -> DataFram
     return model.lifetime_defaults(book.loans, book.calendar.last)
 
 
+def loss_given_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each defaulted loan with its write-offs and recoveries, and the share of its balance that was lost."""
+    book = LoanBook(spark, data_dir)
+    return losses.default_losses(book.loans, book.table(LOAN_LOSSES), book.calendar.last)
+
+
+def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored loss provision of every running loan, with its stage and the three factors behind it."""
+    book, mart = LoanBook(spark, data_dir), Datamart.scratch(spark)
+    loans = materialize(book.loans.select(*losses.LOAN_COLUMNS), "loans")
+    return losses.book_provisions(mart, loans, book.table(LOAN_LOSSES), book.calendar.last).drop("reporting_date")
+
+
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by label month, age band and occupation, with all subtotals."""
-    return default_rates.by_segment(LoanBook(spark, data_dir).training_set())
+    return default_rates.by_segment(LoanBook(spark, data_dir).labelled_with(ATTRIBUTES, "age", "occupation"))
 
 
 def default_rate_by_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by the kinds of other loans a borrower holds, also those that have no flag."""
-    return default_rates.by_loan_type(LoanBook(spark, data_dir).training_set())
+    return default_rates.by_loan_type(LoanBook(spark, data_dir).labelled_with(FINANCIALS, "type_of_loan"))
 
 
 def label_definition_grid(spark: SparkSession, data_dir: str) -> DataFrame:

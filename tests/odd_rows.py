@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -183,6 +184,16 @@ def _uploads() -> list[dict]:
     ]
 
 
+def _losses() -> list[dict]:
+    amounts = [("write_off", 7, 400.0), ("write_off", 5, 50.0), ("recovery", 8, -0.25), ("recovery", 24, 9.0)]
+    amounts += [("recovery", 9, amount) for amount in (100.0, NAN, INF, None)] + [("RECOVERY", 9, 1.0), (None, 9, 1.0)]
+    rows = [
+        {"entry_id": -n, "loan_id": name, "entry_type": kind, "entry_date": month(number), "amount": amount}
+        for n, (name, (kind, number, amount)) in enumerate(product(("arrears 9", "gappy", None), amounts), start=1)
+    ]
+    return [*rows, rows[0], {**rows[0], "entry_id": -999, "entry_date": None}]
+
+
 ODD_ROWS = {
     "loan_daily": _loans,
     "customer_clickstream": _clickstream,
@@ -191,6 +202,7 @@ ODD_ROWS = {
     "loan_corrections": _loan_corrections,
     "financials_corrections": _financials_corrections,
     "branch_uploads": _uploads,
+    "loan_losses": _losses,
 }
 
 
