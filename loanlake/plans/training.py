@@ -66,9 +66,11 @@ def read_training_set(
 
 
 def sample_training_set(mart: Datamart, count: int, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
-    """A few training rows. The labels are picked first, so that showing them does not cost the whole join."""
-    labels = mart.read_labels(definition).dropna(subset=list(ROW_IDS)).limit(count)
-    return join_labels(mart.features().read(), labels, definition)
+    """A few training rows. The labels are picked first, so that only their months of the features are read."""
+    labels = mart.read_labels(definition).dropna(subset=list(ROW_IDS))
+    picked = labels.limit(count).collect()
+    features = mart.features().read({label.snapshot_date for label in picked})
+    return join_labels(features, mart.spark.createDataFrame(picked, labels.schema), definition)
 
 
 def read_origination_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:

@@ -19,6 +19,7 @@ THETA_SHARDS = 64
 THETA_PRECISION = 10
 # With a KLL sketch of this size, 99 in 100 percentiles are off by less than 0.04% in rank.
 KLL_SIZE = 8_000
+MERGE_SHARES = 64
 PERCENTILES = (1, 25, 50, 75, 99)
 # Counts are off by less than 3.5 parts in this many of the month's rows.
 CUSTOMERS_TRACKED = 4_000
@@ -53,9 +54,14 @@ def monthly_percentiles(
 ) -> DataFrame:
     """Estimated percentiles per month and column. Each estimate is one of the values."""
     sketches = ", ".join(f"kll_sketch_agg_double({not_nan(name)}, {KLL_SIZE})" for name in columns)
-    # Grouping by month alone keeps the groups few enough for Spark to aggregate them without sorting.
-    monthly = features.groupBy("snapshot_date").agg(F.expr(f"array({sketches}) AS sketches"))
-    per_column = monthly.selectExpr("snapshot_date", "posexplode(sketches) AS (position, sketch)")
+    # Each task sketches by month alone, which keeps its groups few enough to aggregate without sorting. The
+    # sketches of a month are then merged in two levels: by shares of the tasks, and by column.
+    shares = features.groupBy("snapshot_date", (F.spark_partition_id() % MERGE_SHARES).alias("share"))
+    parts = shares.agg(F.expr(f"array({sketches}) AS sketches"))
+    parts = parts.selectExpr("snapshot_date", "posexplode(sketches) AS (position, sketch)")
+    merged = "reduce(slice(parts, 2, size(parts)), parts[0], (a, b) -> kll_sketch_merge_double(a, b)) AS sketch"
+    per_column = parts.groupBy("snapshot_date", "position").agg(F.collect_list("sketch").alias("parts"))
+    per_column = per_column.selectExpr("snapshot_date", "position", merged)
     filled = per_column.withColumn("value_count", F.kll_sketch_get_n_double("sketch")).where("value_count > 0")
     quantiles = f"kll_sketch_get_quantile_double(sketch, {doubles(percentile / 100 for percentile in percentiles)})"
     percentile = f"array({', '.join(map(literal, percentiles))})[n] AS percentile"

@@ -9,7 +9,7 @@ from loanlake.operators.dedup import keep_latest
 from loanlake.plans.datamart import Datamart
 from loanlake.sources.partitioned import PartitionedTable
 from loanlake.uploads.records import bad_lines, current_files, good_records, split_lines, summarize_files
-from loanlake.workspace import run_together
+from loanlake.workspace import run_together, scratch_tables
 
 
 class UploadLanding:
@@ -27,8 +27,12 @@ class UploadLanding:
 
     def land(self, uploads: DataFrame, batch: int = 0) -> None:
         """Land a batch of files. Landing a batch number again replaces what that number landed before."""
+        with scratch_tables(self._spark, "upload-lines") as scratch:
+            self._land_lines(scratch.store(split_lines(uploads)), batch)
+
+    def _land_lines(self, all_lines: DataFrame, batch: int) -> None:
         number = F.lit(batch).cast("bigint")
-        self.deliveries.overwrite(summarize_files(split_lines(uploads)).withColumn("batch", number), [batch])
+        self.deliveries.overwrite(summarize_files(all_lines).withColumn("batch", number), [batch])
 
         delivered = self.deliveries.read()
         resent_names = delivered.where(F.col("batch") == batch).select("feed", "file_name").distinct()
@@ -36,7 +40,7 @@ class UploadLanding:
         current = current_files(rivals)
         replaced = rivals.where(F.col("batch") != batch).join(current, "file_id", "left_anti")
         revisit = [earlier for (earlier,) in replaced.select("batch").distinct().collect()]
-        lines = split_lines(uploads.join(current, "file_id", "left_semi"))
+        lines = all_lines.join(current, "file_id", "left_semi")
 
         def store(target: tuple[PartitionedTable, DataFrame]) -> None:
             table, rows = target

@@ -51,13 +51,12 @@ def split_lines(uploads: DataFrame) -> DataFrame:
             {"header": split_fields(F.col("header_line")), "header_no": F.expr("array_position(lines, header_line)")}
         )
     )
-    # Files go on in chunks, so that all cores share the parsing of a very large one. The number of tasks is
-    # given because Spark would go by the compressed size, which says little about that work.
+    # Files go on in chunks, so that all cores share the parsing of a very large one.
     sliced = f"transform(sequence(1, size(lines), {LINES_PER_CHUNK}), start -> slice(lines, start, {LINES_PER_CHUNK}))"
     per_file = [*FILE_COLUMNS, "header", "header_no"]
     lines = (
         files.selectExpr(*per_file, f"posexplode_outer({sliced}) AS (chunk_no, chunk)")
-        .repartition(uploads.sparkSession.sparkContext.defaultParallelism, "file_id", "chunk_no")
+        .repartition("file_id", "chunk_no")
         .selectExpr(*per_file, "chunk_no", "posexplode_outer(chunk) AS (position, line)")
     )
     # The status needs only the number of fields, so reports that never read the fields do not unquote them.

@@ -44,6 +44,20 @@ def test_all_three_lookups_share_one_shuffle_and_one_window(book):
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+, _slot", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "history"),
+    [("default_rate_by_segment", "customer_attributes"), ("default_rate_by_loan_type", "customer_financials")],
+)
+def test_default_rates_scan_only_the_history_that_they_use(spark, sample_dir, name, history):
+    files = find_queries()[name](spark, sample_dir).inputFiles()
+    assert {re.search(r"(\w+)\.parquet", path)[1] for path in files} == {"loan_daily", history}
+
+
+def test_sketches_are_merged_by_month_and_column(spark, sample_dir):
+    plan = final_plan(find_queries()["approx_feature_quantiles"](spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning\(snapshot_date#\d+, position", plan)
+
+
 def test_repeats_are_reduced_before_they_are_shuffled(book):
     assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*partial_min", final_plan(book.loans))
 
