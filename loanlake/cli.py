@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.corrections.refresh import refresh_financials, refresh_loans
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
+from loanlake.models.versions import FAMILIES, ModelStore
 from loanlake.months import DEFAULT_END, DEFAULT_START, Calendar, parse_date
 from loanlake.plans.backfill import backfill, run_month
 from loanlake.plans.datamart import Datamart
-from loanlake.sources.catalog import FINANCIALS, LOANS, SOURCES
+from loanlake.plans.release import ReleaseGate
+from loanlake.portfolio.losses import book_provisions
+from loanlake.sources.catalog import CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 from loanlake.sources.csv import CsvSource
 
 log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+FEATURE_TYPES = ("int", "bigint", "double", "string")
+
 QUERY_MODULES = (
     "plans.queries",
     "plans.steps",
@@ -56,15 +61,40 @@ def _date(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _declaration(text: str) -> tuple[str, str]:
+    name, _, kind = text.partition("=")
+    if kind not in FEATURE_TYPES:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=TYPE with one of {', '.join(FEATURE_TYPES)}, got {text!r}")
+    return name, kind
+
+
 def _parser() -> argparse.ArgumentParser:
-    datamart = argparse.ArgumentParser(add_help=False)
-    datamart.add_argument("--output", required=True, help="root folder of the datamart")
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--output", required=True, help="root folder of the datamart")
+
+    datamart = argparse.ArgumentParser(add_help=False, parents=[store])
     datamart.add_argument("--dpd", type=int, default=DEFAULT_LABEL.dpd, help="days past due that make a default")
     datamart.add_argument("--mob", type=int, default=DEFAULT_LABEL.mob, help="month on book at which to label")
 
     sources = argparse.ArgumentParser(add_help=False)
     for source in SOURCES:
         sources.add_argument(f"--{source.name}", required=True, metavar="CSV", help=f"file or folder of {source.name}")
+        sources.add_argument(
+            f"--{source.name}-multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether quoted values hold line breaks; found by a scan if not given",
+        )
+    sources.add_argument(
+        "--feature-type",
+        type=_declaration,
+        action="append",
+        default=[],
+        metavar="COLUMN=TYPE",
+        help="a clickstream feature's type; inferred from its values if not given",
+    )
+
+    model = argparse.ArgumentParser(add_help=False, parents=[datamart])
+    model.add_argument("--family", choices=sorted(FAMILIES), default="logistic", help="the kind of model")
 
     date_range = argparse.ArgumentParser(add_help=False)
     date_range.add_argument("--start", type=_date, default=DEFAULT_START, help="a day of the first month")
@@ -85,10 +115,23 @@ def _parser() -> argparse.ArgumentParser:
     monthly = command("monthly", _monthly, sources, datamart)
     monthly.add_argument("--date", type=_date, required=True, help="the first day of the month")
 
-    correct = command("correct", _correct, datamart, date_range)
+    correct = command("correct", _correct, store)
     correct.add_argument("source", choices=[LOANS.name, FINANCIALS.name], help="what is corrected")
     correct.add_argument("corrections", help="Parquet file or folder of corrections")
 
+    command("release", _release, datamart, date_range)
+
+    train = command("train", _train, model)
+    train.add_argument("--cutoff", type=_date, required=True, help="the version's date; later labels are not used")
+
+    score = command("score", _score, model)
+    score.add_argument("--start", type=_date, required=True, help="a day of the first month")
+    score.add_argument("--end", type=_date, help="a day of the last month; by default the first")
+
+    provide = command("provisions", _provisions, store)
+    provide.add_argument("losses", help="Parquet file or folder of write-offs and recoveries")
+    provide.add_argument("--date", type=_date, required=True, help="the reporting date")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--tables", required=True, help="folder that holds the raw tables")
@@ -103,7 +146,15 @@ def _session() -> SparkSession:
 
 
 def _sources(options: argparse.Namespace) -> list[CsvSource]:
-    return [CsvSource(source, getattr(options, source.name)) for source in SOURCES]
+    given, types = vars(options), {CLICKSTREAM: dict(options.feature_type)}
+    return [
+        CsvSource(source, given[source.name], types.get(source, {}), given[f"{source.name}_multiline"])
+        for source in SOURCES
+    ]
+
+
+def _models(options: argparse.Namespace) -> ModelStore:
+    return ModelStore(Datamart(_session(), options.output), options.family, LabelDefinition(options.dpd, options.mob))
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -128,14 +179,37 @@ def _monthly(options: argparse.Namespace) -> None:
 
 
 def _correct(options: argparse.Namespace) -> None:
-    """Merge corrections, and refresh the labels and features that they touch."""
-    mart, calendar = Datamart(_session(), options.output), Calendar.between(options.start, options.end)
+    """Merge corrections into any stored month, and refresh all labels and features that they touch."""
+    mart = Datamart(_session(), options.output)
     corrections = mart.spark.read.parquet(options.corrections)
     if options.source == LOANS.name:
-        changes = refresh_loans(mart, corrections, calendar, LabelDefinition(options.dpd, options.mob))
-        log.info("%d labels changed", changes.count())
+        log.info("%d labels changed", refresh_loans(mart, corrections).count())
     else:
-        log.info("%d feature rows see a corrected version", refresh_financials(mart, corrections, calendar).count())
+        log.info("%d feature rows see a corrected version", refresh_financials(mart, corrections).count())
+
+
+def _release(options: argparse.Namespace) -> None:
+    """Check stored months, and publish the features and labels of those that pass."""
+    gate = ReleaseGate(Datamart(_session(), options.output), LabelDefinition(options.dpd, options.mob))
+    gate.build(Calendar.between(options.start, options.end))
+
+
+def _train(options: argparse.Namespace) -> None:
+    """Train a default model on the stored tables, and save it as a dated version."""
+    if _models(options).train(options.cutoff) is None:
+        raise SystemExit(f"the labels before {options.cutoff} are not of both kinds, so no model was saved")
+
+
+def _score(options: argparse.Namespace) -> None:
+    """Score each month's new loans with the model version then in force, and store the predictions."""
+    predictions = _models(options).score(Calendar.between(options.start, options.end or options.start))
+    log.info("%d new loans were scored", predictions.count())
+
+
+def _provisions(options: argparse.Namespace) -> None:
+    """Store the loss provision of every loan that is running on a reporting date."""
+    mart = Datamart(_session(), options.output)
+    book_provisions(mart, mart.silver(LOANS).read(), mart.spark.read.parquet(options.losses), options.date)
 
 
 def _query(options: argparse.Namespace) -> None:

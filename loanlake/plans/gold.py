@@ -15,6 +15,7 @@ from loanlake.operators.columns import pick, with_prefix
 from loanlake.operators.skew import HotKeys
 from loanlake.plans.datamart import Datamart
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FEATURE_PREFIX, FINANCIALS, LOANS
+from loanlake.sources.partitioned import PartitionedTable
 
 # The feature store's columns in order. The clickstream features go between the loan and the attributes.
 ROW_IDS = ("loan_id", "customer_id", "snapshot_date")
@@ -146,8 +147,8 @@ def build_labels(loans: DataFrame, definition: LabelDefinition = DEFAULT_LABEL)
     return pick(labelled, ["loan_id", "customer_id", "label", "label_def", "snapshot_date"])
 
 
-def publish_features(mart: Datamart, calendar: Calendar) -> None:
-    """Rebuild the calendar's months of the feature store from the stored silver tables.
+def publish_features(mart: Datamart, calendar: Calendar, table: PartitionedTable | None = None) -> None:
+    """Rebuild the calendar's months of the feature store, or of another ``table``, from the stored silver tables.
 
     Customer history is read from its beginning, because a version stays valid however old it is.
     """
@@ -155,7 +156,7 @@ def publish_features(mart: Datamart, calendar: Calendar) -> None:
     loans, clickstream = (mart.silver(source).read(calendar) for source in (LOANS, CLICKSTREAM))
     attributes, financials = (mart.silver(source).read().where(known) for source in (ATTRIBUTES, FINANCIALS))
     joined = join_customer_data(pick(loans, LOAN_COLUMNS), clickstream, attributes, financials)
-    mart.features().overwrite(joined, calendar, finish=derive_features)
+    (table or mart.features()).overwrite(joined, calendar, finish=derive_features)
 
 
 def publish_labels(mart: Datamart, calendar: Calendar, definition: LabelDefinition = DEFAULT_LABEL) -> None:

@@ -11,8 +11,10 @@ from loanlake.plans.book import LoanBook
 from loanlake.plans.bronze import land, land_csv
 from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
+from loanlake.plans.discovery import discover_and_load
 from loanlake.plans.gold import publish_features, publish_labels, with_packed_lists
-from loanlake.plans.loading import export_sources, store_gold, store_silver
+from loanlake.plans.loading import export_files, export_sources, store_gold, store_silver
+from loanlake.plans.release import ReleaseGate
 from loanlake.plans.silver import publish_silver
 from loanlake.plans.training import log_training_set, preview, read_training_set
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES, Source
@@ -121,18 +123,32 @@ def origination_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all ten tables from the four CSV files, and count what each month of them holds."""
-    return backfill(spark, export_sources(LoanBook(spark, data_dir)), scratch_folder(spark, "datamart"))
+    return backfill(spark, export_files(LoanBook(spark, data_dir)), scratch_folder(spark, "datamart"))
 
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the calendar's last month to a store that holds the earlier ones; return its training rows."""
     book, mart = LoanBook(spark, data_dir), Datamart.scratch(spark)
-    sources = export_sources(book)
+    sources = export_files(book)
     *earlier, latest = book.calendar
     build_tables(mart, sources, Calendar.of(earlier))
     return with_packed_lists(run_month(spark, sources, mart.root, latest))
 
 
+def source_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the four files without being told their types, and report each column's type and gaps."""
+    paths = {delivery.source: delivery.path for delivery in export_files(LoanBook(spark, data_dir))}
+    return discover_and_load(spark, paths, scratch_folder(spark, "datamart"))
+
+
+def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months pass their checks and reach readers, and which are held back for a broken source."""
+    book = LoanBook(spark, data_dir)
+    gate = ReleaseGate(store_silver(book))
+    gate.build(book.calendar)
+    return gate.report()
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three rows of each silver table and five of the training set, to look over after a run."""
     book = LoanBook(spark, data_dir)
