@@ -103,8 +103,8 @@ def load_vocabulary(path: str) -> dict:
     def alphabet(suffix: str) -> np.ndarray:
         return np.array([ids.get(chr(code) + suffix, NONE) for code in range(FIRST_SPECIAL)] + [*specials.values()])
 
-    as_bytes = _byte_of_character() if decoder else None
-    tokens = {at: token.translate(as_bytes).encode("latin-1") if decoder else token.encode() for token, at in ids.items()}
+    as_bytes, encoding = (_byte_of_character(), "latin-1") if decoder else ({}, "utf-8")
+    tokens = {at: token.translate(as_bytes).encode(encoding) for token, at in ids.items()}
     tokens |= {at: token.encode() for token, at in specials.items()}
     return {
         "splitter": json.dumps({**config, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}),

@@ -97,26 +97,31 @@ def score_documents(
     with parcels.short_lived_shuffles(spark), scratch_tables(spark, "language-model") as scratch:
         blocks, words, model = _number_words(texts.select("key.*", "train", "text"), discount, seed, scratch)
         counts = parcels.each(blocks, partial(_offer_pairs, model=model))
-        pairs = scratch.store(parcels.meet([counts], partial(_count_pairs, discount=discount)))
+        pairs = parcels.exchange(counts, model.pair_buckets, partial(_count_pairs, discount=discount), scratch)
 
         dishes = pairs
         for sweep in range(burn_in + samples):
-            step = {"sweep": sweep, "keep": sweep >= burn_in}
-            reports = parcels.each(parcels.about(dishes, "dishes"), partial(_report_tables, model=model))
-            seat_parent = partial(_seat_parent, model=model, **step)
-            old_words, words = words, scratch.store(parcels.meet([parcels.about(words, "words"), reports], seat_parent))
-            model = _after_sweep(model, words, **step)
-            seat_contexts = partial(_seat_contexts, model=model, **step)
-            inputs = [parcels.about(dishes, "dishes"), parcels.about(words, "totals")]
-            old_dishes, dishes = dishes, scratch.store(parcels.meet(inputs, seat_contexts))
-            scratch.release(old_words, *([old_dishes] if sweep else []))
-
-        word_questions = parcels.each(blocks, partial(_ask_words, model=model))
-        look_up = partial(_look_up_words, model=model)
-        word_answers = scratch.store(parcels.meet([parcels.about(words, "words"), word_questions], look_up))
-        pair_questions = parcels.each(blocks, partial(_ask_pairs, model=model))
-        look_up = partial(_look_up_pairs, model=model)
-        pair_answers = scratch.store(parcels.meet([parcels.about(pairs, "singles"), dishes, pair_questions], look_up))
+            used = [words, dishes] if sweep else [words]
+            words, dishes, model = _sweep(words, dishes, model, sweep, sweep >= burn_in, scratch)
+            scratch.release(*used)
+
+        word_answers = parcels.exchange(
+            parcels.each(blocks, partial(_ask_words, model=model)),
+            model.word_buckets,
+            partial(_look_up_words, model=model),
+            scratch,
+            parcels.about(words, "words"),
+            reply="word answers",
+        )
+        pair_answers = parcels.exchange(
+            parcels.each(blocks, partial(_ask_pairs, model=model)),
+            model.pair_buckets,
+            partial(_look_up_pairs, model=model),
+            scratch,
+            parcels.about(pairs, "singles"),
+            dishes,
+            reply="pair answers",
+        )
         scratch.release(words, pairs, dishes)
 
         scores = parcels.meet_into([blocks, word_answers, pair_answers], partial(_score, model=model), _SCORES)
@@ -132,7 +137,9 @@ def score_documents(
         return attach(docs, materialize(scores, "language-scores"))
 
 
-def _number_words(texts: DataFrame, discount: float, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame, _Model]:
+def _number_words(
+    texts: DataFrame, discount: float, seed: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, _Model]:
     """Blocks of word ids, and per bucket its words' training counts. An id is a place in a bucket."""
     raw = scratch.store(parcels.text_blocks(texts, "text", BLOCK_BYTES))
     buckets = parcels.buckets_for(parcels.totals(raw)[0] * WORDS_PER_BYTE)
@@ -140,7 +147,7 @@ def _number_words(texts: DataFrame, discount: float, seed: int, scratch: Scratch
     def offer(block: Arrays) -> Iterator[Parcel]:
         tokens, lengths, (high, low) = _tokenize(block)
         counts = np.bincount(tokens[block["train"].repeat(lengths)], minlength=len(high))
-        return parcels.ask("digests", parcels.spread(buckets, high), high=high, low=low, count=counts)
+        return parcels.ask("digests", parcels.spread(buckets, high), buckets, high=high, low=low, count=counts)
 
     def number(bucket: int, inbox: Inbox) -> Iterator[Parcel]:
         high, low, counts = (parcels.joined(inbox["digests"], name) for name in ("high", "low", "count"))
@@ -160,7 +167,7 @@ def _number_words(texts: DataFrame, discount: float, seed: int, scratch: Scratch
         state = {name: block[name] for name in ("doc", "variant", "train")}
         yield Parcel(node, "block", state | {"lengths": lengths, "tokens": ids[tokens]}, [len(tokens)])
 
-    words = scratch.store(parcels.meet([parcels.each(raw, offer)], number))
+    words = parcels.exchange(parcels.each(raw, offer), buckets, number, scratch, reply="ids")
     blocks = scratch.store(parcels.meet([raw, parcels.about(words, "ids")], translate))
     scratch.release(raw)
     tokens, vocabulary = map(int, parcels.totals(words, 2))
@@ -190,7 +197,7 @@ def _offer_pairs(block: Arrays, model: _Model) -> Iterator[Parcel]:
     is_training = block["train"].repeat(block["lengths"])
     context, word, places = parcels.distinct_pairs(_contexts(block)[is_training], block["tokens"][is_training])
     bucket = parcels.spread(model.pair_buckets, context, word)
-    return parcels.ask("counts", bucket, context=context, word=word, count=np.bincount(places))
+    return parcels.ask("counts", bucket, model.pair_buckets, context=context, word=word, count=np.bincount(places))
 
 
 def _count_pairs(bucket: int, inbox: Inbox, discount: float) -> Iterator[Parcel]:
@@ -206,6 +213,27 @@ def _count_pairs(bucket: int, inbox: Inbox, discount: float) -> Iterator[Parcel]
         yield Parcel(bucket, "dishes", dishes | {"tables": tables, "kept_tables": np.zeros_like(tables)})
 
 
+def _sweep(
+    words: DataFrame, dishes: DataFrame, model: _Model, sweep: int, keep: bool, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, _Model]:
+    """Reseat the parent, then the contexts. With ``keep``, the seating between these two steps is a sample."""
+    dishes, state = parcels.about(dishes, "dishes"), parcels.about(words, "words")
+    reports = parcels.each(dishes, partial(_report_tables, model=model))
+    seat_parent = partial(_seat_parent, model=model, sweep=sweep, keep=keep)
+    words = parcels.exchange(reports, model.word_buckets, seat_parent, scratch, state, reply="totals")
+
+    customers, tables, *evidence = parcels.totals(words, 2 + len(seating.STRENGTHS)).tolist()
+    model = replace(model, parent_customers=customers, parent_tables=tables)
+    if keep:
+        model = replace(model, samples=(*model.samples, (customers, tables)))
+    else:
+        random = np.random.default_rng([model.seed, sweep])
+        model = replace(model, strength=seating.draw_strength(np.array(evidence), random))
+
+    seat_contexts = partial(_seat_contexts, model=model, sweep=sweep, keep=keep)
+    return words, scratch.store(parcels.meet([dishes, parcels.about(words, "totals")], seat_contexts)), model
+
+
 def _words_of(dishes: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words in some pairs, and the places among them of each pair's context and word."""
     ids, places = np.unique(np.append(dishes["context"], dishes["word"]), return_inverse=True)
@@ -216,7 +244,7 @@ def _report_tables(dishes: Arrays, model: _Model) -> Iterator[Parcel]:
     """Report the customers who joined a table. A word's tables are then its count less these."""
     (ids, contexts, words), joiners = _words_of(dishes), dishes["count"] - dishes["tables"]
     after, of = (np.bincount(places, joiners, len(ids)).astype(np.int64) for places in (contexts, words))
-    return parcels.ask("joiners", model.word_bucket(ids), id=ids, after=after, of=of)
+    return parcels.ask("joiners", model.word_bucket(ids), model.word_buckets, id=ids, after=after, of=of)
 
 
 def _seat_parent(bucket: int, inbox: Inbox, model: _Model, sweep: int, keep: bool) -> Iterator[Parcel]:
@@ -241,14 +269,6 @@ def _seat_parent(bucket: int, inbox: Inbox, model: _Model, sweep: int, keep: boo
     yield from parcels.answer("totals", reports, **{name: values[places] for name, values in seats.items()})
 
 
-def _after_sweep(model: _Model, words: DataFrame, sweep: int, keep: bool) -> _Model:
-    customers, tables, *evidence = parcels.totals(words, 2 + len(seating.STRENGTHS)).tolist()
-    model = replace(model, parent_customers=customers, parent_tables=tables)
-    if keep:
-        return replace(model, samples=(*model.samples, (customers, tables)))
-    return replace(model, strength=seating.draw_strength(np.array(evidence), np.random.default_rng([model.seed, sweep])))
-
-
 def _seat_contexts(bucket: int, inbox: Inbox, model: _Model, sweep: int, keep: bool) -> Iterator[Parcel]:
     dishes, discount = parcels.only(inbox["dishes"]), model.discount
     (ids, contexts, words), before = _words_of(dishes), dishes["tables"]
@@ -269,7 +289,7 @@ def _seat_contexts(bucket: int, inbox: Inbox, model: _Model, sweep: int, keep: b
 def _ask_words(block: Arrays, model: _Model) -> Iterator[Parcel]:
     ids = np.sort(block["tokens"])
     ids = ids[np.append(True, ids[1:] != ids[:-1])]
-    return parcels.ask("word questions", model.word_bucket(ids), id=ids)
+    return parcels.ask("word questions", model.word_bucket(ids), model.word_buckets, id=ids)
 
 
 def _look_up_words(_: int, inbox: Inbox, model: _Model) -> Iterator[Parcel]:
@@ -281,7 +301,8 @@ def _look_up_words(_: int, inbox: Inbox, model: _Model) -> Iterator[Parcel]:
 
 def _ask_pairs(block: Arrays, model: _Model) -> Iterator[Parcel]:
     context, word, _ = parcels.distinct_pairs(_contexts(block), block["tokens"])
-    return parcels.ask("pair questions", parcels.spread(model.pair_buckets, context, word), context=context, word=word)
+    bucket = parcels.spread(model.pair_buckets, context, word)
+    return parcels.ask("pair questions", bucket, model.pair_buckets, context=context, word=word)
 
 
 def _look_up_pairs(_: int, inbox: Inbox, model: _Model) -> Iterator[Parcel]:

@@ -3,7 +3,8 @@
 A Spark row costs tens of bytes and about a microsecond in every shuffle, which is more than such a record is worth.
 So a *parcel* row holds compressed arrays, and is addressed to a *node*: a block of text, or a bucket of keys. A block
 reduces its records to distinct keys and deals these out to the buckets, so even a key that fills a third of the corpus
-reaches its bucket only once per block. Answers come back in the order asked, and need no keys.
+reaches its bucket only once per block. Answers come back in the order asked, and need no keys. Where there are so many
+buckets that a block's parcels would be nearly empty, they travel by way of relays that each serve a range of buckets.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
+from itertools import accumulate, pairwise
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlake.llm.documents import sliced
 
+if TYPE_CHECKING:
+    from loanlake.workspace import Scratch
+
 Arrays = dict[str, np.ndarray]
 # Per topic, the parcels that a node received, by sender in ascending order.
 Inbox = dict[str, dict[int, Arrays]]
 
 RECORDS_PER_BUCKET = 1_500_000
 MIN_BUCKETS = 8
+# The most nodes that one node sends to.
+FAN_OUT = 8192
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,12 +55,13 @@ _ROW = pa.schema(
 
 
 class Parcel(NamedTuple):
-    """``figures`` are a few numbers that ``totals`` adds up over a table."""
+    """``figures`` are a few numbers that ``totals`` adds up. Any of ``span`` nodes from ``node`` on may receive it."""
 
     node: int
     topic: str
     arrays: Arrays
     figures: Sequence[float] = ()
+    span: int = 1
 
 
 @contextmanager
@@ -114,6 +122,52 @@ def meet_into(tables: Sequence[DataFrame], work: Callable[[int, Inbox], pa.Table
     return mail.groupBy("node").applyInArrow(receive, from_arrow_schema(schema))
 
 
+def exchange(
+    questions: DataFrame,
+    buckets: int,
+    work: Callable[[int, Inbox], Iterable[Parcel]],
+    scratch: Scratch,
+    *held: DataFrame,
+    reply: str | None = None,
+) -> DataFrame:
+    """Bring what was ``ask``ed to the buckets, which also get their ``held`` parcels, and store what ``work`` sends.
+
+    Parcels with the topic ``reply`` are the ``answer``s, and find their way back to those who asked.
+    """
+    relays, span = [], _span(buckets)
+    while span > 1:
+        span //= FAN_OUT
+        relays.append(scratch.store(meet([questions], partial(_pass_on, span=span))))
+        questions = relays[-1].where("topic != 'route'")
+    sent = scratch.store(meet([*held, questions], work))
+    if relays and reply:
+        replies = about(sent, reply)
+        for relay in reversed(relays):
+            replies = meet([about(relay, "route"), replies], partial(_pass_back, topic=reply))
+        relays.append(sent)
+        sent = scratch.store(sent.where(F.col("topic") != reply).unionByName(replies))
+    scratch.release(*relays)
+    return sent
+
+
+def _span(buckets: int) -> int:
+    """How many buckets each of the first receivers serves."""
+    return 1 if buckets <= FAN_OUT else FAN_OUT * _span(math.ceil(buckets / FAN_OUT))
+
+
+def _pass_on(relay: int, inbox: Inbox, span: int) -> Iterator[Parcel]:
+    ((topic, questions),) = inbox.items()
+    columns = {name: joined(questions, name) for name in next(iter(questions.values()))}
+    bucket, counts = columns.pop("bucket"), [len(arrays["bucket"]) for arrays in questions.values()]
+    yield Parcel(relay, "route", {"bucket": bucket, "senders": np.array(list(questions)), "counts": np.array(counts)})
+    yield from _deal(topic, bucket, span, columns)
+
+
+def _pass_back(_: int, inbox: Inbox, topic: str) -> Iterator[Parcel]:
+    route = only(inbox["route"])
+    return _share_out(topic, route["senders"].tolist(), route["counts"], answers(inbox[topic], route["bucket"]))
+
+
 def about(table: DataFrame, *topics: str) -> DataFrame:
     return table.where(F.col("topic").isin(*topics))
 
@@ -133,12 +187,17 @@ def spread(buckets: int, *keys: np.ndarray) -> np.ndarray:
     return (_hash(*keys) >> np.uint64(24)) % np.uint64(buckets)
 
 
-def ask(topic: str, bucket: np.ndarray, **columns: np.ndarray) -> Iterator[Parcel]:
-    """Deal records out to their buckets."""
-    order = _by_bucket(bucket)
-    nodes, starts = np.unique(bucket[order], return_index=True)
-    for node, chosen in zip(nodes.tolist(), np.split(order, starts[1:])):
-        yield Parcel(node, topic, {name: values[chosen] for name, values in columns.items()})
+def ask(topic: str, bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> Iterator[Parcel]:
+    """Deal records out, each to its ``bucket`` among so many ``buckets``."""
+    return _deal(topic, bucket, _span(buckets), columns)
+
+
+def _deal(topic: str, bucket: np.ndarray, span: int, columns: Arrays) -> Iterator[Parcel]:
+    order, columns = _by_bucket(bucket), columns if span == 1 else {**columns, "bucket": bucket}
+    ranges = bucket[order] // span
+    starts = np.flatnonzero(_changes(ranges))
+    for node, chosen in zip((ranges[starts] * span).tolist(), np.split(order, starts[1:])):
+        yield Parcel(node, topic, {name: values[chosen] for name, values in columns.items()}, span=span)
 
 
 def joined(parcels: dict[int, Arrays], name: str, dtype: type = np.int64) -> np.ndarray:
@@ -148,11 +207,12 @@ def joined(parcels: dict[int, Arrays], name: str, dtype: type = np.int64) -> np.
 
 def answer(topic: str, questions: dict[int, Arrays], **columns: np.ndarray) -> Iterator[Parcel]:
     """Return to each sender its share of ``columns``, which line up with the ``joined`` questions."""
-    start = 0
-    for sender, arrays in questions.items():
-        end = start + len(next(iter(arrays.values())))
+    return _share_out(topic, questions, [len(next(iter(arrays.values()))) for arrays in questions.values()], columns)
+
+
+def _share_out(topic: str, senders: Iterable[int], counts: Iterable[int], columns: Arrays) -> Iterator[Parcel]:
+    for sender, (start, end) in zip(senders, pairwise(accumulate(counts, initial=0))):
         yield Parcel(sender, topic, {name: values[start:end] for name, values in columns.items()})
-        start = end
 
 
 def answers(parcels: dict[int, Arrays], bucket: np.ndarray) -> Arrays:
@@ -203,7 +263,11 @@ def _by_bucket(bucket: np.ndarray) -> np.ndarray:
 
 def _as_rows(sender: int, parcels: Iterable[Parcel]) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
-    rows = [(node, sender, topic, list(figures), compress(_pack(arrays))) for node, topic, arrays, figures in parcels]
+    pick = int(_hash(np.array([sender], np.uint64))[0]) >> 24
+    rows = [
+        (parcel.node + pick % parcel.span, sender, parcel.topic, list(parcel.figures), compress(_pack(parcel.arrays)))
+        for parcel in parcels
+    ]
     return pa.RecordBatch.from_pylist([dict(zip(_ROW.names, row)) for row in rows], _ROW)
 
 

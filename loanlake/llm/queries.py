@@ -49,7 +49,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = materialize(quality_rules.measure(docs).drop("text"), "text-counts")
     cutoffs = quality_rules.calibrate(measured, read_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality_rules.apply_cutoffs(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+    judged = quality_rules.apply_cutoffs(measured, cutoffs)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     return bpe.encode(docs, bpe.tokenizer_file(TOKENIZER), round_trip=True).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -72,7 +76,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         {"size": F.octet_length(text()).cast("long") + ROW_BYTES, "text_crc32": F.crc32(text().cast("binary"))}
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharding.assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    rows = sharding.assign_shards(docs, SHARDS)
+    return rows.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def draw_tables(
 
 
 def _table_share(customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
-    """The expected tables per customer, at the z that solves ``customers = opening * z * (1 - z) ** (discount - 1)``."""
+    """The expected tables per customer, at the z where ``customers = opening * z * (1 - z) ** (discount - 1)``."""
     low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
     for _ in range(60):
         log_rest = (low + high) / 2

@@ -92,7 +92,7 @@ def _seeded_pieces(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     def offer(block: Arrays) -> Iterator[Parcel]:
         seeds = np.sort(_seed_runs(block, length)[1])
         seeds = seeds[np.append(True, seeds[1:] != seeds[:-1])[: len(seeds)]]
-        return parcels.ask("seeds", parcels.spread(buckets, seeds), seed=seeds)
+        return parcels.ask("seeds", parcels.spread(buckets, seeds), buckets, seed=seeds)
 
     def count(_: int, inbox: Inbox) -> Iterator[Parcel]:
         _, places, counts = np.unique(parcels.joined(inbox["seeds"], "seed"), return_inverse=True, return_counts=True)
@@ -109,7 +109,7 @@ def _seeded_pieces(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
         shared[places[owners != owners[first][places]]] = True
         return _cut_pieces(block, starts, seeds, shared[places], length)
 
-    shared = scratch.store(parcels.meet([parcels.each(blocks, offer)], count))
+    shared = parcels.exchange(parcels.each(blocks, offer), buckets, count, scratch, reply="shared")
     pieces = scratch.store(parcels.meet_into([blocks, shared], cut, _PIECES))
     scratch.release(blocks, shared)
     return pieces
@@ -190,10 +190,11 @@ def _sorted_suffix_spans(pieces: DataFrame, length: int, scratch: Scratch) -> Da
         buckets = parcels.buckets_for(parcels.totals(blocks)[0])
         shape = {"depth": depth, "step": step, "buckets": buckets}
         if depth + step == length:
-            firsts = scratch.store(parcels.meet([parcels.each(blocks, partial(_offer_owners, **shape))], _earliest))
+            offers = parcels.each(blocks, partial(_offer_owners, **shape))
+            firsts = parcels.exchange(offers, buckets, _earliest, scratch, reply="earliest")
             return parcels.meet_into([blocks, firsts], partial(_later_spans, **shape), _SPANS)
         offers = parcels.each(blocks, partial(_offer_pairs, **shape))
-        ranks = scratch.store(parcels.meet([offers], partial(_rank_pairs, buckets=buckets)))
+        ranks = parcels.exchange(offers, buckets, partial(_rank_pairs, buckets=buckets), scratch, reply="ranks")
         previous, blocks = blocks, scratch.store(parcels.meet([blocks, ranks], partial(_rerank, **shape)))
         scratch.release(previous, ranks)
 
@@ -213,7 +214,7 @@ def _pairs(block: Arrays, depth: int, step: int) -> tuple[np.ndarray, np.ndarray
 def _offer_pairs(block: Arrays, depth: int, step: int, buckets: int) -> Iterator[Parcel]:
     _, first, second, places = _pairs(block, depth, step)
     bucket = parcels.spread(buckets, first, second)
-    return parcels.ask("pairs", bucket, first=first, second=second, repeated=np.bincount(places) > 1)
+    return parcels.ask("pairs", bucket, buckets, first=first, second=second, repeated=np.bincount(places) > 1)
 
 
 def _rank_pairs(bucket: int, inbox: Inbox, buckets: int) -> Iterator[Parcel]:
@@ -245,7 +246,7 @@ def _smallest(places: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _offer_owners(block: Arrays, depth: int, step: int, buckets: int) -> Iterator[Parcel]:
     positions, first, second, places = _pairs(block, depth, step)
     docs = _smallest(places, block["doc"].repeat(block["lengths"])[positions])
-    return parcels.ask("pairs", parcels.spread(buckets, first, second), first=first, second=second, doc=docs)
+    return parcels.ask("pairs", parcels.spread(buckets, first, second), buckets, first=first, second=second, doc=docs)
 
 
 def _earliest(_: int, inbox: Inbox) -> Iterator[Parcel]:

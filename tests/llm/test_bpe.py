@@ -12,7 +12,12 @@ from loanlake.llm import bpe
 from tests.compare import records
 from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, with_clashing_columns
 
-AWKWARD = ["a" * 1001, "!" * 64 + " ....... 1234", "it's  We'LL\n\n x", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|"]
+AWKWARD = [
+    "a" * 1001,
+    "!" * 64 + " ....... 1234",
+    "it's  We'LL\n\n x",
+    "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|",
+]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

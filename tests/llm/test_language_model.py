@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.llm import language_model, seating
+from loanlake.llm import language_model, parcels, seating
 from loanlake.llm.language_model import score_documents
 from tests.compare import assert_same, records
 from tests.llm.corpus import ODD_ROWS, assert_columns_carried, content, documents, prose, with_clashing_columns
@@ -50,7 +50,7 @@ def test_counts_match_brute_force_and_held_out_texts_beat_the_baseline(spark, mo
     assert_columns_carried(result)
 
 
-def test_probabilities_sum_to_one_whatever_the_partitioning(spark):
+def test_probabilities_sum_to_one_whatever_the_partitioning_and_routing(spark, monkeypatch):
     """A one-word text w has P(w | end) P(end | w), and the text "w v" has P(w | end) P(v | w) P(end | v)."""
     rng = random.Random(4)
     vocabulary = ["a", "b", "c", "d"]
@@ -61,10 +61,11 @@ def test_probabilities_sum_to_one_whatever_the_partitioning(spark):
     scored = score_documents(docs, F.col("doc_id") < 1000, **QUICK)
     chance = {row["text"]: 10 ** row["score"] for row in records(scored.where("doc_id >= 1000"))}
 
-    # With s = P(w | end) unknown, the restaurant of w sums to one if s = chance[w] + sum of chance[w v] s_v / chance[v].
+    # With s_w = P(w | end), the restaurant of w sums to one if s_w = chance[w] + sum of chance[w v] s_v / chance[v].
     links = np.array([[chance[f"{first} {second}"] / chance[second] for second in probes] for first in probes])
     starts = np.linalg.solve(np.eye(len(probes)) - links, [chance[word] for word in probes])
     assert starts.sum() + chance[""] == pytest.approx(1.0)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
     assert_same(score_documents(docs.repartition(5), F.col("doc_id") < 1000, **QUICK), scored)
 
 

@@ -33,7 +33,8 @@ def plain_counts(text):
 def test_counts_match_brute_force(spark, any_ansi_mode):
     rng = random.Random(4)
     texts = ["".join(rng.choices(["a ", "b ", "#\n", " \n", "é|\t"], k=rng.randint(0, 90))) for _ in range(80)]
-    texts += [prose(rng, 40_000) + " one two three four five" * 2, "a " * 5, "a " * 6, "a b c d e " * 2 + prose(rng, 40)]
+    texts += [prose(rng, 40_000) + " one two three four five" * 2, "a " * 5, "a " * 6]
+    texts += ["a b c d e " * 2 + prose(rng, 40)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *ODD_ROWS]), "n_words", "base_failed")
     result = records(measure(docs))
     assert len(result) == len(texts) + len(ODD_ROWS)

@@ -8,7 +8,15 @@ from loanlake.llm.simhash import close_pairs, drop_near_copies, find_near_copies
 from loanlake.workspace import scratch_tables
 from tests.compare import records
 from tests.frames import frame, tuples
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, content, documents, id_order, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_carried,
+    content,
+    documents,
+    id_order,
+    prose,
+    with_clashing_columns,
+)
 
 MASK = 2**64 - 1
 

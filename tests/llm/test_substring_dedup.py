@@ -6,7 +6,15 @@ import pytest
 from loanlake.llm import parcels, substring_dedup
 from loanlake.llm.substring_dedup import drop_repeated_passages
 from tests.compare import records
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, content, documents, id_order, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_carried,
+    content,
+    documents,
+    id_order,
+    prose,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows, length):
@@ -35,8 +43,9 @@ def patchwork(rng):
     return list(zip(rng.sample(range(1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("length", [50, 13])
-def test_matches_brute_force_across_many_blocks(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(50, parcels.FAN_OUT), (13, parcels.FAN_OUT), (20, 2)])
+def test_matches_brute_force_across_many_blocks(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     monkeypatch.setattr(substring_dedup, "SEED_BLOCK_BYTES", 4000)
     monkeypatch.setattr(substring_dedup, "SORT_BLOCK_BYTES", 3000)
     rows = patchwork(random.Random(length)) + ODD_ROWS
