@@ -1,7 +1,7 @@
 """Exact duplicates, found by combining equal texts in three steps so that no group meets in one task.
 
 1. Each batch of rows is deduplicated where it is read.
-2. The batch winners of a digest are dealt out over salts, and each salt's share is merged.
+2. The batch winners of a digest are salted by the task that read them, and each salt's share is merged.
 3. The salt winners, at most one per salt and text, are combined.
 
 The digest only routes rows. Every step compares whole texts, so a hash collision merges nothing.
@@ -72,7 +72,8 @@ def _batch_winners(batches: Iterator[pa.RecordBatch], digest: Callable[[bytes],
 def _merge_salts(local: DataFrame, salts: int) -> DataFrame:
     """Only a salt's winner keeps its content. ``rival`` numbers the different texts that share a digest."""
     winner = F.col("members")[0]
-    dealt = local.withColumn("salt", F.pmod(F.xxhash64("members"), F.lit(salts))).repartition("digest", "salt")
+    # A retried task may cut its rows into other batches, but they must reach the same salt as before.
+    dealt = local.withColumn("salt", F.spark_partition_id() % salts).repartition("digest", "salt")
     by_text = Window.partitionBy("digest", "salt", "content").orderBy(winner.asc_nulls_last())
     whole_text = by_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     merged = dealt.withColumns(
