@@ -116,7 +116,8 @@ def _seeded_pieces(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
 
 
 def _seed_bytes(length: int) -> int:
-    return max(length // 2 // WORD_BYTES, 1) * WORD_BYTES
+    """About two thirds of a passage. Shorter seeds are fewer, but more of them repeat by chance."""
+    return max(2 * length // 3 // WORD_BYTES, 1) * WORD_BYTES
 
 
 def _words(content: np.ndarray) -> np.ndarray:
