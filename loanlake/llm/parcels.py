@@ -36,7 +36,7 @@ Arrays = dict[str, np.ndarray]
 # Per topic, the parcels that a node received, by sender in ascending order.
 Inbox = dict[str, dict[int, Arrays]]
 
-RECORDS_PER_BUCKET = 1_500_000
+RECORDS_PER_BUCKET = 750_000
 MIN_BUCKETS = 8
 # The most nodes that one node sends to.
 FAN_OUT = 8192
