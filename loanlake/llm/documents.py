@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanlake.functions.quoting import quote
+
 # A run of anything but ASCII white space. Python's ``bytes.split`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 # Where a null id sorts.
@@ -34,6 +36,12 @@ def document_key() -> Column:
     return F.struct(doc.alias("doc"), F.xxhash64(text()).alias("variant"))
 
 
+def tie_breaker(docs: DataFrame) -> Column:
+    """Orders the rows of one document by their other columns, so that reruns agree on which comes first."""
+    others = (F.col(quote(name)) for name in docs.columns if name != "text")
+    return F.xxhash64(F.struct(*others).cast("string"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves the remainder ``fold``. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))

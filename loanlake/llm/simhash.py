@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loanlake.llm.documents import LAST_ID, attach, document_key, sliced, unused_name, utf8, with_columns
+from loanlake.llm.documents import LAST_ID, attach, document_key, sliced, tie_breaker, unused_name, utf8, with_columns
 from loanlake.operators.columns import union_all
 from loanlake.operators.components import connected_components
 from loanlake.workspace import Scratch, materialize, scratch_tables
@@ -54,6 +54,23 @@ def find_near_copies(
     ``doc_id`` that can be reached, or null if none has one. Null and empty texts have the fingerprint 0 and link like
     any other. Repeated rows get the same result. Other columns are carried along unless they have one of these names.
     """
+    return attach(docs, _classes(docs, shingle_words, max_distance))
+
+
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Exactly one row of each component, unchanged: the one with the smallest id, and in every run the same one."""
+    leaders = _classes(docs, shingle_words, max_distance).where("leads").select("key")
+    key, copy = unused_name("document", docs), unused_name("copy", docs)
+    # Each task cuts a document's rows down to one before the shuffle. A semi join would be moved ahead of that.
+    in_turn = Window.partitionBy(key).orderBy(tie_breaker(docs))
+    rows = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(in_turn))
+    return rows.where(F.col(copy) == 1).join(leaders.toDF(key), key).drop(key, copy)
+
+
+def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The columns that ``find_near_copies`` adds, once for each document ``key``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for rows in (rows for batch in batches for rows in sliced(batch, "text")):
@@ -73,19 +90,7 @@ def find_near_copies(
             F.nullif(F.col("leader.doc"), F.lit(LAST_ID)).alias("component_id"),
             (F.col("key") == F.col("leader")).alias("leads"),
         )
-        return attach(docs, materialize(classes, "near-copies"))
-
-
-def drop_near_copies(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """Exactly one row of each component, unchanged: the one with the smallest id."""
-    keyed = docs.select(document_key().alias("document"), "doc_id", "text")
-    leaders = find_near_copies(keyed, shingle_words, max_distance).where("leads").select("document").distinct()
-    key, copy = unused_name("document", docs), unused_name("copy", docs)
-    rows = docs.withColumn(key, document_key()).join(leaders.toDF(key), key, "left_semi")
-    rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return rows.where(F.col(copy) == 1).drop(key, copy)
+        return materialize(classes, "near-copies")
 
 
 def close_pairs(

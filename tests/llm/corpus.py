@@ -41,6 +41,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, SCHEMA, [(*row, "en", "a")[:4] for row in rows])
 
 
+def one_document_many_times(spark: SparkSession, rows: int) -> DataFrame:
+    """Rows over eight partitions, two thirds of which have no id and the same text, from seven sources."""
+    return spark.range(0, rows, 1, 8).selectExpr(
+        "IF(id % 3 = 0, id, NULL) AS doc_id",
+        "IF(id % 3 = 0, sha2(string(id), 256), 'page not found') AS text",
+        "string(id % 7) AS source",
+    )
+
+
 def with_clashing_columns(docs: DataFrame, *more: str) -> DataFrame:
     return docs.withColumns({name: F.lit("mine") for name in (*CLASHING, *more)})
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -14,9 +15,11 @@ from tests.llm.corpus import (
     content,
     documents,
     id_order,
+    one_document_many_times,
     prose,
     with_clashing_columns,
 )
+from tests.test_plans import final_plan
 
 MASK = 2**64 - 1
 
@@ -85,5 +88,14 @@ def test_no_link_is_lost_when_crowded_groups_are_split(spark, distance, group_si
     assert components(prints, pairs) == components(prints, within(prints, distance))
 
 
+def test_the_rows_of_one_document_are_cut_down_before_any_shuffle_and_alike_in_any_order(spark):
+    docs = one_document_many_times(spark, 300)
+    kept = drop_near_copies(docs)
+    assert re.search(r"WindowGroupLimit.*Partial\n.*Sort.*\n(.*(Project|Filter).*\n)+.*Range", final_plan(kept))
+    assert kept.columns == docs.columns
+    (survivor,) = tuples(kept.where("doc_id IS NULL"))
+    assert tuples(drop_near_copies(docs.orderBy("source", ascending=False)).where("doc_id IS NULL")) == [survivor]
+
+
 def test_empty_table(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
