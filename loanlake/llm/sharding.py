@@ -9,37 +9,37 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.documents import attach, document_key, let, unused_name
+from loanlake.llm.documents import attach, document_key, let, tie_breaker, unused_name
 from loanlake.operators.ranking import with_running_totals
+from loanlake.workspace import materialize
 
 # Even, so that both halves end in the range they started in.
 ROUNDS = 8
+# The most repeated documents are broadcast. Any other holds at most one in so many rows.
+BUSIEST_DOCUMENTS = 10_000
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``row_number`` (in id order), ``shard`` and ``slot``, each counted from 0 without gaps.
 
     Shards differ by at most one row, and the result depends on the rows and ``seed`` alone. Null ids are numbered
-    last. Repeated rows take consecutive numbers, so each has a place of its own. Other columns are carried along
-    unless they have one of the three names.
+    last. Rows that agree in id and text take consecutive numbers, however many they are, so each has a place of its
+    own. Other columns are carried along unless they have one of the three names.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     counts = docs.groupBy(document_key().alias("key")).agg(F.count("*").alias("rows"))
     numbered = with_running_totals(counts, [], "key", ["rows"])
-    total = numbered.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    total, distinct = numbered.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
 
-    # The window's key is the join's, so telling repeated rows apart costs no further shuffle.
-    key = unused_name("document", docs)
-    keyed = docs.withColumn(key, document_key())
-    rows = attach(keyed, numbered.select("key", F.col("rows_before").alias("row_number")), F.col(key))
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy("row_number")) - 1
-    rows = rows.withColumn("row_number", F.col("row_number") + repeat).drop(key)
+    copies = unused_name("copies", docs)
+    numbers = numbered.select("key", F.col("rows_before").alias("row_number"), F.col("rows").alias(copies))
+    rows = attach(docs, numbers) if distinct == total else _attach_to_repeats(docs, numbers, copies)
 
-    rows = rows.withColumn("slot", shuffled_position(F.col("row_number"), total, seed))
+    rows = rows.drop(copies).withColumn("slot", shuffled_position(F.col("row_number"), total, seed))
     return rows.withColumns({"shard": (F.col("slot") % shards).cast("int"), "slot": _div(F.col("slot"), shards)})
 
 
@@ -69,6 +69,28 @@ def shuffled_position(number: Column, total: int, seed: int = 0) -> Column:
     return let(step(number.cast("long")), lambda cell: F.when(cell < total, cell).otherwise(walk(cell)))
 
 
+def _attach_to_repeats(docs: DataFrame, numbers: DataFrame, copies: str) -> DataFrame:
+    """Equal rows compress so well that Spark overlooks their skew, so the most repeated stay out of the shuffle."""
+    count = F.col(copies)
+    busiest = numbers.where(count > 1).orderBy(count.desc(), "key").limit(BUSIEST_DOCUMENTS)
+    looked_up = attach(docs, F.broadcast(busiest))
+    others = attach(looked_up.where(count.isNull()), numbers)
+    repeated = looked_up.where(count.isNotNull()).unionByName(others.where(count > 1))
+    return others.where(count == 1).unionByName(_number_apart(repeated))
+
+
+def _number_apart(repeated: DataFrame) -> DataFrame:
+    """Count on from each shared ``row_number``. The count runs over ranges, so one document's rows fill no task."""
+    # Wholly equal rows differ only by where they were read, which is fixed by storing it.
+    turn = unused_name("turn", repeated)
+    order = F.struct(tie_breaker(repeated).alias("columns"), F.monotonically_increasing_id().alias("place"))
+    stored = materialize(repeated.withColumn(turn, order), "repeated-rows")
+    turns = stored.select("row_number", F.col(turn).alias("key"), F.lit(1).alias("rows"))
+    turns = with_running_totals(turns, ["row_number"], "key", ["rows"])
+    numbers = turns.select("key", (F.col("row_number") + F.col("rows_before")).alias("row_number"))
+    return attach(stored, numbers, F.col(turn)).drop(turn)
+
+
 def _feistel(cell: Column, height: int, width: int, seed: int) -> Column:
     def mix(halves: Column, round_number: Column) -> Column:
         size = F.when(round_number % 2 == 0, height).otherwise(width).cast("long")

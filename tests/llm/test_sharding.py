@@ -1,20 +1,43 @@
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.llm import queries
+from loanlake.llm import queries, sharding
 from loanlake.llm.sharding import assign_shards, shuffled_position, write_shards
 from tests.compare import assert_same, records
 from tests.frames import column
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, content, documents, id_order, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_carried,
+    content,
+    documents,
+    id_order,
+    one_document_many_times,
+    with_clashing_columns,
+)
 
 ROWS = [(7 * n, "same text") for n in range(500)] + [(1, "long " * 100_000)] + ODD_ROWS
 
 
+@pytest.fixture
+def planned_as_if_large(spark):
+    """Spark would broadcast a test's small tables and merge their partitions, and so hide how rows are dealt."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 5, 17, 100, 1025])
 def test_positions_are_a_permutation(spark, total):
     positions = column(spark.range(total).select(shuffled_position(F.col("id"), total).alias("at")), "at")
@@ -37,6 +60,26 @@ def test_shards_are_even_gapless_shuffled_and_reproducible(spark):
     assert assign_shards(docs.limit(0), 24).count() == 0
 
 
+def test_the_rows_of_one_document_are_numbered_in_many_tasks_and_alike_in_any_order(spark, planned_as_if_large):
+    docs = with_clashing_columns(one_document_many_times(spark, 3000), "turn", "copies")
+    assigned = assign_shards(docs, 24)
+    result = records(assigned.withColumn("task", F.spark_partition_id()))
+    assert sorted(24 * row["slot"] + row["shard"] for row in result) == list(range(3000))
+    assert max(Counter(row["task"] for row in result).values()) < 1000
+    stored = [urlparse(path).path for path in assigned.inputFiles() if "repeated-rows" in path]
+    assert max(pq.read_metadata(path).num_rows for path in stored) < 1000
+    assert {(row["turn"], row["copies"]) for row in result} == {("mine", "mine")}
+    assert_same(assigned.select("doc_id", "text", "source"), docs.select("doc_id", "text", "source"))
+    assert_same(assign_shards(docs.orderBy(F.desc("source")), 24), assigned)
+
+
+def test_repeated_documents_beyond_the_broadcast_ones_get_places_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUSIEST_DOCUMENTS", 1)
+    ids = [1, 2, 2, 3, 3, 3, 4, 4, 5]
+    assigned = assign_shards(documents(spark, [(doc_id, "text") for doc_id in ids]), 2)
+    assert sorted((row["row_number"], row["doc_id"]) for row in records(assigned)) == list(enumerate(ids))
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(documents(spark, ROWS), str(tmp_path / "shards"), 3)
     for shard in range(3):
