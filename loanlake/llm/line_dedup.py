@@ -18,15 +18,18 @@ from loanlake.llm.documents import attach, document_key, let, text
 from loanlake.operators.ranking import with_running_totals
 from loanlake.workspace import Scratch, materialize, scratch_tables
 
-# Less than this, such as a blank line or a closing brace, repeats by chance and is no copy by itself.
+# A run with one of these is content, however short it is.
+LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+# A shorter run without any, such as a blank line or a closing brace, is layout and no copy by itself.
 MIN_CHARS = 16
 # The rank of what follows a segment, which sorts before every line.
 END = -1
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Delete from ``text`` every run of lines that has ``min_chars`` characters or more and also starts earlier.
+    """Delete from ``text`` every run of lines that also starts earlier, unless it is mere layout.
 
+    Layout has no letter or digit and under ``min_chars`` characters. It goes only as part of a longer repeated run.
     Lines end at ``\\n``, which counts as a character, and are compared by 128 bits of their SHA-256. Earlier means in
     a document with a smaller id, null last, or higher up in the same one. So a line's first occurrence always stays.
     Adds ``removed_runs``, the deleted lines as ``(start, end)`` from 0 and without ``end``, and ``n_removed_lines``.
@@ -62,11 +65,13 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             suffixes, depth = _double(suffixes, depth, scratch), 2 * depth
 
         ahead = _in_segment().rowsBetween(Window.currentRow, depth - 1)
+        # One line of content makes a run count as a copy; lines of layout have to add up.
+        weight = F.when(F.col("is_content"), min_chars).otherwise(F.col("chars"))
         suffixes = suffixes.select(
             "rank",
             F.struct("key", "line").alias("place"),
             F.collect_list("line_id").over(ahead).alias("prefix"),
-            F.collect_list("chars").over(ahead).alias("chars"),
+            F.collect_list(weight).over(ahead).alias("weights"),
         )
         suffixes = scratch.store(suffixes)
         entries = _shared_with_earlier(_with_lcp(suffixes), depth)
@@ -74,9 +79,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         is_first = F.col("place") == F.col("first")
         copied = F.when(is_first, F.coalesce("shared", F.lit(0))).otherwise(F.size("prefix"))
         copies = suffixes.join(entries, "rank").withColumn("copied", copied)
-        chars = F.aggregate(F.slice("chars", 1, F.col("copied")), F.lit(0).cast("long"), lambda a, b: a + b)
+        total = F.aggregate(F.slice("weights", 1, F.col("copied")), F.lit(0).cast("long"), lambda a, b: a + b)
         run = F.struct(F.col("place.line").alias("start"), (F.col("place.line") + F.col("copied")).alias("end"))
-        found = copies.where(chars >= min_chars).groupBy("place.key").agg(F.collect_list(run).alias("runs"))
+        found = copies.where(total >= min_chars).groupBy("place.key").agg(F.collect_list(run).alias("runs"))
         return materialize(found.select("key", let(F.sort_array("runs"), _joined).alias("removed_runs")), "line-runs")
 
 
@@ -94,9 +99,10 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """One suffix per occurrence of a repeated line, ranked by that line."""
     lines = docs.select(document_key().alias("key"), F.posexplode(F.split(text(), "\n")).alias("line", "content"))
     digest = F.unhex(F.substring(F.sha2("content", 256), 1, 32))
-    lines = scratch.store(lines.select("key", "line", digest.alias("digest"), (F.length("content") + 1).alias("chars")))
+    traits = {"digest": digest, "chars": F.length("content") + 1, "is_content": F.col("content").rlike(LETTER_OR_DIGIT)}
+    lines = scratch.store(lines.withColumns(traits).drop("content"))
     ids = _ranked(lines.groupBy("digest").count().where("count > 1").select("digest"), ["digest"], scratch)
-    found = lines.join(ids, "digest").select("key", "line", "chars", F.col("new_rank").alias("line_id"))
+    found = lines.join(ids, "digest").select("key", "line", "chars", "is_content", F.col("new_rank").alias("line_id"))
     segment = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
     suffixes = scratch.store(found.distinct().withColumns({"segment": segment, "rank": F.col("line_id")}))
     scratch.release(lines, ids)

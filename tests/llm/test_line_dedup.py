@@ -15,7 +15,8 @@ def brute_force(rows, min_chars):
         for start in range(len(lines)):
             runs = [tuple(lines[start:end]) for end in range(start + 1, len(lines) + 1)]
             for run in runs:
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
+                has_word = any(map(str.isalnum, "".join(run)))
+                if run in seen and (has_word or sum(len(line) + 1 for line in run) >= min_chars):
                     gone.update(range(start, start + len(run)))
             seen.update(runs)
         expected[doc_id, text] = (gone, text and "\n".join(line for n, line in enumerate(lines) if n not in gone))
@@ -42,6 +43,20 @@ def test_matches_brute_force(spark, min_chars):
     assert_columns_carried(result)
 
 
+def test_short_lines_go_and_layout_stays(spark):
+    # The texts are made up for the test: short lines that 300 documents share, or only two, between unique ones.
+    def lines(n):
+        return [f"a{n}", "Read on.", f"b{n}", "", f"c{n}", "}", f"d{n}", "続く", f"e{n}", str(n // 2), f"f{n}", "-" * 15]
+
+    result = records(drop_repeated_lines(documents(spark, [(n, "\n".join(lines(n))) for n in range(300)])))
+
+    assert len(result) == 300
+    for row in result:
+        n = row["doc_id"]
+        gone = {"Read on.", "続く", "-" * 15, *[str(n // 2)] * (n % 2)} if n else set()
+        assert row["text"].split("\n") == [line for line in lines(n) if line not in gone]
+
+
 def test_nothing_repeated_and_no_rows(spark):
     docs = documents(spark, [(1, "a single line of some length"), (2, None)])
     assert {row["text"] for row in records(drop_repeated_lines(docs))} == {"a single line of some length", None}
