@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.workspace import materialize
+from loanlake.workspace import Scratch, materialize
 
 
-def with_running_totals(rows: DataFrame, group: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, weights: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """Add, for each weight, its sum over the group's earlier rows as ``<weight>_before`` and as ``<weight>_total``.
 
     ``rows`` has one row per group and ``order`` value, and no null in ``group``. A window per group would put
     the whole group in one task. Instead the rows are range-partitioned, each range is summed on its own, and
-    the totals of the ranges before it are added.
+    the totals of the ranges before it are added. The result reads from a stored copy of the rows, which goes
+    with the job's ``scratch`` if that is given.
     """
     # Range boundaries come from a sample, so the numbering is stored before two plans rely on it.
     ranged = rows.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranged = scratch.store(ranged) if scratch else materialize(ranged, "ranges")
 
     whole_group = Window.partitionBy(*group)
     ranges_before = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)

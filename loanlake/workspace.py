@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -52,9 +52,10 @@ class Scratch:
         self._root = scratch_folder(spark, purpose)
         self._files = FileSystem(spark, self._root)
         self._tables: list[tuple[DataFrame, ExitStack]] = []
+        self._removals = ExitStack()
 
     def store(self, rows: DataFrame) -> DataFrame:
-        removal = ExitStack()
+        removal = self._removals.enter_context(ExitStack())
         table = _stored(rows, removal.enter_context(self._files.temporary_folder(self._root)))
         self._tables.append((table, removal))
         return table
@@ -66,15 +67,15 @@ class Scratch:
                 removal.close()
 
     def close(self) -> None:
-        self.release(*(table for table, _ in self._tables))
+        """Remove all tables, also one whose writing failed."""
+        self._removals.close()
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
-    """Scratch space for the block. What the job returns must be written elsewhere, as by ``materialize``."""
-    scratch = Scratch(spark, purpose)
-    yield scratch
-    scratch.close()
+    """Scratch space until the block ends or fails. A result must be written elsewhere, as by ``materialize``."""
+    with closing(Scratch(spark, purpose)) as scratch:
+        yield scratch
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
