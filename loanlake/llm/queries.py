@@ -9,6 +9,7 @@ from loanlake.llm import bpe, mixing, quality_classifier, quality_rules, shardin
 from loanlake.llm.documents import in_fold, text
 from loanlake.llm.exact_dedup import find_copies
 from loanlake.llm.language_model import score_documents
+from loanlake.llm.licenses import labels_of, scan_licenses
 from loanlake.llm.line_dedup import drop_repeated_lines
 from loanlake.llm.simhash import find_near_copies
 from loanlake.llm.substring_dedup import drop_repeated_passages
@@ -106,6 +107,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a license, and the labels of all licenses that it names or has the notice of."""
+    rows = scan_licenses(_documents(spark, data_dir).select("doc_id", "text"))
+    names = F.filter("license_matches", lambda match: ~match["is_notice"])
+    return rows.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"),
+        F.array_join(labels_of(names), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
