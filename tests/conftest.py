@@ -43,7 +43,7 @@ def any_ansi_mode(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
     spark.conf.set("spark.sql.ansi.enabled", before)
 
 
-def _samples(scale: str) -> Path:
+def samples(scale: str) -> Path:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / scale
@@ -52,14 +52,14 @@ def _samples(scale: str) -> Path:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at a size at which estimates and models mean something."""
-    return str(_samples("sf0.01"))
+    return str(samples("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables, with every kind of awkward row added."""
     folder = tmp_path_factory.mktemp("odd-tables")
-    write_with_odd_rows(_samples("sf0.001"), folder)
+    write_with_odd_rows(samples("sf0.001"), folder)
     return str(folder)
 
 
