@@ -35,6 +35,12 @@ def keep_first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return keep_smallest(ranked, keys).drop(*ranks)
 
 
+def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` is among the ``wanted`` ones. Here too, null is one key value."""
+    keys = wanted.select(*(F.col(name).alias(f"wanted_{name}") for name in key)).distinct()
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], how)
+
+
 def _keep_one(
     rows: DataFrame, keys: Sequence[str], extreme: str, leading: Sequence[str], count_as: str | None
 ) -> DataFrame:

@@ -45,13 +45,13 @@ def count_labels(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return rows.groupBy(*group).agg(F.expr("count_if(label = 0) AS goods"), F.expr("count_if(label = 1) AS bads"))
 
 
-def separation(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def separation(rows: DataFrame, group: Sequence[str], value: str, scratch: Scratch | None = None) -> DataFrame:
     """How well ``value`` ranks label 1 above label 0 in each group: ``goods``, ``bads``, ``auc`` and ``ks``.
 
     Both measures are exact, count a tie as half, and are null if a label is absent. Null values are skipped.
     """
     counts = count_labels(rows.where(F.col(value).isNotNull()), [*group, value])
-    running = with_running_totals(counts, group, value, ["goods", "bads"])
+    running = with_running_totals(counts, group, value, ["goods", "bads"], scratch)
     gap = "try_divide(goods_before + goods, goods_total) - try_divide(bads_before + bads, bads_total)"
     return running.groupBy(*group).agg(
         F.sum("goods").alias("goods"),

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlake.functions.parsing import to_date
 from loanlake.months import Calendar
 from loanlake.plans.counts import WriteCounter
 from loanlake.plans.datamart import Datamart
+from loanlake.plans.suppression import without_erased
 from loanlake.sources.catalog import Source
 from loanlake.sources.csv import CsvSource
+from loanlake.sources.inference import all_numbers
 
 
 def land(
@@ -21,16 +23,30 @@ def land(
 ) -> dict[date, int]:
     """Replace the calendar's months of a bronze table, and return how many rows each now has.
 
-    Only rows dated exactly on a calendar date are landed. Nothing is cleaned, and repeats stay.
+    Only rows dated exactly on a calendar date are landed, and none of an erased person. Nothing is cleaned, and
+    repeats stay.
     """
     counter = WriteCounter(calendar)
     is_date = dict(rows.dtypes).get("snapshot_date") == "date"
     dated = rows if is_date else rows.withColumn("snapshot_date", to_date(F.col("snapshot_date").cast("string")))
-    mart.bronze(source).overwrite(dated, calendar, types, counter.watch)
+    admitted = without_erased(mart, dated.where(calendar.contains()), like=mart.silver(source))
+    mart.bronze(source).overwrite(admitted, calendar, types, counter.watch)
     return counter.report(f"bronze_{source.name}")
 
 
 def land_csv(mart: Datamart, delivery: CsvSource, calendar: Calendar) -> dict[date, int]:
-    """Land a CSV delivery. Values keep their spelling and get their types when bronze is read."""
-    text = delivery.read(mart.spark)
-    return land(mart, delivery.source, text, calendar, delivery.column_types(text))
+    """Land a CSV delivery. Values keep their spelling and get their types when bronze is read.
+
+    A feature of undeclared type is a number if all its values are, on whatever date. That is observed on the way.
+    """
+    text, table = delivery.read(mart.spark), mart.bronze(delivery.source)
+    untyped, types = delivery.untyped_features(text), {**delivery.source.columns, **delivery.types}
+    if not untyped:
+        return land(mart, delivery.source, text, calendar, types)
+    evidence, numeric = Observation(), all_numbers(untyped).alias("numeric")
+    so_far = {name: kind for name, kind in table.columns().items() if name in untyped}
+    counts = land(mart, delivery.source, text.observe(evidence, numeric), calendar, so_far | types)
+    # Spark forgets what it observed in a stage that passed on no rows.
+    found = evidence.get["numeric"] if any(counts.values()) else text.agg(numeric).first()[0]
+    table.declare({name: "double" if is_numeric else "string" for name, is_numeric in zip(untyped, found)})
+    return counts

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.functions.labels import LabelDefinition
+from loanlake.operators.columns import union_all
 from loanlake.sources.catalog import Source
+from loanlake.sources.filesystem import FileSystem, Note
 from loanlake.sources.partitioned import PartitionedTable
 from loanlake.workspace import scratch_folder
 
-_LABEL_SCHEMA = "loan_id string, customer_id string, label int, label_def string, snapshot_date date"
+_LABEL_COLUMNS = ["loan_id", "customer_id", "label", "label_def", "snapshot_date"]
 
 
 class Datamart:
@@ -31,6 +34,17 @@ class Datamart:
         """Any table below the root; ``layout`` takes the further options of ``PartitionedTable``."""
         return PartitionedTable(self.spark, self.path(name), partition_by, **layout)
 
+    def tables(self, folder: str) -> list[PartitionedTable]:
+        """The partitioned Parquet tables that have been written anywhere below ``folder``."""
+        names = FileSystem(self.spark, self.root).children(self.path(folder))
+        if "_columns.json" in names:
+            return [self.table(folder, column) for column in {name.split("=")[0] for name in names if "=" in name}]
+        below = (name for name in names if not name.startswith(("_", ".", "part-")))
+        return [table for name in below for table in self.tables(f"{folder}/{name}")]
+
+    def note(self, name: str) -> Note:
+        return Note(FileSystem(self.spark, self.root), self.path(name))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole of an unpartitioned table, and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
@@ -55,5 +69,8 @@ class Datamart:
 
     def read_labels(self, definition: LabelDefinition | None = None) -> DataFrame:
         """The labels of one definition, or of all, with the folder's name as ``label_def``."""
-        labels = self.spark.read.schema(_LABEL_SCHEMA).parquet(self.path("gold/label_store"))
-        return labels.where(labels.label_def == definition.name) if definition else labels
+        wanted = [definition] if definition else self.label_definitions()
+        if not wanted:
+            raise FileNotFoundError(f"no labels have been written below {self.root}")
+        labels = (self.labels(each).read().withColumn("label_def", F.lit(each.name)) for each in wanted)
+        return union_all(labels).select(_LABEL_COLUMNS)

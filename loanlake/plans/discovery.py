@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,13 @@ from loanlake.corrections.merge import restore_corrections
 from loanlake.functions.quoting import quote
 from loanlake.months import DEFAULT_END, DEFAULT_START, Calendar
 from loanlake.operators.columns import with_prefix
-from loanlake.plans.bronze import land_csv
+from loanlake.plans.bronze import land
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.silver import publish_silver
 from loanlake.sources.catalog import FEATURE_PREFIX, Source
 from loanlake.sources.csv import CsvSource, feature_type, read_csv
 from loanlake.sources.inference import profile_columns
-from loanlake.workspace import run_together
+from loanlake.workspace import run_together, scratch_tables
 
 _REPORT = (
     "source string, column_no int, column_name string, inferred_type string, source_rows bigint, filled bigint, "
@@ -42,12 +41,11 @@ def discover_and_load(
     mart, calendar = Datamart(spark, output), Calendar.between(start, end)
 
     def load(source: Source) -> list[tuple]:
-        delivery = CsvSource(source, paths[source])
-        multiline = delivery.is_multiline(spark)
-        text = read_csv(spark, delivery.path, multiline)
-        profile, features = profile_columns(text, text.columns), with_prefix(text, FEATURE_PREFIX)
-        types = {name: feature_type(kind) for name, kind, _, _ in profile if name in features}
-        land_csv(mart, replace(delivery, types=types, multiline=multiline), calendar)
+        with scratch_tables(spark, "parsed-source") as scratch:
+            text = scratch.store(read_csv(spark, paths[source]))
+            profile, features = profile_columns(text, text.columns), with_prefix(text, FEATURE_PREFIX)
+            types = {name: feature_type(kind) for name, kind, _, _ in profile if name in features}
+            land(mart, source, CsvSource(source, paths[source]).respelled(text), calendar, {**source.columns, **types})
         publish_silver(mart, source, calendar)
         restore_corrections(mart, source, calendar)
         gaps = _gaps(mart.silver(source).read(calendar))

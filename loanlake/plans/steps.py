@@ -36,9 +36,9 @@ def _loan_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan file read by its header, with the types that Spark infers from its values."""
+    """The loan file read by its header, with the narrowest types that fit its values."""
     (delivery,) = export_sources(LoanBook(spark, data_dir), [LOANS])
-    return read_csv(spark, delivery.path, delivery.is_multiline(spark), infer_types=True)
+    return read_csv(spark, delivery.path, delivery.multiline, infer_types=True)
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:

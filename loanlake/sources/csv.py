@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.operators.columns import with_prefix
+from loanlake.functions.quoting import quote
+from loanlake.operators.columns import conform, with_prefix
 from loanlake.sources.catalog import FEATURE_PREFIX, Source
-from loanlake.sources.filesystem import FileSystem
 from loanlake.sources.inference import profile_columns
-
-log = logging.getLogger(__name__)
-
-# From this size on, reading a file in one task is worth a warning.
-LARGE_FILE_BYTES = 2**30
+from loanlake.sources.records import has_line_breaks_in_values, read_records
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character, and no value is trimmed.
 CSV_OPTIONS = {
@@ -28,14 +23,31 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True, infer_types: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, infer_types: bool = False) -> DataFrame:
     """Read a file, or a folder of files with one header, as text. A file with another header fails the job.
 
-    ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
-    ``infer_types`` costs an extra pass, and one dirty value turns a column into text; the jobs declare types.
+    A large file is split among tasks in any case. If quoted values hold line breaks, that costs a shuffle; whether they
+    do is searched for unless ``multiline`` says so. ``infer_types`` costs an extra pass, and one dirty value turns a
+    column into text.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    return reader.csv(path, multiLine=multiline, inferSchema=infer_types, enforceSchema=False)
+    multiline = has_line_breaks_in_values(spark, path) if multiline is None else multiline
+    text = spark.read.options(**CSV_OPTIONS).csv(path, multiLine=multiline, enforceSchema=False)
+    if multiline:
+        text = _parse_records(read_records(spark, path), [name.removesuffix("\r") for name in text.columns])
+    if infer_types:
+        return conform(text, {name: kind for name, kind, _, _ in profile_columns(text, text.columns)})
+    return text
+
+
+def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
+    names = [f"field_{position}" for position in range(len(header))]
+    fields = F.from_csv("record", ", ".join(f"{name} string" for name in [*names, "surplus"]), CSV_OPTIONS)
+    # A generator parses each record once, however many later filters use its fields.
+    rows = records.select("number", "record", F.inline(F.array(fields)))
+    agrees = (F.array(*map(F.lower, names)) == F.transform(F.lit(header), F.lower)) & F.col("surplus").isNull()
+    refusal = F.raise_error(F.concat(F.lit(f"CSV header does not conform to {','.join(header)}: "), "record"))
+    is_data = F.when(F.col("number") > 0, True).when(agrees, False).otherwise(refusal)
+    return rows.where(is_data).select(names).toDF(*header)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,22 +55,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted value may span lines. All tasks share this scan, however large a file is.
-
-    Inner quotes come in pairs, so the line on which such a value opens has an odd number of them.
-    """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(line.contains('"') & (quotes % 2 == 1)).isEmpty()
-
-
 @dataclass(frozen=True)
 class CsvSource:
-    """Where one source is delivered as CSV. The path is all that is needed; the rest saves a pass over the files.
+    """Where one source is delivered as CSV. The path is all that is needed.
 
     ``types`` declares columns beyond the source's own. A feature that is left out is a number if all its values are.
-    ``multiline`` says whether quoted values hold line breaks. If they do not, a huge file is split among tasks.
+    ``multiline`` says whether quoted values hold line breaks, which saves searching the files for one.
     """
 
     source: Source
@@ -68,30 +70,25 @@ class CsvSource:
 
     @classmethod
     def export(cls, source: Source, rows: DataFrame, path: str) -> CsvSource:
-        """Save a table as a CSV delivery of ``source``, declaring the types that it had."""
-        write_csv(rows, path)
-        return cls(source, path, dict(rows.dtypes))
-
-    def is_multiline(self, spark: SparkSession) -> bool:
-        multiline = has_line_breaks_in_values(spark, self.path) if self.multiline is None else self.multiline
-        if multiline and FileSystem(spark, self.path).largest_file(self.path) > LARGE_FILE_BYTES:
-            log.warning("%s has line breaks in values, so each file is one task; deliver smaller files", self.path)
-        return multiline
+        """Save a table as a CSV delivery of ``source``, declaring the types and the line breaks that it had."""
+        texts, breaks = (F.col(quote(name)) for name, kind in rows.dtypes if kind == "string"), Observation()
+        joined = F.concat_ws("", *texts)
+        write_csv(rows.observe(breaks, F.count_if(joined.contains("\n") | joined.contains("\r")).alias("rows")), path)
+        return cls(source, path, dict(rows.dtypes), multiline=breaks.get["rows"] > 0)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All columns as the text they came in, found by the header in any order and case."""
-        text = read_csv(spark, self.path, self.is_multiline(spark))
+        return self.respelled(read_csv(spark, self.path, self.multiline))
+
+    def respelled(self, text: DataFrame) -> DataFrame:
+        """The rows with their columns named as declared. Raises ``ValueError`` if a needed one is missing."""
         self.source.check_columns(text.columns)
         declared = {**self.source.columns, **self.types}
         spelling = {name.lower(): name for name in declared if not name.startswith(FEATURE_PREFIX)}
         return text.toDF(*(spelling.get(name.lower(), name) for name in text.columns))
 
-    def column_types(self, text: DataFrame) -> dict[str, str]:
-        """The type of each column of ``read``'s result. A feature is a number or text, never a date."""
-        declared = {**self.source.columns, **self.types}
-        undeclared = [name for name in with_prefix(text, FEATURE_PREFIX) if name not in declared]
-        profile = profile_columns(text, undeclared) if undeclared else []
-        return declared | {name: feature_type(kind) for name, kind, _, _ in profile}
+    def untyped_features(self, text: DataFrame) -> list[str]:
+        return [name for name in with_prefix(text, FEATURE_PREFIX) if name not in self.types]
 
 
 def feature_type(inferred: str) -> str:

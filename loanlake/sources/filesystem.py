@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -35,11 +36,6 @@ class FileSystem:
                 return f"{path}/{name}"
         return None
 
-    def largest_file(self, path: str) -> int:
-        """The bytes of the largest file that ``path`` names, be it a file, a folder or a pattern."""
-        matches = self._fs.globStatus(self._path(path)) or []
-        return max((entry.getLen() for match in matches for entry in self._fs.listStatus(match.getPath())), default=0)
-
     def read_text(self, path: str) -> str:
         """The file's content, or the empty string if it does not exist."""
         if not self.exists(path):
@@ -63,3 +59,22 @@ class FileSystem:
         folder = f"{parent}/{uuid4().hex}"
         yield folder
         self._fs.delete(self._path(folder), True)
+
+
+class Note:
+    """A small JSON object that is replaced as a whole. Two files take turns, so a stop while writing keeps the last."""
+
+    def __init__(self, files: FileSystem, path: str):
+        self._files, self._path = files, path
+
+    def read(self) -> dict:
+        """The latest content; empty if there has been none."""
+        return self._latest()[1]
+
+    def write(self, content: dict) -> None:
+        number = self._latest()[0] + 1
+        self._files.write_text(f"{self._path}.{number % 2}.json", json.dumps([number, content]) + "\n")
+
+    def _latest(self) -> list:
+        texts = (self._files.read_text(f"{self._path}.{turn}.json") for turn in (0, 1))
+        return max((json.loads(text) for text in texts if text.endswith("\n")), default=[-1, {}])

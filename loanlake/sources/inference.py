@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.parsing import DECIMAL, INTEGER, ISO_DATE, spelled
@@ -50,3 +50,9 @@ def profile_columns(text: DataFrame, names: Sequence[str]) -> list[tuple[str, st
     cells = text.select(F.posexplode(values).alias("position", "value"))
     found = {position: rest for position, *rest in narrowest_types(cells, ["position"], NOT_FINITE).collect()}
     return [(name, *found.get(position, ("string", 0, 0))) for position, name in enumerate(names)]
+
+
+def all_numbers(names: Sequence[str]) -> Column:
+    """An aggregate that tells for each text column if it has values and all are numbers. Repeats do not change it."""
+    is_number = (spelled(F.col(quote(name)), f"{DECIMAL}|{NOT_FINITE}") for name in names)
+    return F.array(*(F.coalesce(F.bool_and(test), F.lit(False)) for test in is_number))

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import one_of, quote
 from loanlake.operators.columns import conform, pick, union_all
+from loanlake.operators.dedup import keep_latest, matching
 from loanlake.sources.csv import CSV_OPTIONS
-from loanlake.sources.filesystem import FileSystem
+from loanlake.sources.filesystem import FileSystem, Note
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Enough that few months hash to the same slot. Spark then merges and splits the slots by their size.
 SHUFFLE_SLOTS = 64
+MAX_AMENDMENTS = 16
+# In an amendment, marks a row that only says that its key is gone.
+REMOVED = "_removed"
 
 
 class PartitionedTable:
@@ -25,6 +30,9 @@ class PartitionedTable:
     instead of keeping stale ones; the columns are recorded, so that an empty table is readable and later
     writes may add columns; and a partition can be rewritten from its own rows without a stop losing them.
 
+    Small changes can be set aside as *amendments*, which leave the partitions' files alone. ``read`` applies them at
+    once, and other clients see them when they have been compacted.
+
     Partition values are dates, numbers or plain words. ``split_by`` names a second folder level. Rows are
     shuffled into few files per partition; turn ``gather`` off if a write has only a handful of partitions.
     """
@@ -49,18 +57,21 @@ class PartitionedTable:
         self._files = FileSystem(spark, path)
         self._columns_file = f"{path}/_columns.json"
         self._pending_file = f"{path}/_pending.json"
+        self._amendments = Note(self._files, f"{path}/_amendments")
 
     def columns(self) -> dict[str, str]:
         """Names and types in table order; empty if the table was never written."""
         return json.loads(self._files.read_text(self._columns_file) or "{}")
 
     def partitions(self) -> list[str]:
-        """The values that have a folder, in their text form."""
-        prefix = f"{self.partition_by}="
-        return [name.removeprefix(prefix) for name in self._files.children(self.path) if name.startswith(prefix)]
+        """The values that have a folder or an amendment, in their text form."""
+        return sorted(set(self._folder_values()).union(*self._amendments.read().get("turns", [])))
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions, in which case only their folders are listed."""
+    def read(self, partitions: Iterable[object] | None = None, as_stored: bool = False) -> DataFrame:
+        """All rows, or those of the given partitions, in which case only their folders are listed.
+
+        ``as_stored`` leaves the values of a CSV table as the text that they are.
+        """
         columns = self.columns()
         if not columns:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -73,9 +84,10 @@ class PartitionedTable:
         if partitions is None:
             rows = reader.load(self.path)
         else:
+            partitions = {str(value) for value in partitions}
             folders = [self._folder(value) for value in self._stored(partitions)]
             rows = reader.load(folders) if folders else reader.load(self.path).limit(0)
-        return conform(rows, columns) if is_text else pick(rows, columns)
+        return self._amended(conform(rows, columns) if is_text and not as_stored else pick(rows, columns), partitions)
 
     def overwrite(
         self,
@@ -93,7 +105,7 @@ class PartitionedTable:
         self._finish_update()
         self._replace(rows, list(partitions), types, finish)
 
-    def update(self, partitions: Iterable[object], change: Transform) -> None:
+    def update(self, partitions: Iterable[object], change: Transform, as_stored: bool = False) -> None:
         """Replace ``partitions`` by what ``change`` makes of their stored rows.
 
         Spark's commit deletes a partition before it moves the new one in, and a stop in between would lose
@@ -102,7 +114,7 @@ class PartitionedTable:
         self._finish_update()
         partitions = [str(value) for value in partitions]
         with self._files.temporary_folder(f"{self.path}/_staged") as staged:
-            change(self.read(partitions)).write.parquet(staged)
+            change(self.read(partitions, as_stored)).write.parquet(staged)
             self._files.write_text(self._pending_file, json.dumps({"rows": staged, "partitions": partitions}))
             self._finish_update()
 
@@ -113,13 +125,78 @@ class PartitionedTable:
         repeats, so is the table: merging the same rows again changes nothing.
         """
         self._finish_update()
-        partitions = sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
-        if self._stored(partitions):
+        partitions = self._values_in(rows)
+        if self.has_any(partitions):
             self.update(partitions, lambda stored: combine(union_all([stored, rows])))
         else:
             self._replace(combine(rows), partitions)
         return partitions
 
+    def upsert_keys(self, rows: DataFrame, key: Sequence[str], combine: Transform) -> list:
+        """``upsert`` as an amendment. ``combine`` sees only the stored rows with the ``key`` of a new one."""
+        self._finish_update()
+        partitions = self._values_in(rows)
+        rivals = [matching(self.read(partitions), rows, key)] if self.has_any(partitions) else []
+        self.amend(combine(union_all([*rivals, rows])), key, partitions)
+        return partitions
+
+    def amend(self, rows: DataFrame, key: Sequence[str], partitions: Iterable[object]) -> None:
+        """Let ``rows`` replace the rows with their ``key``, or delete them where ``REMOVED``, and write nothing else.
+
+        The key includes the partition column, and null is one of its values. Partitions that are all new are written
+        directly. After ``MAX_AMENDMENTS`` the table is compacted, and their folders are used again.
+        """
+        self._finish_update()
+        partitions = [str(value) for value in partitions]
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        if not self.has_any(partitions):
+            self._replace(rows.where(~removed).drop(REMOVED), partitions)
+            return
+        self._in_table_layout(rows.drop(REMOVED), {})
+        turns = self._amendments.read().get("turns", [])
+        rows.withColumn(REMOVED, removed).write.mode("overwrite").parquet(self._amendment_folder(len(turns)))
+        self._amendments.write({"key": list(key), "turns": [*turns, partitions]})
+        if len(turns) + 1 >= MAX_AMENDMENTS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the amendments into the files of their partitions."""
+        if amended := set().union(*self._amendments.read().get("turns", [])):
+            self.update(sorted(amended), lambda rows: rows)
+
+    def declare(self, types: Mapping[str, str]) -> None:
+        """Change how some text columns of a CSV table are read."""
+        kinds = {name.lower(): kind for name, kind in types.items()}
+        columns = {name: kinds.get(name.lower(), kind) for name, kind in self.columns().items()}
+        self._files.write_text(self._columns_file, json.dumps(columns))
+
+    def has_any(self, partitions: Iterable[object]) -> bool:
+        return not set(self.partitions()).isdisjoint(map(str, partitions))
+
+    def _amended(self, rows: DataFrame, partitions: set[str] | None) -> DataFrame:
+        note, kind = self._amendments.read(), dict(rows.dtypes)[self.partition_by]
+        listed = (set(values) & (set(values) if partitions is None else partitions) for values in note.get("turns", []))
+        turns = {turn: one_of(self.partition_by, sorted(values), kind) for turn, values in enumerate(listed) if values}
+        if not turns:
+            return rows
+        reader = self.spark.read.schema(rows.withColumns({REMOVED: F.lit(False), "_turn": F.lit(0)}).schema)
+        changes = reader.option("basePath", f"{self.path}/_amended").parquet(*map(self._amendment_folder, turns))
+        changes = changes.where(" OR ".join(f"(_turn = {turn} AND {is_listed})" for turn, is_listed in turns.items()))
+        latest = keep_latest(changes, note["key"], ["_turn"]).where(~F.col(REMOVED))
+        return matching(rows, changes, note["key"], "left_anti").union(pick(latest, rows.columns))
+
+    def _amendment_folder(self, turn: int) -> str:
+        return f"{self.path}/_amended/_turn={turn}"
+
+    def _forget_amendments(self, partitions: Iterable[object]) -> None:
+        note, replaced = self._amendments.read(), {str(value) for value in partitions}
+        turns = [[value for value in values if value not in replaced] for values in note.get("turns", [])]
+        if turns != note.get("turns", []):
+            self._amendments.write({**note, "turns": turns if any(turns) else []})
+
+    def _values_in(self, rows: DataFrame) -> list:
+        return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
+
     def _replace(
         self,
         rows: DataFrame,
@@ -140,6 +217,7 @@ class PartitionedTable:
         for folder, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
                 self._writer(rows.limit(0).drop(*self._levels)).save(folder)
+        self._forget_amendments(partitions)
 
     def _in_table_layout(self, rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         """Record new columns and line ``rows`` up with the table.
@@ -164,7 +242,8 @@ class PartitionedTable:
         note = self._files.read_text(self._pending_file)
         if note:
             pending = json.loads(note)
-            self._replace(self.spark.read.parquet(pending["rows"]), pending["partitions"])
+            types = self.columns() if self._format == "csv" else None
+            self._replace(self.spark.read.parquet(pending["rows"]), pending["partitions"], types)
             self._files.write_text(self._pending_file, "")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -173,9 +252,13 @@ class PartitionedTable:
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 
+    def _folder_values(self) -> list[str]:
+        prefix = f"{self.partition_by}="
+        return [name.removeprefix(prefix) for name in self._files.children(self.path) if name.startswith(prefix)]
+
     def _stored(self, partitions: Iterable[object]) -> list[str]:
         wanted = {str(value) for value in partitions}
-        return [value for value in self.partitions() if value in wanted]
+        return [value for value in self._folder_values() if value in wanted]
 
     def _leaf_folders(self, partitions: Iterable[object]) -> list[str]:
         folders = [self._folder(value) for value in self._stored(partitions)]

@@ -10,10 +10,11 @@ from loanlake.months import Calendar
 from loanlake.operators.dedup import keep_smallest
 from loanlake.plans.bronze import land, land_csv
 from loanlake.plans.silver import publish_silver
+from loanlake.sources import partitioned
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, LOANS
 from loanlake.sources.csv import CsvSource
-from loanlake.sources.partitioned import PartitionedTable
-from loanlake.workspace import run_together, scratch_folder
+from loanlake.sources.partitioned import REMOVED, PartitionedTable
+from loanlake.workspace import run_together, scratch_folder, scratch_tables
 from tests.frames import column, data_files, frame, rewritten_months, source_rows, tuples
 from tests.odd_rows import loan, month
 
@@ -166,3 +167,39 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda n: finished.append(spark.range(6 // n).count()), [0, 2, 3])
     assert sorted(finished) == [2, 3]
+
+
+def test_amendments_are_read_at_once_and_go_with_a_compaction_or_an_overwrite(spark, table, monkeypatch):
+    def amend(*rows):
+        changes = frame(spark, f"{SCHEMA}, {REMOVED} boolean", rows)
+        table.amend(changes, ["id", "snapshot_date"], {row[0] for row in rows})
+
+    monkeypatch.setattr(partitioned, "MAX_AMENDMENTS", 3)
+    before = data_files(table.path)
+    amend((month(0), "a", 7, False), (month(0), None, 1, False), (month(1), "a", 0, True), (month(5), "z", 5, False))
+    amend((month(0), "b", 0, True), (month(0), None, 2, False))
+    assert before < data_files(table.path) and str(month(5)) in table.partitions()
+    assert tuples(table.read([month(0), month(1)])) == [(month(0), "a", 7), (month(0), None, 2), (month(1), "b", 1)]
+
+    table.overwrite(frame(spark, SCHEMA, [(month(1), "a", 9)]), [month(1), month(2)])
+    amend((month(0), "b", 3, False))
+    expected = [(month(0), "a", 7), (month(0), "b", 3), (month(0), None, 2), (month(1), "a", 9), (month(5), "z", 5)]
+    assert tuples(table.read()) == expected and "_amended" not in str(table.read().inputFiles())
+    amend((month(5), "z", 0, True))
+    assert tuples(table.read()) == expected[:-1]
+
+
+def test_a_note_that_was_cut_off_leaves_the_last_one_in_force(mart):
+    note = mart.note("note")
+    note.write({"turn": 0})
+    Path(mart.path("note.1.json")).write_text('[1, {"tu')
+    assert note.read() == {"turn": 0}
+    note.write({"turn": 1})
+    assert note.read() == {"turn": 1}
+
+
+def test_a_failed_job_leaves_no_intermediate_table(spark):
+    with pytest.raises(Exception, match="disk on fire"), scratch_tables(spark, "failing") as scratch:
+        (stored,) = scratch.store(spark.range(3).coalesce(1)).inputFiles()
+        scratch.store(spark.range(3).select(F.raise_error("disk on fire").cast("int").alias("id")))
+    assert not list(Path(stored.removeprefix("file:")).parents[1].iterdir())
