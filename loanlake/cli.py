@@ -11,13 +11,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.corrections.refresh import refresh_financials, refresh_loans
+from loanlake.corrections.run import apply_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
+from loanlake.models.monitoring import monitor_scores
+from loanlake.models.trees import PARTITIONS
 from loanlake.models.versions import FAMILIES, ModelStore
 from loanlake.months import DEFAULT_END, DEFAULT_START, Calendar, parse_date
 from loanlake.plans.backfill import backfill, run_month
 from loanlake.plans.datamart import Datamart
-from loanlake.plans.release import ReleaseGate
+from loanlake.plans.erasure import RETENTION_MONTHS, erase_expired
+from loanlake.plans.release import LOOKBACK_MONTHS, MIN_SHARE, ReleaseGate
 from loanlake.portfolio.losses import book_provisions
 from loanlake.sources.catalog import CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 from loanlake.sources.csv import CsvSource
@@ -82,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
         sources.add_argument(
             f"--{source.name}-multiline",
             action=argparse.BooleanOptionalAction,
-            help="whether quoted values hold line breaks; found by a scan if not given",
+            help="whether quoted values hold line breaks; searched for if not given",
         )
     sources.add_argument(
         "--feature-type",
@@ -116,17 +119,29 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--date", type=_date, required=True, help="the first day of the month")
 
     correct = command("correct", _correct, store)
-    correct.add_argument("source", choices=[LOANS.name, FINANCIALS.name], help="what is corrected")
-    correct.add_argument("corrections", help="Parquet file or folder of corrections")
+    for source in (LOANS, FINANCIALS):
+        correct.add_argument(f"--{source.name}", metavar="PARQUET", help=f"file or folder of {source.name} corrections")
 
-    command("release", _release, datamart, date_range)
+    release = command("release", _release, store, date_range)
+    release.add_argument("--min-share", type=float, default=MIN_SHARE, help="of the earlier months' mean counts")
+    release.add_argument("--lookback", type=int, default=LOOKBACK_MONTHS, help="earlier months to compare with")
+
+    erase = command("erase", _erase, store)
+    erase.add_argument("--date", type=_date, required=True, help="the day of the run")
+    erase.add_argument("--retention", type=int, default=RETENTION_MONTHS, help="months after the last loan row")
+
+    command("compact", _compact, store)
 
     train = command("train", _train, model)
     train.add_argument("--cutoff", type=_date, required=True, help="the version's date; later labels are not used")
+    train.add_argument("--partitions", type=int, default=PARTITIONS, help="the tasks that trees are trained in")
 
     score = command("score", _score, model)
     score.add_argument("--start", type=_date, required=True, help="a day of the first month")
     score.add_argument("--end", type=_date, help="a day of the last month; by default the first")
+    score.add_argument("--version", type=_date, help="the cutoff of one version to use for all months")
+
+    command("monitor", _monitor, model)
 
     provide = command("provisions", _provisions, store)
     provide.add_argument("losses", help="Parquet file or folder of write-offs and recoveries")
@@ -179,31 +194,47 @@ def _monthly(options: argparse.Namespace) -> None:
 
 
 def _correct(options: argparse.Namespace) -> None:
-    """Merge corrections into any stored month, and refresh all labels and features that they touch."""
-    mart = Datamart(_session(), options.output)
-    corrections = mart.spark.read.parquet(options.corrections)
-    if options.source == LOANS.name:
-        log.info("%d labels changed", refresh_loans(mart, corrections).count())
-    else:
-        log.info("%d feature rows see a corrected version", refresh_financials(mart, corrections).count())
+    """Merge corrections into any stored month, and refresh the features, labels, label history and verdicts."""
+    mart, paths = Datamart(_session(), options.output), (options.loans, options.financials)
+    apply_corrections(mart, *(mart.spark.read.parquet(path) if path else None for path in paths))
 
 
 def _release(options: argparse.Namespace) -> None:
-    """Check stored months, and publish the features and labels of those that pass."""
-    gate = ReleaseGate(Datamart(_session(), options.output), LabelDefinition(options.dpd, options.mob))
-    gate.build(Calendar.between(options.start, options.end))
+    """Check stored months. From then on, training and scoring see only the months that have passed."""
+    gate = ReleaseGate(Datamart(_session(), options.output))
+    gate.check(Calendar.between(options.start, options.end), options.min_share, options.lookback)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the borrowers whose retention period has ended from all tables, for good."""
+    erase_expired(Datamart(_session(), options.output), options.date, options.retention)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold what streams have amended into the tables' own files, where other clients can see it."""
+    mart = Datamart(_session(), options.output)
+    for table in (table for layer in ("silver", "gold", "corrections") for table in mart.tables(layer)):
+        table.compact()
 
 
 def _train(options: argparse.Namespace) -> None:
-    """Train a default model on the stored tables, and save it as a dated version."""
-    if _models(options).train(options.cutoff) is None:
+    """Train a default model on the published months, and save it as a dated version."""
+    settings = {"partitions": options.partitions} if options.family == "trees" else {}
+    if _models(options).train(options.cutoff, **settings) is None:
         raise SystemExit(f"the labels before {options.cutoff} are not of both kinds, so no model was saved")
 
 
 def _score(options: argparse.Namespace) -> None:
-    """Score each month's new loans with the model version then in force, and store the predictions."""
-    predictions = _models(options).score(Calendar.between(options.start, options.end or options.start))
-    log.info("%d new loans were scored", predictions.count())
+    """Score each published month's new loans with the model version then in force, and store the predictions."""
+    months = Calendar.between(options.start, options.end or options.start)
+    log.info("%d new loans were scored", _models(options).score(months, options.version).count())
+
+
+def _monitor(options: argparse.Namespace) -> None:
+    """Hold the stored predictions against the labels that have arrived, and measure their drift."""
+    mart, definition = Datamart(_session(), options.output), LabelDefinition(options.dpd, options.mob)
+    for month in monitor_scores(mart, options.family, definition).orderBy("snapshot_date").collect():
+        log.info("%s", month.asDict())
 
 
 def _provisions(options: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from loanlake.functions.cleaning import has_text
 from loanlake.months import Calendar
 from loanlake.operators.columns import union_all
-from loanlake.operators.dedup import keep_latest
+from loanlake.operators.dedup import keep_latest, matching
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.silver import CLEANERS
+from loanlake.plans.suppression import without_erased
 from loanlake.sources.catalog import LOANS, SOURCES, Source
-from loanlake.sources.partitioned import PartitionedTable
+from loanlake.sources.partitioned import REMOVED, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +50,22 @@ def count_ignored(source: Source, corrections: DataFrame, calendar: Calendar) ->
     return ignored
 
 
-def usable_corrections(source: Source, corrections: DataFrame, calendar: Calendar) -> DataFrame:
-    """Those with an id and a date on the calendar, each with ``is_void``."""
-    usable = corrections.where(calendar.contains() & has_text(F.col(source.id_column)))
+def usable_corrections(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> DataFrame:
+    """Those with an id and a date on the calendar that are not about an erased person, each with ``is_void``."""
+    usable = without_erased(mart, corrections.where(calendar.contains() & has_text(F.col(source.id_column))))
     return usable if "is_void" in usable.columns else usable.withColumn("is_void", F.lit(False))
 
 
+def months_with_news(table: PartitionedTable, offered: DataFrame, key: Sequence[str], calendar: Calendar) -> Calendar:
+    """The months in which an ``offered`` correction is later than all that ``table`` has for its ``key``."""
+    months, order = calendar.present_in(offered), F.struct(*RECEIPT_ORDER)
+    if not table.has_any(months):
+        return months
+    sides = offered.select(*key, order.alias("offered")), table.read(months).select(*key, order.alias("stored"))
+    latest = union_all(sides).groupBy(*key).agg(F.max("offered").alias("offered"), F.max("stored").alias("stored"))
+    return months.present_in(latest.where("stored IS NULL OR offered > stored"))
+
+
 def merge_corrections(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> Calendar:
     """Insert, replace and delete silver rows as ``corrections`` say, and return the months rewritten.
 
@@ -62,12 +74,20 @@ def merge_corrections(mart: Datamart, source: Source, corrections: DataFrame, ca
     ordered, repeated or cut into deliveries. A corrected silver row carries its ``correction_id``, which is
     null on all others.
     """
-    usable, winners = usable_corrections(source, corrections, calendar), winning_corrections(mart, source)
+    usable, winners = usable_corrections(mart, source, corrections, calendar), winning_corrections(mart, source)
     months = Calendar.of(winners.upsert(usable, lambda rows: keep_latest(rows, source.key, RECEIPT_ORDER)))
     _apply_winners(mart, source, months)
     return months
 
 
+def amend_corrections(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> None:
+    """``merge_corrections`` for a small delivery, which writes only the rows of its own keys."""
+    usable, winners = usable_corrections(mart, source, corrections, calendar), winning_corrections(mart, source)
+    months = winners.upsert_keys(usable, source.key, lambda rows: keep_latest(rows, source.key, RECEIPT_ORDER))
+    restated = CLEANERS[source](matching(winners.read(months), usable, source.key), carry=["correction_id", "is_void"])
+    mart.silver(source).amend(restated.withColumnRenamed("is_void", REMOVED), source.key, months)
+
+
 def restore_corrections(mart: Datamart, source: Source, months: Calendar) -> None:
     """Merge earlier corrections again after silver months were written from the source, which lacks them."""
     stored = Calendar.of(winning_corrections(mart, source).partitions())

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.corrections.history import read_history, record_runs
+from loanlake.corrections.history import read_history
 from loanlake.corrections.late_rows import find_late_rows, load_loan_months, rerun_late_months
 from loanlake.corrections.merge import merge_corrections
-from loanlake.corrections.refresh import refresh_financials, refresh_loans, restate_labels
+from loanlake.corrections.refresh import restate_labels, rows_with_corrected_financials
+from loanlake.corrections.run import apply_corrections
+from loanlake.functions.dates import utc_date
 from loanlake.functions.encodings import LOAN_KINDS, loan_type_column
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
-from loanlake.operators.columns import pick
+from loanlake.operators.columns import pick, union_all
 from loanlake.plans.book import LoanBook
 from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import FINANCIAL_COLUMNS, ROW_IDS, publish_features, publish_labels, with_packed_lists
 from loanlake.plans.loading import store_gold, store_silver
+from loanlake.plans.release import ReleaseGate
 from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import FINANCIALS_CORRECTIONS, LOAN_CORRECTIONS, LOANS
 from loanlake.workspace import materialize, run_together
 
+SIXTY_DAYS = LabelDefinition(dpd=60, mob=6)
+MID_YEAR = date(2024, 7, 1)
+
 
 def late_rows_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun only the months that received late loan rows, and count what each month holds afterwards."""
@@ -61,9 +69,9 @@ def label_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the 30-day and the 60-day labels, after all monthly runs of corrections."""
     book = LoanBook(spark, data_dir)
-    mart, definitions = store_silver(book, [LOANS]), [DEFAULT_LABEL, LabelDefinition(dpd=60, mob=6)]
+    mart, definitions = store_silver(book, [LOANS]), [DEFAULT_LABEL, SIXTY_DAYS]
     run_together(spark, lambda definition: publish_labels(mart, book.calendar, definition), definitions)
-    record_runs(mart, book.table(LOAN_CORRECTIONS), book.calendar)
+    apply_corrections(mart, book.table(LOAN_CORRECTIONS), calendar=book.calendar)
     return read_history(mart)
 
 
@@ -71,7 +79,7 @@ def corrected_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set after the loan corrections have been carried through the features and the labels."""
     book = LoanBook(spark, data_dir)
     mart = store_gold(book)
-    refresh_loans(mart, book.table(LOAN_CORRECTIONS), book.calendar)
+    apply_corrections(mart, book.table(LOAN_CORRECTIONS), calendar=book.calendar)
     return with_packed_lists(read_training_set(mart))
 
 
@@ -80,6 +88,38 @@ def late_financials_feature_refresh(spark: SparkSession, data_dir: str) -> DataF
     book = LoanBook(spark, data_dir)
     mart = store_silver(book)
     publish_features(mart, book.calendar)
-    refreshed = refresh_financials(mart, book.table(FINANCIALS_CORRECTIONS), book.calendar)
+    corrected = apply_corrections(mart, financials=book.table(FINANCIALS_CORRECTIONS), calendar=book.calendar)
+    refreshed = rows_with_corrected_financials(mart, corrected.financials)
     flags = map(loan_type_column, LOAN_KINDS)
     return pick(refreshed, [*ROW_IDS, "financials_date", "correction_id", *FINANCIAL_COLUMNS, *flags])
+
+
+def datamart_correction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row of a released datamart with its labels, their versions and its verdict, once corrected."""
+    book = LoanBook(spark, data_dir)
+    mart, corrections = store_gold(book), [book.table(LOAN_CORRECTIONS), book.table(FINANCIALS_CORRECTIONS)]
+    publish_labels(mart, book.calendar, SIXTY_DAYS)
+    ReleaseGate(mart).check(book.calendar)
+    early = (rows.where(utc_date(F.col("received_at")) < MID_YEAR) for rows in corrections)
+    apply_corrections(mart, *early, book.calendar)
+    apply_corrections(mart, *corrections, book.calendar)
+
+    features = ["customer_id", "dpd", "fe_1", "age", "annual_income"]
+    facts = [
+        mart.features().read().select(*LOANS.key, F.struct(*features).alias("features")),
+        mart.read_labels().select(*LOANS.key, "label_def", "label"),
+        read_history(mart).where("valid_to IS NULL").selectExpr(*LOANS.key, "label_def", "version_no AS version"),
+        read_training_set(mart).selectExpr(*LOANS.key, "true AS is_read"),
+    ]
+    by_definition = {
+        f"{name}_{definition.dpd}": F.max(F.when(F.col("label_def") == definition.name, F.col(name)))
+        for name in ("label", "version")
+        for definition in (DEFAULT_LABEL, SIXTY_DAYS)
+    }
+    rows = union_all(facts).groupBy(*LOANS.key).agg(
+        F.max("features").alias("features"),
+        *(value.alias(name) for name, value in by_definition.items()),
+        (F.count("is_read") > 0).alias("in_training_set"),
+    )
+    published = ReleaseGate(mart).published().contains().alias("published")
+    return rows.select(*LOANS.key, "features.*", *by_definition, published, "in_training_set")

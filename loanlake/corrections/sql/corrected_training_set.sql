@@ -1,8 +1,2 @@
--- The training set of a source in which the winning corrections have replaced their rows.
-WITH winners AS (${winning_loan_corrections}),
-corrected AS (
-    SELECT * FROM loan_daily ANTI JOIN winners USING (loan_id, snapshot_date)
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (correction_id, received_at, is_void) FROM winners WHERE NOT is_void
-)
+WITH corrected AS (${corrected_loan_source})
 SELECT * FROM (WITH loan_daily AS (FROM corrected) SELECT * FROM (${training_set}))

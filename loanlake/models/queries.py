@@ -6,17 +6,21 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.models import anomalies, behaviour, clickstream, evaluation, tuning
 from loanlake.models.evaluation import Model, TimeSplit, score
+from loanlake.models.monitoring import monitor_scores
 from loanlake.models.scorecard import Scorecard
 from loanlake.models.versions import ORIGINATION_INPUTS, ModelStore
 from loanlake.months import Calendar, shift_months
 from loanlake.operators.columns import pick
 from loanlake.plans.book import LoanBook
 from loanlake.plans.datamart import Datamart
-from loanlake.plans.gold import click_features
+from loanlake.plans.gold import ROW_IDS, click_features
 from loanlake.plans.loading import store_gold
+from loanlake.plans.release import ReleaseGate
+from loanlake.plans.training import read_origination_set
 from loanlake.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -83,12 +87,37 @@ def new_loan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("loan_id", "customer_id", "snapshot_date AS feature_date", "loan_amt", "probability")
 
 
-def monthly_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores of 2024's new loans, each by the quarterly model version that was in force then."""
+def _scored_datamart(spark: SparkSession, data_dir: str) -> Datamart:
+    """A scratch datamart with a model version for each quarter of 2024, and that year's predictions."""
     book = LoanBook(spark, data_dir)
     mart = store_gold(book)
     run_together(spark, ModelStore(mart).train, BACKTEST_QUARTERS)
-    return ModelStore(mart).score(Calendar.between(BACKTEST_QUARTERS[0], book.calendar.last))
+    ModelStore(mart).score(Calendar.between(BACKTEST_QUARTERS[0], book.calendar.last))
+    return mart
+
+
+def monthly_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores of 2024's new loans, each by the quarterly model version that was in force then."""
+    return ModelStore(_scored_datamart(spark, data_dir)).predictions().read()
+
+
+def score_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of 2024's stored scores against the labels that have arrived since, and how far they have drifted."""
+    return monitor_scores(_scored_datamart(spark, data_dir))
+
+
+def released_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new loans of all published months, scored by a model that has seen nothing of a held month either."""
+    book, cutoff, ids = LoanBook(spark, data_dir), HOLDOUT.start, list(ROW_IDS)
+    mart = store_gold(book)
+    ReleaseGate(mart).check(book.calendar)
+    version = ModelStore(mart).train(cutoff)
+    scores = ModelStore(mart).score(book.calendar, pinned=version and version.cutoff)
+
+    openings = ReleaseGate(mart).read()[0].where("mob = 0").select(ids).dropna()
+    labels = read_origination_set(mart).withColumnRenamed("feature_date", "snapshot_date")
+    trained_on = F.coalesce(F.col("label_date") < cutoff, F.lit(False)).alias("trained_on")
+    return openings.join(labels, ids, "left").join(scores, ids, "left").select(*ids, "label", trained_on, "probability")
 
 
 def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ Learner = RandomForestRegressor | GBTClassifier
 
 # A missing input becomes a value below all real ones, which a tree can split off. No row is lost to it.
 MISSING = -1e30
-# The parts in which the training rows are laid out. Raise it for large tables; it is one of the model's settings.
+# The parts in which the training rows are laid out. Pass more for large tables; the model records it.
 PARTITIONS = 4
 
 _SETTINGS = {"featuresCol": "_inputs", "predictionCol": "_prediction", "minInstancesPerNode": 20, "seed": 1}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlake.models.evaluation import Model, TimeSplit, auc, measures, score
 from loanlake.models.scorecard import Scorecard
-from loanlake.models.trees import TreeEnsemble, boosted_trees, random_forest
+from loanlake.models.trees import PARTITIONS, TreeEnsemble, boosted_trees, random_forest
 from loanlake.operators.columns import union_all
 from loanlake.sources.filesystem import FileSystem
 from loanlake.workspace import materialize, run_together, scratch_folder
@@ -31,10 +31,12 @@ class Candidate:
     family: str
     settings: dict[str, float]
 
-    def fit(self, rows: DataFrame, columns: Sequence[str], path: str | None = None) -> Model | None:
+    def fit(
+        self, rows: DataFrame, columns: Sequence[str], path: str | None = None, partitions: int = PARTITIONS
+    ) -> Model | None:
         if self.family == "logistic":
             return Scorecard.fit(rows, columns, **self.settings, path=path)
-        return TreeEnsemble.fit(rows, columns, _TREE_LEARNERS[self.family](**self.settings), path)
+        return TreeEnsemble.fit(rows, columns, _TREE_LEARNERS[self.family](**self.settings), path, partitions)
 
     def describe(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in self.settings.items())
@@ -58,18 +60,20 @@ def tune(
     holdout: TimeSplit,
     model_path: str,
     candidates: Sequence[Candidate] = CANDIDATES,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Rank the candidates by their mean AUC over the folds, then refit the best and save it at ``model_path``.
 
     Folds and refit see only the holdout's training rows. Its test rows give the winner's ``test_auc``, and
-    have no say in the choice. No candidate is best if no fold has both labels on both sides.
+    have no say in the choice. No candidate is best if no fold has both labels on both sides. Trees are
+    trained in so many ``partitions``.
     """
     spark, known = rows.sparkSession, rows.where(holdout.is_training())
 
     def validate(trial: tuple[int, int], folder: str) -> DataFrame:
         candidate, fold = trial
         training = known.where(folds[fold].is_training())
-        model = candidates[candidate].fit(training, columns, f"{folder}/{candidate}-{fold}")
+        model = candidates[candidate].fit(training, columns, f"{folder}/{candidate}-{fold}", partitions)
         scored = score(model, known.where(folds[fold].is_test()))
         return scored.selectExpr(f"{candidate} AS candidate", f"{fold} AS fold", "label", "probability")
 
@@ -87,7 +91,7 @@ def tune(
     best, test_auc = None, None
     if results[ranking[0]][1] is not None:
         best = ranking[0]
-        winner = candidates[best].fit(known, columns, model_path)
+        winner = candidates[best].fit(known, columns, model_path, partitions)
         test_auc = auc(score(winner, rows.where(holdout.is_test())))
     leaderboard = [
         (rank, candidates[n].family, candidates[n].describe(), *results[n], n == best, test_auc if n == best else None)

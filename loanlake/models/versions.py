@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
@@ -19,6 +19,7 @@ from loanlake.months import Calendar, parse_date
 from loanlake.operators.columns import pick, union_all
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import ROW_IDS, click_features
+from loanlake.plans.release import ReleaseGate
 from loanlake.plans.training import read_origination_set
 from loanlake.sources.filesystem import FileSystem
 from loanlake.sources.partitioned import PartitionedTable
@@ -62,27 +63,33 @@ class ModelStore:
 
     def __init__(self, mart: Datamart, family: str = "logistic", definition: LabelDefinition = DEFAULT_LABEL):
         self._mart, self._family, self._definition = mart, FAMILIES[family], definition
-        self._name = f"{definition.name}/{family}"
-        self._path = mart.path(f"models/{self._name}")
+        self.name = f"{definition.name}/{family}"
+        self._path = mart.path(f"models/{self.name}")
         self._files = FileSystem(mart.spark, self._path)
 
-    def fit(self, origination_set: DataFrame, cutoff: date) -> Version | None:
-        """Train on the labels dated before ``cutoff`` and save that version; None if they lack either label."""
+    def fit(self, origination_set: DataFrame, cutoff: date, **settings) -> Version | None:
+        """Train on the labels dated before ``cutoff`` and save that version; None if they lack either label.
+
+        ``settings`` go to the family's ``fit``, such as the ``partitions`` that trees are trained in.
+        """
         inputs = [*ORIGINATION_INPUTS, *click_features(origination_set)]
         known, folder = origination_set.where(F.col("label_date") < cutoff), f"{cutoff}/{uuid4().hex}"
-        if self._family.fit(known, inputs, path=f"{self._path}/{folder}") is None:
-            log.warning("no %s model for %s: the labels before it are not of both kinds", self._name, cutoff)
+        model, size = self._family.fit(known, inputs, path=f"{self._path}/{folder}", **settings), Observation()
+        if model is None:
+            log.warning("no %s model for %s: the labels before it are not of both kinds", self.name, cutoff)
             return None
-        self._files.write_text(self._note(cutoff), json.dumps({"folder": folder, "train_rows": known.count()}))
-        log.info("saved the %s model for %s at %s/%s", self._name, cutoff, self._path, folder)
-        return self.load(cutoff)
-
-    def train(self, cutoff: str | date) -> Version | None:
-        """``fit`` on the stored features and labels."""
+        scores = model.score(known).select("probability").observe(size, F.count("*").alias("train_rows"))
+        scores.write.parquet(f"{self._path}/{folder}/training_scores")
+        self._files.write_text(self._note(cutoff), json.dumps({"folder": folder, **size.get}))
+        log.info("saved the %s model for %s at %s/%s", self.name, cutoff, self._path, folder)
+        return Version(cutoff, model, **size.get)
+
+    def train(self, cutoff: str | date, **settings) -> Version | None:
+        """``fit`` on the published features and labels."""
         day, rows = parse_date(cutoff), read_origination_set(self._mart, self._definition)
         rows = pick(rows, ["label_date", "label", *ORIGINATION_INPUTS, *click_features(rows)])
         with scratch_tables(self._mart.spark, "origination-set") as scratch:
-            return self.fit(scratch.store(rows.where(F.col("label_date") < day)), day)
+            return self.fit(scratch.store(rows.where(F.col("label_date") < day)), day, **settings)
 
     def cutoffs(self) -> Calendar:
         return Calendar.of(day for day in self._files.children(self._path) if self._files.read_text(self._note(day)))
@@ -92,19 +99,27 @@ class ModelStore:
         model = self._family.load(self._mart.spark, f"{self._path}/{note['folder']}")
         return Version(cutoff, model, note["train_rows"])
 
+    def training_scores(self, cutoff: date) -> DataFrame:
+        """The ``probability`` that a version gave each of its training rows, as these were then."""
+        folder = json.loads(self._files.read_text(self._note(cutoff)))["folder"]
+        return self._mart.spark.read.schema("probability double").parquet(f"{self._path}/{folder}/training_scores")
+
     def predictions(self) -> PartitionedTable:
-        return self._mart.table(f"gold/predictions/{self._name}")
+        return self._mart.table(f"gold/predictions/{self.name}")
 
-    def score(self, months: Calendar) -> DataFrame:
+    def score(self, months: Calendar, pinned: date | None = None) -> DataFrame:
         """Score each month's new loans with the latest version up to that month; store and return the predictions.
 
-        Only these months are replaced. One that has no version yet gets no rows.
+        Only these months are replaced. One that has no version yet, or is held back, gets no rows. A ``pinned`` version
+        scores all of them, also months whose labels it was trained on.
         """
-        cutoffs = self.cutoffs()
-        in_force = {month: max((day for day in cutoffs if day <= month), default=None) for month in months}
+        cutoffs, published = self.cutoffs(), ReleaseGate(self._mart).published(months)
+        if pinned and pinned not in cutoffs:
+            raise ValueError(f"there is no {self.name} model for {pinned}")
+        in_force = {month: pinned or max((day for day in cutoffs if day <= month), default=None) for month in published}
         scored = [self._mart.spark.createDataFrame([], _PREDICTIONS)]
         for cutoff in sorted(set(in_force.values()) - {None}):
-            version, served = self.load(cutoff), [month for month in months if in_force[month] == cutoff]
+            version, served = self.load(cutoff), [month for month in published if in_force[month] == cutoff]
             openings = self._mart.features().read(served).where("mob = 0").dropna(subset=list(ROW_IDS))
             tags = F.lit(cutoff).alias("model_version"), F.lit(version.train_rows).cast("bigint").alias("train_rows")
             scored.append(version.model.score(openings).select(*ROW_IDS, *tags, "probability"))

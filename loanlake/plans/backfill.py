@@ -18,8 +18,9 @@ from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.ledger import Ledger
+from loanlake.plans.release import ReleaseGate
 from loanlake.plans.silver import publish_silver
-from loanlake.plans.training import log_sample, read_training_set, sample_training_set
+from loanlake.plans.training import join_labels, log_sample, read_training_set, sample_training_set
 from loanlake.sources.catalog import ATTRIBUTES, FINANCIALS, LOANS, SOURCES
 from loanlake.sources.csv import CsvSource
 from loanlake.workspace import materialize, run_together
@@ -63,7 +64,7 @@ def run_month(
     dpd: int = DEFAULT_LABEL.dpd,
     mob: int = DEFAULT_LABEL.mob,
 ) -> DataFrame:
-    """Add or redo one month in all ten tables, and return its training rows.
+    """Add or redo one month in all ten tables, and return its training rows, unless it is held back.
 
     Customer history of earlier months comes from the store, and no other month is rewritten. Redoing a
     past month leaves the features after it for a resumed backfill to refresh.
@@ -89,7 +90,8 @@ def build_tables(
 
     Other stored label definitions are redone in the months that they cover and whose loans are loaded anew.
     ``resume`` redoes only what the ledger does not show as complete. ``gold_months_per_commit`` cuts the
-    costly gold step into several writes, so that a stop loses less work.
+    costly gold step into several writes, so that a stop loses less work. In a datamart that has been released,
+    the months are withdrawn while their gold tables are written, and checked afterwards.
     """
     if sorted(delivery.source.name for delivery in sources) != sorted(source.name for source in SOURCES):
         raise ValueError(f"need one delivery each of {', '.join(source.name for source in SOURCES)}")
@@ -129,10 +131,13 @@ def build_tables(
         step(f"silver_{source.name}", calendar, rebuild_silver)
 
     run_together(mart.spark, load, sources)
+    gate, gold_tables = ReleaseGate(mart), (FEATURE_STORE, *definitions)
+    rewritten = [*gate.withdrawn_by("backfill"), *(month for table in gold_tables for month in attempt.pending(table))]
     for chunk in gold_chunks:
-        step(FEATURE_STORE, chunk, lambda months: publish_features(mart, months))
-        for name, stored_definition in definitions.items():
-            step(name, chunk, partial(publish_labels, mart, definition=stored_definition))
+        with gate.rebuilding("backfill", Calendar.of(rewritten) & chunk):
+            step(FEATURE_STORE, chunk, lambda months: publish_features(mart, months))
+            for name, stored_definition in definitions.items():
+                step(name, chunk, partial(publish_labels, mart, definition=stored_definition))
 
 
 def stored_tables(mart: Datamart, calendar: Calendar, definition: LabelDefinition) -> dict[str, DataFrame]:
@@ -148,7 +153,7 @@ def stored_tables(mart: Datamart, calendar: Calendar, definition: LabelDefinitio
 def _report(mart: Datamart, calendar: Calendar, definition: LabelDefinition) -> DataFrame:
     """Count what can be read back, and log the totals with a few sample rows."""
     tables = stored_tables(mart, calendar, definition)
-    tables["training_set"] = read_training_set(mart, definition, calendar)
+    tables["training_set"] = join_labels(tables[FEATURE_STORE], tables[LABEL_STORE], definition)
     counts = materialize(count_by_month(mart.spark, tables, calendar), "row-counts")
     for table, rows in sorted(counts.groupBy("table_name").agg(F.sum("row_count")).collect()):
         log.info("%s: %d rows", table, rows)

@@ -35,9 +35,9 @@ class Ledger:
         entries = self._spark.read.schema(_SCHEMA).json(self._path, mode="DROPMALFORMED")
         return keep_latest(entries, ["table_name", "snapshot_date"], ["attempt", "complete"])
 
-    def months(self, table: str, only_unfinished: bool = False) -> Calendar:
-        """The months of ``table`` that any attempt took on, empty ones included."""
-        entries = (entry for entry in self._entries() if entry.table_name == table)
+    def months(self, table: str | None = None, only_unfinished: bool = False) -> Calendar:
+        """The months of ``table``, or of any table, that an attempt took on, empty ones included."""
+        entries = (entry for entry in self._entries() if table in (None, entry.table_name))
         return Calendar.of(entry.snapshot_date for entry in entries if not (only_unfinished and entry.complete))
 
     def _entries(self) -> list[Row]:

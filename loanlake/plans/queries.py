@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
-from loanlake.plans.backfill import backfill, build_tables, run_month
+from loanlake.plans.backfill import backfill, build_tables, run_month, stored_tables
 from loanlake.plans.book import LoanBook
 from loanlake.plans.bronze import land, land_csv
 from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.discovery import discover_and_load
+from loanlake.plans.erasure import erase_expired
 from loanlake.plans.gold import publish_features, publish_labels, with_packed_lists
 from loanlake.plans.loading import export_files, export_sources, store_gold, store_silver
 from loanlake.plans.release import ReleaseGate
 from loanlake.plans.silver import publish_silver
 from loanlake.plans.training import log_training_set, preview, read_training_set
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES, Source
-from loanlake.workspace import run_together, scratch_folder
+from loanlake.workspace import materialize, run_together, scratch_folder
 
 
 def _bronze(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -149,6 +151,23 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.report()
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows per month before and after former borrowers are erased, and after a month is then rerun."""
+    book, mart = LoanBook(spark, data_dir), Datamart.scratch(spark)
+    sources, key = export_sources(book), ["table_name", "snapshot_date"]
+
+    def counted(name: str) -> DataFrame:
+        counts = count_by_month(spark, stored_tables(mart, book.calendar, book.definition), book.calendar)
+        return materialize(counts.select(*key, F.col("row_count").alias(name)), "row-counts")
+
+    build_tables(mart, sources, book.calendar)
+    before = counted("rows_before")
+    erase_expired(mart, book.calendar.last, retention_months=12)
+    after = counted("rows_after")
+    run_month(spark, sources, mart.root, "2023-06-01")
+    return before.join(after, key).join(counted("rows_after_rerun"), key)
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three rows of each silver table and five of the training set, to look over after a run."""
     book = LoanBook(spark, data_dir)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar, parse_date, shift_months
 from loanlake.plans.counts import count_by_month
 from loanlake.plans.datamart import Datamart
-from loanlake.plans.gold import build_labels, publish_features
+from loanlake.plans.gold import publish_features, publish_labels
+from loanlake.plans.ledger import Ledger
 from loanlake.quality.coverage import join_coverage
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
-from loanlake.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -35,49 +35,70 @@ def failed_checks(counts: Mapping[str, int], before: Sequence[Mapping[str, int]]
 
 
 class ReleaseGate:
-    """Features and labels below ``releases``, of which readers get only the months that passed.
+    """Decides which months of the gold tables reach training sets, models and scores.
 
-    One list of verdicts governs both tables, so a month appears in both at once. It is taken off that list before
-    it is rebuilt. Each change of the list is a new file, so a stop while writing it leaves the last one in force.
+    The gate is open until a datamart's first release. From then on readers get only the months that have passed. One
+    note governs the features and all labels, so a month appears in all at once. A job that rewrites months withdraws
+    them first and has them checked again when it is done; if it stops, they stay withdrawn until it is rerun.
     """
 
     def __init__(self, mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL):
-        self._mart, self._definition = mart, definition
-        root = f"releases/{definition.name}"
-        self._features, self._labels = mart.table(f"{root}/features"), mart.table(f"{root}/labels")
-        self._lists = mart.path(f"{root}/verdicts")
-        self._files = FileSystem(mart.spark, self._lists)
+        self._mart, self._definition, self._note = mart, definition, mart.note("releases/verdicts")
 
-    def build(self, calendar: Calendar, min_share: float = MIN_SHARE, lookback: int = LOOKBACK_MONTHS) -> None:
-        """Build the months from the stored silver tables, check them, and publish those that pass.
+    def check(self, calendar: Calendar, min_share: float = MIN_SHARE, lookback: int = LOOKBACK_MONTHS) -> None:
+        """Check stored months, and publish those that pass. One that a backfill has left unfinished is skipped.
 
-        A month is compared with those of the ``lookback`` months before it that have been built, held ones included.
+        A month is compared with those of the ``lookback`` months before it that have been checked, held ones included.
+        The two settings stay in force for all months until they are given anew.
         """
-        mart, days = self._mart, set(map(str, calendar))
-        verdicts = {day: verdict for day, verdict in self._verdicts().items() if day not in days}
-        self._record(verdicts)
-        loans = mart.silver(LOANS).read(calendar)
-        publish_features(mart, calendar, self._features)
-        self._labels.overwrite(build_labels(loans, self._definition), calendar)
-
-        histories = (mart.silver(source).read() for source in (ATTRIBUTES, FINANCIALS))
-        coverage = join_coverage(loans, mart.silver(CLICKSTREAM).read(calendar), *histories, calendar)
-        for month, *found in sorted(coverage.select("snapshot_date", *CHECKS).collect()):
-            counts, earlier = dict(zip(CHECKS, found)), (str(shift_months(month, -n - 1)) for n in range(lookback))
-            failed = failed_checks(counts, [verdicts[day]["counts"] for day in earlier if day in verdicts], min_share)
-            verdicts[str(month)] = {"counts": counts, "failed": failed}
-            if failed:
-                log.warning("%s is held back: %s", month, ", ".join(failed))
-        self._record(verdicts)
+        self._close(min_share, lookback)
+        unfinished = calendar & Ledger(self._mart).months(only_unfinished=True)
+        for month in unfinished:
+            log.warning("%s is not checked: resume the backfill first", month)
+        self._count(Calendar.of(set(calendar) - set(unfinished)))
 
-    def read(self, held: bool = False) -> tuple[DataFrame, DataFrame]:
-        """The features and the labels of the published months, or of those ``held`` back."""
-        months = [day for day, verdict in self._verdicts().items() if bool(verdict["failed"]) == held]
-        return self._features.read(months), self._labels.read(months)
+    def build(self, calendar: Calendar, min_share: float = MIN_SHARE, lookback: int = LOOKBACK_MONTHS) -> None:
+        """Build the months' features and labels from the stored silver tables behind the gate, and check them."""
+        self._close(min_share, lookback)
+        with self.rebuilding("release", calendar):
+            publish_features(self._mart, calendar)
+            for definition in {self._definition, *self._mart.label_definitions()}:
+                publish_labels(self._mart, calendar, definition)
+
+    @contextmanager
+    def rebuilding(self, job: str, months: Calendar) -> Iterator[None]:
+        """Keep the months from readers while ``job`` rewrites them in this block, and then check them again."""
+        if state := months and self._note.read():
+            state["withdrawn"][job] = sorted({*state["withdrawn"].get(job, []), *map(str, months)})
+            self._note.write(state)
+        yield
+        if state:
+            self._count(months, job)
+
+    def withdrawn_by(self, job: str) -> Calendar:
+        """The months that an earlier run of ``job`` did not finish."""
+        return Calendar.of(self._note.read().get("withdrawn", {}).get(job, []))
+
+    def published(self, months: Calendar | None = None) -> Calendar | None:
+        """Those of the ``months`` that readers may see. None stands for all months."""
+        state = self._note.read()
+        if not state:
+            return months
+        passed = Calendar.of(day for day, failed in _verdicts(state).items() if not failed)
+        return passed if months is None else passed & months
+
+    def read(self, months: Calendar | None = None, held: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The features and the labels of the published ones among the ``months``, or of all that are ``held`` back."""
+        if held:
+            months = Calendar.of(day for day, failed in _verdicts(self._note.read()).items() if failed)
+        else:
+            months = self.published(months)
+        labels = self._mart.read_labels(self._definition)
+        return self._mart.features().read(months), labels if months is None else labels.where(months.contains())
 
     def report(self) -> DataFrame:
         """Per month: whether it is published, the checks that it failed, and the rows on either side of the gate."""
-        failures = {parse_date(day): verdict["failed"] for day, verdict in self._verdicts().items()}
+        failures = {parse_date(day): failed for day, failed in _verdicts(self._note.read()).items()}
         verdicts = [(month, not failed, ",".join(failed) or None) for month, failed in failures.items()]
         names = ["feature_rows", "label_rows", "held_feature_rows", "held_label_rows"]
         tables, spark = dict(zip(names, [*self.read(), *self.read(held=True)])), self._mart.spark
@@ -86,11 +107,34 @@ class ReleaseGate:
         listed = spark.createDataFrame(verdicts, "snapshot_date date, published boolean, failed_checks string")
         return listed.join(by_month, "snapshot_date")
 
-    def _verdicts(self) -> dict[str, dict]:
-        """The newest list that was written to its end."""
-        texts = (self._files.read_text(f"{self._lists}/{name}") for name in reversed(self._files.children(self._lists)))
-        return json.loads(next((text for text in texts if text.endswith("\n")), "{}"))
-
-    def _record(self, verdicts: Mapping[str, dict]) -> None:
-        number = len(self._files.children(self._lists))
-        self._files.write_text(f"{self._lists}/{number:08d}.json", json.dumps(verdicts) + "\n")
+    def _close(self, min_share: float, lookback: int) -> None:
+        if not 0 <= min_share <= 1 or lookback < 0:
+            raise ValueError("min_share must lie between 0 and 1, and lookback must not be negative")
+        settings = {"min_share": min_share, "lookback": lookback}
+        self._note.write({"counts": {}, "withdrawn": {}} | self._note.read() | settings)
+
+    def _count(self, months: Calendar, finished_job: str | None = None) -> None:
+        """Note what the checks need of the months. The verdicts follow from that, also those of the months after."""
+        loans, clickstream = (self._mart.silver(source).read(months) for source in (LOANS, CLICKSTREAM))
+        histories = (self._mart.silver(source).read() for source in (ATTRIBUTES, FINANCIALS))
+        found = join_coverage(loans, clickstream, *histories, months).select("snapshot_date", *CHECKS).collect()
+        state, counts = self._note.read(), {str(month): dict(zip(CHECKS, values)) for month, *values in found}
+        state["counts"] |= counts
+        if finished_job:
+            state["withdrawn"][finished_job] = [day for day in state["withdrawn"][finished_job] if day not in counts]
+        self._note.write(state)
+        for day, failed in _verdicts(state).items():
+            if failed:
+                log.warning("%s is held back: %s", day, ", ".join(failed))
+
+
+def _verdicts(state: dict) -> dict[str, list[str]]:
+    """Why each month is held back: the checks that it fails, or the jobs that have not finished it."""
+    counts, verdicts = state.get("counts", {}), {}
+    for day in sorted(counts):
+        earlier = (str(shift_months(parse_date(day), -back - 1)) for back in range(state["lookback"]))
+        before = [counts[month] for month in earlier if month in counts]
+        verdicts[day] = failed_checks(counts[day], before, state["min_share"])
+    for job, days in state.get("withdrawn", {}).items():
+        verdicts |= {day: [*verdicts.get(day, []), f"unfinished_{job}"] for day in days}
+    return verdicts

@@ -15,6 +15,7 @@ from loanlake.months import Calendar
 from loanlake.operators.columns import pick, union_all
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import ATTRIBUTE_COLUMNS, FINANCIAL_COLUMNS, ROW_IDS, click_features
+from loanlake.plans.release import ReleaseGate
 
 log = logging.getLogger(__name__)
 
@@ -58,24 +59,21 @@ def join_later_labels(
 def read_training_set(
     mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL, months: Calendar | None = None
 ) -> DataFrame:
-    """The stored features joined to the stored labels of one definition, for the given months or all."""
-    labels = mart.read_labels(definition)
-    if months is not None:
-        labels = labels.where(months.contains())
-    return join_labels(mart.features().read(months), labels, definition)
+    """The published features joined to the published labels of one definition, for the given months or all."""
+    return join_labels(*ReleaseGate(mart, definition).read(months), definition)
 
 
 def sample_training_set(mart: Datamart, count: int, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
     """A few training rows. The labels are picked first, so that only their months of the features are read."""
-    labels = mart.read_labels(definition).dropna(subset=list(ROW_IDS))
-    picked = labels.limit(count).collect()
+    labels, months = mart.read_labels(definition).dropna(subset=list(ROW_IDS)), ReleaseGate(mart).published()
+    picked = (labels if months is None else labels.where(months.contains())).limit(count).collect()
     features = mart.features().read({label.snapshot_date for label in picked})
     return join_labels(features, mart.spark.createDataFrame(picked, labels.schema), definition)
 
 
 def read_origination_set(mart: Datamart, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
-    """The stored labels of one definition joined to the stored features of their loans' first months."""
-    return join_later_labels(mart.features().read(), mart.read_labels(definition), definition)
+    """The labels of one definition joined to the features of their loans' first months, if both are published."""
+    return join_later_labels(*ReleaseGate(mart, definition).read(), definition)
 
 
 def preview(tables: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:

@@ -20,7 +20,7 @@ from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.release import ReleaseGate, failed_checks
 from loanlake.plans.silver import write_silver
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
-from loanlake.sources.csv import CsvSource
+from loanlake.sources.records import has_line_breaks_in_values
 from loanlake.workspace import run_together
 from tests.compare import assert_same, records
 from tests.frames import column, data_files, frame, rewritten_months, source_rows, tuples
@@ -59,7 +59,7 @@ def correct(mart, source, folder, *rows):
     schema = f"correction_id bigint, received_at timestamp, is_void boolean, {source.schema}"
     sent = [{"correction_id": n, "received_at": at(1), "is_void": False, **row} for n, row in enumerate(rows)]
     frame(mart.spark, schema, sent).write.parquet(str(folder))
-    cli.main(["correct", source.name, str(folder), "--output", mart.root])
+    cli.main(["correct", f"--{source.name}", str(folder), "--output", mart.root])
 
 
 def test_a_backfill_and_its_corrections_keep_every_table_right(mart, paths, tmp_path, caplog):
@@ -88,8 +88,8 @@ def test_a_backfill_and_its_corrections_keep_every_table_right(mart, paths, tmp_
     assert math.isnan(column(mart.silver(CLICKSTREAM).read([month(23)]), "fe_2")[0])
 
 
-def test_only_a_file_with_line_breaks_in_values_is_read_in_one_piece(spark, paths):
-    found = {source: CsvSource(source, path).is_multiline(spark) for source, path in paths.items()}
+def test_line_breaks_in_values_are_found(spark, paths):
+    found = {source: has_line_breaks_in_values(spark, path) for source, path in paths.items()}
     assert found == {LOANS: True, CLICKSTREAM: True, ATTRIBUTES: False, FINANCIALS: False}
 
 

@@ -6,10 +6,11 @@ from itertools import permutations
 import pytest
 
 from loanlake.corrections import refresh
-from loanlake.corrections.history import labels_after, read_history, record_runs
+from loanlake.corrections.history import labels_after, read_history
 from loanlake.corrections.late_rows import find_late_rows, load_loan_months, rerun_late_months
 from loanlake.corrections.merge import merge_corrections, restore_corrections
-from loanlake.corrections.refresh import refresh_financials, restate_labels, stored_label_changes
+from loanlake.corrections.refresh import restate_labels, rows_with_corrected_financials, stored_label_changes
+from loanlake.corrections.run import apply_corrections
 from loanlake.months import Calendar
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import publish_features, publish_labels
@@ -124,7 +125,7 @@ def test_the_label_history_is_the_same_run_by_run_or_at_once(spark, exported, tm
         write_silver(mart, LOANS, exported, CALENDAR)
         publish_labels(mart, CALENDAR)
         for sent in deliveries:
-            record_runs(mart, loan_corrections(spark, *sent))
+            apply_corrections(mart, loan_corrections(spark, *sent))
         assert tuples(labels_after(mart, month(9)).select("loan_id", "label")) == [("A", 1)]
         return tuples(read_history(mart).drop("label_def", "snapshot_date"))
 
@@ -159,7 +160,7 @@ def test_a_late_version_refreshes_features_up_to_the_next_version(spark, mart):
 
     late = {"correction_id": 1, "received_at": at(1), **versions[0], "snapshot_date": month(5), "annual_income": "99"}
     corrections = frame(spark, f"correction_id bigint, received_at timestamp, {FINANCIALS.schema}", [late])
-    refreshed = refresh_financials(mart, corrections, CALENDAR)
+    refreshed = rows_with_corrected_financials(mart, apply_corrections(mart, financials=corrections).financials)
     assert tuples(refreshed.select("loan_id", "mob", "annual_income")) == [("A", 5, 99), ("A", 6, 99)]
     assert rewritten_months(before, data_files(mart.features().path)) == {str(month(5)), str(month(6))}
 

@@ -13,7 +13,7 @@ from loanlake.months import shift_months
 from loanlake.plans.silver import clean_loans
 from loanlake.sources.catalog import LOANS
 from loanlake.sql_definitions import expand, sql_for
-from tests.compare import connect, records
+from tests.compare import assert_same, connect, records
 from tests.frames import column, frame, source_rows, tuples
 from tests.odd_rows import INF, NAN, loan, month
 
@@ -251,3 +251,14 @@ def test_behaviour_training_rows_do_not_see_past_the_first_scored_month(spark):
 def test_a_book_that_never_defaulted_is_still_scored(spark):
     rows = spark.range(8).selectExpr("0 AS label", *(f"id AS {name}" for name in behaviour.BEHAVIOUR_INPUTS))
     assert column(behaviour.fit(rows).score(rows), "probability") == pytest.approx([0.1] * 8)
+
+
+def test_the_released_model_is_the_exact_fit_of_the_published_months(spark, sample_dir, origination):
+    result = queries.released_model_run(spark, sample_dir).toArrow()
+    openings = connect(sample_dir).sql(sql_for("released_openings")).to_arrow_table()
+    assert_same(result.drop_columns("probability"), openings)
+    assert result["probability"].null_count == 0
+    scored = result.drop_columns("label").to_pandas().rename(columns={"snapshot_date": "feature_date"})
+    rows = origination.merge(scored, on=["loan_id", "customer_id", "feature_date"])
+    assert 0 < rows.trained_on.sum() < (origination.label_date < queries.HOLDOUT.start).sum()
+    assert rows.probability.to_numpy() == pytest.approx(exact_fit(rows[rows.trained_on], rows, INPUTS)[0], abs=1e-3)
