@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanlake.corrections.merge import merge_corrections
+from loanlake.corrections.merge import amend_corrections
 from loanlake.functions.dates import utc_date
 from loanlake.months import Calendar
 from loanlake.plans.datamart import Datamart
@@ -28,7 +28,7 @@ def corrections_job(mart: Datamart, source: Source, corrections: DataFrame, cale
     """Merge corrections into a stored silver table, safe against repeated and out-of-order deliveries."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_corrections(mart, source, batch, calendar)
+        amend_corrections(mart, source, batch, calendar)
 
     return each_batch(mart, f"corrections_{source.name}", corrections, merge)
 

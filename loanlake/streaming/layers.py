@@ -1,4 +1,7 @@
-"""The silver and gold tables, kept current from streams of raw rows."""
+"""The silver and gold tables, kept current from streams of raw rows.
+
+A micro-batch amends the tables with the rows of its own keys, and leaves the files of their months alone.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanlake.corrections.merge import restore_corrections
+from loanlake.corrections.merge import winning_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
 from loanlake.operators.columns import conform, pick, union_all
-from loanlake.operators.dedup import keep_smallest
+from loanlake.operators.dedup import keep_smallest, matching
 from loanlake.plans import gold
 from loanlake.plans.datamart import Datamart
+from loanlake.plans.release import ReleaseGate
 from loanlake.plans.silver import CLEANERS
+from loanlake.plans.suppression import without_erased
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Source
-from loanlake.sources.partitioned import PartitionedTable
+from loanlake.sources.partitioned import REMOVED, PartitionedTable
 from loanlake.streaming.runner import each_batch
 from loanlake.workspace import run_together, scratch_tables
 
 
 def upsert_silver(mart: Datamart, source: Source, raw: DataFrame, calendar: Calendar) -> Calendar:
-    """Merge raw rows into a silver table, where a new row wins if it is the smaller; return the months touched."""
-    cleaned = CLEANERS[source](raw.where(calendar.contains()))
-    months = Calendar.of(mart.silver(source).upsert(cleaned, lambda rows: keep_smallest(rows, source.key)))
-    restore_corrections(mart, source, months)
-    return months
+    """Merge raw rows into a silver table, and return the months touched.
+
+    A new row wins if it is the smaller, unless its key has been corrected or its customer erased.
+    """
+    table, corrected = mart.silver(source), winning_corrections(mart, source)
+    cleaned = without_erased(mart, CLEANERS[source](raw.where(calendar.contains())))
+    if corrected.has_any(calendar):
+        cleaned = matching(cleaned, corrected.read(calendar.present_in(cleaned)), source.key, "left_anti")
+    return Calendar.of(table.upsert_keys(cleaned, source.key, lambda rows: keep_smallest(rows, source.key)))
 
 
 def silver_job(mart: Datamart, source: Source, stream: DataFrame, calendar: Calendar) -> DataStreamWriter:
@@ -56,10 +65,15 @@ def gold_job(
 
     def merge(batch: DataFrame, _: int) -> None:
         months = upsert_silver(mart, LOANS, batch, calendar)
-        if features:
-            _refresh_features(mart, _matching(mart.silver(LOANS).read(months), _keys(batch, LOANS), LOANS.key), months)
-        for definition in labels:
-            gold.publish_labels(mart, months, definition)
+        with scratch_tables(mart.spark, "batch-loans") as scratch, ReleaseGate(mart).rebuilding("stream", months):
+            changed = matching(mart.silver(LOANS).read(months), _keys(batch, LOANS), LOANS.key)
+            changed = scratch.store(pick(changed, gold.LOAN_COLUMNS))
+            if features:
+                _refresh_features(mart, changed, months)
+            for definition in labels:
+                label, removed = definition.label(F.col("dpd")).alias("label"), (~definition.observed()).alias(REMOVED)
+                rows = changed.select("loan_id", "customer_id", label, "snapshot_date", removed)
+                mart.labels(definition).amend(rows, LOANS.key, months)
 
     return each_batch(mart, "gold", loans, merge)
 
@@ -68,26 +82,10 @@ def _keys(raw: DataFrame, source: Source) -> DataFrame:
     return conform(raw, {name: source.columns[name] for name in source.key})
 
 
-def _matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """The rows whose ``key`` is among the ``wanted`` ones. As in silver, null is one key value."""
-    keys = wanted.select(*(F.col(name).alias(f"wanted_{name}") for name in key)).distinct()
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], how)
-
-
-def _replace_loans(table: PartitionedTable, loans: DataFrame, fresh: DataFrame, months: Calendar) -> None:
-    """Swap the rows of ``loans`` for their ``fresh`` ones, and carry all others of these months over."""
-    if set(table.partitions()) & set(map(str, months)):
-        table.update(months, lambda stored: union_all([_matching(stored, loans, LOANS.key, "left_anti"), fresh]))
-    else:
-        table.overwrite(fresh, months)
-
-
 def _refresh_features(mart: Datamart, loans: DataFrame, months: Calendar) -> None:
-    with scratch_tables(mart.spark, "batch-loans") as scratch:
-        loans = scratch.store(pick(loans, gold.LOAN_COLUMNS))
-        tables = mart.silver(CLICKSTREAM).read(months), mart.silver(ATTRIBUTES).read(), mart.silver(FINANCIALS).read()
-        joined = gold.join_customer_data(loans, *(_matching(table, loans, ["customer_id"]) for table in tables))
-        _replace_loans(mart.features(), loans, gold.derive_features(joined), months)
+    tables = mart.silver(CLICKSTREAM).read(months), mart.silver(ATTRIBUTES).read(), mart.silver(FINANCIALS).read()
+    joined = gold.join_customer_data(loans, *(matching(table, loans, ["customer_id"]) for table in tables))
+    mart.features().amend(gold.derive_features(joined), LOANS.key, months)
 
 
 def loans_with_clickstream(mart: Datamart) -> PartitionedTable:
@@ -113,14 +111,14 @@ def clickstream_join_job(
         months = Calendar.of(month for touched in run_together(mart.spark, upsert, sides) for month in touched)
         stored = mart.silver(LOANS).read(months).select(*gold.ROW_IDS, "dpd")
         touched = union_all(
-            _matching(stored, _keys(batch.select(f"{source.name}.*"), source), source.key) for source in sides
+            matching(stored, _keys(batch.select(f"{source.name}.*"), source), source.key) for source in sides
         )
         with scratch_tables(mart.spark, "batch-loans") as scratch:
             changed = scratch.store(touched.distinct())
-            clicks = _matching(mart.silver(CLICKSTREAM).read(months), changed, CLICKSTREAM.key)
+            clicks = matching(mart.silver(CLICKSTREAM).read(months), changed, CLICKSTREAM.key)
             joined = gold.look_up(changed, gold.clickstream_history(clicks))
             marked = joined.withColumn("clickstream_date", F.col("clickstream_date").isNotNull())
             rows = gold.zero_fill_clicks(marked.withColumnRenamed("clickstream_date", "has_clickstream"))
-            _replace_loans(loans_with_clickstream(mart), changed, rows, months)
+            loans_with_clickstream(mart).amend(rows, LOANS.key, months)
 
     return each_batch(mart, "loan_clickstream", tagged[0].unionByName(tagged[1], allowMissingColumns=True), merge)

@@ -13,6 +13,7 @@ from loanlake.operators.dedup import keep_first_by
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import financial_history
 from loanlake.plans.silver import clean_financials, clean_loans
+from loanlake.plans.suppression import without_erased
 from loanlake.sources.partitioned import Transform
 from loanlake.streaming.runner import each_batch
 
@@ -57,7 +58,7 @@ def latest_financials_job(
 
     def merge(batch: DataFrame, number: int) -> None:
         versions = clean_financials(batch).where("customer_id IS NOT NULL AND snapshot_date IS NOT NULL")
-        _latest_financials(mart).add(versions, number, compact_every)
+        _latest_financials(mart).add(without_erased(mart, versions), number, compact_every)
 
     return each_batch(mart, "latest_financials", financials, merge)
 

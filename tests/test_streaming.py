@@ -1,8 +1,10 @@
 """Stream jobs end with the same tables however the stream is cut, ordered or interrupted."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanlake import cli
 from loanlake.months import DEFAULT_CALENDAR
 from loanlake.plans import gold
 from loanlake.plans.silver import write_silver
@@ -127,6 +129,30 @@ def test_features_are_looked_up_for_a_batchs_own_keys_only(spark, mart, loans, m
     assert_same(mart.features().read(), streamed)
 
 
+def test_a_batch_of_fifty_rows_leaves_the_files_of_its_month_alone(spark, mart, loans, tmp_path):
+    def stored():
+        return data_files(mart.path("silver")) | data_files(mart.path("gold"))
+
+    for source in (CLICKSTREAM, ATTRIBUTES, FINANCIALS):
+        write_silver(mart, source, source_rows(spark, source, []), DEFAULT_CALENDAR)
+    loans.deliver(*(loan(f"L{n}", 6, overdue_amt=100.0) for n in range(1000)))
+    run_available(layers.gold_job(mart, loans.stream(), DEFAULT_CALENDAR))
+    before = stored()
+
+    inbox = Inbox(spark, tmp_path / "late", f"correction_id bigint, received_at timestamp, {LOANS.schema}")
+    inbox.deliver({"correction_id": 1, "received_at": at(1), **loan("L999", 6, overdue_amt=200.0)})
+    run_available(deliveries.corrections_job(mart, LOANS, inbox.stream(), DEFAULT_CALENDAR))
+    loans.deliver(*(loan(f"L{n}", 6) for n in range(970, 1020)))
+    run_available(layers.gold_job(mart, loans.stream(), DEFAULT_CALENDAR))
+    assert before < stored()
+    assert sum(pq.read_metadata(path).num_rows for path in stored() - before) == 150
+    assert tuples(mart.read_labels().groupBy("label").count()) == [(0, 49), (1, 971)]
+    assert tuples(mart.features().read().groupBy("dpd").count()) == [(0, 49), (30, 970), (61, 1)]
+
+    cli.main(["compact", "--output", mart.root])
+    assert spark.read.parquet(mart.features().path).count() == 1020
+
+
 def test_a_correction_counts_once_in_each_of_seven_periods(spark, mart, tmp_path):
     schema = "correction_id bigint, received_at timestamp, is_void boolean, snapshot_date date"
     inbox = Inbox(spark, tmp_path / "corrections", schema)
