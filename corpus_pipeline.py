@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import bpe, mixing, quality_classifier
-from loanlake.llm.documents import preserving_columns
+from loanlake.llm.documents import preserving_columns, unused_name
 from loanlake.llm.line_dedup import drop_repeated_lines
 from loanlake.llm.queries import SOURCE_WEIGHTS, TOKENIZER
 from loanlake.llm.simhash import drop_near_copies
@@ -41,9 +41,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, and by a digest of what they decode to for later checks."""
-    rows = bpe.encode(docs, bpe.tokenizer_file(TOKENIZER), round_trip=True)
-    return rows.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
+    """Replace each row's text by its token ids, and by a digest of what they decode to for later checks.
+
+    Columns named ``token_ids``, ``n_tokens`` or ``decoded_sha256`` are replaced, and all others kept.
+    """
+    own = unused_name("own_decoded", docs)
+    rows = bpe.encode(docs.withColumnRenamed("decoded", own), bpe.tokenizer_file(TOKENIZER), round_trip=True)
+    rows = rows.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
+    return rows.withColumnRenamed(own, "decoded")
 
 
 STAGES = [
