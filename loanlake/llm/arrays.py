@@ -1,16 +1,152 @@
 """Array columns in Arrow functions, and the NumPy idioms that go with them.
 
-Tokens and byte positions are too small to be worth a Spark row each. So a block of text reduces its records to
-distinct keys, and writes one row of arrays for each bucket of keys. Even a key that fills a third of the corpus then
-reaches its bucket only once per block.
+Tokens and byte positions are too small to be worth a Spark row each. So a ``block`` of text reduces its records to
+distinct keys, and writes one row of arrays for each ``bucket`` of keys. Even a key that fills a third of the corpus
+then reaches its bucket only once per block. Grouping by one of these two columns brings a bucket or a block together.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from loanlake.llm.documents import sliced
+from loanlake.operators.columns import union_all
+
+# Takes some rows and gives tables, each with some of the result's columns. The others are null there.
+Step = Callable[[pa.Table], Iterable[pa.Table]]
+
+MIN_TASKS, MAX_TASKS = 8, 2**18
+SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
+_JOB_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Or else every such session would start Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Blocks are cut from batches, which are bounded by their bytes anyway.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "0",
+    # Hashes and ranks hardly repeat, so trying a dictionary on them only costs time.
+    "parquet.enable.dictionary": "false",
+}
+
+
+def job_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that deletes a write's shuffle files when it ends, not at some later garbage collection."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _JOB_SETTINGS).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, for use in another session of the application."""
+    name = f"rows_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}").select("*")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
+def map_blocks(rows: DataFrame, column: str, block_bytes: int, step: Callable[[pa.Table], dict], ddl: str) -> DataFrame:
+    """One row for about ``block_bytes`` of ``column``. They follow the partitioning, so store them before numbering."""
+    schema = StructType.fromDDL(f"task int, turn int, {ddl}")
+    layout = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, part in enumerate(part for batch in batches for part in sliced(batch, column, block_bytes)):
+            block = one_row(task=TaskContext.get().partitionId(), turn=turn, **step(pa.table(part)))
+            yield from _stacked([block], layout).to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def numbered(blocks: DataFrame, size: str) -> tuple[DataFrame, int, int]:
+    """Stored blocks with their ``block`` number, a bound on these numbers, and the sum of the column ``size``."""
+    found = blocks.agg(F.max("task") + 1, F.max("turn") + 1, F.sum(size)).first()
+    tasks, turns, total = (value or 0 for value in found)
+    return blocks.withColumn("block", F.col("task") * turns + F.col("turn")).drop("task", "turn"), tasks * turns, total
+
+
+def map_rows(rows: DataFrame, step: Step, ddl: str) -> DataFrame:
+    """What ``step`` makes of each row by itself: ``block``, ``bucket`` and the columns ``ddl``."""
+    schema = StructType.fromDDL(f"block int, bucket int, {ddl}")
+    layout = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (pa.table(batch.slice(place, 1)) for batch in batches for place in range(len(batch))):
+            yield from _stacked(step(row), layout).to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def map_groups(tables: Sequence[DataFrame], by: str, tasks: float, step: Step, ddl: str) -> DataFrame:
+    """Like ``map_rows``, for all rows of the ``tables`` with one block or one bucket, in the order of the other.
+
+    The groups are few and large, so they are dealt out over the ``tasks`` in turn. Hashing would pile some of them up.
+    """
+    schema = StructType.fromDDL(f"block int, bucket int, {ddl}")
+    layout, other = to_arrow_schema(schema), "bucket" if by == "block" else "block"
+
+    def apply(group: pa.Table) -> pa.Table:
+        return _stacked(step(group.sort_by(other)), layout)
+
+    count = min(max(math.ceil(tasks), MIN_TASKS), MAX_TASKS)
+    rows = union_all(tables).withColumn("task", F.col(by) % count)
+    return rows.repartitionById(count, "task").groupBy("task", by).applyInArrow(apply, schema)
+
+
+def _stacked(tables: Iterable[pa.Table], layout: pa.Schema) -> pa.Table:
+    def conformed(table: pa.Table) -> pa.Table:
+        given = dict(zip(table.column_names, table.columns))
+        return pa.table([given.get(field.name, pa.nulls(len(table), field.type)) for field in layout], schema=layout)
+
+    return pa.concat_tables([conformed(table) for table in tables if len(table)] or [layout.empty_table()])
+
+
+def flat(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    """For each column, its arrays end to end. Null ones count as empty."""
+    return [pc.list_flatten(rows[name]).to_numpy() for name in names]
+
+
+def numbers(rows: pa.Table, name: str, dtype: str) -> np.ndarray:
+    """A binary column read as plain numbers. That suits a sequence which stays with its block, such as its tokens."""
+    return np.frombuffer(rows[name].drop_null()[0].as_buffer(), dtype)
+
+
+def one_row(**columns: object) -> pa.Table:
+    def cell(value: object) -> object:
+        is_array = isinstance(value, (list, np.ndarray, pa.Array))
+        return pa.ListArray.from_arrays([0, len(value)], value) if is_array else [value]
+
+    return pa.table({name: cell(value) for name, value in columns.items()})
+
+
+def by_bucket(block: int, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each bucket of a block's records, which come in the order of their ``buckets``."""
+    starts = np.flatnonzero(changes(buckets))
+    arrays = {name: pa.ListArray.from_arrays(np.append(starts, len(buckets)), data) for name, data in columns.items()}
+    return pa.table({"block": np.full(len(starts), block), "bucket": buckets[starts], **arrays})
+
+
+def shaped_like(rows: pa.Table, name: str, **columns: np.ndarray) -> pa.Table:
+    """The keys of the rows that have the array ``name``, with a value or a row of values for each of its elements."""
+    keys = rows.select(["block", "bucket"]).filter(pc.is_valid(rows[name]))
+    offsets = np.append(0, pc.list_value_length(rows[name]).drop_null().to_numpy().cumsum())
+    for column, values in columns.items():
+        arrays = pa.ListArray.from_arrays(offsets * math.prod(values.shape[1:]), values.ravel())
+        keys = keys.append_column(column, arrays)
+    return keys
 
 
 def buckets_for(spark: SparkSession, records: float, per_bucket: int) -> int:
@@ -18,6 +154,54 @@ def buckets_for(spark: SparkSession, records: float, per_bucket: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(records / per_bucket))
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """By the leading bits of unsigned hashes, so that sorted hashes come bucket by bucket."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+
+
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first.view(np.uint64) * SCRAMBLE
+    mixed ^= mixed >> np.uint64(29)
+    mixed += second.view(np.uint64)
+    mixed *= SCRAMBLE
+    return mixed
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort pairs of 64-bit numbers into the distinct ones, and give each pair's place among them.
+
+    They are ordered by ``pair_hash``, which is several times faster than by two keys, and by value where it collides.
+    """
+    hashes = pair_hash(first, second)
+    order, is_new_hash = sort_hashes(hashes)
+    first, second = first[order], second[order]
+    starts = changes(first) | changes(second)
+    if (collides := starts != is_new_hash).any():
+        runs = is_new_hash.cumsum()
+        mixed = np.flatnonzero(np.isin(runs, runs[collides]))
+        apart = mixed[np.lexsort((second[mixed], first[mixed], hashes[order[mixed]]))]
+        order[mixed], first[mixed], second[mixed] = order[apart], first[apart], second[apart]
+        starts = changes(first) | changes(second)
+    places, chosen = np.empty(len(order), np.int64), np.flatnonzero(starts)
+    places[order] = starts.cumsum() - 1
+    return first[chosen], second[chosen], places
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of unsigned hashes by their leading bits, and where these change in that order.
+
+    The last bits give way to each hash's place, since sorting numbers is much faster than sorting places by them.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    keys = hashes >> bits
+    keys <<= bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    is_new = changes(keys >> bits)
+    keys &= (np.uint64(1) << bits) - np.uint64(1)
+    return keys.view(np.int64), is_new
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """True where a run of equal values begins."""
     return np.append(True, values[1:] != values[:-1])[: len(values)]

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanlake.functions.quoting import quote
+from loanlake.operators.skew import SLOT, HotKeys
 
 # A run of anything but ASCII white space. Python's ``bytes.split`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -52,6 +53,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def joined_runs(runs: Column) -> Column:
+    """Join the ``(start, end)`` runs of an array that overlap or touch. Both the starts and the ends must ascend."""
+    apart = F.lit(True)
+    firsts = F.filter(runs, lambda run, at: F.coalesce(run["start"] > F.get(runs, at - 1)["end"], apart))
+    lasts = F.filter(runs, lambda run, at: F.coalesce(F.get(runs, at + 1)["start"] > run["end"], apart))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+
+
 def unused_name(name: str, *frames: DataFrame) -> str:
     taken = {column.lower() for frame in frames for column in frame.columns}
     while name.lower() in taken:
@@ -69,6 +78,22 @@ def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     return keyed.join(results.withColumnRenamed("key", slot), slot, "left").drop(slot)
 
 
+def attach_salted(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
+    """``attach`` for a ``document_key``, or one with more fields, that any number of rows may share.
+
+    The ids alone are counted first. The rows of a common one are salted by their task, which a retry does alike.
+    """
+    key = document_key() if key is None else key
+    own = docs.drop(*results.drop("key").columns).columns
+    hidden = [f"carried_{position}" for position in range(len(own))]
+    rows = docs.select(key.alias("key"), *(F.col(quote(name)).alias(alias) for name, alias in zip(own, hidden)))
+    rows, results = (side.withColumn("_doc", F.col("key.doc")) for side in (rows, results))
+    hot = HotKeys(rows, ["_doc"], spread_by=["_task"])
+    rows = hot.spread(rows.withColumn("_task", F.spark_partition_id()))
+    added = results.drop("key", "_doc").columns
+    return rows.join(hot.replicate(results), ["key", SLOT], "left").select(*hidden, *added).toDF(*own, *added)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into stretches whose sizes add up to about ``limit``. No item is split."""
     stretch = (np.cumsum(sizes) - sizes) // limit
@@ -80,6 +105,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [value or b"" for value in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def ended_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, and then one empty string that marks its end."""
+    padded = pc.binary_join_element_wise(texts.fill_null(""), pa.scalar("", texts.type), pa.scalar(" ", texts.type))
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+
+
 def sliced(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Views of a batch with about ``limit`` bytes of ``column`` each, which bounds what a task works on at once."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 1

@@ -1,42 +1,51 @@
 """Removing passages that an earlier document has too, by distributed prefix doubling over byte positions.
 
-A position starts with the rank of its first 8 bytes. Each pass pairs it with the rank at a growing offset, shuffles and
-sorts the pairs, and ranks them anew: by 16 bytes, by 32, and by the threshold. A position leaves as soon as its rank is
-unique. Those that still share a rank at the threshold start the same passage, and all but the earliest document's go.
+A position starts with a 64-bit fingerprint of its first 16 bytes as its rank. Each pass pairs it with the rank at a
+growing offset, shuffles and sorts the pairs, and ranks them anew: by 32 bytes, and so on up to the threshold. A
+position leaves as soon as its rank is unique. Those that still share a rank at the threshold start the same passage,
+and all but the earliest document's go.
 
 Sorting every position would move some fifty times the corpus, so two exact reductions come first:
 
 - Equal passages have the same smallest hash among their shorter substrings (Schleimer et al., "Winnowing", 2003). A
-  position whose *seed* of this kind is in no other document is unique already, and never enters the sort.
-- What is left is cut into pieces. Equal pieces have equal suffixes, so only the earliest document's are sorted.
+  position whose *seed* of this kind occurs nowhere else is unique already, and never enters the sort.
+- What is left is cut into pieces. Equal pieces have equal suffixes, so one representative is ranked for them all. Its
+  positions are sifted once more, by longer seeds, against the other representatives.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm import parcels
-from loanlake.llm.documents import LAST_ID, attach, document_key, sliced, text, utf8, with_columns
-from loanlake.llm.parcels import Arrays, Inbox, Parcel
+from loanlake.llm import arrays
+from loanlake.llm.arrays import by_bucket, changes, flat, map_groups, map_rows, one_row, shaped_like
+from loanlake.llm.documents import LAST_ID, attach_salted, document_key, joined_runs, let, text
+from loanlake.operators.skew import salted_join
 from loanlake.workspace import Scratch, materialize, scratch_tables
 
 MIN_BYTES = 50
 WORD_BYTES = 8
+FIRST_DEPTH = 16
 SEED_BLOCK_BYTES = 2**22
-SORT_BLOCK_BYTES = 2**20
+SORT_BLOCK_BYTES = 2**19
+RECORDS_PER_BUCKET = 1_000_000
 # Positions that are hashed at once, which stay in the processor's cache, and the most in one piece.
-STRIDE = 2**15
+STRIDE = 2**14
 UNIQUE = 0
 
-_PLACE = {"doc": pa.int64(), "variant": pa.int64(), "start": pa.int64()}
-_PIECES = pa.schema({**_PLACE, "seed": pa.int64(), "content": pa.binary()})
-_SPANS = pa.schema({**_PLACE, "end": pa.int64()})
+_SPANS = "array<struct<start: long, end: long>>"
+# A text or a part of one is known by two numbers and its offset. ``doc`` is the smallest id of those who have it.
+_PLACE = ("high", "low", "offset", "doc")
+_PLACES_DDL = ", ".join(f"{name} array<long>" for name in (*_PLACE, "lengths"))
+_RUNS_DDL = "start array<int>, size array<short>"
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -48,100 +57,139 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     Repeats within a text stay, and so do those between rows with one id. Null and short texts lose nothing, and no
     row is dropped. Other columns are carried along unless they have one of the two names.
     """
+    spans = F.col("removed_spans")
+    rows = attach_salted(docs, repeated_spans(docs, min_bytes))
+    rows = rows.withColumn("removed_spans", F.coalesce(spans, F.array().cast(_SPANS)))
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
-        for rows in (rows for batch in batches for rows in sliced(batch, "text")):
-            spans = [_joined(found or []) for found in rows["removed_spans"].to_pylist()]
-            yield rows, [spans, list(map(_without, utf8(rows["text"]), spans))]
+    def between_spans(content: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
 
-    rows = attach(docs, repeated_spans(docs, min_bytes))
-    return with_columns(rows, "removed_spans array<struct<start: long, end: long>>, kept_bytes binary", compute)
+    return rows.withColumn("kept_bytes", F.concat_ws("", let(text().cast("binary"), between_spans)).cast("binary"))
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """The ``key`` of each document that holds copies, with their sorted ``removed_spans``, which may overlap."""
+    """The ``key`` of each document that holds copies, with its ``removed_spans``."""
     if min_bytes <= WORD_BYTES:
         raise ValueError(f"min_bytes must be above {WORD_BYTES}")
-    spark = docs.sparkSession
-    with parcels.short_lived_shuffles(spark), scratch_tables(spark, "byte-suffixes") as scratch:
-        pieces = _seeded_pieces(docs, min_bytes, scratch)
-        earliest = pieces.groupBy("content").agg(F.min("doc").alias("earliest"))
-        folded = pieces.join(earliest, "content").select(
-            *_PLACE,
-            "seed",
-            (F.col("start") + F.length("content")).alias("end"),
-            F.when(F.col("doc") == F.col("earliest"), F.col("content")).alias("content"),
-        )
-        folded = scratch.store(folded)
+    texts = docs.select(document_key().alias("key"), text().cast("binary").alias("content"))
+    texts = texts.selectExpr("key.doc AS high", "key.variant AS low", "0L AS offset", "key.doc", "content")
+    texts = arrays.in_session(texts, arrays.job_session(docs.sparkSession))
+    with scratch_tables(docs.sparkSession, "byte-suffixes") as scratch:
+        # Shorter seeds are fewer, but more of them repeat by chance or reach over the end of a copy.
+        pieces = _seeded_pieces(texts, min_bytes, max(2 * min_bytes // 3 - 1, WORD_BYTES), scratch)
+        distinct = pieces.groupBy("content").agg(F.min("doc").alias("doc")).withColumn("piece", _name("content"))
+        distinct = scratch.store(distinct)
+        copies = scratch.store(pieces.select(*_PLACE, F.length("content").alias("size"), _name("content")))
         scratch.release(pieces)
 
-        spans = _sorted_suffix_spans(folded.where("content IS NOT NULL"), min_bytes, scratch)
-        spans = spans.unionByName(folded.where("content IS NULL").select(*_SPANS.names))
-        by_document = spans.groupBy(F.struct("doc", "variant").alias("key"))
-        found = by_document.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
-        return materialize(found, "byte-spans")
+        representatives = distinct.selectExpr("piece.*", "0L AS offset", "doc", "content")
+        tied = _seeded_pieces(representatives, min_bytes, max(7 * min_bytes // 8, WORD_BYTES), scratch, hashed=True)
+        ranked = _sorted_suffix_spans(tied, min_bytes, scratch).groupBy(F.struct("high", "low").alias("piece"))
+        ranked = scratch.store(ranked.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        verdicts = distinct.selectExpr("piece", "doc AS earliest").join(ranked, "piece", "left")
 
+        # No rank of a representative belongs to a later document than its own, so those lose all of the piece.
+        spans = "IF(doc > earliest, array(named_struct('start', 0L, 'end', bigint(size))), spans)"
+        spans = salted_join(copies, verdicts, ["piece"], spread_by=_PLACE).selectExpr(*_PLACE, f"inline({spans})")
+        span = F.expr("struct(offset + start AS start, offset + end AS end)")
+        found = spans.groupBy(F.expr("struct(doc, low AS variant) AS key")).agg(F.collect_list(span).alias("spans"))
+        found = found.select("key", let(F.sort_array("spans"), joined_runs).alias("removed_spans"))
+        return arrays.in_session(materialize(found, "byte-spans"), docs.sparkSession)
 
-def _seeded_pieces(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """The stretches of text whose passages all have a seed that another document has too."""
-    texts = docs.select(document_key().alias("key"), text().alias("text")).select("key.*", "text")
-    blocks = scratch.store(parcels.text_blocks(texts, "text", SEED_BLOCK_BYTES))
-    # Of n hashes in view, the smallest changes about twice in n + 1 steps.
-    buckets = parcels.buckets_for(parcels.totals(blocks)[0] * 2 / (length - _seed_bytes(length) + 2))
-
-    def offer(block: Arrays) -> Iterator[Parcel]:
-        seeds = np.sort(_seed_runs(block, length)[1])
-        seeds = seeds[np.append(True, seeds[1:] != seeds[:-1])[: len(seeds)]]
-        return parcels.ask("seeds", parcels.spread(buckets, seeds), buckets, seed=seeds)
-
-    def count(_: int, inbox: Inbox) -> Iterator[Parcel]:
-        _, places, counts = np.unique(parcels.joined(inbox["seeds"], "seed"), return_inverse=True, return_counts=True)
-        return parcels.answer("shared", inbox["seeds"], shared=counts[places] > 1)
-
-    def cut(_: int, inbox: Inbox) -> pa.Table:
-        block = parcels.only(inbox["block"])
-        starts, seeds = _seed_runs(block, length)
-        if not len(seeds):
-            return _PIECES.empty_table()
-        distinct, first, places = np.unique(seeds, return_index=True, return_inverse=True)
-        shared = parcels.answers(inbox["shared"], parcels.spread(buckets, distinct))["shared"]
-        owners = block["lengths"].cumsum().searchsorted(starts, side="right")
-        shared[places[owners != owners[first][places]]] = True
-        return _cut_pieces(block, starts, seeds, shared[places], length)
-
-    shared = parcels.exchange(parcels.each(blocks, offer), buckets, count, scratch, reply="shared")
-    pieces = scratch.store(parcels.meet_into([blocks, shared], cut, _PIECES))
-    scratch.release(blocks, shared)
-    return pieces
 
+def _name(content: str) -> Column:
+    """120 bits of a piece's SHA-256, as two numbers."""
+
+    def halves(digest: Column) -> Column:
+        high, low = (F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16))
+        return F.struct(high.alias("high"), low.alias("low"))
+
+    return let(F.sha2(content, 256), halves).alias("piece")
+
+
+def _blocks(texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """The texts laid end to end in blocks."""
+
+    def lay_out(rows: pa.Table) -> dict:
+        lengths = pc.binary_length(rows["content"]).to_numpy()
+        places = {name: rows[name].to_numpy() for name in _PLACE}
+        return places | {"lengths": lengths, "content": b"".join(rows["content"].to_numpy()), "bytes": lengths.sum()}
+
+    layout = f"{_PLACES_DDL}, content binary, bytes long"
+    return scratch.store(arrays.map_blocks(texts.select(*_PLACE, "content"), "content", block_bytes, lay_out, layout))
 
-def _seed_bytes(length: int) -> int:
-    """About two thirds of a passage. Shorter seeds are fewer, but more of them repeat by chance."""
-    return max(2 * length // 3 // WORD_BYTES, 1) * WORD_BYTES
+
+def _buckets(records: float) -> int:
+    return max(arrays.MIN_TASKS, math.ceil(records / RECORDS_PER_BUCKET))
+
+
+def _content(block: pa.Table) -> np.ndarray:
+    return arrays.numbers(block, "content", "u1")
+
+
+def _seeded_pieces(texts: DataFrame, length: int, seed_bytes: int, scratch: Scratch, hashed: bool = False) -> DataFrame:
+    """The stretches of the texts whose passages all have a seed that occurs again.
+
+    ``hashed`` adds the ``least`` hash of each one's passages, which pieces that overlap much tend to share.
+    """
+    stored = _blocks(texts, SEED_BLOCK_BYTES, scratch)
+    blocks, count, size = arrays.numbered(stored, "bytes")
+    # Of n hashes in view, the smallest changes about twice in n + 1 steps.
+    buckets = _buckets(size * 2 / (length - seed_bytes + 2))
+
+    def offer(block: pa.Table) -> Iterator[pa.Table]:
+        number, (starts, sizes, seeds) = block["block"][0].as_py(), _seed_runs(_content(block), length, seed_bytes)
+        order, is_first = arrays.sort_hashes(seeds)
+        # Within a bucket 32 more bits will do. Seeds that agree by chance only send more positions into the sort.
+        runs = {"seed": (seeds >> np.uint64(8)).astype(np.int32), "start": starts, "size": sizes}
+        firsts, repeats = order[changes(seeds[order])], order[~(is_first & np.roll(is_first, -1))]
+        yield by_bucket(number, arrays.bucket_of(seeds[firsts], buckets), **{k: v[firsts] for k, v in runs.items()})
+        # A seed's repeats within the block meet in a bucket that goes by the block, so a common seed fills none.
+        yield one_row(block=number, bucket=number % buckets, **{name: v[repeats] for name, v in runs.items()})
+
+    def keep_shared(offers: pa.Table) -> Iterator[pa.Table]:
+        order, is_first = arrays.sort_hashes(flat(offers, "seed")[0].astype(np.uint64) << np.uint64(32))
+        shared = np.sort(order[~(is_first & np.roll(is_first, -1))])
+        offsets = shared.searchsorted(np.append(0, pc.list_value_length(offers["seed"]).to_numpy().cumsum()))
+        runs = (pa.ListArray.from_arrays(offsets, values[shared]) for values in flat(offers, "start", "size"))
+        yield pa.table([offers["block"], *runs], ["block", "start", "size"]).filter(np.diff(offsets) > 0)
+
+    offers = map_rows(blocks.select("block", "content"), offer, f"seed array<int>, {_RUNS_DDL}")
+    shared = scratch.store(map_groups([offers], "bucket", buckets / 2, keep_shared, _RUNS_DDL))
+    layout = ", ".join(f"{name} long" for name in _PLACE) + ", content binary" + ", least long" * hashed
+    cut = partial(_cut_pieces, length=length, hashed=hashed)
+    pieces = scratch.store(map_groups([blocks, shared], "block", count / 5, cut, layout).drop("block", "bucket"))
+    scratch.release(stored, shared)
+    return pieces
 
 
 def _words(content: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position that has as many, as one number."""
-    return np.ndarray(len(content) - WORD_BYTES + 1, ">u8", content, strides=1).astype(np.uint64)
-
-
-def _seed_runs(block: Arrays, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of passages with one seed starts in the block, and that seed. Every text starts a run."""
-    content, seed_bytes = block["text"], _seed_bytes(length)
-    begins = np.zeros(len(content) + 1, bool)
-    begins[block["lengths"].cumsum()] = True
-    starts, seeds = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for low in range(0, len(content) - length + 1, STRIDE):
-        words = _words(content[low : low + STRIDE + length - 1])
-        least = np.zeros(len(words) - seed_bytes + WORD_BYTES, np.uint64)
-        for offset in range(0, seed_bytes, WORD_BYTES):
-            least = (least ^ least >> np.uint64(29) ^ words[offset : offset + len(least)]) * parcels.SCRAMBLE
+    return np.ndarray(len(content) - WORD_BYTES + 1, "<i8", content, strides=1).copy()
+
+
+def _hashes(content: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position that has as many."""
+    hashes = _words(content).view(np.uint64)
+    for _, step in _doublings(WORD_BYTES, size):
+        hashes = arrays.pair_hash(hashes[:-step], hashes[step:])
+    return hashes
+
+
+def _seed_runs(content: np.ndarray, length: int, seed_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of passages with one seed starts, how many it has, and that seed."""
+    passages, starts, seeds = len(content) - length + 1, [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for low in range(0, passages, STRIDE):
+        least = _hashes(content[low : low + STRIDE + length - 1], seed_bytes)
         for _, step in _doublings(1, length - seed_bytes + 1):
             least = np.minimum(least[:-step], least[step:])
-        changes = np.flatnonzero(np.append(True, least[1:] != least[:-1]) | begins[low : low + len(least)])
-        starts.append(low + changes)
-        seeds.append(least[changes])
-    return np.concatenate(starts), np.concatenate(seeds)
+        firsts = np.flatnonzero(changes(least))
+        starts.append(low + firsts)
+        seeds.append(least[firsts])
+    starts, seeds = np.concatenate(starts), np.concatenate(seeds)
+    # The smallest of several hashes is no longer evenly spread, so it is hashed again.
+    return starts.astype(np.int32), np.diff(starts, append=passages).astype(np.int16), arrays.pair_hash(seeds, seeds)
 
 
 def _doublings(depth: int, goal: int) -> Iterator[tuple[int, int]]:
@@ -152,90 +200,104 @@ def _doublings(depth: int, goal: int) -> Iterator[tuple[int, int]]:
         depth += step
 
 
-def _room(lengths: np.ndarray) -> np.ndarray:
-    """For each byte of texts laid end to end, how many its text has from there on."""
-    return lengths.cumsum().astype(np.int32).repeat(lengths) - np.arange(lengths.sum(), dtype=np.int32)
+def _fits(lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each byte of texts laid end to end, whether its text has ``size`` bytes from there on."""
+    inside = np.maximum(lengths - size + 1, 0)
+    return np.tile([True, False], len(lengths)).repeat(np.stack([inside, lengths - inside], axis=1).ravel())
+
+
+def _located(block: pa.Table, positions: np.ndarray) -> dict[str, np.ndarray]:
+    """The place of each position of a block."""
+    (lengths,) = flat(block, "lengths")
+    owners = lengths.cumsum().searchsorted(positions, side="right")
+    place = {name: values[owners] for name, values in zip(_PLACE, flat(block, *_PLACE))}
+    return place | {"offset": place["offset"] + positions - (lengths.cumsum() - lengths)[owners]}
 
 
-def _cut_pieces(block: Arrays, starts: np.ndarray, seeds: np.ndarray, shared: np.ndarray, length: int) -> pa.Table:
+def _cut_pieces(block: pa.Table, length: int, hashed: bool) -> Iterator[pa.Table]:
     """The passages inside a long line get a piece of their own, so that it is equal whatever surrounds the line."""
-    content, ends = block["text"], block["lengths"].cumsum()
-    wanted = shared.repeat(np.diff(starts, append=len(content))) & (_room(block["lengths"]) >= length)
-
-    breaks = np.flatnonzero(content == ord("\n"))
-    line_starts = np.sort(np.append(breaks + 1, ends - block["lengths"]))
-    line_ends = np.sort(np.append(breaks, ends))
-    is_long = line_ends - line_starts >= 2 * length
-    cuts = np.append(True, wanted[1:] != wanted[:-1])
+    content, (lengths, starts, sizes) = _content(block), flat(block, "lengths", "start", "size")
+    wanted = np.zeros(len(content), bool)
+    wanted[arrays.ranges(starts, starts + sizes)[1]] = True
+    wanted &= _fits(lengths, length)
+
+    breaks, ends = np.flatnonzero(content == ord("\n")), lengths.cumsum()
+    line_starts, line_ends = np.sort(np.append(breaks + 1, ends - lengths)), np.sort(np.append(breaks, ends))
+    is_long, cuts = line_ends - line_starts >= 2 * length, changes(wanted)
     cuts[line_starts[is_long]] = cuts[line_ends[is_long] - length + 1] = cuts[::STRIDE] = True
 
-    bounds = np.append(np.flatnonzero(cuts), len(content))
+    bounds, whole = np.append(np.flatnonzero(cuts), len(content)), content.tobytes()
     firsts, lasts = bounds[:-1][wanted[bounds[:-1]]], bounds[1:][wanted[bounds[:-1]]] - 1
-    owners, whole = ends.searchsorted(firsts, side="right"), content.tobytes()
-    columns = [
-        block["doc"][owners],
-        block["variant"][owners],
-        firsts - (ends - block["lengths"])[owners],
-        seeds[starts.searchsorted(firsts, side="right") - 1].view(np.int64),
-        [whole[first : last + length] for first, last in zip(firsts.tolist(), lasts.tolist())],
-    ]
-    return pa.table(columns, schema=_PIECES)
+    pieces = [whole[first : last + length] for first, last in zip(firsts.tolist(), lasts.tolist())]
+    columns = _located(block, firsts) | {"content": pieces}
+    if hashed and pieces:
+        strides = (content[low : low + STRIDE + length - 1] for low in range(0, len(content) - length + 1, STRIDE))
+        hashes, counts = np.concatenate([_hashes(stride, length) for stride in strides]), lasts - firsts + 1
+        columns["least"] = np.minimum.reduceat(hashes[wanted[: len(hashes)]], counts.cumsum() - counts).view(np.int64)
+    yield pa.table(columns)
 
 
 def _sorted_suffix_spans(pieces: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """Prefix doubling. Pieces with one seed are put side by side, so a block sends what they share only once."""
-    order = ["seed", *_PLACE]
-    in_order = pieces.repartitionByRange(*order).sortWithinPartitions(*order).select(*_PLACE, "content")
-    blocks = scratch.store(parcels.text_blocks(in_order, "content", SORT_BLOCK_BYTES))
-    for depth, step in _doublings(WORD_BYTES, length):
-        buckets = parcels.buckets_for(parcels.totals(blocks)[0])
-        shape = {"depth": depth, "step": step, "buckets": buckets}
-        if depth + step == length:
-            offers = parcels.each(blocks, partial(_offer_owners, **shape))
-            firsts = parcels.exchange(offers, buckets, _earliest, scratch, reply="earliest")
-            return parcels.meet_into([blocks, firsts], partial(_later_spans, **shape), _SPANS)
-        offers = parcels.each(blocks, partial(_offer_pairs, **shape))
-        ranks = parcels.exchange(offers, buckets, partial(_rank_pairs, buckets=buckets), scratch, reply="ranks")
-        previous, blocks = blocks, scratch.store(parcels.meet([blocks, ranks], partial(_rerank, **shape)))
-        scratch.release(previous, ranks)
-
-
-def _pairs(block: Arrays, depth: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The positions still tied at both offsets, their distinct rank pairs, and each one's place among those."""
-    fits = _room(block["lengths"])[:-step] >= depth + step
-    if "text" in block:
-        ranks, positions = _words(block["text"]), np.flatnonzero(fits)
+    """Prefix doubling. Overlapping pieces are put side by side, so a block sends what they share only once.
+
+    Each pass stores the new ranks of a block's distinct pairs. That is far less than a rank for every position.
+    """
+    order = ["least", *_PLACE]
+    stored = _blocks(pieces.repartitionByRange(*order).sortWithinPartitions(*order), SORT_BLOCK_BYTES, scratch)
+    scratch.release(pieces)
+    blocks, count, size = arrays.numbered(stored, "bytes")
+    passes, buckets, known = list(_doublings(min(FIRST_DEPTH, length - 1), length)), _buckets(size / 2), [blocks]
+    for turn in range(len(passes)):
+        is_last = turn + 1 == len(passes)
+        offer = partial(_offer_pairs, passes=passes[: turn + 1], buckets=buckets, with_docs=is_last)
+        layout = f"first array<long>, second array<long>, {'doc array<long>' if is_last else 'repeated array<boolean>'}"
+        offers = map_groups(known, "block", count / 8, offer, layout) if turn else map_rows(blocks, offer, layout)
+        rank = _earliest if is_last else partial(_rank_pairs, buckets=buckets)
+        ranks = map_groups([offers], "bucket", buckets, rank, "rank array<long>")
+        known.append(scratch.store(ranks.withColumnRenamed("rank", f"rank_{turn}")))
+    later = partial(_later_spans, passes=passes)
+    return map_groups(known, "block", count / 8, later, "high long, low long, start long, end long")
+
+
+def _pairs(block: pa.Table, passes: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For the last of the passes: the positions still tied, their distinct rank pairs, and each one's place there."""
+    *earlier, (depth, step) = passes
+    tied = _fits(*flat(block, "lengths"), depth + step)[:-step]
+    if earlier:
+        positions, _, _, places = _pairs(block, earlier)
+        ranks = np.full(len(tied) + step, UNIQUE)
+        ranks[positions] = flat(block, f"rank_{len(earlier) - 1}")[0][places]
+        tied &= (ranks[:-step] != UNIQUE) & (ranks[step:] != UNIQUE)
     else:
-        tied = block["tied"]
-        ranks, positions = np.zeros(len(tied), np.uint64), np.flatnonzero(fits & tied[:-step] & tied[step:])
-        ranks[tied] = block["ranks"]
-    return positions, *parcels.distinct_pairs(ranks[positions], ranks[positions + step])
+        ranks = _hashes(_content(block), depth).view(np.int64)
+    positions = np.flatnonzero(tied)
+    return positions, *arrays.distinct_pairs(ranks[positions], ranks[step:][positions])
 
 
-def _offer_pairs(block: Arrays, depth: int, step: int, buckets: int) -> Iterator[Parcel]:
-    _, first, second, places = _pairs(block, depth, step)
-    bucket = parcels.spread(buckets, first, second)
-    return parcels.ask("pairs", bucket, buckets, first=first, second=second, repeated=np.bincount(places) > 1)
+def _offer_pairs(block: pa.Table, passes: list[tuple[int, int]], buckets: int, with_docs: bool) -> Iterator[pa.Table]:
+    positions, first, second, places = _pairs(block, passes)
+    if with_docs:
+        note = {"doc": _smallest(places, np.repeat(*flat(block, "doc", "lengths"))[positions])}
+    else:
+        note = {"repeated": np.bincount(places) > 1}
+    bucket = arrays.bucket_of(arrays.pair_hash(first, second), buckets)
+    yield by_bucket(block["block"][0].as_py(), bucket, first=first, second=second, **note)
 
 
-def _rank_pairs(bucket: int, inbox: Inbox, buckets: int) -> Iterator[Parcel]:
+def _rank_pairs(pairs: pa.Table, buckets: int) -> Iterator[pa.Table]:
     """Number the pairs that occur more than once. The buckets' numbers interleave, so they need no offsets."""
-    first, second, repeated = (parcels.joined(inbox["pairs"], name) for name in ("first", "second", "repeated"))
-    places = parcels.distinct_pairs(first, second)[2]
+    first, second, repeated = flat(pairs, "first", "second", "repeated")
+    places = arrays.distinct_pairs(first, second)[2]
     tied = np.bincount(places, 1 + repeated) > 1
-    ranks = np.where(tied, tied.cumsum() * buckets + bucket, UNIQUE).astype(np.uint64)
-    return parcels.answer("ranks", inbox["pairs"], rank=ranks[places])
+    ranks = np.where(tied, tied.cumsum() * buckets + pairs["bucket"][0].as_py(), UNIQUE)
+    yield shaped_like(pairs, "first", rank=ranks[places])
 
 
-def _rerank(node: int, inbox: Inbox, depth: int, step: int, buckets: int) -> Iterator[Parcel]:
-    block = parcels.only(inbox["block"])
-    positions, first, second, places = _pairs(block, depth, step)
-    if len(positions):
-        ranks = parcels.answers(inbox["ranks"], parcels.spread(buckets, first, second))["rank"][places]
-        tied = np.zeros(block["lengths"].sum(), bool)
-        tied[positions] = ranks != UNIQUE
-        state = {name: block[name] for name in (*_PLACE, "lengths")} | {"tied": tied, "ranks": ranks[ranks != UNIQUE]}
-        yield Parcel(node, "block", state, [len(state["ranks"])])
+def _earliest(pairs: pa.Table) -> Iterator[pa.Table]:
+    """At the threshold, all that is needed of a rank is the smallest id that has it."""
+    first, second, docs = flat(pairs, "first", "second", "doc")
+    places = arrays.distinct_pairs(first, second)[2]
+    yield shaped_like(pairs, "first", rank=_smallest(places, docs)[places])
 
 
 def _smallest(places: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -244,45 +306,10 @@ def _smallest(places: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def _offer_owners(block: Arrays, depth: int, step: int, buckets: int) -> Iterator[Parcel]:
-    positions, first, second, places = _pairs(block, depth, step)
-    docs = _smallest(places, block["doc"].repeat(block["lengths"])[positions])
-    return parcels.ask("pairs", parcels.spread(buckets, first, second), buckets, first=first, second=second, doc=docs)
-
-
-def _earliest(_: int, inbox: Inbox) -> Iterator[Parcel]:
-    first, second, docs = (parcels.joined(inbox["pairs"], name) for name in ("first", "second", "doc"))
-    places = parcels.distinct_pairs(first, second)[2]
-    return parcels.answer("earliest", inbox["pairs"], doc=_smallest(places, docs)[places])
-
-
-def _later_spans(_: int, inbox: Inbox, depth: int, step: int, buckets: int) -> pa.Table:
+def _later_spans(block: pa.Table, passes: list[tuple[int, int]]) -> Iterator[pa.Table]:
     """One span per run of consecutive positions whose passage an earlier document has."""
-    block = parcels.only(inbox["block"])
-    positions, first, second, places = _pairs(block, depth, step)
-    if not len(positions):
-        return _SPANS.empty_table()
-    earliest = parcels.answers(inbox["earliest"], parcels.spread(buckets, first, second))["doc"][places]
-    later = positions[earliest < block["doc"].repeat(block["lengths"])[positions]]
+    (positions, _, _, places), (earliest,) = _pairs(block, passes), flat(block, f"rank_{len(passes) - 1}")
+    later = positions[earliest[places] < np.repeat(*flat(block, "doc", "lengths"))[positions]]
     firsts, lasts = later[np.diff(later, prepend=-2) > 1], later[np.diff(later, append=LAST_ID) > 1]
-    ends = block["lengths"].cumsum()
-    owners = ends.searchsorted(firsts, side="right")
-    shift = (block["start"] - ends + block["lengths"])[owners]
-    columns = [block["doc"][owners], block["variant"][owners], firsts + shift, lasts + shift + depth + step]
-    return pa.table(columns, schema=_SPANS)
-
-
-def _joined(spans: list[dict]) -> list[dict]:
-    """Join sorted spans that overlap or touch."""
-    joined = []
-    for span in spans:
-        if joined and span["start"] <= joined[-1]["end"]:
-            joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-        else:
-            joined.append(span)
-    return joined
-
-
-def _without(content: bytes, spans: list[dict]) -> bytes:
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(content)]
-    return b"".join(content[start:end] for start, end in zip(starts, ends))
+    place = _located(block, firsts)
+    yield pa.table(place | {"start": place["offset"], "end": place["offset"] + lasts - firsts + sum(passes[-1])})

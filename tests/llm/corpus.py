@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,11 @@ def assert_columns_carried(rows: list[dict]) -> None:
     assert {row[name] for row in rows for name in CLASHING} == {"mine"}
 
 
+def stored_texts(folder: str) -> list[tuple[int, str | None]]:
+    table = pq.read_table(f"{folder}/documents.parquet")
+    return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
 def id_order(doc_id: int | None) -> int:
     return LAST_ID if doc_id is None else doc_id
 

@@ -1,11 +1,13 @@
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
-from loanlake.llm import parcels, substring_dedup
+from loanlake.llm import arrays, queries, substring_dedup
 from loanlake.llm.substring_dedup import drop_repeated_passages
 from tests.compare import records
+from tests.frames import tuples
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_columns_carried,
@@ -13,6 +15,7 @@ from tests.llm.corpus import (
     documents,
     id_order,
     prose,
+    stored_texts,
     with_clashing_columns,
 )
 
@@ -43,9 +46,9 @@ def patchwork(rng):
     return list(zip(rng.sample(range(1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("length", "fan_out"), [(50, parcels.FAN_OUT), (13, parcels.FAN_OUT), (20, 2)])
-def test_matches_brute_force_across_many_blocks(spark, monkeypatch, length, fan_out):
-    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+@pytest.mark.parametrize(("length", "per_bucket"), [(50, 1_000_000), (13, 1_000_000), (20, 3000)])
+def test_matches_brute_force_across_many_blocks(spark, monkeypatch, length, per_bucket):
+    monkeypatch.setattr(substring_dedup, "RECORDS_PER_BUCKET", per_bucket)
     monkeypatch.setattr(substring_dedup, "SEED_BLOCK_BYTES", 4000)
     monkeypatch.setattr(substring_dedup, "SORT_BLOCK_BYTES", 3000)
     rows = patchwork(random.Random(length)) + ODD_ROWS
@@ -72,8 +75,16 @@ def test_empty_table_and_session_left_as_it_was(spark):
 
 
 def test_pairs_with_colliding_hashes_stay_apart(monkeypatch):
-    monkeypatch.setattr(parcels, "_hash", lambda first, second: first % np.uint64(2))
+    monkeypatch.setattr(arrays, "pair_hash", lambda first, second: first % np.uint64(2))
     first, second = np.random.default_rng(0).integers(2**40, 2**40 + 5, (2, 200), np.uint64)
-    distinct_first, distinct_second, places = parcels.distinct_pairs(first, second)
+    distinct_first, distinct_second, places = arrays.distinct_pairs(first, second)
     assert len(distinct_first) == len(set(zip(first, second)))
     assert (distinct_first[places] == first).all() and (distinct_second[places] == second).all()
+
+
+def test_query_matches_brute_force(spark, corpus_dir):
+    expected = []
+    for (doc_id, text), (spans, kept) in brute_force(stored_texts(corpus_dir), 50).items():
+        size = len(content(text))
+        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
+    assert tuples(queries.repeated_passages(spark, corpus_dir)) == sorted(expected, key=repr)
