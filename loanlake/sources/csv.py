@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import quote
@@ -40,14 +40,15 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, infe
 
 
 def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
-    names = [f"field_{position}" for position in range(len(header))]
-    fields = F.from_csv("record", ", ".join(f"{name} string" for name in [*names, "surplus"]), CSV_OPTIONS)
-    # A generator parses each record once, however many later filters use its fields.
-    rows = records.select("number", "record", F.inline(F.array(fields)))
-    agrees = (F.array(*map(F.lower, names)) == F.transform(F.lit(header), F.lower)) & F.col("surplus").isNull()
+    def parsed(record: Column, fields: int) -> Column:
+        return F.from_csv(record, ", ".join(f"field_{position} string" for position in range(fields)), CSV_OPTIONS)
+
+    expected = F.struct(*(F.lower(F.lit(name)) for name in [*header, None]))
+    agrees = parsed(F.lower("record"), len(header) + 1) == expected
     refusal = F.raise_error(F.concat(F.lit(f"CSV header does not conform to {','.join(header)}: "), "record"))
-    is_data = F.when(F.col("number") > 0, True).when(agrees, False).otherwise(refusal)
-    return rows.where(is_data).select(names).toDF(*header)
+    data = records.where(F.when(F.col("number") > 0, True).when(agrees, False).otherwise(refusal))
+    # A generator parses each record once, however many later filters use its fields.
+    return data.select(F.inline(F.array(parsed(F.col("record"), len(header))))).toDF(*header)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -107,3 +107,10 @@ def test_types_are_found_also_if_no_row_lands(mart, tmp_path):
     path = write(tmp_path / "clicks.csv", [("customer_id", "snapshot_date", "fe_1"), ("C1", month(9), 2)])
     land_csv(mart, CsvSource(CLICKSTREAM, path), Calendar.of([month(0), month(1)]))
     assert mart.bronze(CLICKSTREAM).columns()["fe_1"] == "double"
+
+
+def test_a_wide_file_with_line_breaks_lands(mart, tmp_path):
+    header = ["customer_id", "snapshot_date", *(f"fe_{n}" for n in range(60))]
+    path = write(tmp_path / "clicks.csv", [header, ["two\nlines", month(0), *range(60)]])
+    land_csv(mart, CsvSource(CLICKSTREAM, path), JANUARY)
+    assert tuples(mart.bronze(CLICKSTREAM).read()) == [("two\nlines", month(0), *range(60))]
