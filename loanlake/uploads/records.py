@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.functions.cleaning import ascii_upper
 from loanlake.functions.parsing import spelled
 from loanlake.operators.dedup import keep_latest
 
 FILE_COLUMNS = ("file_id", "feed", "file_name", "received_at")
+# The header also comes in upper case, once per file, for finding columns however they are spelled.
+_HEADERS = ("header", "upper_header")
 LINES_PER_CHUNK = 1_000
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote. The possessive quantifiers keep the
@@ -50,10 +53,11 @@ def split_lines(uploads: DataFrame) -> DataFrame:
         .withColumns(
             {"header": split_fields(F.col("header_line")), "header_no": F.expr("array_position(lines, header_line)")}
         )
+        .withColumn("upper_header", F.transform("header", ascii_upper))
     )
     # Files go on in chunks, so that all cores share the parsing of a very large one.
     sliced = f"transform(sequence(1, size(lines), {LINES_PER_CHUNK}), start -> slice(lines, start, {LINES_PER_CHUNK}))"
-    per_file = [*FILE_COLUMNS, "header", "header_no"]
+    per_file = [*FILE_COLUMNS, *_HEADERS, "header_no"]
     lines = (
         files.selectExpr(*per_file, f"posexplode_outer({sliced}) AS (chunk_no, chunk)")
         .repartition("file_id", "chunk_no")
@@ -72,7 +76,7 @@ def split_lines(uploads: DataFrame) -> DataFrame:
                      WHEN line_no = header_no THEN 'header'
                      WHEN width = array_size(header) THEN 'good'
                      ELSE 'bad' END"""
-    return numbered.selectExpr(*FILE_COLUMNS, "line_no", "line", "header", "fields", f"{status} AS status")
+    return numbered.selectExpr(*FILE_COLUMNS, "line_no", "line", *_HEADERS, "fields", f"{status} AS status")
 
 
 def current_lines(uploads: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def current_lines(uploads: DataFrame) -> DataFrame:
 
 def good_records(lines: DataFrame) -> DataFrame:
     """The lines that fit their header, as lists of text fields."""
-    return lines.where("status = 'good'").select("file_id", "feed", "line_no", "header", "fields")
+    return lines.where("status = 'good'").select("file_id", "feed", "line_no", *_HEADERS, "fields")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.cleaning import ascii_upper
 from loanlake.functions.parsing import to_date, to_float, to_int
 from loanlake.functions.quoting import literal, quote
 from loanlake.sources.catalog import CLICKSTREAM, FEATURE_PREFIX
@@ -34,8 +33,7 @@ def select_fields(records: DataFrame, names: Sequence[str], carry: Sequence[str]
         header, wanted = ("header", name) if name.startswith(FEATURE_PREFIX) else ("upper_header", name.upper())
         return f"get(fields, int(array_position({header}, {literal(wanted)})) - 1) AS {quote(name)}"
 
-    folded = records.withColumn("upper_header", F.transform("header", ascii_upper))
-    return folded.selectExpr(*carry, *map(field, names))
+    return records.selectExpr(*carry, *map(field, names))
 
 
 def conform_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
