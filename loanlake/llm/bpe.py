@@ -4,7 +4,8 @@ A task lays the distinct words of its rows side by side as linked lists of symbo
 all its positions. It then takes the ranks that occur in ascending order, merges all positions of a rank at once, and
 files the pairs that this creates under their own ranks. The work grows with the merges made, not with the vocabulary.
 
-The vocabulary is a byte-level ``tokenizer.json``. The tokenizers library only normalises and splits the text.
+The vocabulary is a byte-level ``tokenizer.json``. The tokenizers library only normalises and splits the text, and
+plain Latin-1 words are spared even that call.
 """
 
 from __future__ import annotations
@@ -14,21 +15,26 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from loanlake.llm.documents import sliced, slices, utf8, with_columns
+from loanlake.llm.documents import ended_words, sliced, slices, utf8, with_columns
 
 ID = np.dtype("<u4")
 # The text whose words share one vocabulary pass, and the symbols in one index.
-STRETCH_BYTES = 2**25
+STRETCH_BYTES = 2**24
 INDEX_SYMBOLS = 2**21
+# A task remembers the ids of the first short chunks that it meets, among which are all the common ones.
+CACHED_CHUNKS = 2**18
+CACHED_CHUNK_BYTES = 32
+CHUNKS_AT_ONCE = 2**18
 NONE = -1
 # Byte-level words use only characters below this one. Those from here on stand for special tokens.
 FIRST_SPECIAL = 0x200
@@ -55,12 +61,9 @@ def encode(docs: DataFrame, tokenizer: str, round_trip: bool = False) -> DataFra
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         codec = Codec(vocabulary.value)
         for stretch in (rows for batch in batches for rows in sliced(batch, "text", STRETCH_BYTES)):
-            parts, chunks = list(sliced(stretch, "text")), set()
-            for rows in parts:
-                chunks.update(*map(codec.chunks, utf8(rows["text"])))
-            ids_of = codec.encode_chunks(chunks).__getitem__
-            for rows in parts:
-                ids = [b"".join(map(ids_of, codec.chunks(content))) for content in utf8(rows["text"])]
+            encoded = iter(codec.encode(stretch["text"]))
+            for rows in sliced(stretch, "text"):
+                ids = list(islice(encoded, len(rows)))
                 columns = [ids, [len(packed) // ID.itemsize for packed in ids]]
                 yield rows, [*columns, codec.decode(ids)] if round_trip else columns
 
@@ -109,6 +112,7 @@ def load_vocabulary(path: str) -> dict:
     return {
         "splitter": json.dumps({**config, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}),
         "specials": list(specials),
+        "word_pattern": _word_pattern(config),
         "inner": alphabet(""),
         "final": alphabet(model.get("end_of_word_suffix") or ""),
         "merges": merges,
@@ -117,6 +121,19 @@ def load_vocabulary(path: str) -> dict:
     }
 
 
+def _word_pattern(config: dict) -> str | None:
+    """The pattern of the words, if lower-casing and matching it is all that is done to Latin-1 without white space."""
+    no_effect = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+    changes = [step for step in (config["normalizer"] or {}).get("normalizers", []) if step not in no_effect]
+    match changes, config["pre_tokenizer"].get("pretokenizers"):
+        case [{"type": "Lowercase"}], [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    return None
+
+
 def _byte_of_character() -> dict[int, int]:
     """Byte-level tokens spell a printable byte as itself, and the others as the characters from 256 on."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -140,11 +157,38 @@ class Codec:
         self._tokens = pa.array(vocabulary["tokens"], pa.large_binary())
         self._is_token = np.append(self._tokens.is_valid().to_numpy(zero_copy_only=False), False)
         self._separator = pa.scalar(vocabulary["separator"], pa.large_binary())
+        pattern, firsts = vocabulary["word_pattern"], {token[0] for token in self._specials}
+        plain = [char for char in map(chr, range(33, 256)) if char.isprintable() and char not in firsts]
+        self._is_plain = re.compile(f"[{re.escape(''.join(plain))}]+" if pattern else "(?!)").fullmatch
+        self._find_words = regex.compile(pattern or "").findall
+        self._character_of_byte = {byte: code for code, byte in _byte_of_character().items()}
+        self._cache: dict[bytes, bytes] = {}
         self._drops_space = self._words(b"a b\t\n\v\f\rc ") == self._words(b"a") + self._words(b"b") + self._words(b"c")
 
-    def chunks(self, content: bytes) -> list[bytes]:
-        """Parts of a text that can be encoded on their own, and so only once however often they occur."""
-        return content.split() if self._drops_space else [content]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids. Texts are cut into *chunks* that can be encoded alone, and so only once each."""
+        (chunks, by_text), cache = self._numbered_chunks(texts), self._cache
+        fresh = self.encode_chunks(chunk for chunk in chunks if chunk not in cache)
+        ids = pa.array([fresh[chunk] if chunk in fresh else cache[chunk] for chunk in chunks], pa.large_binary())
+        short = (entry for entry in fresh.items() if len(entry[0]) <= CACHED_CHUNK_BYTES)
+        cache.update(islice(short, CACHED_CHUNKS - len(cache)))
+
+        encoded, nothing = [], pa.scalar(b"", ids.type)
+        for part in slices(np.diff(by_text.offsets), CHUNKS_AT_ONCE):
+            offsets = by_text[part].offsets.to_numpy()
+            pieces = pa.ListArray.from_arrays(offsets - offsets[0], ids.take(by_text[part].flatten()))
+            encoded += pc.binary_join(pieces, nothing).to_pylist()
+        return encoded
+
+    def _numbered_chunks(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """The distinct chunks, and each text as a list of places among them."""
+        if self._drops_space:
+            split = ended_words(texts)
+        else:
+            split = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts.fill_null(""))
+        numbered = split.flatten().dictionary_encode()
+        chunks = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return chunks, pa.ListArray.from_arrays(split.offsets, numbered.indices)
 
     def encode_chunks(self, chunks: Iterable[bytes]) -> dict[bytes, bytes]:
         chunks, encoded = list(chunks), {}
@@ -163,8 +207,13 @@ class Codec:
         return [content.decode(errors="replace") for content in texts.to_pylist()]
 
     def _words(self, chunk: bytes) -> tuple[str, ...]:
-        words = []
-        for part in self._around_specials(chunk.decode(errors="replace")):
+        content, words = chunk.decode(errors="replace"), []
+        if self._is_plain(content):
+            words = self._find_words(content.lower())
+            if not chunk.isascii():
+                words = [word.encode().decode("latin-1").translate(self._character_of_byte) for word in words]
+            return tuple(words)
+        for part in self._around_specials(content):
             if part in self._specials:
                 words.append(self._specials[part])
             elif part:

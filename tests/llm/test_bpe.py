@@ -1,16 +1,19 @@
 import json
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loanlake.llm import bpe
+from loanlake.llm import bpe, queries
 from tests.compare import records
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, with_clashing_columns
+from tests.frames import frame, tuples
+from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, stored_texts, with_clashing_columns
 
 AWKWARD = [
     "a" * 1001,
@@ -42,11 +45,10 @@ def test_matches_the_library(spark, path):
 def test_any_text_is_encoded_as_by_the_library(path):
     codec, library = bpe.Codec(bpe.load_vocabulary(path)), Tokenizer.from_file(path)
 
-    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-    @given(st.text() | st.text("aeinst '\ń "))
+    @settings(max_examples=600, deadline=None, database=None, derandomize=True)
+    @given(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aeinst '\ń "))
     def check(text):
-        chunks = codec.chunks(text.encode())
-        packed = b"".join(map(codec.encode_chunks(set(chunks)).get, chunks))
+        (packed,) = codec.encode(pa.array([text]))
         assert np.frombuffer(packed, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
     check()
@@ -65,3 +67,29 @@ def test_a_tokenizer_that_needs_more_is_refused(tmp_path):
     (tmp_path / "reversed.json").write_text(json.dumps(config))
     with pytest.raises(ValueError, match="later one"):
         bpe.load_vocabulary(str(tmp_path / "reversed.json"))
+
+
+def test_a_full_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHUNKS", 20)
+    monkeypatch.setattr(bpe, "CHUNKS_AT_ONCE", 70)
+    path, rng = bpe.tokenizer_file(queries.TOKENIZER), random.Random(1)
+    codec, library = bpe.Codec(bpe.load_vocabulary(path)), Tokenizer.from_file(path)
+    for _ in range(3):
+        texts = [prose(rng, 50) + rng.choice(["", " ", " \n\t "]) for _ in range(5)]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(pa.array(texts))] == expected
+
+
+def test_decoding_null_ids_and_no_rows(spark, path):
+    rows = frame(spark, "token_ids binary, decoded int", [(None, 1), (b"", 2)])
+    assert tuples(bpe.decode(rows, path)) == [(None, ""), (b"", "")]
+    assert bpe.decode(rows.limit(0), path).count() == 0
+
+
+def test_query_has_the_digests_of_the_library(spark, corpus_dir):
+    library, expected = Tokenizer.from_file(bpe.tokenizer_file(queries.TOKENIZER)), []
+    for doc_id, text in stored_texts(corpus_dir):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        parts = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc_id, len(ids), *(sha256(part).hexdigest() for part in parts)))
+    assert tuples(queries.token_digests(spark, corpus_dir)) == sorted(expected, key=repr)
