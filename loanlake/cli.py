@@ -212,9 +212,7 @@ def _erase(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Fold what streams have amended into the tables' own files, where other clients can see it."""
-    mart = Datamart(_session(), options.output)
-    for table in (table for layer in ("silver", "gold", "corrections") for table in mart.tables(layer)):
-        table.compact()
+    Datamart(_session(), options.output).compact()
 
 
 def _train(options: argparse.Namespace) -> None:

@@ -42,6 +42,11 @@ class Datamart:
         below = (name for name in names if not name.startswith(("_", ".", "part-")))
         return [table for name in below for table in self.tables(f"{folder}/{name}")]
 
+    def compact(self) -> None:
+        """Fold what streams have amended into the tables' own files."""
+        for table in (table for layer in ("silver", "gold", "corrections") for table in self.tables(layer)):
+            table.compact()
+
     def note(self, name: str) -> Note:
         return Note(FileSystem(self.spark, self.root), self.path(name))
 

@@ -55,6 +55,8 @@ def erase_expired(mart: Datamart, run_date: str | date, retention_months: int =
             erasures(mart).upsert(entries, lambda rows: keep_latest(rows, ["person"], ["erased_through"]))
     log.info("%d borrowers have expired by %s", people, day)
 
+    # A row that an amendment has replaced is no longer read, but is still in its file.
+    mart.compact()
     run_together(mart.spark, partial(_remove_rows, mart), mart.tables("corrections"))
     run_together(mart.spark, partial(_erase_source, mart), SOURCES)
     gate = ReleaseGate(mart)

@@ -57,6 +57,7 @@ class PartitionedTable:
         self._files = FileSystem(spark, path)
         self._columns_file = f"{path}/_columns.json"
         self._pending_file = f"{path}/_pending.json"
+        self._amended_rows = f"{path}/_amended"
         self._amendments = Note(self._files, f"{path}/_amendments")
 
     def columns(self) -> dict[str, str]:
@@ -160,9 +161,11 @@ class PartitionedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the amendments into the files of their partitions."""
+        """Fold the amendments into the files of their partitions, and leave none of their rows behind."""
         if amended := set().union(*self._amendments.read().get("turns", [])):
             self.update(sorted(amended), lambda rows: rows)
+        if any("=" in name for name in self._files.children(self._amended_rows)):
+            self.spark.range(0).write.mode("overwrite").parquet(self._amended_rows)
 
     def declare(self, types: Mapping[str, str]) -> None:
         """Change how some text columns of a CSV table are read."""
@@ -180,13 +183,13 @@ class PartitionedTable:
         if not turns:
             return rows
         reader = self.spark.read.schema(rows.withColumns({REMOVED: F.lit(False), "_turn": F.lit(0)}).schema)
-        changes = reader.option("basePath", f"{self.path}/_amended").parquet(*map(self._amendment_folder, turns))
+        changes = reader.option("basePath", self._amended_rows).parquet(*map(self._amendment_folder, turns))
         changes = changes.where(" OR ".join(f"(_turn = {turn} AND {is_listed})" for turn, is_listed in turns.items()))
         latest = keep_latest(changes, note["key"], ["_turn"]).where(~F.col(REMOVED))
         return matching(rows, changes, note["key"], "left_anti").union(pick(latest, rows.columns))
 
     def _amendment_folder(self, turn: int) -> str:
-        return f"{self.path}/_amended/_turn={turn}"
+        return f"{self._amended_rows}/_turn={turn}"
 
     def _forget_amendments(self, partitions: Iterable[object]) -> None:
         note, replaced = self._amendments.read(), {str(value) for value in partitions}

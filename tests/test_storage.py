@@ -185,6 +185,7 @@ def test_amendments_are_read_at_once_and_go_with_a_compaction_or_an_overwrite(sp
     amend((month(0), "b", 3, False))
     expected = [(month(0), "a", 7), (month(0), "b", 3), (month(0), None, 2), (month(1), "a", 9), (month(5), "z", 5)]
     assert tuples(table.read()) == expected and "_amended" not in str(table.read().inputFiles())
+    assert spark.read.parquet(*map(str, data_files(f"{table.path}/_amended"))).isEmpty()
     amend((month(5), "z", 0, True))
     assert tuples(table.read()) == expected[:-1]
 
