@@ -119,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--date", type=_date, required=True, help="the first day of the month")
 
     correct = command("correct", _correct, store)
+    correct.add_argument("source", nargs="?", choices=[LOANS.name, FINANCIALS.name], help="what is corrected")
+    correct.add_argument("corrections", nargs="?", help="its Parquet file or folder; the options take both kinds")
     for source in (LOANS, FINANCIALS):
         correct.add_argument(f"--{source.name}", metavar="PARQUET", help=f"file or folder of {source.name} corrections")
 
@@ -195,7 +197,10 @@ def _monthly(options: argparse.Namespace) -> None:
 
 def _correct(options: argparse.Namespace) -> None:
     """Merge corrections into any stored month, and refresh the features, labels, label history and verdicts."""
-    mart, paths = Datamart(_session(), options.output), (options.loans, options.financials)
+    if options.source and (not options.corrections or vars(options)[options.source]):
+        raise SystemExit(f"give one file or folder of {options.source} corrections")
+    given = vars(options) | {options.source: options.corrections}
+    mart, paths = Datamart(_session(), options.output), (given[LOANS.name], given[FINANCIALS.name])
     apply_corrections(mart, *(mart.spark.read.parquet(path) if path else None for path in paths))
 
 
