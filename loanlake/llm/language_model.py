@@ -5,25 +5,29 @@ customer to a shared parent, the unigram restaurant, whose own tables draw from
 resample the seating, and a token's probability is the mean of its predictive probabilities under the kept samples.
 
 Nothing is pruned. Word pairs are hashed to buckets, so a common context or word is spread over all of them. In a
-sweep the pairs report their tables to the words, the words reseat the parent and answer with the totals, and all
-pairs are reseated at once against these, as in other distributed Gibbs samplers (Newman et al., 2009).
+sweep the pairs report their tables to the words. The words reseat the parent, and draw its chance of each word and the
+appetite of each context. Given these the pairs are independent, so reseating them all at once is an exact Gibbs step.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from loanlake.llm import parcels, seating
-from loanlake.llm.documents import attach, document_key, text
-from loanlake.llm.parcels import Arrays, Inbox, Parcel
+from loanlake.llm import arrays, seating
+from loanlake.llm.arrays import by_bucket, flat, map_groups, map_rows, one_row, shaped_like
+from loanlake.llm.documents import attach_salted, document_key, ended_words, text
+from loanlake.operators.columns import union_all
 from loanlake.workspace import Scratch, materialize, scratch_tables
 
 DISCOUNT = 0.85
@@ -32,43 +36,41 @@ BURN_IN = 3
 SAMPLES = 3
 # What the baseline adds to every count.
 PSEUDO_COUNT = 0.1
-BLOCK_BYTES = 2**22
-# A block's distinct words per byte, roughly. It sizes buckets, and nothing is lost if it is wrong.
-WORDS_PER_BYTE = 1 / 25
-# Ends each text, and is the context of its first word. No word is empty.
-END = b""
-
-_SCORES = pa.schema(
-    dict.fromkeys(("doc", "variant", "n_tokens", "n_known"), pa.int64())
-    | dict.fromkeys(("base_score", "score"), pa.float64())
-)
+BLOCK_BYTES = 2**23
+TOKENS_PER_PAIR_BUCKET = 1_500_000
+TOKENS_PER_WORD_BUCKET = 4_000_000
+# Scoring shuffles all that has been stored, so it takes the blocks in turns, each of which frees its shuffle files.
+SCORING_TURNS = 2
+
+# Token numbers and counts are small but seldom come in runs, which takes an entropy coder to compress.
+_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_TOKEN = "<i4"
+_TEXTS = ["block", "doc", "variant", "train", "lengths", "tokens", "slots"]
+_TEXTS_DDL = """doc array<long>, variant array<long>, train array<boolean>, lengths array<long>, tokens binary,
+    slots array<int>"""
+_DIGESTS_DDL = "high array<long>, low array<long>, count array<int>"
+_SEATS_DDL = "tables array<long>, kept array<long>, id array<long>, after array<long>, of array<long>"
 
 
 @dataclass(frozen=True)
 class _Model:
-    """The few numbers that all tasks share. ``samples`` has the parent's customers and tables in each kept sweep."""
+    """What all tasks share. ``samples`` has the parent's customers and tables in each kept sweep."""
 
+    seating: Broadcast
     discount: float
     seed: int
+    burn_in: int
+    learns_strength: bool
+    blocks: int
     word_buckets: int
     pair_buckets: int
     tokens: int
     vocabulary: int
-    parent_customers: float
     parent_tables: float
-    strength: float = 1.0
+    strength: float
+    parent_mass: float = 0.0
     samples: tuple[tuple[float, float], ...] = ()
 
-    def word_bucket(self, ids: np.ndarray) -> np.ndarray:
-        return ids % np.uint64(self.word_buckets)
-
-    def word_place(self, ids: np.ndarray) -> np.ndarray:
-        return (ids // np.uint64(self.word_buckets)).astype(np.int64)
-
-    def new_dish_weight(self, parent_tables: float | np.ndarray) -> float | np.ndarray:
-        """The parent's weight for a new table with one given word. All unknown words count as one more word."""
-        return (PARENT_STRENGTH + self.discount * parent_tables) / (self.vocabulary + 1)
-
 
 def score_documents(
     docs: DataFrame,
@@ -77,261 +79,271 @@ def score_documents(
     burn_in: int = BURN_IN,
     samples: int = SAMPLES,
     seed: int = 0,
+    strength: float | None = None,
 ) -> DataFrame:
     """Add each text's log10 probability as ``score``, and its ``perplexity``, learning from the rows where ``train``.
 
     Tokens are the words with A-Z lower-cased, told apart by a 128-bit hash, and one end mark. Also added are
     ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` and ``base_score``, the log10 probability
-    under additively smoothed unigrams. The contexts' strength is sampled during the ``burn_in`` sweeps. The result
-    depends on the rows and ``seed``, not on their partitioning.
+    under additively smoothed unigrams. Unless it is given, the contexts' ``strength`` is sampled during the ``burn_in``
+    sweeps. The result depends on the rows and ``seed``, not on their partitioning.
 
     A null text is just the end mark. A row where ``train`` is null is not learnt from, and a repeated row is learnt
     from each time. Without training rows every token has probability 1. Other columns are carried along unless they
     have the name of an added one.
     """
-    if not 0 < discount < 1 or burn_in < 0 or samples < 1:
-        raise ValueError("discount must lie between 0 and 1, and at least one sample be kept")
+    if not 0 < discount < 1 or burn_in < 0 or samples < 1 or (strength is not None and strength <= 0):
+        raise ValueError("discount must lie between 0 and 1, strength be positive, and at least one sample be kept")
     is_training = F.lit(True) if train is None else F.coalesce(train, F.lit(False))
     texts = docs.select(document_key().alias("key"), is_training.alias("train"), text().alias("text"))
-    spark = docs.sparkSession
-    with parcels.short_lived_shuffles(spark), scratch_tables(spark, "language-model") as scratch:
-        blocks, words, model = _number_words(texts.select("key.*", "train", "text"), discount, seed, scratch)
-        counts = parcels.each(blocks, partial(_offer_pairs, model=model))
-        pairs = parcels.exchange(counts, model.pair_buckets, partial(_count_pairs, discount=discount), scratch)
-
-        dishes = pairs
+    session = arrays.job_session(docs.sparkSession)
+    for setting in _COMPRESSION.items():
+        session.conf.set(*setting)
+    texts = arrays.in_session(texts.select("key.*", "train", "text"), session)
+    with scratch_tables(docs.sparkSession, "language-model") as scratch:
+        blocks, words, layout = _number_words(texts, scratch)
+        tokens, vocabulary = map(int, _totals(words, 2))
+        sampler = docs.sparkSession.sparkContext.broadcast(seating.Seating(discount))
+        settings = sampler, discount, seed, burn_in, strength is None
+        model = _Model(*settings, *layout, tokens, vocabulary, parent_tables=vocabulary, strength=strength or 1.0)
+
+        pairs = _count_pairs(blocks, model, scratch)
+        dishes = pairs.where("block IS NULL").selectExpr("bucket AS block", "words", "context", "word", "count")
+        seats = scratch.store(map_rows(dishes, partial(_first_seats, model=model), _SEATS_DDL))
+        kept = []
         for sweep in range(burn_in + samples):
-            used = [words, dishes] if sweep else [words]
-            words, dishes, model = _sweep(words, dishes, model, sweep, sweep >= burn_in, scratch)
-            scratch.release(*used)
-
-        word_answers = parcels.exchange(
-            parcels.each(blocks, partial(_ask_words, model=model)),
-            model.word_buckets,
-            partial(_look_up_words, model=model),
-            scratch,
-            parcels.about(words, "words"),
-            reply="word answers",
-        )
-        pair_answers = parcels.exchange(
-            parcels.each(blocks, partial(_ask_pairs, model=model)),
-            model.pair_buckets,
-            partial(_look_up_pairs, model=model),
-            scratch,
-            parcels.about(pairs, "singles"),
-            dishes,
-            reply="pair answers",
-        )
-        scratch.release(words, pairs, dishes)
-
-        scores = parcels.meet_into([blocks, word_answers, pair_answers], partial(_score, model=model), _SCORES)
-        scores = scores.dropDuplicates(["doc", "variant"]).select(
-            F.struct("doc", "variant").alias("key"),
-            "n_tokens",
-            "n_known",
-            F.lit(model.tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            "score",
-            F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-        )
-        return attach(docs, materialize(scores, "language-scores"))
-
-
-def _number_words(
-    texts: DataFrame, discount: float, seed: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, _Model]:
-    """Blocks of word ids, and per bucket its words' training counts. An id is a place in a bucket."""
-    raw = scratch.store(parcels.text_blocks(texts, "text", BLOCK_BYTES))
-    buckets = parcels.buckets_for(parcels.totals(raw)[0] * WORDS_PER_BYTE)
-
-    def offer(block: Arrays) -> Iterator[Parcel]:
-        tokens, lengths, (high, low) = _tokenize(block)
-        counts = np.bincount(tokens[block["train"].repeat(lengths)], minlength=len(high))
-        return parcels.ask("digests", parcels.spread(buckets, high), buckets, high=high, low=low, count=counts)
-
-    def number(bucket: int, inbox: Inbox) -> Iterator[Parcel]:
-        high, low, counts = (parcels.joined(inbox["digests"], name) for name in ("high", "low", "count"))
-        places = parcels.distinct_pairs(high, low)[2]
-        counts = np.bincount(places, counts).astype(np.int64)
+            parent, model = _reseat_parent(words, seats, model, sweep, scratch)
+            if sweep + 1 < burn_in + samples:
+                previous, seats = seats, scratch.store(_reseat_contexts(dishes, seats, parent, model, sweep))
+                scratch.release(previous)
+            if sweep < burn_in:
+                scratch.release(parent)
+            else:
+                kept.append(parent)
+
+        weights = scratch.store(_pair_weights(pairs, seats, model))
+        scratch.release(pairs, seats)
+        totals = scratch.store(_word_totals(words, kept, model))
+        scratch.release(words, *kept)
+        scores = materialize(_scores([blocks.drop("train"), weights, totals], model, scratch), "language-scores")
+    return attach_salted(docs, arrays.in_session(scores, docs.sparkSession))
+
+
+def _totals(rows: DataFrame, count: int) -> list[float]:
+    return list(rows.agg(*(F.expr(f"coalesce(sum(totals[{place}]), 0D)") for place in range(count))).first())
+
+
+def _number_words(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The blocks with the ``id`` of each of their words, the words' training counts, and how many blocks and buckets.
+
+    An id tells a word's bucket and its place there. The second table also keeps the ids that each block was given.
+    """
+    stored = arrays.map_blocks(texts, "text", BLOCK_BYTES, _tokenize, f"{_TEXTS_DDL}, {_DIGESTS_DDL}, size long")
+    stored = scratch.store(stored)
+    read, block_count, size = arrays.numbered(stored, "size")
+    counts = [max(arrays.MIN_TASKS, math.ceil(size / n)) for n in (TOKENS_PER_WORD_BUCKET, TOKENS_PER_PAIR_BUCKET)]
+    buckets = counts[0]
+
+    def offer(block: pa.Table) -> Iterator[pa.Table]:
+        high, low, count = flat(block, "high", "low", "count")
+        bucket = arrays.bucket_of(high.view(np.uint64), buckets)
+        yield by_bucket(block["block"][0].as_py(), bucket, high=high, low=low, count=count)
+
+    def number(offers: pa.Table) -> Iterator[pa.Table]:
+        bucket, places = offers["bucket"][0].as_py(), arrays.distinct_pairs(*flat(offers, "high", "low"))[2]
+        count = np.bincount(places, *flat(offers, "count")).astype(np.int64)
         # Common words get small ids, which compress better.
-        order = np.argsort(-counts, kind="stable")
-        state = {"count": counts[order], "parent_tables": np.minimum(counts[order], 1)}
-        yield Parcel(bucket, "words", state, [counts.sum(), np.count_nonzero(counts)])
-        ids = (order.argsort() * buckets + bucket).astype(np.uint64)
-        yield from parcels.answer("ids", inbox["digests"], id=ids[places])
-
-    def translate(node: int, inbox: Inbox) -> Iterator[Parcel]:
-        block = parcels.only(inbox["block"])
-        tokens, lengths, (high, _) = _tokenize(block)
-        ids = parcels.answers(inbox["ids"], parcels.spread(buckets, high))["id"]
-        state = {name: block[name] for name in ("doc", "variant", "train")}
-        yield Parcel(node, "block", state | {"lengths": lengths, "tokens": ids[tokens]}, [len(tokens)])
-
-    words = parcels.exchange(parcels.each(raw, offer), buckets, number, scratch, reply="ids")
-    blocks = scratch.store(parcels.meet([raw, parcels.about(words, "ids")], translate))
-    scratch.release(raw)
-    tokens, vocabulary = map(int, parcels.totals(words, 2))
-    pair_buckets = parcels.buckets_for(parcels.totals(blocks)[0])
-    return blocks, words, _Model(discount, seed, buckets, pair_buckets, tokens, vocabulary, tokens, vocabulary)
-
-
-def _tokenize(block: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's place among the block's distinct ones, each text's tokens, and both halves of the digests."""
-    content, tokens, ends, start = block["text"].tobytes().lower(), [], [], 0
-    for end in block["lengths"].cumsum().tolist():
-        tokens += content[start:end].split()
-        tokens.append(END)
-        ends.append(len(tokens))
-        start = end
-    encoded = pa.array(tokens, pa.large_binary()).dictionary_encode()
-    digests = np.frombuffer(b"".join(map(xxh3_128_digest, encoded.dictionary.to_numpy(False))), "<u8")
-    return encoded.indices.to_numpy(), np.diff(ends, prepend=0), digests.reshape(-1, 2).T
-
-
-def _contexts(block: Arrays) -> np.ndarray:
-    """The token before each. Before a text's first is another text's end mark, which is what it needs."""
-    return np.roll(block["tokens"], 1)
-
-
-def _offer_pairs(block: Arrays, model: _Model) -> Iterator[Parcel]:
-    is_training = block["train"].repeat(block["lengths"])
-    context, word, places = parcels.distinct_pairs(_contexts(block)[is_training], block["tokens"][is_training])
-    bucket = parcels.spread(model.pair_buckets, context, word)
-    return parcels.ask("counts", bucket, model.pair_buckets, context=context, word=word, count=np.bincount(places))
-
-
-def _count_pairs(bucket: int, inbox: Inbox, discount: float) -> Iterator[Parcel]:
-    """A pair seen once has one customer at one table, for good. Only the others need sweeps."""
-    context, word, counts = (parcels.joined(inbox["counts"], name) for name in ("context", "word", "count"))
-    context, word, places = parcels.distinct_pairs(context, word)
-    counts = np.bincount(places, counts).astype(np.int64)
-    often = counts > 1
-    yield Parcel(bucket, "singles", {"context": context[~often], "word": word[~often]})
-    if often.any():
-        dishes = {"context": context[often], "word": word[often], "count": counts[often]}
-        tables = (dishes["count"] ** discount).astype(np.int64)
-        yield Parcel(bucket, "dishes", dishes | {"tables": tables, "kept_tables": np.zeros_like(tables)})
-
-
-def _sweep(
-    words: DataFrame, dishes: DataFrame, model: _Model, sweep: int, keep: bool, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, _Model]:
-    """Reseat the parent, then the contexts. With ``keep``, the seating between these two steps is a sample."""
-    dishes, state = parcels.about(dishes, "dishes"), parcels.about(words, "words")
-    reports = parcels.each(dishes, partial(_report_tables, model=model))
-    seat_parent = partial(_seat_parent, model=model, sweep=sweep, keep=keep)
-    words = parcels.exchange(reports, model.word_buckets, seat_parent, scratch, state, reply="totals")
-
-    customers, tables, *evidence = parcels.totals(words, 2 + len(seating.STRENGTHS)).tolist()
-    model = replace(model, parent_customers=customers, parent_tables=tables)
-    if keep:
-        model = replace(model, samples=(*model.samples, (customers, tables)))
-    else:
-        random = np.random.default_rng([model.seed, sweep])
-        model = replace(model, strength=seating.draw_strength(np.array(evidence), random))
-
-    seat_contexts = partial(_seat_contexts, model=model, sweep=sweep, keep=keep)
-    return words, scratch.store(parcels.meet([dishes, parcels.about(words, "totals")], seat_contexts)), model
-
-
-def _words_of(dishes: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words in some pairs, and the places among them of each pair's context and word."""
-    ids, places = np.unique(np.append(dishes["context"], dishes["word"]), return_inverse=True)
-    return ids, *np.split(places, 2)
-
-
-def _report_tables(dishes: Arrays, model: _Model) -> Iterator[Parcel]:
-    """Report the customers who joined a table. A word's tables are then its count less these."""
-    (ids, contexts, words), joiners = _words_of(dishes), dishes["count"] - dishes["tables"]
-    after, of = (np.bincount(places, joiners, len(ids)).astype(np.int64) for places in (contexts, words))
-    return parcels.ask("joiners", model.word_bucket(ids), model.word_buckets, id=ids, after=after, of=of)
-
-
-def _seat_parent(bucket: int, inbox: Inbox, model: _Model, sweep: int, keep: bool) -> Iterator[Parcel]:
-    state, reports = parcels.only(inbox["words"]), inbox["joiners"]
-    places, counts = model.word_place(parcels.joined(reports, "id", np.uint64)), state["count"]
-    tables, customers = (
-        counts - np.bincount(places, parcels.joined(reports, name), len(counts)).astype(np.int64)
-        for name in ("after", "of")
+        order, totals = np.argsort(-count, kind="stable"), [count.sum(), np.count_nonzero(count)]
+        yield one_row(bucket=bucket, count=count[order], totals=totals)
+        yield shaped_like(offers, "high", id=(order.argsort() * buckets + bucket)[places])
+
+    offers = map_rows(read.select("block", "high", "low", "count"), offer, _DIGESTS_DDL)
+    words = map_groups([offers], "bucket", buckets, number, "count array<long>, totals array<double>, id array<long>")
+    words = scratch.store(words)
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("bucket", "id")))["id"]).alias("id")
+    ids = words.where("block IS NOT NULL").repartition("block").groupBy("block").agg(in_order)
+    blocks = scratch.store(read.select(*_TEXTS).join(ids.hint("merge"), "block"))
+    scratch.release(stored)
+    return blocks, words, [block_count, *counts]
+
+
+def _tokenize(texts: pa.Table) -> dict:
+    """``tokens`` number the block's distinct words as they appear, and ``slots`` lead on to their sorted digests."""
+    split = ended_words(pc.ascii_lower(texts["text"].combine_chunks()))
+    encoded = split.flatten().cast(pa.large_binary()).dictionary_encode()
+    hashed = b"".join(map(xxh3_128_digest, encoded.dictionary.to_numpy(zero_copy_only=False)))
+    high, low = np.frombuffer(hashed, "<i8").reshape(-1, 2).T
+    block = {name: texts[name].to_numpy() for name in ("doc", "variant", "train")}
+    tokens, lengths, order = encoded.indices.to_numpy(), np.diff(split.offsets), high.view(np.uint64).argsort()
+    count = np.bincount(tokens[block["train"].repeat(lengths)], minlength=len(high))
+    digests = {"high": high[order], "low": low[order], "count": count[order]}
+    block |= {"lengths": lengths, "tokens": tokens.astype(_TOKEN).tobytes(), "slots": order.argsort()}
+    return block | digests | {"size": len(tokens)}
+
+
+def _block_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Before a text's first token stands another text's end mark, which is the context that it needs."""
+    ids, slots = flat(block, "id", "slots")
+    words = ids[slots][arrays.numbers(block, "tokens", _TOKEN)]
+    return arrays.distinct_pairs(np.roll(words, 1), words)
+
+
+def _count_pairs(blocks: DataFrame, model: _Model, scratch: Scratch) -> DataFrame:
+    """Per bucket its dishes, and per block and bucket the ``dish`` of each pair, counted from 2.
+
+    A pair that was seen once has one customer at one table for good, and is just noted as 1; an unseen one as 0.
+    """
+
+    def offer(block: pa.Table) -> Iterator[pa.Table]:
+        context, word, places = _block_pairs(block)
+        count = np.bincount(places[np.repeat(*flat(block, "train", "lengths"))], minlength=len(word))
+        bucket = arrays.bucket_of(arrays.pair_hash(context, word), model.pair_buckets)
+        yield by_bucket(block["block"][0].as_py(), bucket, context=context, word=word, count=count)
+
+    def combine(offers: pa.Table) -> Iterator[pa.Table]:
+        context, word, places = arrays.distinct_pairs(*flat(offers, "context", "word"))
+        count = np.bincount(places, *flat(offers, "count")).astype(np.int64)
+        often = np.flatnonzero(count > 1)
+        often = often[np.argsort(-count[often], kind="stable")]
+        ids, ends = np.unique(np.append(context[often], word[often]), return_inverse=True)
+        order = np.argsort(ids % model.word_buckets, kind="stable")
+        context, word = np.split(order.argsort()[ends], 2)
+        bucket = offers["bucket"][0].as_py()
+        yield one_row(bucket=bucket, words=ids[order], context=context, word=word, count=count[often])
+        count[often] = 2 + np.arange(len(often))
+        yield shaped_like(offers, "word", dish=count.astype(np.int32)[places])
+
+    offers = map_rows(blocks.drop("doc", "variant"), offer, "context array<long>, word array<long>, count array<int>")
+    layout = "words array<long>, context array<int>, word array<int>, count array<long>, dish array<int>"
+    return scratch.store(map_groups([offers], "bucket", model.pair_buckets, combine, layout))
+
+
+def _first_seats(dishes: pa.Table, model: _Model) -> Iterator[pa.Table]:
+    tables = (flat(dishes, "count")[0] ** model.discount).astype(np.int64)
+    return _seated(dishes, tables, tables * (model.burn_in == 0), model)
+
+
+def _seated(dishes: pa.Table, tables: np.ndarray, kept: np.ndarray, model: _Model) -> Iterator[pa.Table]:
+    """The dishes' tables with their sum over the samples, and a report for each bucket of words.
+
+    It counts the customers who joined a table ``after`` a word or ``of`` it. Its tables are its count less these.
+    """
+    block, (ids, context, word, count) = dishes["block"][0].as_py(), flat(dishes, "words", "context", "word", "count")
+    after, of = (np.bincount(places, count - tables, len(ids)).astype(np.int64) for places in (context, word))
+    yield one_row(block=block, tables=tables, kept=kept)
+    yield by_bucket(block, ids % model.word_buckets, id=ids, after=after, of=of)
+
+
+def _reseat_parent(
+    words: DataFrame, seats: DataFrame, model: _Model, sweep: int, scratch: Scratch
+) -> tuple[DataFrame, _Model]:
+    """Per report the ``appetite`` and the ``mass`` of its words, and the model with the parent's new totals.
+
+    Each bucket also leaves a ``sample``: per word, the tables of its restaurant and its discounted seats in the parent.
+    """
+    random = np.random.default_rng([model.seed, sweep, 0])
+    # All unknown words count as one more word.
+    opening = model.seating.value.draw_appetites(PARENT_STRENGTH, model.parent_tables, random) / (model.vocabulary + 1)
+
+    def reseat(rows: pa.Table) -> Iterator[pa.Table]:
+        bucket, sampler = rows["bucket"][0].as_py(), model.seating.value
+        count, ids, *joined = flat(rows, "count", "id", "after", "of")
+        places, random = ids // model.word_buckets, np.random.default_rng([model.seed, sweep, 1, bucket])
+        tables, customers = (count - np.bincount(places, joiners, len(count)).astype(np.int64) for joiners in joined)
+        parent_tables = sampler.draw_tables(customers, np.full(len(count), opening), random)
+        mass = sampler.draw_masses(customers[count > 0], parent_tables[count > 0], opening, random)
+        evidence = seating.strength_evidence(count, tables, model.discount)
+        totals = np.array([customers.sum(), parent_tables.sum(), mass.sum(), *evidence])
+        sample = np.stack([tables, customers - model.discount * parent_tables], axis=1)
+        yield one_row(bucket=bucket, sample=sample.ravel(), totals=totals)
+        appetite = sampler.draw_appetites(model.strength, tables, random)
+        yield shaped_like(rows, "id", appetite=appetite[places], mass=mass[places])
+
+    counts = words.where("block IS NULL").select("bucket", "count")
+    reports = seats.where("bucket IS NOT NULL").select("block", "bucket", "id", "after", "of")
+    layout = "sample array<float>, totals array<double>, appetite array<float>, mass array<float>"
+    parent = scratch.store(map_groups([counts, reports], "bucket", model.word_buckets / 2, reseat, layout))
+
+    customers, tables, mass, *evidence = _totals(parent, 3 + len(seating.STRENGTHS))
+    (unknown_mass,) = model.seating.value.draw_masses(np.zeros(1), np.zeros(1), opening, random)
+    changed = {"parent_tables": tables, "parent_mass": mass + unknown_mass}
+    if sweep >= model.burn_in:
+        changed["samples"] = (*model.samples, (customers, tables))
+    elif model.learns_strength:
+        changed["strength"] = seating.draw_strength(np.array(evidence), random)
+    return parent, replace(model, **changed)
+
+
+def _reseat_contexts(dishes: DataFrame, seats: DataFrame, parent: DataFrame, model: _Model, sweep: int) -> DataFrame:
+    def reseat(rows: pa.Table) -> Iterator[pa.Table]:
+        context, word, count, kept, appetite, mass = flat(rows, "context", "word", "count", "kept", "appetite", "mass")
+        random = np.random.default_rng([model.seed, sweep, 2, rows["block"][0].as_py()])
+        opening = appetite[context].astype(float) * mass[word] / model.parent_mass
+        tables = model.seating.value.draw_tables(count, opening, random)
+        return _seated(rows, tables, kept + tables * (sweep + 1 >= model.burn_in), model)
+
+    sums = seats.where("bucket IS NULL").select("block", "kept")
+    draws = parent.where("block IS NOT NULL").select("block", "bucket", "appetite", "mass")
+    return map_groups([dishes, sums, draws], "block", model.pair_buckets / 4, reseat, _SEATS_DDL)
+
+
+def _pair_weights(pairs: DataFrame, seats: DataFrame, model: _Model) -> DataFrame:
+    """For each pair of each block, its customers less the discount on its mean number of tables."""
+
+    def look_up(rows: pa.Table) -> Iterator[pa.Table]:
+        dish, count, kept = flat(rows, "dish", "count", "kept")
+        weight = np.append([0, 1 - model.discount], count - model.discount * kept / len(model.samples))
+        yield shaped_like(rows, "dish", weight=weight.astype(np.float32)[dish])
+
+    sums = seats.where("bucket IS NULL").selectExpr("block AS bucket", "kept")
+    tables = [pairs.drop("words", "context", "word"), sums]
+    return map_groups(tables, "bucket", model.pair_buckets / 3, look_up, "weight array<float>")
+
+
+def _word_totals(words: DataFrame, kept: list[DataFrame], model: _Model) -> DataFrame:
+    """For each word of each block, its count and its two figures in every sample."""
+
+    def look_up(rows: pa.Table) -> Iterator[pa.Table]:
+        ids, count, sample = flat(rows, "id", "count", "sample")
+        places, sample = ids // model.word_buckets, sample.reshape(len(model.samples), -1, 2).swapaxes(0, 1)
+        yield shaped_like(rows, "id", count=count[places], sample=sample.copy()[places])
+
+    numbered = (rows.where("block IS NULL").withColumn("block", F.lit(turn)) for turn, rows in enumerate(kept))
+    tables = [words.drop("totals"), *(rows.select("block", "bucket", "sample") for rows in numbered)]
+    return map_groups(tables, "bucket", model.word_buckets / 2, look_up, "count array<long>, sample array<float>")
+
+
+def _scores(tables: list[DataFrame], model: _Model, scratch: Scratch) -> DataFrame:
+    def score(rows: pa.Table) -> Iterator[pa.Table]:
+        count, sample, weight, slots = flat(rows, "count", "sample", "weight", "slots")
+        tokens = arrays.numbers(rows, "tokens", _TOKEN)
+        count, contexts, chance = count[slots], np.roll(tokens, 1), weight[_block_pairs(rows)[2]].astype(float)
+        figures = sample.reshape(len(slots), -1, 2)[slots].transpose(1, 2, 0).astype(float)
+        for (customers, parent_tables), (opened, in_parent) in zip(model.samples, figures):
+            new_dish = (PARENT_STRENGTH + model.discount * parent_tables) / (model.vocabulary + 1)
+            parent = (in_parent + new_dish) / (PARENT_STRENGTH + customers) / len(model.samples)
+            chance += (model.strength + model.discount * opened)[contexts] * parent[tokens]
+        chance /= (model.strength + count)[contexts]
+        smoothed = (count + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.vocabulary + 1))
+
+        doc, variant, lengths = flat(rows, "doc", "variant", "lengths")
+        terms = {"n_known": np.sign(count)[tokens], "base_score": np.log10(smoothed)[tokens], "score": np.log10(chance)}
+        sums = {name: np.add.reduceat(values, lengths.cumsum() - lengths) for name, values in terms.items()}
+        yield pa.table({"doc": doc, "variant": variant, "n_tokens": lengths, **sums})
+
+    def scored(turn: int) -> DataFrame:
+        size = math.ceil(model.blocks / SCORING_TURNS)
+        own = [rows.where(F.col("block").between(turn * size, (turn + 1) * size - 1)) for rows in tables]
+        layout = "doc long, variant long, n_tokens long, n_known long, base_score double, score double"
+        return scratch.store(map_groups(own, "block", size / 2, score, layout))
+
+    scores = union_all(map(scored, range(SCORING_TURNS)))
+    return scores.dropDuplicates(["doc", "variant"]).select(
+        F.struct("doc", "variant").alias("key"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
-    before = state["parent_tables"]
-
-    def opening(dishes: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        return model.new_dish_weight(model.parent_tables - before[dishes] + opened)
-
-    random = np.random.default_rng([model.seed, sweep, bucket, 0])
-    parent_tables = state["parent_tables"] = seating.draw_tables(customers, before, opening, model.discount, random)
-    seats = {"tables": tables, "parent_customers": customers, "parent_tables": parent_tables}
-    if keep:
-        state |= {f"{name}_{len(model.samples)}": values for name, values in seats.items()}
-    evidence = seating.strength_evidence(counts, tables, model.discount)
-    yield Parcel(bucket, "words", state, [customers.sum(), parent_tables.sum(), *evidence])
-    yield from parcels.answer("totals", reports, **{name: values[places] for name, values in seats.items()})
-
-
-def _seat_contexts(bucket: int, inbox: Inbox, model: _Model, sweep: int, keep: bool) -> Iterator[Parcel]:
-    dishes, discount = parcels.only(inbox["dishes"]), model.discount
-    (ids, contexts, words), before = _words_of(dishes), dishes["tables"]
-    totals = parcels.answers(inbox["totals"], model.word_bucket(ids))
-    other_tables = totals["tables"][contexts] - before
-    other_seats = (totals["parent_customers"] - discount * totals["parent_tables"])[words] - before
-
-    def opening(chosen: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        in_parent = np.maximum(other_seats[chosen] + opened, 1 - discount) + model.new_dish_weight(model.parent_tables)
-        parent = in_parent / (PARENT_STRENGTH + model.parent_customers - before[chosen] + opened)
-        return (model.strength + discount * (other_tables[chosen] + opened)) * parent
-
-    random = np.random.default_rng([model.seed, sweep, bucket, 1])
-    tables = seating.draw_tables(dishes["count"], before, opening, discount, random)
-    yield Parcel(bucket, "dishes", dishes | {"tables": tables, "kept_tables": dishes["kept_tables"] + keep * before})
-
-
-def _ask_words(block: Arrays, model: _Model) -> Iterator[Parcel]:
-    ids = np.sort(block["tokens"])
-    ids = ids[np.append(True, ids[1:] != ids[:-1])]
-    return parcels.ask("word questions", model.word_bucket(ids), model.word_buckets, id=ids)
-
-
-def _look_up_words(_: int, inbox: Inbox, model: _Model) -> Iterator[Parcel]:
-    state, questions = parcels.only(inbox["words"]), inbox["word questions"]
-    places = model.word_place(parcels.joined(questions, "id"))
-    wanted = {name: values[places] for name, values in state.items() if name != "parent_tables"}
-    return parcels.answer("word answers", questions, **wanted)
-
-
-def _ask_pairs(block: Arrays, model: _Model) -> Iterator[Parcel]:
-    context, word, _ = parcels.distinct_pairs(_contexts(block), block["tokens"])
-    bucket = parcels.spread(model.pair_buckets, context, word)
-    return parcels.ask("pair questions", bucket, model.pair_buckets, context=context, word=word)
-
-
-def _look_up_pairs(_: int, inbox: Inbox, model: _Model) -> Iterator[Parcel]:
-    """Answer with a pair's customers, and how many of them joined a table, summed over the kept samples."""
-    sides = [inbox["singles"], inbox["dishes"], inbox["pair questions"]]
-    contexts, words = ([parcels.joined(side, name, np.uint64) for side in sides] for name in ("context", "word"))
-    distinct, _, places = parcels.distinct_pairs(np.concatenate(contexts), np.concatenate(words))
-    singles, dishes, asked = np.split(places, np.cumsum([len(part) for part in words[:2]]))
-    counts, joiners = np.zeros((2, len(distinct)), np.int64)
-    counts[singles], counts[dishes] = 1, parcels.joined(inbox["dishes"], "count")
-    joiners[dishes] = len(model.samples) * counts[dishes] - parcels.joined(inbox["dishes"], "kept_tables")
-    return parcels.answer("pair answers", inbox["pair questions"], count=counts[asked], joiners=joiners[asked])
-
-
-def _score(_: int, inbox: Inbox, model: _Model) -> pa.Table:
-    block, discount, samples = parcels.only(inbox["block"]), model.discount, len(model.samples)
-    ids, words = np.unique(block["tokens"], return_inverse=True)
-    contexts, seats = np.roll(words, 1), parcels.answers(inbox["word answers"], model.word_bucket(ids))
-    context_ids, word_ids, places = parcels.distinct_pairs(_contexts(block), block["tokens"])
-    pairs = parcels.answers(inbox["pair answers"], parcels.spread(model.pair_buckets, context_ids, word_ids))
-
-    weight = (pairs["count"] - discount * (pairs["count"] - pairs["joiners"] / samples))[places]
-    for sample, (customers, tables) in enumerate(model.samples):
-        in_parent = seats[f"parent_customers_{sample}"] - discount * seats[f"parent_tables_{sample}"]
-        parent = (in_parent + model.new_dish_weight(tables)) / (PARENT_STRENGTH + customers)
-        weight += (model.strength + discount * seats[f"tables_{sample}"])[contexts] * parent[words] / samples
-    predictive = weight / (model.strength + seats["count"][contexts])
-    smoothed = (seats["count"] + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.vocabulary + 1))
-
-    per_token = ((seats["count"] > 0).astype(np.int64)[words], np.log10(smoothed)[words], np.log10(predictive))
-    sums = (np.add.reduceat(values, block["lengths"].cumsum() - block["lengths"]) for values in per_token)
-    return pa.table([block["doc"], block["variant"], block["lengths"], *sums], schema=_SCORES)

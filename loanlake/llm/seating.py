@@ -3,22 +3,109 @@
 Predictions depend on a seating only through the number of tables that serve each dish. So that number is drawn from
 its conditional distribution, with the ways to seat the customers summed out by generalised Stirling numbers (Teh, "A
 Bayesian Interpretation of Interpolated Kneser-Ney", 2006; Buntine and Hutter, 2010).
+
+A restaurant opens tables the more readily the more it has, which ties its dishes together. Given one gamma variable,
+its *appetite*, they are independent (Pitman and Yor, 1997, Proposition 21), and can all be reseated at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 
-# Up to this many customers the conditional is tabulated. Beyond, its saddle-point approximation is drawn from.
-EXACT_CUSTOMERS = 256
 STRENGTHS = 2.0 ** np.arange(-2, 16)
-
-
-def log_stirling(customers: int, discount: float) -> np.ndarray:
-    """At ``[c, t]``, the log of the weight of all ways to seat c customers at t tables."""
+CONTOUR_POINTS = 64
+DRAWS_AT_ONCE = 2**18
+
+
+class Seating:
+    """The draws for one ``discount``. The Stirling numbers of few customers are ``cached``, which changes no draw."""
+
+    def __init__(self, discount: float, cached: int = 1024):
+        self.discount = discount
+        self._cache = stirling_table(cached, discount)
+
+    def log_stirling(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The log of the weight of all ways to seat so many customers at so many tables."""
+        weights = self._cache.take(customers * len(self._cache) + tables, mode="clip")
+        if len(others := np.flatnonzero(customers >= len(self._cache))):
+            weights[others] = stirling_integral(customers[others], tables[others], self.discount)
+        return weights
+
+    def draw_appetites(self, strength: float, tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For restaurants with so many ``tables``. A dish opens one with the weight appetite times parent chance."""
+        return self.discount * random.gamma(strength / self.discount + tables)
+
+    def draw_tables(self, customers: np.ndarray, opening: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each dish, an exact draw of t with a chance proportional to its Stirling number times ``opening ** t``.
+
+        The log of that chance is concave in t, so the line through any two neighbours lies above it. One such line on
+        either side of the likely values makes an envelope for rejection sampling.
+        """
+        tables, dishes = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+        most, log_opening = customers[dishes], np.log(opening[dishes])
+
+        def log_chance(at: np.ndarray | slice, opened: np.ndarray) -> np.ndarray:
+            return self.log_stirling(most[at], opened) + opened * log_opening[at]
+
+        mean, deviation = self._likely_tables(most, log_opening)
+        below, above = (np.clip(mean + side, 1, most - 1).astype(np.int64) for side in (-deviation, deviation + 1))
+        cut, heights, slopes = (below + above + 1) // 2, [], []
+        for point, edge, outwards in ((below, cut, -1), (above, cut + 1, 1)):
+            height = log_chance(slice(None), point)
+            slope = log_chance(slice(None), point + 1) - height + 1e-300
+            heights.append(height + slope * (edge - point))
+            slopes.append(slope * outwards)
+        spans = np.expm1(slopes[0] * cut), np.expm1(slopes[1] * (most - cut))
+        lower, upper = (h + np.log(span / np.expm1(slope)) for h, span, slope in zip(heights, spans, slopes))
+        heights, slopes, spans = map(np.concatenate, (heights, slopes, spans))
+
+        at = np.arange(len(dishes))
+        while len(at):
+            is_upper = random.logistic(size=len(at)) < upper[at] - lower[at]
+            side = at + is_upper * len(dishes)
+            steps = (np.log1p(random.random(len(at)) * spans[side]) / slopes[side]).astype(np.int64)
+            opened = tables[dishes[at]] = np.clip(cut[at] + np.where(is_upper, 1 + steps, -steps), 1, most[at])
+            at = at[random.exponential(size=len(at)) < heights[side] + slopes[side] * steps - log_chance(at, opened)]
+        return tables
+
+    def _likely_tables(self, customers: np.ndarray, log_opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The saddle-point mean and deviation. They only place the envelope, so they decide no more than its speed."""
+        log_odds = goal = np.log(customers) - log_opening
+        for _ in range(7):
+            odds = np.exp(log_odds.clip(max=100))
+            miss = goal - log_odds + self.discount * np.maximum(np.log1p(odds), log_odds)
+            log_odds = log_odds + miss / (1 - self.discount * odds / (1 + odds))
+        odds = np.exp(log_odds.clip(max=100))
+        mean = np.exp(log_opening) / self.discount * -np.expm1(-self.discount * np.log1p(odds))
+        return mean, np.sqrt(np.maximum(mean - customers / (1 + (1 - self.discount) * odds), 0))
+
+    def draw_masses(
+        self, customers: np.ndarray, tables: np.ndarray, opening: float, random: np.random.Generator
+    ) -> np.ndarray:
+        """Weights whose shares are a draw of the restaurant's chance of each dish, given its seating and appetite.
+
+        The tables in use have gamma weights. The unused ones add up to an exponentially tilted stable variable, which
+        is drawn as a sum of parts that are small enough for rejection from Kanter's (1975) formula.
+        """
+        discount, masses = self.discount, random.gamma(customers - self.discount * tables)
+        parts = math.ceil(opening / discount)
+        scale = (opening / discount / parts) ** (1 / discount)
+        for start in range(0, parts * len(masses), DRAWS_AT_ONCE):
+            dishes = np.arange(start, min(start + DRAWS_AT_ONCE, parts * len(masses))) // parts
+            while len(dishes):
+                angle, (wait, limit) = np.pi * (1 - random.random(len(dishes))), random.exponential(1, (2, len(dishes)))
+                sine = np.sin(angle)
+                tail = (np.sin((1 - discount) * angle) / (sine * wait)) ** (1 / discount - 1)
+                stable = scale * np.sin(discount * angle) / sine * tail
+                np.add.at(masses, dishes[stable < limit], stable[stable < limit])
+                dishes = dishes[~(stable < limit)]
+        return masses
+
+
+def stirling_table(customers: int, discount: float) -> np.ndarray:
+    """The logs of the Stirling numbers at ``[customers, tables]``, by seating one customer after the other."""
     table = np.full((customers + 1, customers + 1), -np.inf)
     table[0, 0] = 0.0
     for seated in range(customers):
@@ -29,50 +116,46 @@ def log_stirling(customers: int, discount: float) -> np.ndarray:
     return table
 
 
-def draw_tables(
-    customers: np.ndarray,
-    tables: np.ndarray,
-    opening: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    discount: float,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """A new number of ``tables`` for each dish.
+def stirling_integral(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """The same numbers for any n customers at t tables, in a time that does not grow with them.
 
-    ``opening(dishes, j)`` is the weight with which those dishes open another table when they have j, all else fixed.
+    Up to (n - 1)! / (t - 1)!, each is the coefficient of z^(n - 1) in u^(t - 1) u', where u = (1 - (1 - z)^d) / d.
+    Cauchy's integral for it is taken over s = -log z, along a Talbot (1979) contour that passes by the saddle point.
     """
-    drawn, stirling = np.minimum(customers, 1), log_stirling(EXACT_CUSTOMERS, discount)
-    capped = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint16)
-    groups = np.split(capped.argsort(kind="stable"), np.bincount(capped).cumsum())
-    for count, dishes in enumerate(groups):
-        if count < 2 or not len(dishes):
-            continue
-        if count > EXACT_CUSTOMERS:
-            share = _table_share(customers[dishes], opening(dishes, tables[dishes]), discount)
-            drawn[dishes] = 1 + random.binomial(customers[dishes] - 1, share)
-            continue
-        weights = np.zeros((len(dishes), count))
-        weights[:, 1:] = np.log(opening(dishes[:, None], np.arange(1, count))).cumsum(axis=1)
-        weights += stirling[count, 1 : count + 1]
-        reach = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-        drawn[dishes] = 1 + (reach < reach[:, -1:] * random.random((len(dishes), 1))).sum(axis=1)
-    return drawn
-
-
-def _table_share(customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
-    """The expected tables per customer, at the z where ``customers = opening * z * (1 - z) ** (discount - 1)``."""
-    low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
-    for _ in range(60):
-        log_rest = (low + high) / 2
-        too_many = np.log(opening * -np.expm1(log_rest)) + (discount - 1) * log_rest > np.log(customers)
-        low, high = np.where(too_many, log_rest, low), np.where(too_many, high, log_rest)
-    return np.minimum(opening / discount * -np.expm1(discount * low) / customers, 1.0)
+    n, t = customers[:, None].astype(float), tables[:, None].astype(float)
+
+    def pull(s: np.ndarray) -> np.ndarray:
+        """The power of z that has its saddle at s, with a margin that keeps the contour off the branch point."""
+        return ((t - 1) * discount / np.expm1(-discount * np.log1p(-np.exp(-s))) + 4 - discount) / np.expm1(s)
+
+    low, high = np.full(n.shape, -33.0), np.full(n.shape, 4.0)
+    for _ in range(32):
+        middle = (low + high) / 2
+        too_near = pull(np.exp(middle)) > n
+        low, high = np.where(too_near, middle, low), np.where(too_near, high, middle)
+    saddle = np.exp(low)
+    width = np.minimum(saddle, 1)
+    curvature = (pull(saddle - width / 100) - pull(saddle + width / 100)) * 50 * width
+    step = np.minimum(np.pi, 14 / np.sqrt(curvature)) / CONTOUR_POINTS
+    angle = step * (np.arange(CONTOUR_POINTS) + 0.5)
+    cotangent = 1 / np.tan(angle)
+    s = saddle + width * (angle * cotangent - 1 + 1j * angle)
+
+    # NumPy's complex log1p loses a small z, so there log(1 - z) is written as an inverse hyperbolic tangent.
+    log_rest, is_small = np.log(-np.expm1(-s)), s.real > 1
+    log_rest[is_small] = -2 * np.arctanh(1 / (2 * np.exp(s[is_small]) - 1))
+    exponent = (t - 1) * np.log(-np.expm1(discount * log_rest) / discount) + (discount - 1) * log_rest + (n - 1) * s
+    peak, direction = exponent.real[:, :1], 1 + 1j * (angle * (1 + cotangent**2) - cotangent)
+    integral = (np.exp(exponent - peak) * direction * (width * step / np.pi)).real.sum(axis=1)
+    factorials = [math.lgamma(a) - math.lgamma(b) for a, b in zip(customers.tolist(), tables.tolist())]
+    return np.where(customers == tables, 0.0, peak[:, 0] + np.log(integral) + factorials)
 
 
 def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float) -> list[float]:
     """For each of ``STRENGTHS``, the log likelihood of restaurants with these totals, up to a constant."""
 
     def log_rising(start: float, values: np.ndarray, counts: np.ndarray) -> float:
-        return sum(n * (math.lgamma(start + v) - math.lgamma(start + 1)) for v, n in zip(values.tolist(), counts))
+        return (np.fromiter(map(math.lgamma, (start + values).tolist()), float) - math.lgamma(start + 1)) @ counts
 
     guests, served = (np.unique(totals[customers > 0], return_counts=True) for totals in (customers, tables))
     return [log_rising(strength / discount, *served) - log_rising(strength, *guests) for strength in STRENGTHS]

@@ -1,15 +1,26 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.llm import language_model, parcels, seating
+from loanlake.llm import language_model, queries, seating
 from loanlake.llm.language_model import score_documents
 from tests.compare import assert_same, records
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, content, documents, prose, with_clashing_columns
+from tests.frames import column
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_carried,
+    content,
+    documents,
+    prose,
+    stored_texts,
+    with_clashing_columns,
+)
 
 QUICK = {"burn_in": 1, "samples": 2}
 
@@ -50,7 +61,7 @@ def test_counts_match_brute_force_and_held_out_texts_beat_the_baseline(spark, mo
     assert_columns_carried(result)
 
 
-def test_probabilities_sum_to_one_whatever_the_partitioning_and_routing(spark, monkeypatch):
+def test_probabilities_sum_to_one_whatever_the_partitioning(spark, monkeypatch):
     """A one-word text w has P(w | end) P(end | w), and the text "w v" has P(w | end) P(v | w) P(end | v)."""
     rng = random.Random(4)
     vocabulary = ["a", "b", "c", "d"]
@@ -65,7 +76,7 @@ def test_probabilities_sum_to_one_whatever_the_partitioning_and_routing(spark, m
     links = np.array([[chance[f"{first} {second}"] / chance[second] for second in probes] for first in probes])
     starts = np.linalg.solve(np.eye(len(probes)) - links, [chance[word] for word in probes])
     assert starts.sum() + chance[""] == pytest.approx(1.0)
-    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)
     assert_same(score_documents(docs.repartition(5), F.col("doc_id") < 1000, **QUICK), scored)
 
 
@@ -75,24 +86,121 @@ def test_without_training_rows_or_any_rows(spark):
     assert score_documents(docs.limit(0), burn_in=0, samples=1).count() == 0
 
 
-@pytest.mark.parametrize(("customers", "weight"), [(2, 0.3), (6, 2.0), (200, 15.0), (600, 0.5), (600, 120.0)])
-def test_table_counts_follow_the_exact_conditional(customers, weight):
-    log_chances = seating.log_stirling(customers, 0.6)[customers, 1:] + np.arange(customers) * math.log(weight)
-    chances = np.exp(log_chances - log_chances.max())
-    mean = chances @ np.arange(1, customers + 1) / chances.sum()
-
-    def opening(dishes, opened):
-        return np.full(np.broadcast(dishes, opened).shape, weight)
-
-    many = np.full(5000, customers)
-    drawn = seating.draw_tables(many, np.ones_like(many), opening, 0.6, np.random.default_rng(0))
-    assert 1 <= drawn.min() and drawn.max() <= customers
-    assert drawn.mean() == pytest.approx(mean, rel=0.03)
+def seat_by_seat(texts, probes, discount, strength, sweeps, rng):
+    """The probes' scores by the textbook sampler, which takes each customer out and seats them again."""
+    pairs = [pair for text in texts for pair in pairwise([None, *tokens(text)])]
+    base, seats = 1 / (len({word for _, word in pairs}) + 1), defaultdict(lambda: defaultdict(list))
+
+    def opening(room, word):
+        tables = sum(map(len, seats[room].values()))
+        return (1 + discount * tables) * base if room == () else (strength + discount * tables) * chance((), word)
+
+    def chance(room, word):
+        customers = sum(map(sum, seats[room].values())) + (1 if room == () else strength)
+        return (sum(seats[room][word]) - discount * len(seats[room][word]) + opening(room, word)) / customers
+
+    def move(room, word, step):
+        sizes = seats[room][word]
+        weights = [*(size - discount for size in sizes), opening(room, word)] if step > 0 else sizes
+        (table,) = rng.choices(range(len(weights)), weights)
+        after = list(filter(None, (size + step * (at == table) for at, size in enumerate([*sizes, 0]))))
+        seats[room][word] = after
+        if len(after) != len(sizes) and room != ():
+            move((), word, step)
+
+    for pair in pairs:
+        move(*pair, 1)
+    sums = dict.fromkeys((pair for text in probes for pair in pairwise([None, *tokens(text)])), 0.0)
+    for sweep in range(-20, sweeps):
+        for pair in pairs:
+            move(*pair, -1)
+            move(*pair, 1)
+        sums = {pair: total + chance(*pair) * (sweep >= 0) for pair, total in sums.items()}
+    return [sum(math.log10(sums[pair] / sweeps) for pair in pairwise([None, *tokens(text)])) for text in probes]
+
+
+def test_scores_agree_with_a_sampler_that_moves_one_customer_at_a_time(spark):
+    rng, letters = random.Random(8), "abcdefghijklmnopqrst"
+    texts = [" ".join(rng.choices(letters, [1 / n for n in range(1, 21)], k=30)) for _ in range(30)]
+    probes = [" ".join(rng.choices(letters, k=60)) for _ in range(5)]
+    expected = seat_by_seat(texts, probes, 0.5, 4.0, 100, rng)
+    docs = documents(spark, enumerate(texts + probes))
+    scored = score_documents(docs, F.col("doc_id") < len(texts), 0.5, burn_in=4, samples=6, strength=4.0)
+    assert column(scored.orderBy("doc_id"), "score")[len(texts) :] == pytest.approx(expected, rel=0.005)
+
+
+def test_query_holds_out_a_tenth_by_the_checksum_of_the_id(spark, corpus_dir):
+    rows = [(doc_id, crc32(str(doc_id).encode()) % 10 == 0, tokens(text)) for doc_id, text in stored_texts(corpus_dir)]
+    counts = Counter(token for _, held_out, own in rows if not held_out for token in own)
+    result = {row["doc_id"]: row for row in records(queries.language_model_scores(spark, corpus_dir))}
+    total = counts.total()
+    assert len(result) == len(rows)
+    for doc_id, held_out, own in rows:
+        base = sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own)
+        expected = (doc_id, held_out, len(own), sum(token in counts for token in own), total, pytest.approx(base))
+        assert tuple(result[doc_id].values())[:6] == expected
+
+
+def assert_drawn_from(drawn, log_chances):
+    """The largest gap between the two cumulative distributions is one that chance gives 999 times in 1,000."""
+    reach = np.exp(log_chances - log_chances.max()).cumsum()
+    seen = np.bincount(drawn - 1, minlength=len(reach)).cumsum() / len(drawn)
+    assert abs(seen - reach / reach[-1]).max() < 1.95 / math.sqrt(len(drawn))
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.6, 0.85])
+def test_table_counts_follow_the_exact_conditional(discount):
+    sampler, table, rng = seating.Seating(discount), seating.stirling_table(1500, discount), np.random.default_rng(0)
+    cases = [(2, 0.3), (3, 1e-9), (6, 2.0), (200, 15.0), (600, 0.5), (600, 120.0), (1025, 300.0), (1500, 1e6)]
+    for customers, weight in cases:
+        drawn = sampler.draw_tables(np.full(5000, customers), np.full(5000, weight), rng)
+        assert_drawn_from(drawn, table[customers, 1 : customers + 1] + np.arange(customers) * math.log(weight))
+
+
+@pytest.mark.parametrize("customers", [256, 257, 600])
+def test_sweeps_reach_the_exact_distribution_under_a_weight_that_grows_with_the_tables(customers):
+    """A restaurant of strength 1 serves one dish, whose chance in the parent is a half."""
+    sampler, rng, tables = seating.Seating(0.85), np.random.default_rng(customers), np.full(5000, customers)
+    for _ in range(40):
+        tables = sampler.draw_tables(np.full(5000, customers), sampler.draw_appetites(1.0, tables, rng) / 2, rng)
+    openings = np.log((1 + 0.85 * np.arange(customers)) / 2).cumsum()
+    assert_drawn_from(tables, seating.stirling_table(customers, 0.85)[customers, 1:] + openings)
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.5, 0.85, 0.95])
+def test_the_cache_changes_no_stirling_number_and_no_draw(discount):
+    rng = np.random.default_rng(1)
+    customers = np.append(rng.integers(1, 1025, 3000), np.arange(1, 200))
+    for tables in (rng.integers(1, customers + 1), rng.integers(1, np.minimum(customers, 3) + 1), customers):
+        exact = seating.stirling_table(1024, discount)[customers, tables]
+        assert seating.stirling_integral(customers, tables, discount) == pytest.approx(exact, rel=0, abs=1e-7)
+    opening = np.exp(rng.uniform(-10, 12, len(customers)))
+    samplers = seating.Seating(discount, cached=0), seating.Seating(discount)
+    first, second = (sampler.draw_tables(customers, opening, np.random.default_rng(2)) for sampler in samplers)
+    assert (first == second).all()
+
+
+def test_a_billion_customers():
+    """At a discount of a half, S(n, t + 1) / S(n, t) = 4 (n - t) / (t (2 n - t - 1))."""
+    n, t = 10**9, np.array([1, 5, 30_000, 10**6, 10**8, 9 * 10**8, 10**9 - 3])
+    sampler, customers = seating.Seating(0.5), np.full(len(t), n)
+    ratio = 4 * (n - t) / (t * (2.0 * n - t - 1))
+    steps = sampler.log_stirling(customers, t + 1) - sampler.log_stirling(customers, t)
+    assert steps == pytest.approx(np.log(ratio), abs=1e-4)
+    assert (abs(sampler.draw_tables(customers, 1 / ratio, np.random.default_rng(3)) - t) < 5 * np.sqrt(t)).all()
+
+
+def test_masses_average_to_the_predictive_probabilities():
+    sampler, rng, (customers, tables) = seating.Seating(0.6), np.random.default_rng(4), np.array([[9, 2, 0], [3, 1, 0]])
+    appetites = sampler.draw_appetites(1.0, np.full(4000, tables.sum()), rng)
+    draws = [sampler.draw_masses(customers, tables, appetite / 3, rng) for appetite in appetites]
+    predictive = (customers - 0.6 * tables + (1 + 0.6 * 4) / 3) / (1 + 11)
+    assert np.mean([masses / masses.sum() for masses in draws], axis=0) == pytest.approx(predictive, abs=0.006)
 
 
 def test_stirling_numbers_by_hand():
     """Three customers share one table in one way, of weight (1 - d)(2 - d), and two tables in three of 1 - d."""
-    assert np.exp(seating.log_stirling(3, 0.5)[3]) == pytest.approx([0, 0.75, 1.5, 1])
+    assert np.exp(seating.stirling_table(3, 0.5)[3]) == pytest.approx([0, 0.75, 1.5, 1])
 
 
 def test_evidence_favours_a_high_strength_only_if_tables_are_many():
