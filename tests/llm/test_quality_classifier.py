@@ -47,3 +47,24 @@ def test_without_labels_or_rows(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     assert column(score(docs, train(docs, frame(spark, LABELS, []))), "score") == [0.5, 0.5]
     assert score(docs.limit(0), train(docs.limit(0), frame(spark, LABELS, [(1, 1)]))).count() == 0
+
+
+def test_the_latent_space_matches_a_plain_singular_value_decomposition(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 30).replace(" ", rng.choice([" ", ", ", " 7 "])) for _ in range(90)] + [None]
+    model = train(documents(spark, enumerate(texts)), frame(spark, LABELS, [(n, n % 2) for n in range(40)]), 99, 6)
+    counts = np.stack([count_terms(content(text)) for text in texts]).astype(float)
+    idf = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))) + 1
+    kinds = np.split(np.sqrt(counts[:40]) * idf, [512, 1020], axis=1)
+    vectors = np.hstack([kind / np.linalg.norm(kind, axis=1, keepdims=True) for kind in kinds])
+    left, strengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    latent = (left * strengths)[:, :6]
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    assert model.idf == pytest.approx(idf)
+    assert model.examples @ model.examples.T == pytest.approx(latent @ latent.T, abs=1e-3)
+
+
+def test_all_examples_that_tie_for_nearest_vote(spark):
+    docs = documents(spark, [(n, "the same few words" if n < 5 else f"{n} | {n} | {n}") for n in range(8)])
+    model = train(docs, frame(spark, LABELS, [(0, 1), (1, 0), (2, 0), (3, 0), (5, 1), (6, 1), (7, 1)]))
+    assert column(score(docs.where("doc_id = 4"), model, neighbours=1), "score") == [pytest.approx(0.25)]

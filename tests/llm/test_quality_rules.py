@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.llm.quality_rules import apply_cutoffs, binomial_cdf, calibrate, measure
+from loanlake.llm import queries
+from loanlake.llm.quality_rules import RULES, apply_cutoffs, binomial_cdf, calibrate, measure
 from tests.compare import records
 from tests.frames import frame, tuples
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, stored_texts, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
 
@@ -84,3 +85,38 @@ def test_without_labels_only_the_base_rules_apply(spark):
     cutoffs = calibrate(measured, frame(spark, LABELS, []))
     assert tuples(apply_cutoffs(measured, cutoffs).select("doc_id", "kept")) == [(1, True), (2, False)]
     assert apply_cutoffs(measured.limit(0), cutoffs).count() == 0
+
+
+def test_calibration_matches_plain_python_and_ties_go_to_the_document(spark):
+    rng, rules = random.Random(6), {name: RULES[name] for name in ("symbols", "capitals")}
+    strata = [("en", 1, 8)] * 400 + [("en", 0, 40)] * 90 + [("de", 1, 2)] * 150 + [("few", 1, 2)] * 20
+    rows = [(n, lang, good, rng.randint(0, top), rng.randint(0, top)) for n, (lang, good, top) in enumerate(strata)]
+    # Every cutoff from 2% to 50% rejects just these.
+    rows += [(1000 + n, lang, 0, 60, 0) for n, lang in enumerate(["de", "few"] * 9)]
+    expected = []
+    for lang, (place, rule) in [(lang, rule) for lang in ("de", "en", "few") for rule in enumerate(rules, start=3)]:
+        goods, bads = ([row[place] / 100 for row in rows if row[1:3] == (lang, good)] for good in (1, 0))
+        options, n = [], len(goods)
+        for cutoff in rules[rule].cutoffs:
+            lost, caught = (sum(value > cutoff for value in values) for values in (goods, bads))
+            if sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(lost + 1)) > 0.05 / 6:
+                break
+            options += [(caught - lost, cutoff)] * (caught > lost)
+        expected += [(lang, rule, max(options)[1])] if options else []
+
+    measured = frame(spark, "doc_id long, lang string, quality int, n_symbols long, n_capitals long", rows)
+    measured = measured.withColumns({"word_chars": F.lit(100), "base_failed": F.lit(False)})
+    cutoffs = calibrate(measured, measured.select("doc_id", "quality"), rules=rules)
+    assert tuples(cutoffs.select("stratum", "rule", "cutoff")) == sorted(expected)
+    assert ("de", "symbols", 0.5) in expected and len(expected) == 3
+    edge = measured.where("doc_id IN (1000, 1002)").withColumn("n_symbols", F.col("doc_id") - 950)
+    assert tuples(apply_cutoffs(edge, cutoffs, rules=rules).select("n_symbols", "kept")) == [(50, True), (52, False)]
+
+
+def test_query_matches_the_plain_counts(spark, corpus_dir):
+    result = {row["doc_id"]: row for row in records(queries.quality_verdicts(spark, corpus_dir))}
+    for doc_id, text in stored_texts(corpus_dir):
+        row = result.pop(doc_id)
+        assert list(row.items())[1:7] == list(plain_counts(text or "").items())
+        assert not (row["kept"] and row["base_failed"])
+    assert not result

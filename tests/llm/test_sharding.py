@@ -1,3 +1,5 @@
+import math
+import struct
 import zlib
 from collections import Counter
 from urllib.parse import urlparse
@@ -6,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from loanlake.llm import queries, sharding
 from loanlake.llm.sharding import assign_shards, shuffled_position, write_shards
@@ -24,18 +27,24 @@ from tests.llm.corpus import (
 ROWS = [(7 * n, "same text") for n in range(500)] + [(1, "long " * 100_000)] + ODD_ROWS
 
 
-@pytest.fixture
-def planned_as_if_large(spark):
-    """Spark would broadcast a test's small tables and merge their partitions, and so hide how rows are dealt."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def plain_position(number, total, seed):
+    """What a data loader would compute. Spark hashes each argument with the hash of the one before as its seed."""
+    height = math.isqrt(total - 1) + 1
+    width = math.ceil(total / height)
+    while True:
+        left, right = divmod(number, width)
+        for turn in range(8):
+            noise = 42
+            for argument in (struct.pack("<q", seed), struct.pack("<i", turn), struct.pack("<q", right)):
+                noise = xxh64_intdigest(argument, noise)
+            left, right = right, (left + noise - (noise >> 63 << 64)) % (width if turn % 2 else height)
+        if (number := left * width + right) < total:
+            return number
+
+
+def test_shard_and_slot_can_be_computed_without_spark(spark):
+    for row in records(assign_shards(documents(spark, [(3 * n, "text") for n in range(407)]), 6, seed=9)):
+        assert (row["slot"], row["shard"]) == divmod(plain_position(row["doc_id"] // 3, 407, 9), 6)
 
 
 @pytest.mark.parametrize("total", [1, 2, 3, 5, 17, 100, 1025])
