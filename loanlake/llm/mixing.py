@@ -6,26 +6,33 @@ Balanced Sampling", 2004) instead moves the probabilities to 0 or 1 along direct
 expected words nor the expected documents.
 
 That *flight* runs on small blocks of a source, and leaves at most two documents of each undecided. These are pooled
-and fly again, until two per source are left. Only their rounding, the *landing*, departs from the target.
+and fly again, in the end together with a last block that was held back. There the largest documents are decided first,
+while smaller ones can still make up for them, so that only the smallest few are left to be rounded: the *landing*.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.documents import WORD, attach, document_key, text
+from loanlake.llm.documents import WORD, attach_salted, document_key, text
 from loanlake.operators.columns import union_all
 from loanlake.operators.ranking import with_running_totals
-from loanlake.workspace import materialize, scratch_tables
-
-BLOCK_SIZE = 20_000
+from loanlake.operators.skew import salted_join
+from loanlake.workspace import Scratch, materialize, scratch_tables
+
+BLOCK_SIZE = 1000
+# A document is oversized from this share of a block's words on, if it is also among the largest of its source.
+OVERSIZED = 0.1
+PROJECTIONS = 4
+LANDING_SIZE = 12
+# In the landing, missing this share of the target is as bad as being one document off.
+TOLERANCE = 0.001
 # A probability this close to 0 or 1 is decided.
 EPSILON = 1e-9
 
@@ -33,9 +40,10 @@ EPSILON = 1e-9
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point and with null last."""
     sources = docs.select(_stratum().alias("stratum"), "source", F.lit(1).alias("sources")).distinct()
-    turn = with_running_totals(sources, [], "stratum", ["sources"])
     weight = F.array(*(F.lit(float(value)) for value in cycle))[(F.col("sources_before") % len(cycle)).cast("int")]
-    return turn.select("source", weight.alias("weight"))
+    with scratch_tables(docs.sparkSession, "sources") as scratch:
+        turn = with_running_totals(sources, [], "stratum", ["sources"], scratch)
+        return materialize(turn.select("source", weight.alias("weight")), "source-weights")
 
 
 def plan_mix(
@@ -50,7 +58,8 @@ def plan_mix(
 
     The sources share ``share`` of all words by their ``weights`` (``source``, ``weight``). A target stops at
     ``max_epochs`` times its source's size, and the excess is shared among the others by weight. The words taken
-    from a source miss its target by at most half of one document, and depend on the rows and ``seed`` alone.
+    from a source are as a rule within a thousandth of its target, if its documents allow that, and depend on the rows
+    and ``seed`` alone. Where the others could not make up for a document either way, the target decides on it.
 
     Null is a source like any other. One without a positive weight or without words gets nothing. A null text has
     size 0. Rows that agree in id, text and source all count, and get the same ``copies``. Other columns are carried
@@ -58,15 +67,16 @@ def plan_mix(
     """
     if share < 0 or max_epochs < 1 or block_size < 8:
         raise ValueError("share must not be negative, max_epochs at least 1 and block_size at least 8")
-    key = F.struct(_stratum().alias("stratum"), document_key().alias("document"))
+    key = document_key().withField("stratum", _stratum())
     size = F.regexp_count(text(), F.lit(WORD)).cast("long")
     with scratch_tables(docs.sparkSession, "mix") as scratch:
         units = scratch.store(docs.groupBy(key.alias("key"), size.alias("size")).agg(F.count("*").alias("rows")))
         units = units.withColumn("stratum", F.col("key.stratum"))
-        targets = scratch.store(_targets(units, weights, share, max_epochs, block_size))
+        targets = scratch.store(_targets(units, weights, share, max_epochs, block_size, scratch))
         epochs = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_epochs)))
-        pool = units.join(targets, "stratum").select(
+        pool = salted_join(units, targets, ["stratum"], spread_by=["key"]).select(
             "key",
+            "stratum",
             "size",
             "rows",
             "source_size",
@@ -76,20 +86,32 @@ def plan_mix(
             F.xxhash64("key", F.lit(seed)).alias("draw"),
             "blocks",
         )
-
-        decided, blocks = [], targets.agg(F.max("blocks")).first()[0] or 1
+        pool = scratch.store(pool)
+
+        # No block could make up for these, but their whole source can. It has no more of them than a block holds.
+        limit = F.col("source_size") * F.greatest(OVERSIZED / F.col("blocks"), F.lit(1 / block_size))
+        is_oversized = F.col("size") * F.col("rows") > limit
+        oversized = pool.where(is_oversized).withColumn("rest", F.col("chance"))
+        oversized = scratch.store(oversized.groupBy("stratum").applyInArrow(_decide_oversized, oversized.schema))
+        rests = oversized.groupBy("stratum").agg(F.first("rest").alias("rest"))
+        pool = salted_join(pool.where(~is_oversized), rests, ["stratum"], "left", spread_by=["draw"])
+        pool = pool.withColumn("chance", F.coalesce("rest", "chance")).drop("rest")
+
+        decided, blocks = [oversized], targets.agg(F.max("blocks")).first()[0] or 1
         while True:
-            flown = scratch.store(_fly_blocks(pool))
+            by_block = pool.groupBy("stratum", F.pmod("draw", "blocks").alias("block"))
+            flown = scratch.store(by_block.applyInArrow(_fly_block, pool.schema))
             is_open = F.col("chance").between(EPSILON, 1 - EPSILON)
             decided.append(flown.where(~is_open))
             if blocks == 1:
                 break
             blocks = math.ceil(2 * blocks / block_size)
             pool = flown.where(is_open).withColumn("blocks", F.ceil(2 * F.col("blocks") / block_size))
+            pool = pool.withColumn("draw", F.xxhash64("draw"))
 
         copies = (F.col("whole") + F.round("chance")).cast("int").alias("copies")
         plan = materialize(union_all(decided).select("key", "size", "source_size", "target", copies), "mix")
-    return attach(docs, plan, key)
+    return attach_salted(docs, plan, key)
 
 
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
@@ -105,7 +127,9 @@ def _stratum() -> Column:
     return F.struct(source.isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name"))
 
 
-def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: int, block_size: int) -> DataFrame:
+def _targets(
+    units: DataFrame, weights: DataFrame, share: float, max_epochs: int, block_size: int, scratch: Scratch
+) -> DataFrame:
     """Each source's size, target and number of blocks.
 
     A target is its weight times a common level, or else its cap. Sources reach their caps in the order of cap per
@@ -120,28 +144,47 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: int
     )
     sources = sources.withColumn("cap", F.when(F.col("weight") > 0, F.col("cap")).otherwise(0.0))
     turn = F.struct(F.try_divide("cap", "weight").alias("full_at"), "stratum")
-    sources = with_running_totals(sources.withColumn("turn", turn), [], "turn", ["source_size", "cap", "weight"])
+    sources = sources.withColumn("turn", turn)
+    sources = with_running_totals(sources, [], "turn", ["source_size", "cap", "weight"], scratch)
     left_to_share = share * F.col("source_size_total") - F.col("cap_before")
     level = sources.agg(F.max(F.try_divide(left_to_share, F.col("weight_total") - F.col("weight_before")))).first()[0]
     target = F.least("cap", F.col("weight") * (level or 0.0))
     return sources.select("stratum", "source_size", "blocks", target.alias("target"))
 
 
-def _fly_blocks(pool: DataFrame) -> DataFrame:
-    blocks = pool.groupBy(F.col("key.stratum").alias("stratum"), F.pmod("draw", "blocks").alias("block"))
-    return blocks.applyInArrow(_fly_block, pool.schema)
+def _in_flying_order(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.random.Generator]:
+    """The documents with their words, largest first, and a generator that depends on them alone."""
+    words = block["size"].to_numpy() * block["rows"].to_numpy().astype(float)
+    order = np.lexsort((block["draw"].to_numpy(), -words))
+    seed = [block["draw"][order[0]].as_py() % 2**64, block["blocks"][0].as_py()]
+    return block.take(order), words[order], np.random.default_rng(seed)
+
+
+def _with_values(block: pa.Table, name: str, values: Sequence[float]) -> pa.Table:
+    return block.set_column(block.schema.get_field_index(name), name, pa.array(values, pa.float64()))
+
+
+def _decide_oversized(block: pa.Table) -> pa.Table:
+    """Balance each against the common chance of the ``rest`` of its source, by their words alone."""
+    block, words, random = _in_flying_order(block)
+    chance, others, taken = block["chance"][0].as_py(), block["source_size"][0].as_py(), []
+    for size in words.tolist():
+        others -= size
+        needed = chance * (size + others)
+        too_many, too_few = max(size - needed, 0), max(needed - others, 0)
+        taken.append(float(random.random() < chance if too_many == too_few else too_many < too_few))
+        chance = min(max((needed - taken[-1] * size) / max(others, 1), 0.0), 1.0)
+    return _with_values(_with_values(block, "chance", taken), "rest", [chance] * len(taken))
 
 
 def _fly_block(block: pa.Table) -> pa.Table:
-    """Large documents go first, so that mostly small ones are left for the landing."""
-    block = block.sort_by([("size", "descending"), ("draw", "ascending")])
-    rows = block["rows"].to_numpy().astype(float)
-    words = block["size"].to_numpy() * rows
-    random = np.random.default_rng([block["draw"][0].as_py() % 2**64, block["blocks"][0].as_py()])
-    chances = fly(block["chance"].to_numpy(), words, rows, random)
-    if block["blocks"][0].as_py() == 1:
-        chances = land(chances, words, rows)
-    return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
+    block, words, random = _in_flying_order(block)
+    chances, rows, blocks = block["chance"].to_numpy(), block["rows"].to_numpy() * 1.0, block["blocks"][0].as_py()
+    if blocks == 1:
+        chances = descend(chances, words, rows, max(TOLERANCE * block["target"][0].as_py(), 1), random)
+    elif block["draw"][0].as_py() % blocks:
+        chances = fly(chances, words, rows, random)
+    return _with_values(block, "chance", chances)
 
 
 def fly(chances: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -167,17 +210,48 @@ def fly(chances: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.ran
     return np.array(chances)
 
 
-def land(chances: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Round the open ``chances`` in the way that changes the words least, and then the rows."""
-    open_units = np.flatnonzero([_is_open(chance) for chance in chances])
-
-    def miss(rounding: tuple[float, ...]) -> tuple[float, float]:
-        change = np.array(rounding) - chances[open_units]
-        return abs(change @ words[open_units]), abs(change @ rows[open_units])
+def descend(
+    chances: np.ndarray, words: np.ndarray, rows: np.ndarray, words_per_row: float, random: np.random.Generator
+) -> np.ndarray:
+    """A flight that decides the units in their order, and the landing of the last few.
 
-    landed = chances.round()
-    landed[open_units] = min(product((0.0, 1.0), repeat=len(open_units)), key=miss)
-    return landed
+    Each direction is one unit's axis, projected on the null space of the constraints, so all later units give way a
+    little. Those that reach 0 or 1 stop, and the rest is projected again. If the room runs out, the words come first.
+    The landing tries all roundings, and takes the one nearest to both sums, with ``words_per_row`` as the scale.
+    """
+    chances, units = chances.copy(), np.flatnonzero([_is_open(chance) for chance in chances])
+    constraints = np.stack([words, rows])
+    goals = constraints @ chances
+    for turn, unit in enumerate(units[:-LANDING_SIZE].tolist(), start=1):
+        later, draw = units[turn:], random.random()
+        outcomes = []
+        for taken in (draw < chances[unit], draw >= chances[unit]):
+            moved = chances.copy()
+            moved[unit] = taken
+            outcomes.append((_make_up(moved, later, constraints, goals), len(outcomes), moved))
+            if not any(outcomes[0][0]):
+                break
+        chances = min(outcomes)[2]
+
+    last = units[-LANDING_SIZE:]
+    roundings = random.permutation(2 ** len(last))[:, None] >> np.arange(len(last)) & 1
+    misses = (roundings - chances[last]) @ constraints[:, last].T + constraints @ chances - goals
+    chances[last] = roundings[np.hypot(misses[:, 0] / words_per_row, misses[:, 1]).argmin()]
+    return chances
+
+
+def _make_up(chances: np.ndarray, later: np.ndarray, constraints: np.ndarray, goals: np.ndarray) -> tuple[int, int]:
+    """Move the ``later`` chances towards the goals, and return by how many whole words and rows these stay missed."""
+    own, gaps = constraints[:, later], goals - constraints @ chances
+    for _ in range(PROJECTIONS):
+        weighted = own * (chances[later] * (1 - chances[later]) + EPSILON)
+        chances[later] = np.clip(chances[later] + np.linalg.lstsq(weighted @ own.T, gaps)[0] @ weighted, 0, 1)
+        if abs(gaps := goals - constraints @ chances).max() < 1e-6:
+            return 0, 0
+    room = 1 - chances[later] if gaps[0] > 0 else -chances[later]
+    if room @ own[0]:
+        chances[later] += room * min(gaps[0] / (room @ own[0]), 1)
+    return tuple(map(int, abs(goals - constraints @ chances)))
 
 
 def _null_direction(a: list[float], b: list[float]) -> tuple[float, float, float]:

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
 
-from loanlake.llm.mixing import cycling_weights, fly, mix, plan_mix
+from loanlake.llm import queries
+from loanlake.llm.mixing import LANDING_SIZE, cycling_weights, descend, fly, mix, plan_mix
 from tests.compare import assert_same, records
 from tests.frames import frame, tuples
 from tests.llm.corpus import ODD_ROWS, assert_columns_carried, content, documents, with_clashing_columns
@@ -65,3 +67,38 @@ def test_the_mix_repeats_rows_and_drops_sources_without_weight(spark):
     weights = frame(spark, "source string, weight double", [("small", 1.0), ("off", None), ("absent", 5.0)])
     assert tuples(mix(docs, weights)) == tuples(docs.where("doc_id = 1")) * 3
     assert mix(docs.limit(0), cycling_weights(docs.limit(0), [1])).count() == 0
+
+
+def test_the_last_flight_keeps_each_chance_and_lands_near_the_best_of_all_choices():
+    generator = np.random.default_rng(0)
+    words, rows, reachable = np.arange(40.0, 0, -1) ** 2, np.ones(40), {0.0}
+    for size in words:
+        reachable |= {total + size for total in reachable}
+    samples = np.array([descend(rows / 2, words, rows, 10, generator) for _ in range(800)])
+    best = min(abs(total - words.sum() / 2) for total in reachable)
+    assert abs(samples @ words - words.sum() / 2).max() <= best + 0.001 * words.sum()
+    assert abs(samples.sum(axis=1) - 20).max() <= 2
+    # Only the documents of the landing may depart from their chances.
+    assert samples.mean(axis=0)[:-LANDING_SIZE] == pytest.approx(0.5, abs=0.06)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_document_with_a_fifth_of_its_source_is_made_up_for(spark, seed):
+    rng = random.Random(seed)
+    sizes = {name: [int(rng.lognormvariate(4, 1)) for _ in range(count)] for name, count in (("a", 50), ("b", 2500))}
+    rows = [(size, name) for name, own in sizes.items() for size in (*own, sum(own) // 4)]
+    docs = documents(spark, [(n, "w " * size, "en", name) for n, (size, name) in enumerate(rows)])
+    weights = frame(spark, "source string, weight double", [(name, sum(own)) for name, own in sizes.items()])
+    plan = plan_mix(docs, weights, share=0.55, seed=seed).selectExpr("source", "size * copies / target AS part")
+    assert [total for _, total in tuples(plan.groupBy("source").sum("part"))] == pytest.approx([1, 1], abs=0.01)
+
+
+def test_query_takes_every_source_within_a_percent_of_its_target(spark, sample_dir):
+    result, sizes, taken = records(queries.source_mix(spark, sample_dir)), Counter(), Counter()
+    for row in result:
+        sizes[row["source"]] += row["size"]
+        taken[row["source"]] += row["taken"]
+    targets = reshared(sizes, dict(zip(sorted(sizes), cycle([1, 2, 3]))))
+    assert {row["source"]: row["target"] for row in result} == pytest.approx(targets)
+    assert taken == pytest.approx(targets, rel=0.01)
+    assert all(row["taken"] <= 3 * row["size"] for row in result)
