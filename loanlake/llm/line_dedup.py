@@ -6,7 +6,8 @@
 4. The entries that share their first d lines form an LCP interval. All suffixes in it but the earliest start a copy.
 5. Copies that overlap or touch are joined into maximal runs, and deleted.
 
-Ranks come from range partitions and equal suffixes are counted first, so a very common line fills no task.
+Ranks come from range partitions, equal suffixes are counted first, and the joins that hand results back to them are
+salted. So a very common line fills no task.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.documents import attach, document_key, let, text
+from loanlake.llm.documents import attach_salted, document_key, joined_runs, let, text
 from loanlake.operators.ranking import with_running_totals
+from loanlake.operators.skew import salted_join
 from loanlake.workspace import Scratch, materialize, scratch_tables
 
 # A run with one of these is content, however short it is.
@@ -26,8 +28,8 @@ MIN_CHARS = 16
 END = -1
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Delete from ``text`` every run of lines that also starts earlier, unless it is mere layout.
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
+    """Delete from ``text`` every run of at least ``min_lines`` lines that also starts earlier, unless it is mere layout.
 
     Layout has no letter or digit and under ``min_chars`` characters. It goes only as part of a longer repeated run.
     Lines end at ``\\n``, which counts as a character, and are compared by 128 bits of their SHA-256. Earlier means in
@@ -38,7 +40,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     one document, not copies of each other. Other columns are carried along unless they have one of the two names.
     """
     runs = F.coalesce("removed_runs", F.array().cast("array<struct<start: int, end: int>>"))
-    rows = attach(docs, repeated_runs(docs, min_chars)).withColumn("removed_runs", runs)
+    rows = attach_salted(docs, repeated_runs(docs, min_chars, min_lines)).withColumn("removed_runs", runs)
     runs = F.col("removed_runs")
 
     def between_runs(lines: Column) -> Column:
@@ -52,17 +54,22 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     )
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
     """The ``key`` and the ``removed_runs`` of every document that holds a later copy."""
-    if min_chars < 1:
-        raise ValueError("min_chars must be positive")
+    if min_chars < 1 or min_lines < 1:
+        raise ValueError("min_chars and min_lines must be positive")
     with scratch_tables(docs.sparkSession, "line-suffixes") as scratch:
         suffixes = _repeated_lines(docs, scratch)
-        # Any ``min_chars`` lines are long enough, so a longer repeat is a chain of repeats of that depth.
+        # A run with as many lines as both minima always counts, so a longer repeat is a chain of such runs.
         longest = suffixes.groupBy("key", "segment").count().agg(F.max("count")).first()[0] or 1
-        depth = 1
-        while depth < min(min_chars, longest):
-            suffixes, depth = _double(suffixes, depth, scratch), 2 * depth
+        depth, stored = 1, [suffixes]
+        while depth < min(max(min_chars, min_lines), longest):
+            paired = scratch.store(suffixes.withColumn("next", F.lead("rank", depth, END).over(_in_segment())))
+            scratch.release(*stored)
+            ranks = _ranked(paired.select("rank", "next").distinct(), ["rank", "next"], scratch)
+            suffixes = salted_join(paired, ranks, ["rank", "next"], spread_by=["key", "line"])
+            suffixes = suffixes.drop("rank", "next").withColumnRenamed("new_rank", "rank")
+            depth, stored = 2 * depth, [paired, ranks]
 
         ahead = _in_segment().rowsBetween(Window.currentRow, depth - 1)
         # One line of content makes a run count as a copy; lines of layout have to add up.
@@ -74,15 +81,18 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             F.collect_list(weight).over(ahead).alias("weights"),
         )
         suffixes = scratch.store(suffixes)
-        entries = _shared_with_earlier(_with_lcp(suffixes), depth)
+        scratch.release(*stored)
+        entries = _shared_with_earlier(_with_lcp(suffixes, scratch), depth, scratch)
 
         is_first = F.col("place") == F.col("first")
         copied = F.when(is_first, F.coalesce("shared", F.lit(0))).otherwise(F.size("prefix"))
-        copies = suffixes.join(entries, "rank").withColumn("copied", copied)
+        copies = salted_join(suffixes, entries, ["rank"], spread_by=["place"]).withColumn("copied", copied)
         total = F.aggregate(F.slice("weights", 1, F.col("copied")), F.lit(0).cast("long"), lambda a, b: a + b)
         run = F.struct(F.col("place.line").alias("start"), (F.col("place.line") + F.col("copied")).alias("end"))
-        found = copies.where(total >= min_chars).groupBy("place.key").agg(F.collect_list(run).alias("runs"))
-        return materialize(found.select("key", let(F.sort_array("runs"), _joined).alias("removed_runs")), "line-runs")
+        copies = copies.where((total >= min_chars) & (F.col("copied") >= min_lines))
+        found = copies.groupBy("place.key").agg(F.collect_list(run).alias("runs"))
+        runs = let(F.sort_array("runs"), joined_runs)
+        return materialize(found.select("key", runs.alias("removed_runs")), "line-runs")
 
 
 def _in_segment() -> Window:
@@ -102,24 +112,18 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     traits = {"digest": digest, "chars": F.length("content") + 1, "is_content": F.col("content").rlike(LETTER_OR_DIGIT)}
     lines = scratch.store(lines.withColumns(traits).drop("content"))
     ids = _ranked(lines.groupBy("digest").count().where("count > 1").select("digest"), ["digest"], scratch)
-    found = lines.join(ids, "digest").select("key", "line", "chars", "is_content", F.col("new_rank").alias("line_id"))
+    found = salted_join(lines, ids, ["digest"], spread_by=["key", "line"])
+    found = found.select("key", "line", "chars", "is_content", F.col("new_rank").alias("line_id"))
     segment = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
     suffixes = scratch.store(found.distinct().withColumns({"segment": segment, "rank": F.col("line_id")}))
     scratch.release(lines, ids)
     return suffixes
 
 
-def _double(suffixes: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
-    """From ranks by the first ``depth`` lines to ranks by twice as many."""
-    paired = scratch.store(suffixes.withColumn("next", F.lead("rank", depth, END).over(_in_segment())))
-    ranks = _ranked(paired.select("rank", "next").distinct(), ["rank", "next"], scratch)
-    return paired.join(ranks, ["rank", "next"]).drop("rank", "next").withColumnRenamed("new_rank", "rank")
-
-
-def _with_lcp(suffixes: DataFrame) -> DataFrame:
+def _with_lcp(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """The suffix array: per rank, its ``first`` place and the ``lcp``, in lines, with the entry before it."""
     entries = suffixes.groupBy("rank").agg(F.min("place").alias("first"), F.first("prefix").alias("prefix"))
-    entries = with_running_totals(entries.withColumn("entries", F.lit(1)), [], "rank", ["entries"])
+    entries = with_running_totals(entries.withColumn("entries", F.lit(1)), [], "rank", ["entries"], scratch)
     before = entries.select((F.col("entries_before") + 1).alias("entries_before"), F.col("prefix").alias("before"))
     agree = F.zip_with("prefix", "before", lambda a, b: a.eqNullSafe(b))
     lcp = F.coalesce(F.array_position(agree, False) - 1, F.lit(0))
@@ -127,23 +131,16 @@ def _with_lcp(suffixes: DataFrame) -> DataFrame:
     return neighbours.select("rank", "first", F.size("prefix").alias("lines"), lcp.alias("lcp"))
 
 
-def _shared_with_earlier(entries: DataFrame, depth: int) -> DataFrame:
+def _shared_with_earlier(entries: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     """Per entry, the most lines that it has ``shared`` with an entry whose first place is earlier; null if none.
 
     An interval of depth d begins wherever the LCP falls below d, so a running count of these places numbers them.
     """
     begins = {f"begins_{d}": (F.col("lcp") < d).cast("int") for d in range(1, depth + 1)}
-    entries = with_running_totals(entries.withColumns(begins), [], "rank", list(begins))
+    entries = with_running_totals(entries.withColumns(begins), [], "rank", list(begins), scratch)
     numbers = F.slice(F.array(*(F.col(f"{name}_before") + F.col(name) for name in begins)), 1, F.col("lines"))
     members = entries.select("rank", "first", F.posexplode(numbers).alias("level", "interval"))
     earliest = members.groupBy("level", "interval").agg(F.min("first").alias("earliest"))
     shared = F.max(F.when(F.col("earliest") < F.col("first"), F.col("level") + 1)).alias("shared")
-    return members.join(earliest, ["level", "interval"]).groupBy("rank", "first").agg(shared)
-
-
-def _joined(runs: Column) -> Column:
-    """Join sorted runs that overlap or touch. A copy's suffix is a copy too, so their ends are sorted as well."""
-    apart = F.lit(True)
-    firsts = F.filter(runs, lambda run, at: F.coalesce(run["start"] > F.get(runs, at - 1)["end"], apart))
-    lasts = F.filter(runs, lambda run, at: F.coalesce(F.get(runs, at + 1)["start"] > run["end"], apart))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+    members = salted_join(members, earliest, ["level", "interval"], spread_by=["rank"])
+    return members.groupBy("rank", "first").agg(shared)

@@ -20,9 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loanlake.llm.documents import LAST_ID, attach, document_key, sliced, tie_breaker, unused_name, utf8, with_columns
+from loanlake.llm.documents import (
+    LAST_ID,
+    attach_salted,
+    document_key,
+    sliced,
+    tie_breaker,
+    unused_name,
+    utf8,
+    with_columns,
+)
 from loanlake.operators.columns import union_all
 from loanlake.operators.components import connected_components
+from loanlake.operators.skew import salted_join
 from loanlake.workspace import Scratch, materialize, scratch_tables
 
 SHINGLE_WORDS = 4
@@ -54,7 +64,7 @@ def find_near_copies(
     ``doc_id`` that can be reached, or null if none has one. Null and empty texts have the fingerprint 0 and link like
     any other. Repeated rows get the same result. Other columns are carried along unless they have one of these names.
     """
-    return attach(docs, _classes(docs, shingle_words, max_distance))
+    return attach_salted(docs, _classes(docs, shingle_words, max_distance))
 
 
 def drop_near_copies(
@@ -82,9 +92,10 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         nodes = scratch.store(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
         components = connected_components(close_pairs(nodes.select("fingerprint"), max_distance, scratch))
         nodes = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        nodes = nodes.withColumn("component", F.coalesce("component", "fingerprint"))
+        nodes = scratch.store(nodes.withColumn("component", F.coalesce("component", "fingerprint")))
         leaders = nodes.groupBy("component").agg(F.min("first").alias("leader"))
-        classes = prints.join(nodes.join(leaders, "component"), "fingerprint").select(
+        led = salted_join(nodes, leaders, ["component"], spread_by=["fingerprint"])
+        classes = salted_join(prints, led, ["fingerprint"], spread_by=["key"]).select(
             "key",
             "fingerprint",
             F.nullif(F.col("leader.doc"), F.lit(LAST_ID)).alias("component_id"),

@@ -2,19 +2,28 @@ import random
 
 import pytest
 
+from loanlake.llm import queries
 from loanlake.llm.line_dedup import drop_repeated_lines
 from tests.compare import records
-from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, id_order, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_carried,
+    documents,
+    id_order,
+    prose,
+    stored_texts,
+    with_clashing_columns,
+)
 
 
-def brute_force(rows, min_chars):
+def brute_force(rows, min_chars, min_lines=1):
     """Try every run of lines against all that start earlier."""
     seen, expected = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: id_order(row[0])):
         lines, gone = (text or "").split("\n"), set()
         for start in range(len(lines)):
             runs = [tuple(lines[start:end]) for end in range(start + 1, len(lines) + 1)]
-            for run in runs:
+            for run in runs[min_lines - 1 :]:
                 has_word = any(map(str.isalnum, "".join(run)))
                 if run in seen and (has_word or sum(len(line) + 1 for line in run) >= min_chars):
                     gone.update(range(start, start + len(run)))
@@ -23,16 +32,16 @@ def brute_force(rows, min_chars):
     return expected
 
 
-@pytest.mark.parametrize("min_chars", [16, 3])
-def test_matches_brute_force(spark, min_chars):
+@pytest.mark.parametrize(("min_chars", "min_lines"), [(16, 1), (3, 1), (4, 2), (1, 3)])
+def test_matches_brute_force(spark, min_chars, min_lines):
     rng = random.Random(min_chars)
     pool = ["", "", "}", "ok", "yes!", prose(rng, 2), prose(rng, 8), prose(rng, 12), "é" * 15, "é" * 14]
     texts = [[rng.choice([*pool, prose(rng, 5)]) for _ in range(rng.randint(1, 30))] for _ in range(50)]
     texts += [texts[3], texts[4][2:] + texts[5], [""] * 40, ["x"] * 21, [prose(rng, 30_000)] * 2]
     rows = [*zip(rng.sample(range(500), len(texts)), map("\n".join, texts)), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows), "removed_runs")
-    result = records(drop_repeated_lines(docs.withColumn("before", docs.text), min_chars))
-    expected = brute_force(rows, min_chars)
+    result = records(drop_repeated_lines(docs.withColumn("before", docs.text), min_chars, min_lines))
+    expected = brute_force(rows, min_chars, min_lines)
 
     assert len(result) == len(rows)
     for row in result:
@@ -61,3 +70,9 @@ def test_nothing_repeated_and_no_rows(spark):
     docs = documents(spark, [(1, "a single line of some length"), (2, None)])
     assert {row["text"] for row in records(drop_repeated_lines(docs))} == {"a single line of some length", None}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_query_matches_brute_force(spark, corpus_dir):
+    expected = brute_force(stored_texts(corpus_dir), 16)
+    result = records(queries.line_deduplication(spark, corpus_dir))
+    assert {row["doc_id"]: row["text"] for row in result} == {key[0]: text for key, (_, text) in expected.items()}

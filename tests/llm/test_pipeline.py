@@ -4,8 +4,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loanlake.workspace import materialize
-from tests.compare import records
+from loanlake.workspace import materialize, run_together
+from tests.compare import assert_same, records
 from tests.frames import frame
 from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, with_clashing_columns
 
@@ -14,7 +14,7 @@ FOOTER = "This line closes many of the texts."
 
 def write_tables(spark, folder, rows, labels):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    docs = with_clashing_columns(docs, "score", "predicted", "removed_runs", "fingerprint", "leads", "copies")
+    docs = with_clashing_columns(docs, "score", "predicted", "removed_runs", "fingerprint", "leads", "copies", "decoded")
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, "doc_id long, quality int", labels).write.parquet(str(folder / "labels.parquet"))
     return spark.read.parquet(str(folder / "documents.parquet"))
@@ -43,9 +43,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert ids["simhash_near_dedup"][9006] <= 1
     assert set(ids["source_mixing"]) <= set(ids["simhash_near_dedup"]) and max(ids["source_mixing"].values()) > 1
     assert ids["bpe_encoding"] == ids["source_mixing"]
+    assert {row["decoded"] for row in stages["bpe_encoding"]} == {"mine"}
+    assert_same(corpus_pipeline.run(spark, str(tmp_path)), docs)
     assert all(row["n_tokens"] >= 200 for row in stages["bpe_encoding"] if row["doc_id"] in clean)
 
 
+def test_every_stage_takes_all_the_odd_rows(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, ODD_ROWS, [])
+    results = run_together(spark, lambda stage: records(stage[1](spark, docs, str(tmp_path))), corpus_pipeline.STAGES)
+    kept, shortened, distinct, mixed, encoded = (Counter(row["doc_id"] for row in rows) for rows in results)
+    assert kept == shortened == encoded == Counter(row[0] for row in ODD_ROWS)
+    assert kept - distinct == {9002: 1, 9003: 1, 9006: 1}
+    assert mixed and set(mixed) <= set(kept)
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))

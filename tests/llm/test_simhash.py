@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from loanlake.llm import queries
 from loanlake.llm.simhash import close_pairs, drop_near_copies, find_near_copies
 from loanlake.workspace import scratch_tables
 from tests.compare import records
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
     id_order,
     one_document_many_times,
     prose,
+    stored_texts,
     with_clashing_columns,
 )
 from tests.test_plans import final_plan
@@ -99,3 +101,10 @@ def test_the_rows_of_one_document_are_cut_down_before_any_shuffle_and_alike_in_a
 
 def test_empty_table(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
+
+
+def test_query_matches_all_pairs_compared(spark, corpus_dir):
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in stored_texts(corpus_dir)}
+    group = components(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4))
+    expected = [(doc_id, f"{value:016x}", min(group[doc_id])) for doc_id, value in prints.items()]
+    assert tuples(queries.near_duplicates(spark, corpus_dir)) == sorted(expected, key=repr)
