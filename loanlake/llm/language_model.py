@@ -40,16 +40,20 @@ BLOCK_BYTES = 2**23
 TOKENS_PER_PAIR_BUCKET = 1_500_000
 TOKENS_PER_WORD_BUCKET = 4_000_000
 # Scoring shuffles all that has been stored, so it takes the blocks in turns, each of which frees its shuffle files.
-SCORING_TURNS = 2
+SCORING_TURNS = 3
 
 # Token numbers and counts are small but seldom come in runs, which takes an entropy coder to compress.
 _COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
-_TOKEN = "<i4"
-_TEXTS = ["block", "doc", "variant", "train", "lengths", "tokens", "slots"]
-_TEXTS_DDL = """doc array<long>, variant array<long>, train array<boolean>, lengths array<long>, tokens binary,
-    slots array<int>"""
-_DIGESTS_DDL = "high array<long>, low array<long>, count array<int>"
-_SEATS_DDL = "tables array<long>, kept array<long>, id array<long>, after array<long>, of array<long>"
+# What travels between blocks and buckets is array columns. These stay with their own, and are kept as binary columns
+# of plain numbers, which Spark need not take apart each time they are stored.
+_OWN = {
+    **dict.fromkeys(("tokens", "slots", "block_counts", "contexts", "followers", "dishes"), "<i4"),
+    **dict.fromkeys(("digests", "counts", "words", "customers", "kept"), "<i8"),
+    "figures": "<f4",
+}
+_TEXTS_DDL = "doc array<long>, variant array<long>, train array<boolean>, lengths array<long>"
+_SCORES_DDL = "doc long, variant long, n_tokens long, n_known long, base_score double, score double"
+_SEATS_DDL = "kept binary, id array<long>, after array<long>, of array<long>"
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,7 @@ def score_documents(
         model = _Model(*settings, *layout, tokens, vocabulary, parent_tables=vocabulary, strength=strength or 1.0)
 
         pairs = _count_pairs(blocks, model, scratch)
-        dishes = pairs.where("block IS NULL").selectExpr("bucket AS block", "words", "context", "word", "count")
+        dishes = pairs.where("block IS NULL").drop("block", "dishes").withColumnRenamed("bucket", "block")
         seats = scratch.store(map_rows(dishes, partial(_first_seats, model=model), _SEATS_DDL))
         kept = []
         for sweep in range(burn_in + samples):
@@ -121,14 +125,25 @@ def score_documents(
             else:
                 kept.append(parent)
 
-        weights = scratch.store(_pair_weights(pairs, seats, model))
-        scratch.release(pairs, seats)
-        totals = scratch.store(_word_totals(words, kept, model))
-        scratch.release(words, *kept)
-        scores = materialize(_scores([blocks.drop("train"), weights, totals], model, scratch), "language-scores")
+        size, scores = math.ceil(model.blocks / SCORING_TURNS), []
+        for first in range(0, max(model.blocks, 1), max(size, 1)):
+            is_due = F.col("block").isNull() | F.col("block").between(first, first + size - 1)
+            looked_up = _pair_weights(pairs.where(is_due), seats, model), _word_totals(words.where(is_due), kept, model)
+            tables, score = [blocks.where(is_due), *looked_up], partial(_score, model=model)
+            scores.append(scratch.store(map_groups(tables, "block", size / 2, score, _SCORES_DDL)))
+        scores = materialize(_by_document(union_all(scores), model), "language-scores")
     return attach_salted(docs, arrays.in_session(scores, docs.sparkSession))
 
 
+def _packed(**columns: np.ndarray) -> dict[str, bytes]:
+    return {name: values.astype(_OWN[name], copy=False).tobytes() for name, values in columns.items()}
+
+
+def _own(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    """The numbers of each binary column, end to end."""
+    return [np.frombuffer(b"".join(rows[name].drop_null().to_numpy()), _OWN[name]) for name in names]
+
+
 def _totals(rows: DataFrame, count: int) -> list[float]:
     return list(rows.agg(*(F.expr(f"coalesce(sum(totals[{place}]), 0D)") for place in range(count))).first())
 
@@ -138,14 +153,15 @@ def _number_words(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFr
 
     An id tells a word's bucket and its place there. The second table also keeps the ids that each block was given.
     """
-    stored = arrays.map_blocks(texts, "text", BLOCK_BYTES, _tokenize, f"{_TEXTS_DDL}, {_DIGESTS_DDL}, size long")
-    stored = scratch.store(stored)
+    layout = f"{_TEXTS_DDL}, tokens binary, slots binary, digests binary, block_counts binary, size long"
+    stored = scratch.store(arrays.map_blocks(texts, "text", BLOCK_BYTES, _tokenize, layout))
     read, block_count, size = arrays.numbered(stored, "size")
     counts = [max(arrays.MIN_TASKS, math.ceil(size / n)) for n in (TOKENS_PER_WORD_BUCKET, TOKENS_PER_PAIR_BUCKET)]
     buckets = counts[0]
 
     def offer(block: pa.Table) -> Iterator[pa.Table]:
-        high, low, count = flat(block, "high", "low", "count")
+        digests, count = _own(block, "digests", "block_counts")
+        high, low = digests.reshape(2, -1)
         bucket = arrays.bucket_of(high.view(np.uint64), buckets)
         yield by_bucket(block["block"][0].as_py(), bucket, high=high, low=low, count=count)
 
@@ -154,15 +170,16 @@ def _number_words(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFr
         count = np.bincount(places, *flat(offers, "count")).astype(np.int64)
         # Common words get small ids, which compress better.
         order, totals = np.argsort(-count, kind="stable"), [count.sum(), np.count_nonzero(count)]
-        yield one_row(bucket=bucket, count=count[order], totals=totals)
+        yield one_row(bucket=bucket, totals=totals, **_packed(counts=count[order]))
         yield shaped_like(offers, "high", id=(order.argsort() * buckets + bucket)[places])
 
-    offers = map_rows(read.select("block", "high", "low", "count"), offer, _DIGESTS_DDL)
-    words = map_groups([offers], "bucket", buckets, number, "count array<long>, totals array<double>, id array<long>")
-    words = scratch.store(words)
+    layout = "high array<long>, low array<long>, count array<int>"
+    offers = map_rows(read.select("block", "digests", "block_counts"), offer, layout)
+    layout = "counts binary, totals array<double>, id array<long>"
+    words = scratch.store(map_groups([offers], "bucket", buckets, number, layout))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("bucket", "id")))["id"]).alias("id")
     ids = words.where("block IS NOT NULL").repartition("block").groupBy("block").agg(in_order)
-    blocks = scratch.store(read.select(*_TEXTS).join(ids.hint("merge"), "block"))
+    blocks = scratch.store(read.drop("digests", "block_counts", "size").join(ids.hint("merge"), "block"))
     scratch.release(stored)
     return blocks, words, [block_count, *counts]
 
@@ -176,20 +193,20 @@ def _tokenize(texts: pa.Table) -> dict:
     block = {name: texts[name].to_numpy() for name in ("doc", "variant", "train")}
     tokens, lengths, order = encoded.indices.to_numpy(), np.diff(split.offsets), high.view(np.uint64).argsort()
     count = np.bincount(tokens[block["train"].repeat(lengths)], minlength=len(high))
-    digests = {"high": high[order], "low": low[order], "count": count[order]}
-    block |= {"lengths": lengths, "tokens": tokens.astype(_TOKEN).tobytes(), "slots": order.argsort()}
-    return block | digests | {"size": len(tokens)}
+    digests = np.append(high[order], low[order])
+    own = _packed(tokens=tokens, slots=order.argsort(), digests=digests, block_counts=count[order])
+    return block | own | {"lengths": lengths, "size": len(tokens)}
 
 
 def _block_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Before a text's first token stands another text's end mark, which is the context that it needs."""
-    ids, slots = flat(block, "id", "slots")
-    words = ids[slots][arrays.numbers(block, "tokens", _TOKEN)]
+    slots, tokens = _own(block, "slots", "tokens")
+    words = flat(block, "id")[0][slots][tokens]
     return arrays.distinct_pairs(np.roll(words, 1), words)
 
 
 def _count_pairs(blocks: DataFrame, model: _Model, scratch: Scratch) -> DataFrame:
-    """Per bucket its dishes, and per block and bucket the ``dish`` of each pair, counted from 2.
+    """Per bucket its dishes, and per block and bucket which of the ``dishes`` each pair is, counted from 2.
 
     A pair that was seen once has one customer at one table for good, and is just noted as 1; an unseen one as 0.
     """
@@ -208,29 +225,32 @@ def _count_pairs(blocks: DataFrame, model: _Model, scratch: Scratch) -> DataFram
         ids, ends = np.unique(np.append(context[often], word[often]), return_inverse=True)
         order = np.argsort(ids % model.word_buckets, kind="stable")
         context, word = np.split(order.argsort()[ends], 2)
-        bucket = offers["bucket"][0].as_py()
-        yield one_row(bucket=bucket, words=ids[order], context=context, word=word, count=count[often])
+        own = _packed(words=ids[order], contexts=context, followers=word, customers=count[often])
+        yield one_row(bucket=offers["bucket"][0].as_py(), **own)
         count[often] = 2 + np.arange(len(often))
-        yield shaped_like(offers, "word", dish=count.astype(np.int32)[places])
+        by_block = np.split(count[places], pc.list_value_length(offers["word"]).to_numpy().cumsum()[:-1])
+        dishes = [_packed(dishes=part)["dishes"] for part in by_block]
+        yield offers.select(["block", "bucket"]).append_column("dishes", [dishes])
 
     offers = map_rows(blocks.drop("doc", "variant"), offer, "context array<long>, word array<long>, count array<int>")
-    layout = "words array<long>, context array<int>, word array<int>, count array<long>, dish array<int>"
+    layout = "words binary, contexts binary, followers binary, customers binary, dishes binary"
     return scratch.store(map_groups([offers], "bucket", model.pair_buckets, combine, layout))
 
 
 def _first_seats(dishes: pa.Table, model: _Model) -> Iterator[pa.Table]:
-    tables = (flat(dishes, "count")[0] ** model.discount).astype(np.int64)
+    tables = (_own(dishes, "customers")[0] ** model.discount).astype(np.int64)
     return _seated(dishes, tables, tables * (model.burn_in == 0), model)
 
 
 def _seated(dishes: pa.Table, tables: np.ndarray, kept: np.ndarray, model: _Model) -> Iterator[pa.Table]:
-    """The dishes' tables with their sum over the samples, and a report for each bucket of words.
+    """The dishes' tables summed over the samples so far, and a report for each bucket of words.
 
     It counts the customers who joined a table ``after`` a word or ``of`` it. Its tables are its count less these.
     """
-    block, (ids, context, word, count) = dishes["block"][0].as_py(), flat(dishes, "words", "context", "word", "count")
+    block = dishes["block"][0].as_py()
+    ids, context, word, count = _own(dishes, "words", "contexts", "followers", "customers")
     after, of = (np.bincount(places, count - tables, len(ids)).astype(np.int64) for places in (context, word))
-    yield one_row(block=block, tables=tables, kept=kept)
+    yield one_row(block=block, **_packed(kept=kept))
     yield by_bucket(block, ids % model.word_buckets, id=ids, after=after, of=of)
 
 
@@ -239,7 +259,7 @@ def _reseat_parent(
 ) -> tuple[DataFrame, _Model]:
     """Per report the ``appetite`` and the ``mass`` of its words, and the model with the parent's new totals.
 
-    Each bucket also leaves a ``sample``: per word, the tables of its restaurant and its discounted seats in the parent.
+    A sample also leaves two ``figures`` per word: the tables of its restaurant, and its discounted seats in the parent.
     """
     random = np.random.default_rng([model.seed, sweep, 0])
     # All unknown words count as one more word.
@@ -247,21 +267,21 @@ def _reseat_parent(
 
     def reseat(rows: pa.Table) -> Iterator[pa.Table]:
         bucket, sampler = rows["bucket"][0].as_py(), model.seating.value
-        count, ids, *joined = flat(rows, "count", "id", "after", "of")
+        count, ids, *joined = *_own(rows, "counts"), *flat(rows, "id", "after", "of")
         places, random = ids // model.word_buckets, np.random.default_rng([model.seed, sweep, 1, bucket])
         tables, customers = (count - np.bincount(places, joiners, len(count)).astype(np.int64) for joiners in joined)
         parent_tables = sampler.draw_tables(customers, np.full(len(count), opening), random)
         mass = sampler.draw_masses(customers[count > 0], parent_tables[count > 0], opening, random)
         evidence = seating.strength_evidence(count, tables, model.discount)
         totals = np.array([customers.sum(), parent_tables.sum(), mass.sum(), *evidence])
-        sample = np.stack([tables, customers - model.discount * parent_tables], axis=1)
-        yield one_row(bucket=bucket, sample=sample.ravel(), totals=totals)
+        figures = np.stack([tables, customers - model.discount * parent_tables], axis=1)
+        yield one_row(bucket=bucket, totals=totals, **(_packed(figures=figures) if sweep >= model.burn_in else {}))
         appetite = sampler.draw_appetites(model.strength, tables, random)
         yield shaped_like(rows, "id", appetite=appetite[places], mass=mass[places])
 
-    counts = words.where("block IS NULL").select("bucket", "count")
+    counts = words.where("block IS NULL").select("bucket", "counts")
     reports = seats.where("bucket IS NOT NULL").select("block", "bucket", "id", "after", "of")
-    layout = "sample array<float>, totals array<double>, appetite array<float>, mass array<float>"
+    layout = "figures binary, totals array<double>, appetite array<float>, mass array<float>"
     parent = scratch.store(map_groups([counts, reports], "bucket", model.word_buckets / 2, reseat, layout))
 
     customers, tables, mass, *evidence = _totals(parent, 3 + len(seating.STRENGTHS))
@@ -276,7 +296,8 @@ def _reseat_parent(
 
 def _reseat_contexts(dishes: DataFrame, seats: DataFrame, parent: DataFrame, model: _Model, sweep: int) -> DataFrame:
     def reseat(rows: pa.Table) -> Iterator[pa.Table]:
-        context, word, count, kept, appetite, mass = flat(rows, "context", "word", "count", "kept", "appetite", "mass")
+        context, word, count, kept = _own(rows, "contexts", "followers", "customers", "kept")
+        appetite, mass = flat(rows, "appetite", "mass")
         random = np.random.default_rng([model.seed, sweep, 2, rows["block"][0].as_py()])
         opening = appetite[context].astype(float) * mass[word] / model.parent_mass
         tables = model.seating.value.draw_tables(count, opening, random)
@@ -291,53 +312,48 @@ def _pair_weights(pairs: DataFrame, seats: DataFrame, model: _Model) -> DataFram
     """For each pair of each block, its customers less the discount on its mean number of tables."""
 
     def look_up(rows: pa.Table) -> Iterator[pa.Table]:
-        dish, count, kept = flat(rows, "dish", "count", "kept")
+        dish, count, kept = _own(rows, "dishes", "customers", "kept")
         weight = np.append([0, 1 - model.discount], count - model.discount * kept / len(model.samples))
-        yield shaped_like(rows, "dish", weight=weight.astype(np.float32)[dish])
+        asking = rows.select(["block", "bucket", "dishes"]).drop_null()
+        offsets = np.append(0, pc.binary_length(asking["dishes"]).to_numpy().cumsum()) // dish.itemsize
+        yield asking.append_column("weight", pa.ListArray.from_arrays(offsets, weight.astype(np.float32)[dish]))
 
     sums = seats.where("bucket IS NULL").selectExpr("block AS bucket", "kept")
-    tables = [pairs.drop("words", "context", "word"), sums]
-    return map_groups(tables, "bucket", model.pair_buckets / 3, look_up, "weight array<float>")
+    tables = [pairs.drop("words", "contexts", "followers"), sums]
+    return map_groups(tables, "bucket", model.pair_buckets / 6, look_up, "weight array<float>")
 
 
 def _word_totals(words: DataFrame, kept: list[DataFrame], model: _Model) -> DataFrame:
     """For each word of each block, its count and its two figures in every sample."""
 
     def look_up(rows: pa.Table) -> Iterator[pa.Table]:
-        ids, count, sample = flat(rows, "id", "count", "sample")
+        ids, count, sample = *flat(rows, "id"), *_own(rows, "counts", "figures")
         places, sample = ids // model.word_buckets, sample.reshape(len(model.samples), -1, 2).swapaxes(0, 1)
         yield shaped_like(rows, "id", count=count[places], sample=sample.copy()[places])
 
     numbered = (rows.where("block IS NULL").withColumn("block", F.lit(turn)) for turn, rows in enumerate(kept))
-    tables = [words.drop("totals"), *(rows.select("block", "bucket", "sample") for rows in numbered)]
-    return map_groups(tables, "bucket", model.word_buckets / 2, look_up, "count array<long>, sample array<float>")
-
-
-def _scores(tables: list[DataFrame], model: _Model, scratch: Scratch) -> DataFrame:
-    def score(rows: pa.Table) -> Iterator[pa.Table]:
-        count, sample, weight, slots = flat(rows, "count", "sample", "weight", "slots")
-        tokens = arrays.numbers(rows, "tokens", _TOKEN)
-        count, contexts, chance = count[slots], np.roll(tokens, 1), weight[_block_pairs(rows)[2]].astype(float)
-        figures = sample.reshape(len(slots), -1, 2)[slots].transpose(1, 2, 0).astype(float)
-        for (customers, parent_tables), (opened, in_parent) in zip(model.samples, figures):
-            new_dish = (PARENT_STRENGTH + model.discount * parent_tables) / (model.vocabulary + 1)
-            parent = (in_parent + new_dish) / (PARENT_STRENGTH + customers) / len(model.samples)
-            chance += (model.strength + model.discount * opened)[contexts] * parent[tokens]
-        chance /= (model.strength + count)[contexts]
-        smoothed = (count + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.vocabulary + 1))
-
-        doc, variant, lengths = flat(rows, "doc", "variant", "lengths")
-        terms = {"n_known": np.sign(count)[tokens], "base_score": np.log10(smoothed)[tokens], "score": np.log10(chance)}
-        sums = {name: np.add.reduceat(values, lengths.cumsum() - lengths) for name, values in terms.items()}
-        yield pa.table({"doc": doc, "variant": variant, "n_tokens": lengths, **sums})
-
-    def scored(turn: int) -> DataFrame:
-        size = math.ceil(model.blocks / SCORING_TURNS)
-        own = [rows.where(F.col("block").between(turn * size, (turn + 1) * size - 1)) for rows in tables]
-        layout = "doc long, variant long, n_tokens long, n_known long, base_score double, score double"
-        return scratch.store(map_groups(own, "block", size / 2, score, layout))
-
-    scores = union_all(map(scored, range(SCORING_TURNS)))
+    tables = [words.drop("totals"), *(rows.select("block", "bucket", "figures") for rows in numbered)]
+    return map_groups(tables, "bucket", model.word_buckets / 3, look_up, "count array<long>, sample array<float>")
+
+
+def _score(rows: pa.Table, model: _Model) -> Iterator[pa.Table]:
+    count, sample, weight, slots, tokens = *flat(rows, "count", "sample", "weight"), *_own(rows, "slots", "tokens")
+    count, tokens, chance = count[slots], tokens.astype(np.intp), weight[_block_pairs(rows)[2]].astype(float)
+    contexts, figures = np.roll(tokens, 1), sample.reshape(len(slots), -1, 2)[slots].transpose(1, 2, 0).astype(float)
+    for (customers, parent_tables), (tables, in_parent) in zip(model.samples, figures):
+        new_dish = (PARENT_STRENGTH + model.discount * parent_tables) / (model.vocabulary + 1)
+        parent = (in_parent + new_dish) / (PARENT_STRENGTH + customers) / len(model.samples)
+        chance += (model.strength + model.discount * tables)[contexts] * parent[tokens]
+    chance /= (model.strength + count)[contexts]
+    smoothed = (count + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.vocabulary + 1))
+
+    doc, variant, lengths = flat(rows, "doc", "variant", "lengths")
+    terms = {"n_known": np.sign(count)[tokens], "base_score": np.log10(smoothed)[tokens], "score": np.log10(chance)}
+    sums = {name: np.add.reduceat(values, lengths.cumsum() - lengths) for name, values in terms.items()}
+    yield pa.table({"doc": doc, "variant": variant, "n_tokens": lengths, **sums})
+
+
+def _by_document(scores: DataFrame, model: _Model) -> DataFrame:
     return scores.dropDuplicates(["doc", "variant"]).select(
         F.struct("doc", "variant").alias("key"),
         "n_tokens",
