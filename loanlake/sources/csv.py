@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,18 @@ from loanlake.sources.catalog import FEATURE_PREFIX, Source
 from loanlake.sources.inference import profile_columns
 from loanlake.sources.records import has_line_breaks_in_values, read_records
 
-# Quotes are escaped by doubling, so a backslash is an ordinary character, and no value is trimmed.
+# Quotes are escaped by doubling, so a backslash and a NUL are ordinary characters. No value is trimmed.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# ``from_csv`` ends a line at U+FFFF and drops a leading U+FEFF, so a record that has one is escaped for it.
+_ESCAPES = {"%": "%0", "\uffff": "%1", "\ufeff": "%2"}
+
 
 def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, infer_types: bool = False) -> DataFrame:
     """Read a file, or a folder of files with one header, as text. A file with another header fails the job.
@@ -40,15 +45,30 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, infe
 
 
 def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
-    def parsed(record: Column, fields: int) -> Column:
-        return F.from_csv(record, ", ".join(f"field_{position} string" for position in range(fields)), CSV_OPTIONS)
-
     expected = F.struct(*(F.lower(F.lit(name)) for name in [*header, None]))
-    agrees = parsed(F.lower("record"), len(header) + 1) == expected
+    agrees = _parsed(F.lower("record"), len(header) + 1)[0] == expected
     refusal = F.raise_error(F.concat(F.lit(f"CSV header does not conform to {','.join(header)}: "), "record"))
     data = records.where(F.when(F.col("number") > 0, True).when(agrees, False).otherwise(refusal))
     # A generator parses each record once, however many later filters use its fields.
-    return data.select(F.inline(F.array(parsed(F.col("record"), len(header))))).toDF(*header)
+    return data.select(F.inline(_parsed(F.col("record"), len(header)))).toDF(*header)
+
+
+def _parsed(record: Column, width: int) -> Column:
+    """An array of one struct, the record's fields."""
+    names = [f"field_{position}" for position in range(width)]
+
+    def parse(text: Column) -> Column:
+        return F.array(F.from_csv(text, ", ".join(f"{name} string" for name in names), CSV_OPTIONS))
+
+    def swapped(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+        return reduce(lambda result, pair: F.replace(result, *map(F.lit, pair)), pairs, text)
+
+    def restored(row: Column) -> Column:
+        back = [pair[::-1] for pair in reversed(_ESCAPES.items())]
+        return F.struct(*(swapped(row[name], back).alias(name) for name in names))
+
+    escaped = F.transform(parse(swapped(record, _ESCAPES.items())), restored)
+    return F.when(record.contains("\uffff") | record.startswith("\ufeff"), escaped).otherwise(parse(record))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

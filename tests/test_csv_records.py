@@ -18,6 +18,7 @@ from tests.odd_rows import month
 
 JANUARY = Calendar.of([month(0)])
 PIECES = ["a", "é🍳", " ", ",", '"', '""', "\n", "\n\n", '",', ',"', '"\n', '\n"', "\\", "#", "id,text,more\n"]
+PIECES += ["\uffff", "\ufeff", "\x00", "\u2028", "%1", "%0"]
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def bytes_read(spark):
 
 def test_one_file_is_read_by_many_tasks_and_equals_the_read_in_one_piece(spark, tmp_path, small_ranges):
     rng = random.Random(1)
-    rows = [(str(n), awkward(rng), awkward(rng)) for n in range(1500)]
+    rows = [(awkward(rng), str(n), awkward(rng)) for n in range(1500)]
     # These span several ranges: one has no quote in them, one looks like records, and one has no line break.
     rows[500:500] = [("x", "no quote\n" * 900, '"'), ("y", '1,"",2\n' * 900, None), ("z", "z" * 9000, "\n")]
     path = write(tmp_path / "one.csv", [("id", "text", "more"), *rows])
