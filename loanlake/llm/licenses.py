@@ -3,7 +3,7 @@
 A template is mandatory wording with two kinds of regions:
 
 - ``<<beginOptional>>...<<endOptional>>`` may be left out as a whole, and may hold further regions.
-- ``<<var;name="holder";match=".{1,15}">>`` stands for any 1 to 15 words, and ``match="a|b c"`` for one of these wordings.
+- ``<<var;name="holder";match=".{1,15}">>`` stands for any 1 to 15 words, and ``match="a|b c"`` for either wording.
 
 All templates are compiled into one automaton with a state per word. A text is accepted where the mandatory words stand
 exactly as written; only their case and what separates them is free. The scan is one pass without a shuffle.

@@ -29,7 +29,7 @@ END = -1
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
-    """Delete from ``text`` every run of at least ``min_lines`` lines that also starts earlier, unless it is mere layout.
+    """Delete from ``text`` every run of at least ``min_lines`` lines that also starts earlier, unless it is layout.
 
     Layout has no letter or digit and under ``min_chars`` characters. It goes only as part of a longer repeated run.
     Lines end at ``\\n``, which counts as a character, and are compared by 128 bits of their SHA-256. Earlier means in

@@ -85,7 +85,7 @@ def test_matches_regular_expressions_tried_on_every_span(spark):
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "a <<beginOptional>>b", "a <<endOptional>>", "a <<other>>", 'a <<var;match=".+">>', '<<var;match=".{1,2}">> a'],
+    ["", "a <<beginOptional>>b", "a <<endOptional>>", "a <<b>>", 'a <<var;match=".+">>', '<<var;match=".{1,2}">> a'],
 )
 def test_bad_markup_is_refused(spark, markup):
     with pytest.raises(ValueError):

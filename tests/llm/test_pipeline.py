@@ -14,7 +14,8 @@ FOOTER = "This line closes many of the texts."
 
 def write_tables(spark, folder, rows, labels):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    docs = with_clashing_columns(docs, "score", "predicted", "removed_runs", "fingerprint", "leads", "copies", "decoded")
+    added = "score", "predicted", "removed_runs", "fingerprint", "leads", "copies", "decoded"
+    docs = with_clashing_columns(docs, *added)
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, "doc_id long, quality int", labels).write.parquet(str(folder / "labels.parquet"))
     return spark.read.parquet(str(folder / "documents.parquet"))
