@@ -11,6 +11,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.corrections.amend import amend_datamart
 from loanlake.corrections.run import apply_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.models.monitoring import monitor_scores
@@ -123,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("corrections", nargs="?", help="its Parquet file or folder; the options take both kinds")
     for source in (LOANS, FINANCIALS):
         correct.add_argument(f"--{source.name}", metavar="PARQUET", help=f"file or folder of {source.name} corrections")
+    correct.add_argument("--amend", action="store_true", help="for a small delivery: write its rows, not its months")
 
     release = command("release", _release, store, date_range)
     release.add_argument("--min-share", type=float, default=MIN_SHARE, help="of the earlier months' mean counts")
@@ -200,8 +202,12 @@ def _correct(options: argparse.Namespace) -> None:
     if options.source and (not options.corrections or vars(options)[options.source]):
         raise SystemExit(f"give one file or folder of {options.source} corrections")
     given = vars(options) | {options.source: options.corrections}
-    mart, paths = Datamart(_session(), options.output), (given[LOANS.name], given[FINANCIALS.name])
-    apply_corrections(mart, *(mart.spark.read.parquet(path) if path else None for path in paths))
+    mart, paths = Datamart(_session(), options.output), {source: given[source.name] for source in (LOANS, FINANCIALS)}
+    corrections = {source: mart.spark.read.parquet(path) for source, path in paths.items() if path}
+    if options.amend:
+        amend_datamart(mart, corrections)
+    else:
+        apply_corrections(mart, corrections.get(LOANS), corrections.get(FINANCIALS))
 
 
 def _release(options: argparse.Namespace) -> None:

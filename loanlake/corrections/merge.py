@@ -80,12 +80,17 @@ def merge_corrections(mart: Datamart, source: Source, corrections: DataFrame, ca
     return months
 
 
-def amend_corrections(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> None:
-    """``merge_corrections`` for a small delivery, which writes only the rows of its own keys."""
+def amend_corrections(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> DataFrame:
+    """``merge_corrections`` for a small delivery, which writes only the rows of its own keys.
+
+    Returns those rows as they now stand in silver, and the withdrawn ones marked as ``REMOVED``.
+    """
     usable, winners = usable_corrections(mart, source, corrections, calendar), winning_corrections(mart, source)
     months = winners.upsert_keys(usable, source.key, lambda rows: keep_latest(rows, source.key, RECEIPT_ORDER))
     restated = CLEANERS[source](matching(winners.read(months), usable, source.key), carry=["correction_id", "is_void"])
-    mart.silver(source).amend(restated.withColumnRenamed("is_void", REMOVED), source.key, months)
+    restated = restated.withColumnRenamed("is_void", REMOVED)
+    mart.silver(source).amend(restated, source.key, months)
+    return restated
 
 
 def restore_corrections(mart: Datamart, source: Source, months: Calendar) -> None:

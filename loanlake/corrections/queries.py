@@ -97,13 +97,23 @@ def late_financials_feature_refresh(spark: SparkSession, data_dir: str) -> DataF
 def datamart_correction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row of a released datamart with its labels, their versions and its verdict, once corrected."""
     book = LoanBook(spark, data_dir)
-    mart, corrections = store_gold(book), [book.table(LOAN_CORRECTIONS), book.table(FINANCIALS_CORRECTIONS)]
-    publish_labels(mart, book.calendar, SIXTY_DAYS)
-    ReleaseGate(mart).check(book.calendar)
+    mart, corrections = released_datamart(book), [book.table(LOAN_CORRECTIONS), book.table(FINANCIALS_CORRECTIONS)]
     early = (rows.where(utc_date(F.col("received_at")) < MID_YEAR) for rows in corrections)
     apply_corrections(mart, *early, book.calendar)
     apply_corrections(mart, *corrections, book.calendar)
+    return datamart_state(mart)
+
+
+def released_datamart(book: LoanBook) -> Datamart:
+    """A scratch datamart with labels at 30 and at 60 days past due, whose months have been checked for release."""
+    mart = store_gold(book)
+    publish_labels(mart, book.calendar, SIXTY_DAYS)
+    ReleaseGate(mart).check(book.calendar)
+    return mart
+
 
+def datamart_state(mart: Datamart) -> DataFrame:
+    """What the tables of a ``released_datamart`` say of each loan month, side by side."""
     features = ["customer_id", "dpd", "fe_1", "age", "annual_income"]
     facts = [
         mart.features().read().select(*LOANS.key, F.struct(*features).alias("features")),

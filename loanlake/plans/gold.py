@@ -11,10 +11,12 @@ from loanlake.functions.quoting import quote
 from loanlake.functions.ratios import guarded_ratio, pairwise_products, product_columns, scheduled_total
 from loanlake.months import Calendar
 from loanlake.operators.asof import History, asof_join
-from loanlake.operators.columns import pick, with_prefix
+from loanlake.operators.columns import pick, union_all, with_prefix
+from loanlake.operators.dedup import matching
 from loanlake.operators.skew import HotKeys
 from loanlake.plans.datamart import Datamart
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FEATURE_PREFIX, FINANCIALS, LOANS
+from loanlake.sources.partitioned import REMOVED
 
 # The feature store's columns in order. The clickstream features go between the loan and the attributes.
 ROW_IDS = ("loan_id", "customer_id", "snapshot_date")
@@ -162,3 +164,19 @@ def publish_labels(mart: Datamart, calendar: Calendar, definition: LabelDefiniti
     """Rebuild the calendar's months of one definition from the stored silver loans."""
     labels = build_labels(mart.silver(LOANS).read(calendar), definition)
     mart.labels(definition).overwrite(labels.drop("label_def"), calendar)
+
+
+def amend_features(mart: Datamart, loans: DataFrame, months: Calendar) -> None:
+    """Write the feature rows of some silver ``loans`` of the ``months`` anew, and delete those marked ``REMOVED``."""
+    present = pick(loans.where(~F.col(REMOVED)), LOAN_COLUMNS)
+    tables = mart.silver(CLICKSTREAM).read(months), mart.silver(ATTRIBUTES).read(), mart.silver(FINANCIALS).read()
+    joined = join_customer_data(present, *(matching(table, present, ["customer_id"]) for table in tables))
+    rows = derive_features(joined).withColumn(REMOVED, F.lit(False)), loans.where(REMOVED).select(*LOANS.key, REMOVED)
+    mart.features().amend(union_all(rows), LOANS.key, months)
+
+
+def amend_labels(mart: Datamart, loans: DataFrame, months: Calendar, definition: LabelDefinition) -> None:
+    """The same for one definition's labels. A row at another month on book withdraws the label of its key."""
+    label, removed = definition.label(F.col("dpd")), F.col(REMOVED) | ~definition.observed()
+    rows = loans.select("loan_id", "customer_id", label.alias("label"), "snapshot_date", removed.alias(REMOVED))
+    mart.labels(definition).amend(rows, LOANS.key, months)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanlake.corrections.merge import amend_corrections
+from loanlake.corrections.amend import amend_datamart
 from loanlake.functions.dates import utc_date
 from loanlake.months import Calendar
+from loanlake.operators.columns import union_all
 from loanlake.plans.datamart import Datamart
-from loanlake.sources.catalog import Source
+from loanlake.sources.catalog import FINANCIALS, LOANS, Source
 from loanlake.streaming.runner import each_batch
 from loanlake.uploads.landing import UploadLanding
 
@@ -25,14 +26,31 @@ def upload_job(mart: Datamart, uploads: DataFrame) -> DataStreamWriter:
 
 
 def corrections_job(mart: Datamart, source: Source, corrections: DataFrame, calendar: Calendar) -> DataStreamWriter:
-    """Merge corrections into a stored silver table, safe against repeated and out-of-order deliveries."""
+    """Merge one kind of corrections into silver and all that is built from it, however they repeat or overtake."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        amend_corrections(mart, source, batch, calendar)
+        amend_datamart(mart, {source: batch}, calendar)
 
     return each_batch(mart, f"corrections_{source.name}", corrections, merge)
 
 
+def all_corrections_job(
+    mart: Datamart, loans: DataFrame, financials: DataFrame, calendar: Calendar | None = None
+) -> DataStreamWriter:
+    """``corrections_job`` for both kinds. They share one query, because both write to the feature store.
+
+    Without a ``calendar``, a batch applies to the months that are loaded when it arrives.
+    """
+    sides = {LOANS: loans, FINANCIALS: financials}
+    tagged = union_all(stream.select(F.struct("*").alias(source.name)) for source, stream in sides.items())
+
+    def merge(batch: DataFrame, _: int) -> None:
+        kinds = {source: batch.where(F.col(source.name).isNotNull()).select(f"{source.name}.*") for source in sides}
+        amend_datamart(mart, kinds, calendar)
+
+    return each_batch(mart, "corrections", tagged, merge)
+
+
 def volume_job(mart: Datamart, corrections: DataFrame) -> DataStreamWriter:
     """Keep running counts of the distinct corrections received on each UTC day.
 

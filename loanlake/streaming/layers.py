@@ -21,7 +21,7 @@ from loanlake.plans.datamart import Datamart
 from loanlake.plans.release import ReleaseGate
 from loanlake.plans.silver import CLEANERS
 from loanlake.plans.suppression import without_erased
-from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Source
+from loanlake.sources.catalog import CLICKSTREAM, LOANS, Source
 from loanlake.sources.partitioned import REMOVED, PartitionedTable
 from loanlake.streaming.runner import each_batch
 from loanlake.workspace import run_together, scratch_tables
@@ -67,13 +67,11 @@ def gold_job(
         months = upsert_silver(mart, LOANS, batch, calendar)
         with scratch_tables(mart.spark, "batch-loans") as scratch, ReleaseGate(mart).rebuilding("stream", months):
             changed = matching(mart.silver(LOANS).read(months), _keys(batch, LOANS), LOANS.key)
-            changed = scratch.store(pick(changed, gold.LOAN_COLUMNS))
+            changed = scratch.store(pick(changed, gold.LOAN_COLUMNS)).withColumn(REMOVED, F.lit(False))
             if features:
-                _refresh_features(mart, changed, months)
+                gold.amend_features(mart, changed, months)
             for definition in labels:
-                label, removed = definition.label(F.col("dpd")).alias("label"), (~definition.observed()).alias(REMOVED)
-                rows = changed.select("loan_id", "customer_id", label, "snapshot_date", removed)
-                mart.labels(definition).amend(rows, LOANS.key, months)
+                gold.amend_labels(mart, changed, months, definition)
 
     return each_batch(mart, "gold", loans, merge)
 
@@ -82,12 +80,6 @@ def _keys(raw: DataFrame, source: Source) -> DataFrame:
     return conform(raw, {name: source.columns[name] for name in source.key})
 
 
-def _refresh_features(mart: Datamart, loans: DataFrame, months: Calendar) -> None:
-    tables = mart.silver(CLICKSTREAM).read(months), mart.silver(ATTRIBUTES).read(), mart.silver(FINANCIALS).read()
-    joined = gold.join_customer_data(loans, *(matching(table, loans, ["customer_id"]) for table in tables))
-    mart.features().amend(gold.derive_features(joined), LOANS.key, months)
-
-
 def loans_with_clickstream(mart: Datamart) -> PartitionedTable:
     """The table that ``clickstream_join_job`` keeps."""
     return mart.table("gold/loan_clickstream")

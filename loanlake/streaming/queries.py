@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.corrections.queries import datamart_state, released_datamart
 from loanlake.plans.book import LoanBook
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import with_packed_lists
 from loanlake.plans.loading import store_silver
-from loanlake.sources.catalog import ATTRIBUTES, BRANCH_UPLOADS, CLICKSTREAM, FINANCIALS, LOAN_CORRECTIONS, LOANS
+from loanlake.sources.catalog import (
+    ATTRIBUTES,
+    BRANCH_UPLOADS,
+    CLICKSTREAM,
+    FINANCIALS,
+    FINANCIALS_CORRECTIONS,
+    LOAN_CORRECTIONS,
+    LOANS,
+)
 from loanlake.streaming import deliveries, layers, lookups
 from loanlake.streaming.runner import replay
 from loanlake.uploads.landing import UploadLanding
@@ -67,6 +76,14 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.silver(LOANS).read()
 
 
+def stream_datamart_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row of a released datamart with its labels, versions and verdict, after streamed corrections."""
+    book = LoanBook(spark, data_dir)
+    mart, corrections = released_datamart(book), [book.table(LOAN_CORRECTIONS), book.table(FINANCIALS_CORRECTIONS)]
+    replay(corrections, lambda *streams: deliveries.all_corrections_job(mart, *streams, book.calendar))
+    return datamart_state(mart)
+
+
 def stream_correction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct loan corrections received in every seven-day period."""
     book, mart = LoanBook(spark, data_dir), Datamart.scratch(spark)

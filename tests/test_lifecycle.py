@@ -3,6 +3,7 @@
 import csv
 import random
 import shutil
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ import pytest
 from loanlake import cli
 from loanlake.corrections import run
 from loanlake.corrections.history import read_history
+from loanlake.corrections.refresh import stored_label_changes
 from loanlake.functions.labels import DEFAULT_LABEL
 from loanlake.models.inputs import read_parameters
 from loanlake.models.versions import ModelStore
 from loanlake.months import Calendar, shift_months
-from loanlake.plans import erasure
+from loanlake.plans import erasure, gold
 from loanlake.plans.backfill import stored_tables
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import publish_features, publish_labels
@@ -161,6 +163,51 @@ def test_one_command_keeps_features_labels_history_and_verdicts_in_step(spark, r
     assert_same(mart.read_labels(), labels)
 
 
+def test_amending_leaves_the_stored_files_alone_and_ends_where_rewriting_the_months_does(spark, released, tmp_path):
+    mart, rewritten = released, Datamart(spark, str(shutil.copytree(released.root, tmp_path / "rewritten")))
+    january, february = ({"received_at": datetime(2024, number, 5, tzinfo=timezone.utc)} for number in (1, 2))
+    first = [loan("L0", 6, "C9", **february), loan("ADDED", 6, "C1", **january), loan("L5", 6, "C8", **january)]
+    first += [loan(f"L{n}", 9 - n % 5, start=n % 5, is_void=True) for n in range(40)]
+    # An earlier run that turns up late, and two corrections that undo the first delivery's within their own run.
+    second = [loan("L0", 6, "C7", **january), loan("ADDED", 6, is_void=True, correction_id=90, **january)]
+    second.append(loan("L5", 6, is_void=True, correction_id=91, **january))
+    incomes = [{"customer_id": name, "annual_income": "61000", "snapshot_date": month(4)} for name in ("C1", "C2")]
+    withdrawn = {**incomes[1], "is_void": True, "correction_id": 90}
+    deliveries = [
+        [*sent(spark, tmp_path / name, LOANS, *loans), *sent(spark, tmp_path / name, FINANCIALS, *financials)]
+        for name, loans, financials in [("first", first, incomes), ("second", second, [withdrawn])]
+    ]
+
+    before = data_files(mart.root)
+    for options in deliveries:
+        command(mart, "correct", "--amend", *options)
+        command(rewritten, "correct", *options)
+    assert before <= data_files(mart.root)
+
+    def tables(mart):
+        stored = mart.silver(LOANS), mart.silver(FINANCIALS), mart.features(), stored_label_changes(mart)
+        return [*(table.read() for table in stored), mart.read_labels(), read_history(mart)]
+
+    for amended, expected in zip(tables(mart), tables(rewritten)):
+        assert_same(amended, expected)
+    assert set(ReleaseGate(mart).published()) == set(CALENDAR) - HELD - {month(9)}
+    versions = read_history(mart).where("loan_id IN ('L0', 'L5', 'ADDED')").select("version_no", "customer_id")
+    assert tuples(versions) == [(1, "C0"), (1, "C5"), (2, "C7"), (3, "C9")]
+    assert set(column(mart.features().read().where("annual_income = 61000"), "customer_id")) == {"C1"}
+
+
+def test_an_amendment_that_stops_is_kept_from_readers_until_the_next_one(spark, released, tmp_path, monkeypatch):
+    mart, options = released, sent(spark, tmp_path, LOANS, loan("L0", 6, "C1", overdue_amt=300.0))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(gold, "amend_features", stop)
+        command(mart, "correct", "--amend", *options)
+    assert month(6) not in set(ReleaseGate(mart).published())
+
+    command(mart, "correct", "--amend")
+    assert tuples(read_training_set(mart).where("loan_id = 'L0'").select("customer_id", "label")) == [("C1", 1)]
+    assert tuples(read_history(mart).where("loan_id = 'L0'").select("customer_id")) == [("C0",), ("C1",)]
+
+
 def test_an_erased_borrower_is_in_no_file_and_no_rerun_brings_them_back(spark, released, tmp_path, monkeypatch):
     mart, sources = released, made_up_sources()
     correction = sent(spark, tmp_path, LOANS, loan("OLD", 0, "GONE", balance=1.0))
