@@ -16,8 +16,9 @@ Sorting every position would move some fifty times the corpus, so two exact redu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,19 @@ _SPANS = "array<struct<start: long, end: long>>"
 # A text or a part of one is known by two numbers and its offset. ``doc`` is the smallest id of those who have it.
 _PLACE = ("high", "low", "offset", "doc")
 _PLACES_DDL = ", ".join(f"{name} array<long>" for name in (*_PLACE, "lengths"))
+# A piece is named by the two halves of its 128-bit BLAKE2 digest.
+_NAME = ["name_high", "name_low"]
 _RUNS_DDL = "start array<int>, size array<short>"
+_PAIRS_DDL = "first array<long>, second array<long>"
+_CLAIMS_DDL = f"claim array<int>, echo array<int>, echoed array<int>, {_RUNS_DDL}"
+
+# A block is a row of megabytes. By default Parquet and Arrow would gather dozens of them in one growing buffer.
+_SMALL_BUFFERS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 2**23,
+    "parquet.column.statistics.enabled": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**23 - 2**19,
+}
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -74,40 +87,34 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         raise ValueError(f"min_bytes must be above {WORD_BYTES}")
     texts = docs.select(document_key().alias("key"), text().cast("binary").alias("content"))
     texts = texts.selectExpr("key.doc AS high", "key.variant AS low", "0L AS offset", "key.doc", "content")
-    texts = arrays.in_session(texts, arrays.job_session(docs.sparkSession))
+    session = arrays.job_session(docs.sparkSession)
+    for setting in _SMALL_BUFFERS.items():
+        session.conf.set(*setting)
+    texts = arrays.in_session(texts, session)
     with scratch_tables(docs.sparkSession, "byte-suffixes") as scratch:
         # Shorter seeds are fewer, but more of them repeat by chance or reach over the end of a copy.
-        pieces = _seeded_pieces(texts, min_bytes, max(2 * min_bytes // 3 - 1, WORD_BYTES), scratch)
-        distinct = pieces.groupBy("content").agg(F.min("doc").alias("doc")).withColumn("piece", _name("content"))
-        distinct = scratch.store(distinct)
-        copies = scratch.store(pieces.select(*_PLACE, F.length("content").alias("size"), _name("content")))
+        short_seed, long_seed = (max(size, WORD_BYTES) for size in (2 * min_bytes // 3 - 1, 7 * min_bytes // 8))
+        pieces = _seeded_pieces(_blocks(texts, SEED_BLOCK_BYTES, scratch), min_bytes, short_seed, scratch, named=True)
+        copies = scratch.store(pieces.drop("content"))
+        distinct = pieces.groupBy(*_NAME, "content").agg(F.min("doc").alias("doc"))
+        distinct = distinct.selectExpr("name_high AS high", "name_low AS low", "0L AS offset", "doc", "content")
+        representatives = _blocks(distinct, SEED_BLOCK_BYTES, scratch)
         scratch.release(pieces)
 
-        representatives = distinct.selectExpr("piece.*", "0L AS offset", "doc", "content")
-        tied = _seeded_pieces(representatives, min_bytes, max(7 * min_bytes // 8, WORD_BYTES), scratch, hashed=True)
-        ranked = _sorted_suffix_spans(tied, min_bytes, scratch).groupBy(F.struct("high", "low").alias("piece"))
-        ranked = scratch.store(ranked.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-        verdicts = distinct.selectExpr("piece", "doc AS earliest").join(ranked, "piece", "left")
+        tied = _seeded_pieces(representatives, min_bytes, long_seed, scratch, named=False)
+        ranked = _sorted_suffix_spans(tied, min_bytes, scratch).groupBy("high", "low")
+        ranked = scratch.store(ranked.agg(F.collect_list(F.struct("start", "end"))).toDF(*_NAME, "spans"))
+        verdicts = copies.groupBy(*_NAME).agg(F.min("doc").alias("earliest")).join(ranked, _NAME, "left")
 
         # No rank of a representative belongs to a later document than its own, so those lose all of the piece.
         spans = "IF(doc > earliest, array(named_struct('start', 0L, 'end', bigint(size))), spans)"
-        spans = salted_join(copies, verdicts, ["piece"], spread_by=_PLACE).selectExpr(*_PLACE, f"inline({spans})")
+        spans = salted_join(copies, verdicts, _NAME, spread_by=_PLACE).selectExpr(*_PLACE, f"inline({spans})")
         span = F.expr("struct(offset + start AS start, offset + end AS end)")
         found = spans.groupBy(F.expr("struct(doc, low AS variant) AS key")).agg(F.collect_list(span).alias("spans"))
         found = found.select("key", let(F.sort_array("spans"), joined_runs).alias("removed_spans"))
         return arrays.in_session(materialize(found, "byte-spans"), docs.sparkSession)
 
 
-def _name(content: str) -> Column:
-    """120 bits of a piece's SHA-256, as two numbers."""
-
-    def halves(digest: Column) -> Column:
-        high, low = (F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16))
-        return F.struct(high.alias("high"), low.alias("low"))
-
-    return let(F.sha2(content, 256), halves).alias("piece")
-
-
 def _blocks(texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """The texts laid end to end in blocks."""
 
@@ -128,12 +135,12 @@ def _content(block: pa.Table) -> np.ndarray:
     return arrays.numbers(block, "content", "u1")
 
 
-def _seeded_pieces(texts: DataFrame, length: int, seed_bytes: int, scratch: Scratch, hashed: bool = False) -> DataFrame:
-    """The stretches of the texts whose passages all have a seed that occurs again.
+def _seeded_pieces(stored: DataFrame, length: int, seed_bytes: int, scratch: Scratch, named: bool) -> DataFrame:
+    """The stretches of the ``stored`` blocks whose passages all have a seed that occurs again. It frees the blocks.
 
-    ``hashed`` adds the ``least`` hash of each one's passages, which pieces that overlap much tend to share.
+    A piece is either ``named`` and has a ``size``, which equal pieces share, or has the ``least`` hash of its passages,
+    which pieces that overlap much tend to share.
     """
-    stored = _blocks(texts, SEED_BLOCK_BYTES, scratch)
     blocks, count, size = arrays.numbered(stored, "bytes")
     # Of n hashes in view, the smallest changes about twice in n + 1 steps.
     buckets = _buckets(size * 2 / (length - seed_bytes + 2))
@@ -150,20 +157,38 @@ def _seeded_pieces(texts: DataFrame, length: int, seed_bytes: int, scratch: Scra
 
     def keep_shared(offers: pa.Table) -> Iterator[pa.Table]:
         order, is_first = arrays.sort_hashes(flat(offers, "seed")[0].astype(np.uint64) << np.uint64(32))
-        shared = np.sort(order[~(is_first & np.roll(is_first, -1))])
-        offsets = shared.searchsorted(np.append(0, pc.list_value_length(offers["seed"]).to_numpy().cumsum()))
-        runs = (pa.ListArray.from_arrays(offsets, values[shared]) for values in flat(offers, "start", "size"))
-        yield pa.table([offers["block"], *runs], ["block", "start", "size"]).filter(np.diff(offsets) > 0)
+        yield _picked(offers, np.sort(order[~(is_first & np.roll(is_first, -1))]), "start", "size")
 
     offers = map_rows(blocks.select("block", "content"), offer, f"seed array<int>, {_RUNS_DDL}")
     shared = scratch.store(map_groups([offers], "bucket", buckets / 2, keep_shared, _RUNS_DDL))
-    layout = ", ".join(f"{name} long" for name in _PLACE) + ", content binary" + ", least long" * hashed
-    cut = partial(_cut_pieces, length=length, hashed=hashed)
+    numbers = [*_PLACE, *_NAME, "size"] if named else [*_PLACE, "least"]
+    layout = ", ".join(f"{name} long" for name in numbers) + ", content binary"
+    cut = partial(_cut_pieces, length=length, named=named)
     pieces = scratch.store(map_groups([blocks, shared], "block", count / 5, cut, layout).drop("block", "bucket"))
     scratch.release(stored, shared)
     return pieces
 
 
+def _picked(rows: pa.Table, places: np.ndarray, *names: str) -> pa.Table:
+    """Each block's share of the elements at the ascending ``places`` of the arrays ``names``, laid end to end."""
+    offsets = places.searchsorted(np.append(0, pc.list_value_length(rows[names[0]]).fill_null(0).to_numpy().cumsum()))
+    shares = (pa.ListArray.from_arrays(offsets, values[places]) for values in flat(rows, *names))
+    return pa.table([rows["block"], *shares], ["block", *names]).filter(np.diff(offsets) > 0)
+
+
+def _covered(starts: np.ndarray, sizes: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in a run. Two runs are either the same or do not overlap."""
+    opens, closes = np.zeros((2, total + 1), bool)
+    opens[starts] = closes[starts + sizes] = True
+    return np.logical_xor.accumulate(opens != closes)[:-1]
+
+
+def _runs(covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the longest runs of ``covered`` positions."""
+    edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
 def _words(content: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position that has as many, as one number."""
     return np.ndarray(len(content) - WORD_BYTES + 1, "<i8", content, strides=1).copy()
@@ -214,12 +239,10 @@ def _located(block: pa.Table, positions: np.ndarray) -> dict[str, np.ndarray]:
     return place | {"offset": place["offset"] + positions - (lengths.cumsum() - lengths)[owners]}
 
 
-def _cut_pieces(block: pa.Table, length: int, hashed: bool) -> Iterator[pa.Table]:
+def _cut_pieces(block: pa.Table, length: int, named: bool) -> Iterator[pa.Table]:
     """The passages inside a long line get a piece of their own, so that it is equal whatever surrounds the line."""
     content, (lengths, starts, sizes) = _content(block), flat(block, "lengths", "start", "size")
-    wanted = np.zeros(len(content), bool)
-    wanted[arrays.ranges(starts, starts + sizes)[1]] = True
-    wanted &= _fits(lengths, length)
+    wanted = _covered(starts, sizes, len(content)) & _fits(lengths, length)
 
     breaks, ends = np.flatnonzero(content == ord("\n")), lengths.cumsum()
     line_starts, line_ends = np.sort(np.append(breaks + 1, ends - lengths)), np.sort(np.append(breaks, ends))
@@ -230,7 +253,10 @@ def _cut_pieces(block: pa.Table, length: int, hashed: bool) -> Iterator[pa.Table
     firsts, lasts = bounds[:-1][wanted[bounds[:-1]]], bounds[1:][wanted[bounds[:-1]]] - 1
     pieces = [whole[first : last + length] for first, last in zip(firsts.tolist(), lasts.tolist())]
     columns = _located(block, firsts) | {"content": pieces}
-    if hashed and pieces:
+    if named:
+        digests = np.frombuffer(b"".join(blake2b(piece, digest_size=16).digest() for piece in pieces), "<i8")
+        columns |= dict(zip(_NAME, digests.reshape(-1, 2).T), size=lasts - firsts + length)
+    elif pieces:
         strides = (content[low : low + STRIDE + length - 1] for low in range(0, len(content) - length + 1, STRIDE))
         hashes, counts = np.concatenate([_hashes(stride, length) for stride in strides]), lasts - firsts + 1
         columns["least"] = np.minimum.reduceat(hashes[wanted[: len(hashes)]], counts.cumsum() - counts).view(np.int64)
@@ -240,23 +266,27 @@ def _cut_pieces(block: pa.Table, length: int, hashed: bool) -> Iterator[pa.Table
 def _sorted_suffix_spans(pieces: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Prefix doubling. Overlapping pieces are put side by side, so a block sends what they share only once.
 
-    Each pass stores the new ranks of a block's distinct pairs. That is far less than a rank for every position.
+    Each pass stores the new ranks of a block's distinct pairs. That is far less than a rank for every position. The
+    last pass sends back only the positions that lose to an earlier document, so the text is not read again after it.
     """
     order = ["least", *_PLACE]
     stored = _blocks(pieces.repartitionByRange(*order).sortWithinPartitions(*order), SORT_BLOCK_BYTES, scratch)
     scratch.release(pieces)
     blocks, count, size = arrays.numbered(stored, "bytes")
     passes, buckets, known = list(_doublings(min(FIRST_DEPTH, length - 1), length)), _buckets(size / 2), [blocks]
-    for turn in range(len(passes)):
-        is_last = turn + 1 == len(passes)
-        offer = partial(_offer_pairs, passes=passes[: turn + 1], buckets=buckets, with_docs=is_last)
-        layout = f"first array<long>, second array<long>, {'doc array<long>' if is_last else 'repeated array<boolean>'}"
-        offers = map_groups(known, "block", count / 8, offer, layout) if turn else map_rows(blocks, offer, layout)
-        rank = _earliest if is_last else partial(_rank_pairs, buckets=buckets)
-        ranks = map_groups([offers], "bucket", buckets, rank, "rank array<long>")
+
+    def offered(offer: Callable, ddl: str) -> DataFrame:
+        step, ddl = partial(offer, passes=passes[: len(known)], buckets=buckets), f"{_PAIRS_DDL}, {ddl}"
+        return map_groups(known, "block", count / 8, step, ddl) if len(known) > 1 else map_rows(blocks, step, ddl)
+
+    for turn in range(len(passes) - 1):
+        offers = offered(_offer_pairs, "repeated array<boolean>")
+        ranks = map_groups([offers], "bucket", buckets, partial(_rank_pairs, buckets=buckets), "rank array<long>")
         known.append(scratch.store(ranks.withColumnRenamed("rank", f"rank_{turn}")))
-    later = partial(_later_spans, passes=passes)
-    return map_groups(known, "block", count / 8, later, "high long, low long, start long, end long")
+    claims = offered(_claim_passages, f"doc array<long>, {_CLAIMS_DDL}")
+    lost = map_groups([claims], "bucket", buckets / 2, _lost_claims, _CLAIMS_DDL)
+    later, layout = partial(_later_spans, length=length), "high long, low long, start long, end long"
+    return map_groups([blocks.drop("content"), lost], "block", count / 32, later, layout)
 
 
 def _pairs(block: pa.Table, passes: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -274,14 +304,14 @@ def _pairs(block: pa.Table, passes: list[tuple[int, int]]) -> tuple[np.ndarray,
     return positions, *arrays.distinct_pairs(ranks[positions], ranks[step:][positions])
 
 
-def _offer_pairs(block: pa.Table, passes: list[tuple[int, int]], buckets: int, with_docs: bool) -> Iterator[pa.Table]:
-    positions, first, second, places = _pairs(block, passes)
-    if with_docs:
-        note = {"doc": _smallest(places, np.repeat(*flat(block, "doc", "lengths"))[positions])}
-    else:
-        note = {"repeated": np.bincount(places) > 1}
+def _routed(block: pa.Table, buckets: int, first: np.ndarray, second: np.ndarray, **notes: np.ndarray) -> pa.Table:
     bucket = arrays.bucket_of(arrays.pair_hash(first, second), buckets)
-    yield by_bucket(block["block"][0].as_py(), bucket, first=first, second=second, **note)
+    return by_bucket(block["block"][0].as_py(), bucket, first=first, second=second, **notes)
+
+
+def _offer_pairs(block: pa.Table, passes: list[tuple[int, int]], buckets: int) -> Iterator[pa.Table]:
+    _, first, second, places = _pairs(block, passes)
+    yield _routed(block, buckets, first, second, repeated=np.bincount(places) > 1)
 
 
 def _rank_pairs(pairs: pa.Table, buckets: int) -> Iterator[pa.Table]:
@@ -293,11 +323,32 @@ def _rank_pairs(pairs: pa.Table, buckets: int) -> Iterator[pa.Table]:
     yield shaped_like(pairs, "first", rank=ranks[places])
 
 
-def _earliest(pairs: pa.Table) -> Iterator[pa.Table]:
-    """At the threshold, all that is needed of a rank is the smallest id that has it."""
-    first, second, docs = flat(pairs, "first", "second", "doc")
+def _claim_passages(block: pa.Table, passes: list[tuple[int, int]], buckets: int) -> Iterator[pa.Table]:
+    """For each pair at the threshold, the ``claim`` of one position in the block's earliest ``doc`` that has it.
+
+    One more row has what the block can tell by itself: the runs of positions in later documents, and each ``echo`` of
+    a claim within that claim's own document, which shares its fate. So a common passage is still one record a block.
+    """
+    positions, first, second, places = _pairs(block, passes)
+    docs = np.repeat(*flat(block, "doc", "lengths"))
+    later, docs = np.zeros(len(docs), bool), docs[positions]
+    earliest = _smallest(places, docs)
+    later[positions] = is_later = docs > earliest[places]
+    positions, places = positions[~is_later], places[~is_later]
+    claims = _smallest(places, positions)
+    yield _routed(block, buckets, first, second, doc=earliest, claim=claims)
+
+    number, (starts, sizes), is_echo = block["block"][0].as_py(), _runs(later), claims[places] != positions
+    echoes = {"echo": positions[is_echo], "echoed": claims[places[is_echo]]}
+    yield one_row(block=number, bucket=number % buckets, start=starts, size=sizes, **echoes)
+
+
+def _lost_claims(claims: pa.Table) -> Iterator[pa.Table]:
+    """The claims whose rank an earlier document has too. The blocks' own rows pass through."""
+    first, second, docs = flat(claims, "first", "second", "doc")
     places = arrays.distinct_pairs(first, second)[2]
-    yield shaped_like(pairs, "first", rank=_smallest(places, docs)[places])
+    yield _picked(claims, np.flatnonzero(docs > _smallest(places, docs)[places]), "claim")
+    yield claims.select(["block", "start", "size", "echo", "echoed"]).drop_null()
 
 
 def _smallest(places: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -306,10 +357,12 @@ def _smallest(places: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def _later_spans(block: pa.Table, passes: list[tuple[int, int]]) -> Iterator[pa.Table]:
+def _later_spans(block: pa.Table, length: int) -> Iterator[pa.Table]:
     """One span per run of consecutive positions whose passage an earlier document has."""
-    (positions, _, _, places), (earliest,) = _pairs(block, passes), flat(block, f"rank_{len(passes) - 1}")
-    later = positions[earliest[places] < np.repeat(*flat(block, "doc", "lengths"))[positions]]
-    firsts, lasts = later[np.diff(later, prepend=-2) > 1], later[np.diff(later, append=LAST_ID) > 1]
-    place = _located(block, firsts)
-    yield pa.table(place | {"start": place["offset"], "end": place["offset"] + lasts - firsts + sum(passes[-1])})
+    lost, echo, echoed = flat(block, "claim", "echo", "echoed")
+    later = _covered(*flat(block, "start", "size"), pc.sum(block["bytes"]).as_py())
+    later[lost] = True
+    later[echo] = later[echoed]
+    starts, sizes = _runs(later)
+    place = _located(block, starts)
+    yield pa.table(place | {"start": place["offset"], "end": place["offset"] + sizes + length - 1})

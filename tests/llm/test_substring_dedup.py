@@ -68,6 +68,13 @@ def test_a_match_never_crosses_documents(spark):
     assert [row["removed_spans"] for row in records(drop_repeated_passages(docs))] == [[], [], []]
 
 
+def test_repeats_within_a_text_all_go_if_another_block_has_the_passage_first(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SORT_BLOCK_BYTES", 1)
+    rows = [(2, "abc" * 100), (1, "abc" * 20), (3, "xyz" * 100), (4, "xyz" * 20)]
+    result = drop_repeated_passages(documents(spark, rows)).select("doc_id", "kept_bytes")
+    assert tuples(result) == [(1, b"abc" * 20), (2, b""), (3, b"xyz" * 100), (4, b"")]
+
+
 def test_empty_table_and_session_left_as_it_was(spark):
     before = spark.conf.getAll
     assert drop_repeated_passages(documents(spark, [])).count() == 0
