@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.acceptor import Acceptor, one_edit_pairs
 from loanlake.llm.arrays import buckets_for, changes
-from loanlake.llm.documents import text
+from loanlake.llm.documents import attach_salted, document_key, let, text, unused_name
 from loanlake.operators.columns import union_all
 from loanlake.operators.skew import salted_join
 from loanlake.workspace import Scratch, materialize, scratch_tables
@@ -43,10 +43,7 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     A null or empty text has none, a repeated row counts each time, and other columns are ignored.
     """
     runs = F.regexp_extract_all(text(), F.lit(f"{LETTER}{{{min_length},}}+"), 0)
-    run = F.col("word")
-    # Most words have no capital, and finding that out is much faster than translating them.
-    lowered = F.when(F.lower(run) == run, run).otherwise(F.translate(run, ascii_uppercase, ascii_lowercase))
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", _lowered(F.col("word")))
 
 
 def group_variants(
@@ -94,6 +91,46 @@ def group_variants(
         return materialize(rooted.select("word", "form", "root", "n", "n_near", "form_n"), "spelling-variants")
 
 
+def respell(docs: DataFrame, variants: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Write each word of ``text`` as its root in ``variants``, and count those that changed as ``n_respelled``.
+
+    ``variants`` has one row per word, as from ``group_variants``. A word in capitals, or one that begins with a capital
+    A-Z, hands that on to its root. All else in a text stays as it is, and so does a null text.
+
+    No row is dropped, and repeated rows change alike. Other columns are carried along, but for one of the added name.
+    """
+    pieces = F.regexp_extract_all(text(), F.lit(f"{LETTER}++|[^{LETTER[1:]}++"), 0)
+    runs = docs.select(document_key().alias("key"), F.posexplode(pieces).alias("place", "run"))
+    runs = runs.where(F.length("run") >= min_length)
+    runs = runs.withColumns({"word": _lowered(F.col("run")), "task": F.spark_partition_id()})
+    found = salted_join(runs, variants.where("root != word").select("word", "root"), ["word"], spread_by=["task"])
+
+    name, edit = unused_name("edits", docs), F.struct("place", _cased_like(F.col("run"), F.col("root")).alias("root"))
+    rows = attach_salted(docs, found.groupBy("key").agg(F.sort_array(F.collect_set(edit)).alias(name)))
+    edits = F.col(name)
+
+    def spliced(pieces: Column) -> Column:
+        after, before = F.array_prepend(edits["place"], -1), F.array_append(edits["place"], F.size(pieces))
+        kept = F.zip_with(after, before, lambda low, high: F.slice(pieces, low + 2, high - low - 1))
+        return F.array_join(F.zip_with(kept, edits["root"], lambda stretch, root: F.concat_ws("", stretch, root)), "")
+
+    respelled = F.when(edits.isNull(), F.col("text")).otherwise(let(pieces, spliced))
+    count = F.coalesce(F.array_size(edits), F.lit(0)).cast("long")
+    return rows.withColumns({"text": respelled, "n_respelled": count}).drop(name)
+
+
+def _lowered(run: Column) -> Column:
+    """Most words have no capital, and finding that out is much faster than translating them."""
+    return F.when(F.lower(run) == run, run).otherwise(F.translate(run, ascii_uppercase, ascii_lowercase))
+
+
+def _cased_like(run: Column, word: Column) -> Column:
+    raised = F.translate(word, ascii_lowercase, ascii_uppercase)
+    capitalised = F.concat(F.left(raised, F.lit(1)), F.substr(word, F.lit(2)))
+    in_capitals = run.rlike("[A-Z]") & ~run.rlike("[a-z]")
+    return F.when(in_capitals, raised).when(run.rlike("^[A-Z]"), capitalised).otherwise(word)
+
+
 def _partitions(words: DataFrame, min_length: int, max_letters: int, scratch: Scratch) -> DataFrame:
     """Each word with its partitions: the ``length`` of a pair's shorter word, the window and what is ``outside`` it."""
     lengths = F.explode(F.array(F.length("word"), F.length("word") - 1)).alias("length")

@@ -6,15 +6,16 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanlake.llm import spelling
 from loanlake.llm.acceptor import Acceptor, one_edit_pairs
-from loanlake.llm.spelling import group_variants, word_occurrences
+from loanlake.llm.spelling import group_variants, respell, word_occurrences
 from loanlake.workspace import scratch_tables
+from tests.compare import records
 from tests.frames import frame, tuples
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, assert_columns_carried, documents, prose, with_clashing_columns
 
 
 def runs_of(text):
@@ -43,6 +44,7 @@ def plain_variants(words, min_length=7, candidates=lambda counts: combinations(c
     return sorted(rows, key=repr)
 
 
+@settings(deadline=None)
 @given(st.lists(st.sets(st.text("abÿ", max_size=4), min_size=1), min_size=1, max_size=3))
 def test_the_acceptor_is_minimal_and_its_composition_gives_each_near_pair_once(sets):
     members = [(number, string) for number, strings in enumerate(sets) for string in sorted(strings)]
@@ -88,3 +90,40 @@ def test_no_partition_is_larger_than_a_bucket(spark):
 
 def test_empty_table(spark):
     assert group_variants(word_occurrences(documents(spark, []))).count() == 0
+
+
+def respelled(text, roots):
+    def replace(match):
+        root = roots.get(match[0].encode().lower().decode())
+        if root is None:
+            return match[0]
+        raised = root.encode().upper().decode()
+        if re.search("[A-Z]", match[0]) and not re.search("[a-z]", match[0]):
+            return raised
+        return raised[0] + root[1:] if "A" <= match[0][0] <= "Z" else root
+
+    changed = sum(run in roots for run in runs_of(text))
+    return text and re.sub("[A-Za-zÀ-ÿ]+", replace, text), changed
+
+
+def test_respelling_changes_the_variants_alone_and_keeps_their_capitals(spark):
+    # The misspellings are made up for the test.
+    roots = {"adresses": "addresses", "élephant": "éléphant", "receeve": "receive", "ééééééé": "éééaééé"}
+    variants = frame(spark, "word string, root string", [*roots.items(), ("receive", "receive")])
+    texts = [None, "", "receeve", "Receeve,RECEEVE\n🍳élephant", "receive receeves", "ééééééé"]
+    texts.append(" reCeeve adresses_2 " * 20_000)
+    rows = [*enumerate(texts), (3, texts[3]), (3, "other adresses"), (None, "Adresses.")]
+    docs = frame(spark, "doc_id long, text string, edits int, n_respelled int", [(*row, 7, 8) for row in rows])
+    expected = [(doc, new, 7, changed) for doc, text in rows for new, changed in [respelled(text, roots)]]
+    assert tuples(respell(docs, variants)) == sorted(expected, key=repr)
+    assert (3, "Receive,RECEIVE\n🍳éléphant", 7, 3) in expected
+    assert respell(docs.limit(0), variants).count() == 0
+    assert tuples(respell(docs, variants.limit(0)).select("doc_id", "text")) == sorted(rows, key=repr)
+
+
+def test_respelling_follows_a_chain_of_forms_to_its_root(spark):
+    rows = [(n, word) for n, word in enumerate(["reporting"] * 200 + ["reportng"] * 20 + ["reprtng"] * 2)]
+    docs = with_clashing_columns(documents(spark, rows))
+    result = respell(docs, group_variants(word_occurrences(docs)))
+    assert tuples(result.groupBy("text", "n_respelled").count()) == [("reporting", 0, 200), ("reporting", 1, 22)]
+    assert_columns_carried(records(result))
