@@ -19,6 +19,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # Enough that few months hash to the same slot. Spark then merges and splits the slots by their size.
 SHUFFLE_SLOTS = 64
 MAX_AMENDMENTS = 16
+# A change of at least this many rows, and this share of its partitions, is written into their own files.
+BULK_ROWS = 10_000
+BULK_SHARE = 0.25
 # In an amendment, marks a row that only says that its key is gone.
 REMOVED = "_removed"
 
@@ -134,13 +137,22 @@ class PartitionedTable:
         return partitions
 
     def upsert_keys(self, rows: DataFrame, key: Sequence[str], combine: Transform) -> list:
-        """``upsert`` as an amendment. ``combine`` sees only the stored rows with the ``key`` of a new one."""
+        """``upsert`` as an amendment, unless ``rows`` are a bulk change. ``combine`` reduces each ``key`` to a row."""
         self._finish_update()
-        partitions = self._values_in(rows)
-        rivals = [matching(self.read(partitions), rows, key)] if self.has_any(partitions) else []
-        self.amend(combine(union_all([*rivals, rows])), key, partitions)
+        counts = dict(rows.groupBy(self.partition_by).count().collect())
+        partitions = sorted(counts)
+        if not self.has_any(partitions):
+            self._replace(combine(rows), partitions)
+        elif self.is_bulk(sum(counts.values()), partitions):
+            self.update(partitions, lambda stored: combine(union_all([stored, rows])))
+        else:
+            self.amend(combine(union_all([matching(self.read(partitions), rows, key), rows])), key, partitions)
         return partitions
 
+    def is_bulk(self, changed_rows: int, partitions: Iterable[object]) -> bool:
+        """Whether rewriting the partitions costs less than an amendment, which every read must join to them."""
+        return changed_rows >= BULK_ROWS and changed_rows >= BULK_SHARE * self.read(partitions).count()
+
     def amend(self, rows: DataFrame, key: Sequence[str], partitions: Iterable[object]) -> None:
         """Let ``rows`` replace the rows with their ``key``, or delete them where ``REMOVED``, and write nothing else.
 

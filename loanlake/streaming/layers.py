@@ -1,6 +1,7 @@
 """The silver and gold tables, kept current from streams of raw rows.
 
-A micro-batch amends the tables with the rows of its own keys, and leaves the files of their months alone.
+A micro-batch amends the tables with the rows of its own keys, and leaves the files of their months alone. Only one that
+is a large share of its months, such as a backlog, has them rewritten.
 """
 
 from __future__ import annotations
@@ -60,12 +61,17 @@ def gold_job(
 
     A row at any month on book can take over a key and so withdraw its label, which is why all rows are kept.
     Features need the stored silver customer tables. Versions are looked up as of each row's own date, so a
-    late row never sees later history, and only for the batch's own keys.
+    late row never sees later history, and for a small batch only for its own keys.
     """
 
-    def merge(batch: DataFrame, _: int) -> None:
-        months = upsert_silver(mart, LOANS, batch, calendar)
-        with scratch_tables(mart.spark, "batch-loans") as scratch, ReleaseGate(mart).rebuilding("stream", months):
+    def rewrite(months: Calendar) -> None:
+        if features:
+            gold.publish_features(mart, months)
+        for definition in labels:
+            gold.publish_labels(mart, months, definition)
+
+    def amend(batch: DataFrame, months: Calendar) -> None:
+        with scratch_tables(mart.spark, "batch-loans") as scratch:
             changed = matching(mart.silver(LOANS).read(months), _keys(batch, LOANS), LOANS.key)
             changed = scratch.store(pick(changed, gold.LOAN_COLUMNS)).withColumn(REMOVED, F.lit(False))
             if features:
@@ -73,6 +79,15 @@ def gold_job(
             for definition in labels:
                 gold.amend_labels(mart, changed, months, definition)
 
+    def merge(batch: DataFrame, _: int) -> None:
+        months = upsert_silver(mart, LOANS, batch, calendar)
+        with ReleaseGate(mart).rebuilding("stream", months):
+            # Judged after the merge, so that a replayed batch takes the same way.
+            if mart.silver(LOANS).is_bulk(batch.where(months.contains()).count(), months):
+                rewrite(months)
+            else:
+                amend(batch, months)
+
     return each_batch(mart, "gold", loans, merge)
 
 

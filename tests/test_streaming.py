@@ -8,6 +8,7 @@ from loanlake import cli
 from loanlake.months import DEFAULT_CALENDAR
 from loanlake.plans import gold
 from loanlake.plans.silver import write_silver
+from loanlake.sources import partitioned
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from loanlake.streaming import deliveries, layers, lookups
 from loanlake.streaming.runner import read_stream, run_available
@@ -163,3 +164,15 @@ def test_a_correction_counts_once_in_each_of_seven_periods(spark, mart, tmp_path
     assert sum(corrections for corrections, _, _ in periods.values()) == 14
     assert periods[at(4).date()] == [2, 1, month(0)]
     assert periods[at(10).date()] == [1, 1, None]
+
+
+def test_a_backlog_goes_into_the_files_of_its_months_and_leaves_no_amendment(spark, mart, loans, monkeypatch):
+    monkeypatch.setattr(partitioned, "BULK_ROWS", 10)
+    for source in (CLICKSTREAM, ATTRIBUTES, FINANCIALS):
+        write_silver(mart, source, source_rows(spark, source, []), DEFAULT_CALENDAR)
+    loans.deliver(*(loan(f"L{n}", 6, overdue_amt=100.0) for n in range(20)), loan("other month", 5))
+    loans.deliver(*(loan(f"L{n}", 6) for n in range(15, 35)), loan("L0", 6, installment_num=5), loan(None, 6))
+    run_available(layers.gold_job(mart, loans.stream(), DEFAULT_CALENDAR))
+    assert not [path for path in data_files(mart.root) if "_amended" in path.parts]
+    assert tuples(mart.read_labels().groupBy("label").count()) == [(0, 21), (1, 14)]
+    assert tuples(mart.features().read().groupBy("dpd").count()) == [(0, 23), (30, 14)]
