@@ -32,8 +32,8 @@ def without_erased(
     if not erasures(mart).partitions():
         return rows
     sample = like.read() if like and like.columns() else rows
-    hot = HotKeys(sample.select(person().alias("_person")), ["_person"], spread_by=["_task"])
-    marked = hot.spread(rows.withColumns({"_person": person(), "_task": F.spark_partition_id()}))
+    hot = HotKeys(sample.select(_digest().alias("_person")), ["_person"], spread_by=["_task"])
+    marked = hot.spread(rows.withColumns({"_person": _digest(), "_task": F.spark_partition_id()}))
     marked = marked.join(hot.replicate(_barred(mart)), ["_person", SLOT], "left")
     return pick(marked.where(F.col("_through").isNull() | (F.col(day) > F.col("_through"))), rows.columns)
 
@@ -43,9 +43,14 @@ def partitions_with_erased(mart: Datamart, table: PartitionedTable, day: str = "
     if "customer_id" not in table.columns() or not erasures(mart).partitions():
         return []
     customers = table.read().select(*dict.fromkeys([table.partition_by, day]), "customer_id").distinct()
-    found = customers.join(_barred(mart), (person() == F.col("_person")) & (F.col(day) <= F.col("_through")), "semi")
+    found = customers.join(_barred(mart), (_digest() == F.col("_person")) & (F.col(day) <= F.col("_through")), "semi")
     return sorted(value for (value,) in found.select(table.partition_by).distinct().collect())
 
 
+def _digest() -> Column:
+    """The ``person`` as bytes, which are half as many to shuffle."""
+    return F.unhex(person())
+
+
 def _barred(mart: Datamart) -> DataFrame:
-    return erasures(mart).read().groupBy("person").agg(F.max("erased_through")).toDF("_person", "_through")
+    return erasures(mart).read().groupBy(F.unhex("person")).agg(F.max("erased_through")).toDF("_person", "_through")

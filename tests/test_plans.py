@@ -8,7 +8,10 @@ import pytest
 
 from loanlake.cli import find_queries
 from loanlake.plans.loading import store_silver
+from loanlake.plans.suppression import erasures, person, without_erased
 from loanlake.sources.catalog import LOANS
+from tests.frames import frame
+from tests.odd_rows import month
 
 LAZY_QUERIES = [
     "origination_training_set",
@@ -74,3 +77,12 @@ def test_the_largest_borrowers_are_picked_before_the_shuffle(spark, sample_dir):
 def test_a_filter_on_a_stored_table_prunes_its_months(book):
     stored = store_silver(book, [LOANS]).silver(LOANS).read().where("snapshot_date = DATE'2024-01-01'")
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-01", final_plan(stored))
+
+
+def test_rows_meet_the_register_of_erasures_on_a_binary_digest(spark, mart):
+    rows = frame(spark, "customer_id string, snapshot_date date", [("a", month(0)), (" A", month(0)), ("b", month(0))])
+    entry = person().alias("person"), rows.snapshot_date.alias("erased_through"), rows.snapshot_date.alias("run_date")
+    erasures(mart).overwrite(rows.where("customer_id = 'a'").select(*entry), [month(0)])
+    kept = without_erased(mart, rows)
+    assert "unhex(" in final_plan(kept)
+    assert kept.collect() == [("b", month(0))]
