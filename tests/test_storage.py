@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +205,14 @@ def test_a_failed_job_leaves_no_intermediate_table(spark):
         (stored,) = scratch.store(spark.range(3).coalesce(1)).inputFiles()
         scratch.store(spark.range(3).select(F.raise_error("disk on fire").cast("int").alias("id")))
     assert not list(Path(stored.removeprefix("file:")).parents[1].iterdir())
+
+
+def test_silver_and_features_are_written_in_order_and_compressed_without_a_shuffle(spark, mart):
+    columns = f"add_months(DATE'{month(0)}', int(id % 2)) AS snapshot_date", "int(id % 7) AS dpd"
+    for stored in (mart.silver(LOANS), mart.features()):
+        stored.overwrite(spark.range(0, 60, numPartitions=3).selectExpr(*columns), QUARTER)
+        files = [pq.ParquetFile(path) for path in data_files(stored.path)]
+        assert len(files) == 6
+        for file in files:
+            days = file.read()["dpd"].to_pylist()
+            assert days == sorted(days) and file.metadata.row_group(0).column(0).compression == "ZSTD"
