@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import one_of, quote
 from loanlake.operators.columns import conform, pick, union_all
-from loanlake.operators.dedup import keep_latest, matching
+from loanlake.operators.dedup import matching
 from loanlake.sources.csv import CSV_OPTIONS
 from loanlake.sources.filesystem import FileSystem, Note
 
@@ -160,8 +160,9 @@ class PartitionedTable:
     def amend(self, rows: DataFrame, key: Sequence[str], partitions: Iterable[object]) -> None:
         """Let ``rows`` replace the rows with their ``key``, or delete them where ``REMOVED``, and write nothing else.
 
-        The key includes the partition column, and null is one of its values. Partitions that are all new are written
-        directly. After ``MAX_AMENDMENTS`` the table is compacted, and their folders are used again.
+        The key includes the partition column, and null is one of its values; ``rows`` have each key once. Partitions
+        that are all new are written directly. After ``MAX_AMENDMENTS`` the table is compacted, and their folders are
+        used again.
         """
         self._finish_update()
         partitions = [str(value) for value in partitions]
@@ -202,7 +203,9 @@ class PartitionedTable:
         reader = self.spark.read.schema(rows.withColumns({REMOVED: F.lit(False), "_turn": F.lit(0)}).schema)
         changes = reader.option("basePath", self._amended_rows).parquet(*map(self._amendment_folder, turns))
         changes = changes.where(" OR ".join(f"(_turn = {turn} AND {is_listed})" for turn, is_listed in turns.items()))
-        latest = keep_latest(changes, note["key"], ["_turn"]).where(~F.col(REMOVED))
+        # Unlike an aggregation of whole rows, a window shuffles only the columns that the reader asks for.
+        age = F.row_number().over(Window.partitionBy(*map(quote, note["key"])).orderBy(F.desc("_turn")))
+        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED))
         return matching(rows, changes, note["key"], "left_anti").union(pick(latest, rows.columns))
 
     def _amendment_folder(self, turn: int) -> str:

@@ -86,3 +86,12 @@ def test_rows_meet_the_register_of_erasures_on_a_binary_digest(spark, mart):
     kept = without_erased(mart, rows)
     assert "unhex(" in final_plan(kept)
     assert kept.collect() == [("b", month(0))]
+
+
+def test_amendments_are_read_without_the_columns_that_nobody_asks_for(spark, mart):
+    table, schema = mart.table("table"), "snapshot_date date, id string, amount int, remark string"
+    for amount in range(3):
+        table.amend(frame(spark, schema, [(month(0), "a", amount, "long")]), ["id", "snapshot_date"], [month(0)])
+    amounts = table.read().select("amount")
+    assert not re.search(r"FileScan parquet \[[^\]]*remark", final_plan(amounts))
+    assert amounts.collect() == [(2,)]
