@@ -60,7 +60,7 @@ class Datamart:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def bronze(self, source: Source) -> PartitionedTable:
-        return self.table(f"bronze/{source.name}", file_format="csv")
+        return self.table(f"bronze/{source.name}", file_format="csv", gather=False)
 
     def silver(self, source: Source) -> PartitionedTable:
         return self.table(f"silver/{source.name}", **LARGE_TABLE)

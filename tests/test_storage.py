@@ -216,3 +216,9 @@ def test_silver_and_features_are_written_in_order_and_compressed_without_a_shuff
         for file in files:
             days = file.read()["dpd"].to_pylist()
             assert days == sorted(days) and file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_bronze_is_landed_by_the_tasks_that_read_it(spark, mart):
+    rows = source_rows(spark, LOANS, [loan(f"L{n}", n % 2) for n in range(60)]).repartition(3, "loan_id")
+    assert list(land(mart, LOANS, rows, QUARTER).values()) == [30, 30, 0]
+    assert len(data_files(mart.bronze(LOANS).path)) == 6
