@@ -14,11 +14,11 @@ from loanlake.workspace import run_together, scratch_folder
 
 
 def export_sources(book: LoanBook, sources: Sequence[Source] = SOURCES) -> list[CsvSource]:
-    """Save raw tables as CSV deliveries, the form in which the layer jobs take their input."""
+    """Save raw tables as compressed CSV deliveries, the form in which the layer jobs take their input."""
     folder = scratch_folder(book.spark, "sources")
 
     def export(source: Source) -> CsvSource:
-        return CsvSource.export(source, book.raw(source), f"{folder}/{source.table}")
+        return CsvSource.export(source, book.raw(source), f"{folder}/{source.table}", compressed=True)
 
     return run_together(book.spark, export, sources)
 

@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A gzip file is read by one task, so none may be large.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+
 # ``from_csv`` ends a line at U+FFFF and drops a leading U+FEFF, so a record that has one is escaped for it.
 _ESCAPES = {"%": "%0", "\uffff": "%1", "\ufeff": "%2"}
 
@@ -71,9 +74,9 @@ def _parsed(record: Column, width: int) -> Column:
     return F.when(record.contains("\uffff") | record.startswith("\ufeff"), escaped).otherwise(parse(record))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, one per task."""
-    rows.write.options(**CSV_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a new folder of CSV files: one per task, or as many ``compressed`` ones as it takes."""
+    rows.write.options(**CSV_OPTIONS, **(_COMPRESSED if compressed else {})).csv(path)
 
 
 @dataclass(frozen=True)
@@ -90,11 +93,12 @@ class CsvSource:
     multiline: bool | None = None
 
     @classmethod
-    def export(cls, source: Source, rows: DataFrame, path: str) -> CsvSource:
+    def export(cls, source: Source, rows: DataFrame, path: str, compressed: bool = False) -> CsvSource:
         """Save a table as a CSV delivery of ``source``, declaring the types and the line breaks that it had."""
         texts, breaks = (F.col(quote(name)) for name, kind in rows.dtypes if kind == "string"), Observation()
         joined = F.concat_ws("", *texts)
-        write_csv(rows.observe(breaks, F.count_if(joined.contains("\n") | joined.contains("\r")).alias("rows")), path)
+        watched = rows.observe(breaks, F.count_if(joined.contains("\n") | joined.contains("\r")).alias("rows"))
+        write_csv(watched, path, compressed)
         return cls(source, path, dict(rows.dtypes), multiline=breaks.get["rows"] > 0)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -222,3 +222,12 @@ def test_bronze_is_landed_by_the_tasks_that_read_it(spark, mart):
     rows = source_rows(spark, LOANS, [loan(f"L{n}", n % 2) for n in range(60)]).repartition(3, "loan_id")
     assert list(land(mart, LOANS, rows, QUARTER).values()) == [30, 30, 0]
     assert len(data_files(mart.bronze(LOANS).path)) == 6
+
+
+def test_a_compressed_delivery_holds_the_same_text(spark, tmp_path):
+    rows = [{"customer_id": text, "occupation": text, "snapshot_date": month(0)} for text in ["a\r\nb", 'é,"', "c"]]
+    table = source_rows(spark, ATTRIBUTES, rows)
+    plain = CsvSource.export(ATTRIBUTES, table, str(tmp_path / "plain"))
+    packed = CsvSource.export(ATTRIBUTES, table, str(tmp_path / "packed"), compressed=True)
+    assert {path.suffix for path in data_files(packed.path)} == {".gz"}
+    assert tuples(CsvSource(ATTRIBUTES, packed.path).read(spark)) == tuples(plain.read(spark))
