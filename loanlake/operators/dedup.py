@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import quote
 
+HASH_BITS = 18
+
 
 def keep_smallest(rows: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Keep each key's smallest row, comparing the other columns in table order.
@@ -51,8 +53,8 @@ def _keep_one(
     if not aggregates:
         return rows.distinct()
     # This aggregation sorts, and a sort compares 8-byte prefixes first. Serial ids share theirs, so leading
-    # with a hash of the key saves most full comparisons.
-    key_hash = F.expr(f"xxhash64({', '.join(map(quote, keys))}) AS _key_hash")
+    # with a hash of the key saves most full comparisons. The hash is shuffled too, and a short one compresses away.
+    key_hash = F.expr(f"shiftrightunsigned(xxhash64({', '.join(map(quote, keys))}), {64 - HASH_BITS}) AS _key_hash")
     kept = rows.groupBy(key_hash, *map(quote, keys)).agg(*map(F.expr, aggregates))
     columns = [*rows.columns, count_as] if count_as else rows.columns
     return kept.selectExpr(*(f"_kept.{quote(name)}" if name in compared else quote(name) for name in columns))

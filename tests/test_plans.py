@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from loanlake.cli import find_queries
+from loanlake.operators import dedup
 from loanlake.plans.loading import store_silver
 from loanlake.plans.suppression import erasures, person, without_erased
 from loanlake.sources.catalog import LOANS
@@ -95,3 +96,9 @@ def test_amendments_are_read_without_the_columns_that_nobody_asks_for(spark, mar
     amounts = table.read().select("amount")
     assert not re.search(r"FileScan parquet \[[^\]]*remark", final_plan(amounts))
     assert amounts.collect() == [(2,)]
+
+
+def test_keys_that_share_their_short_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "HASH_BITS", 1)
+    kept = dedup.keep_smallest(spark.range(100).selectExpr("id % 50 AS key", "id"), ["key"])
+    assert sorted(kept.collect()) == [(n, n) for n in range(50)]
