@@ -97,7 +97,7 @@ def _keys(raw: DataFrame, source: Source) -> DataFrame:
 
 def loans_with_clickstream(mart: Datamart) -> PartitionedTable:
     """The table that ``clickstream_join_job`` keeps."""
-    return mart.table("gold/loan_clickstream")
+    return mart.table("gold/loan_clickstream", gather=False)
 
 
 def clickstream_join_job(
@@ -111,21 +111,27 @@ def clickstream_join_job(
     sides = {LOANS: loans, CLICKSTREAM: clickstream}
     tagged = [stream.select(F.struct("*").alias(source.name)) for source, stream in sides.items()]
 
+    def joined(loan_rows: DataFrame, clicks: DataFrame) -> DataFrame:
+        found = gold.look_up(loan_rows, gold.clickstream_history(clicks))
+        marked = found.withColumn("clickstream_date", F.col("clickstream_date").isNotNull())
+        return gold.zero_fill_clicks(marked.withColumnRenamed("clickstream_date", "has_clickstream"))
+
     def merge(batch: DataFrame, _: int) -> None:
         def upsert(source: Source) -> Calendar:
             return upsert_silver(mart, source, batch.select(f"{source.name}.*"), calendar)
 
         months = Calendar.of(month for touched in run_together(mart.spark, upsert, sides) for month in touched)
         stored = mart.silver(LOANS).read(months).select(*gold.ROW_IDS, "dpd")
+        clicks, table = mart.silver(CLICKSTREAM).read(months), loans_with_clickstream(mart)
+        arrived = sum(batch.select(f"{source.name}.*").where(months.contains()).count() for source in sides)
+        if mart.silver(LOANS).is_bulk(arrived, months):
+            table.overwrite(joined(stored, clicks), months)
+            return
         touched = union_all(
             matching(stored, _keys(batch.select(f"{source.name}.*"), source), source.key) for source in sides
         )
         with scratch_tables(mart.spark, "batch-loans") as scratch:
             changed = scratch.store(touched.distinct())
-            clicks = matching(mart.silver(CLICKSTREAM).read(months), changed, CLICKSTREAM.key)
-            joined = gold.look_up(changed, gold.clickstream_history(clicks))
-            marked = joined.withColumn("clickstream_date", F.col("clickstream_date").isNotNull())
-            rows = gold.zero_fill_clicks(marked.withColumnRenamed("clickstream_date", "has_clickstream"))
-            loans_with_clickstream(mart).amend(rows, LOANS.key, months)
+            table.amend(joined(changed, matching(clicks, changed, CLICKSTREAM.key)), LOANS.key, months)
 
     return each_batch(mart, "loan_clickstream", tagged[0].unionByName(tagged[1], allowMissingColumns=True), merge)

@@ -176,3 +176,15 @@ def test_a_backlog_goes_into_the_files_of_its_months_and_leaves_no_amendment(spa
     assert not [path for path in data_files(mart.root) if "_amended" in path.parts]
     assert tuples(mart.read_labels().groupBy("label").count()) == [(0, 21), (1, 14)]
     assert tuples(mart.features().read().groupBy("dpd").count()) == [(0, 23), (30, 14)]
+
+
+def test_a_backlog_of_clickstream_is_joined_into_the_files_of_its_months(spark, mart, loans, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "BULK_ROWS", 10)
+    clicks = Inbox(spark, tmp_path / "clicks", "customer_id string, snapshot_date date, fe_1 int")
+    loans.deliver(*(loan(f"L{n}", 1, f"C{n}") for n in range(20)))
+    for customers, value in [(range(5), 9), (range(3, 18), 7)]:
+        clicks.deliver(*((f"C{n}", month(1), value) for n in customers))
+        run_available(layers.clickstream_join_job(mart, loans.stream(), clicks.stream(), DEFAULT_CALENDAR))
+    assert not [path for path in data_files(mart.root) if "_amended" in path.parts]
+    found = layers.loans_with_clickstream(mart).read().groupBy("has_clickstream", "fe_1").count()
+    assert tuples(found) == [(False, 0, 2), (True, 7, 15), (True, 9, 3)]
