@@ -62,3 +62,15 @@ def test_loan_corrections_leave_the_other_rows_of_their_months_unshuffled(spark,
     publish_features(built, CALENDAR)
     assert refreshed.count() == ROWS + 1
     assert_same(refreshed, built.features().read())
+
+
+def test_late_financials_shuffle_only_the_feature_rows_that_see_them(spark, built, monkeypatch):
+    late = {"correction_id": 1, "received_at": at(1), "customer_id": "C7", "snapshot_date": month(6)}
+    late["interest_rate"] = 5
+    corrections = frame(spark, f"correction_id bigint, received_at timestamp, {FINANCIALS.schema}", [late])
+    apply_corrections(built, financials=corrections)
+    joined = rows_given_to(monkeypatch, refresh, "salted_join")
+    stale = refresh.rows_with_corrected_financials(built, CALENDAR).select("loan_id", "interest_rate")
+    assert [rows.count() for rows in joined] == [1]
+    assert tuples(stale) == [("L7", 5.0)]
+    assert built.features().read().count() == ROWS + 2
