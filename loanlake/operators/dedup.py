@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.quoting import quote
+from loanlake.operators.sieve import KeySieve
 
 HASH_BITS = 18
 
@@ -25,6 +26,13 @@ def keep_smallest(rows: DataFrame, keys: Sequence[str], count_as: str | None = N
     return _keep_one(rows, keys, "min", [], count_as)
 
 
+def keep_smallest_of_repeats(rows: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """``keep_smallest`` for stored rows whose keys seldom repeat. They are read three times, but few are shuffled."""
+    repeated, single = KeySieve.of_repeats(rows, keys).split(rows)
+    single = single.withColumn(count_as, F.lit(1).cast("long")) if count_as else single
+    return single.union(keep_smallest(repeated, keys, count_as))
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Keep each key's row with the highest ``order`` columns, nulls lowest; the other columns break ties."""
     return _keep_one(rows, keys, "max", order, count_as)

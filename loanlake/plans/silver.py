@@ -15,7 +15,7 @@ from loanlake.functions.parsing import digits, digits_and_dots, to_float, to_int
 from loanlake.functions.quoting import quote
 from loanlake.months import Calendar
 from loanlake.operators.columns import conform, with_prefix
-from loanlake.operators.dedup import keep_smallest
+from loanlake.operators.dedup import keep_smallest, keep_smallest_of_repeats
 from loanlake.plans.counts import WriteCounter
 from loanlake.plans.datamart import Datamart
 from loanlake.sources.catalog import ATTRIBUTES, CLICKSTREAM, FEATURE_PREFIX, FINANCIALS, LOANS, Source
@@ -121,18 +121,20 @@ CLEANERS: dict[Source, Callable[..., DataFrame]] = {
 }
 
 
-def to_silver(source: Source, raw: DataFrame, count_as: str | None = None) -> DataFrame:
+def to_silver(
+    source: Source, raw: DataFrame, count_as: str | None = None, reduce: Callable[..., DataFrame] = keep_smallest
+) -> DataFrame:
     """Clean a source's rows and keep the smallest per key, so that every run picks the same one."""
     if source is LOANS:
         # Delinquency follows from the other columns, so it cannot break a tie and need not be shuffled.
-        return with_delinquency(keep_smallest(type_loans(raw), source.key, count_as))
-    return keep_smallest(CLEANERS[source](raw), source.key, count_as)
+        return with_delinquency(reduce(type_loans(raw), source.key, count_as))
+    return reduce(CLEANERS[source](raw), source.key, count_as)
 
 
 def write_silver(mart: Datamart, source: Source, raw: DataFrame, calendar: Calendar) -> dict[date, int]:
     """Replace the calendar's months of a silver table; return each month's input rows, repeats included."""
     counter = WriteCounter(calendar, weight="input_rows")
-    rows = to_silver(source, raw.where(calendar.contains()), count_as="input_rows")
+    rows = to_silver(source, raw.where(calendar.contains()), count_as="input_rows", reduce=keep_smallest_of_repeats)
     mart.silver(source).overwrite(rows, calendar, finish=counter.watch)
     return counter.report(f"input of silver_{source.name}")
 

@@ -74,3 +74,13 @@ def test_late_financials_shuffle_only_the_feature_rows_that_see_them(spark, buil
     assert [rows.count() for rows in joined] == [1]
     assert tuples(stale) == [("L7", 5.0)]
     assert built.features().read().count() == ROWS + 2
+
+
+def test_silver_shuffles_whole_rows_only_for_repeated_keys(spark, mart, monkeypatch):
+    features = [f"double(hash(id, {n})) AS fe_{n}" for n in range(3)]
+    ids = [f"nullif(string(id % {ROWS}), '0') AS customer_id", f"date '{month(6)}' AS snapshot_date"]
+    raw = spark.range(ROWS + 50).selectExpr(*ids, *features)
+    reduced = rows_given_to(monkeypatch, dedup, "keep_smallest")
+    assert write_silver(mart, CLICKSTREAM, raw, CALENDAR) == {month(6): ROWS + 50, month(7): 0}
+    assert [rows.count() for rows in reduced] == [100]
+    assert_same(mart.silver(CLICKSTREAM).read(), to_silver(CLICKSTREAM, raw))
