@@ -14,12 +14,17 @@ from loanlake.plans.counts import WriteCounter
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.suppression import without_erased
 from loanlake.sources.catalog import Source
-from loanlake.sources.csv import CsvSource
+from loanlake.sources.csv import CsvSource, is_gzipped
 from loanlake.sources.inference import all_numbers
 
 
 def land(
-    mart: Datamart, source: Source, rows: DataFrame, calendar: Calendar, types: Mapping[str, str] | None = None
+    mart: Datamart,
+    source: Source,
+    rows: DataFrame,
+    calendar: Calendar,
+    types: Mapping[str, str] | None = None,
+    gzip: bool = False,
 ) -> dict[date, int]:
     """Replace the calendar's months of a bronze table, and return how many rows each now has.
 
@@ -30,7 +35,7 @@ def land(
     is_date = dict(rows.dtypes).get("snapshot_date") == "date"
     dated = rows if is_date else rows.withColumn("snapshot_date", to_date(F.col("snapshot_date").cast("string")))
     admitted = without_erased(mart, dated.where(calendar.contains()), like=mart.silver(source))
-    mart.bronze(source).overwrite(admitted, calendar, types, counter.watch)
+    mart.bronze(source, gzip).overwrite(admitted, calendar, types, counter.watch)
     return counter.report(f"bronze_{source.name}")
 
 
@@ -38,14 +43,16 @@ def land_csv(mart: Datamart, delivery: CsvSource, calendar: Calendar) -> dict[da
     """Land a CSV delivery. Values keep their spelling and get their types when bronze is read.
 
     A feature of undeclared type is a number if all its values are, on whatever date. That is observed on the way.
+    A delivery that comes compressed is stored compressed.
     """
     text, table = delivery.read(mart.spark), mart.bronze(delivery.source)
     untyped, types = delivery.untyped_features(text), {**delivery.source.columns, **delivery.types}
+    gzip = is_gzipped(text)
     if not untyped:
-        return land(mart, delivery.source, text, calendar, types)
+        return land(mart, delivery.source, text, calendar, types, gzip)
     evidence, numeric = Observation(), all_numbers(untyped).alias("numeric")
     so_far = {name: kind for name, kind in table.columns().items() if name in untyped}
-    counts = land(mart, delivery.source, text.observe(evidence, numeric), calendar, so_far | types)
+    counts = land(mart, delivery.source, text.observe(evidence, numeric), calendar, so_far | types, gzip)
     # Spark forgets what it observed in a stage that passed on no rows.
     found = evidence.get["numeric"] if any(counts.values()) else text.agg(numeric).first()[0]
     table.declare({name: "double" if is_numeric else "string" for name, is_numeric in zip(untyped, found)})

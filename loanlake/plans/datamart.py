@@ -59,8 +59,8 @@ class Datamart:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def bronze(self, source: Source) -> PartitionedTable:
-        return self.table(f"bronze/{source.name}", file_format="csv", gather=False)
+    def bronze(self, source: Source, gzip: bool = False) -> PartitionedTable:
+        return self.table(f"bronze/{source.name}", file_format="csv", gather=False, gzip=gzip)
 
     def silver(self, source: Source) -> PartitionedTable:
         return self.table(f"silver/{source.name}", **LARGE_TABLE)

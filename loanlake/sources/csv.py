@@ -74,6 +74,11 @@ def _parsed(record: Column, width: int) -> Column:
     return F.when(record.contains("\uffff") | record.startswith("\ufeff"), escaped).otherwise(parse(record))
 
 
+def is_gzipped(text: DataFrame) -> bool:
+    """Whether any of the files that ``text`` is read from is compressed with gzip."""
+    return any(name.endswith(".gz") for name in text.inputFiles())
+
+
 def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Write a new folder of CSV files: one per task, or as many ``compressed`` ones as it takes."""
     rows.write.options(**CSV_OPTIONS, **(_COMPRESSED if compressed else {})).csv(path)

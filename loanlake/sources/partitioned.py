@@ -40,6 +40,7 @@ class PartitionedTable:
     Partition values are dates, numbers or plain words. ``split_by`` names a second folder level. Rows are
     shuffled into few files per partition. Turn ``gather`` off if a write has only a handful of partitions, or so many
     rows that each task can fill a file for each. Within a file, rows are in the order of the ``cluster_by`` columns.
+    ``gzip`` compresses the CSV files that are written; a table may hold both kinds.
     """
 
     def __init__(
@@ -52,12 +53,14 @@ class PartitionedTable:
         split_by: str | None = None,
         gather: bool = True,
         cluster_by: Sequence[str] = (),
+        gzip: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else PARQUET_OPTIONS
+        csv_options = {**CSV_OPTIONS, "compression": "gzip"} if gzip else CSV_OPTIONS
+        self._options = csv_options if file_format == "csv" else PARQUET_OPTIONS
         self._levels = [partition_by, split_by] if split_by else [partition_by]
         self._gather = gather
         self._cluster_by = cluster_by
