@@ -16,7 +16,7 @@ from loanlake.plans.bronze import land
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.silver import publish_silver
 from loanlake.sources.catalog import FEATURE_PREFIX, Source
-from loanlake.sources.csv import CsvSource, feature_type, read_csv
+from loanlake.sources.csv import CsvSource, feature_type, is_gzipped, read_csv
 from loanlake.sources.inference import profile_columns
 from loanlake.workspace import run_together, scratch_tables
 
@@ -42,10 +42,12 @@ def discover_and_load(
 
     def load(source: Source) -> list[tuple]:
         with scratch_tables(spark, "parsed-source") as scratch:
-            text = scratch.store(read_csv(spark, paths[source]))
+            delivered = read_csv(spark, paths[source])
+            text = scratch.store(delivered)
             profile, features = profile_columns(text, text.columns), with_prefix(text, FEATURE_PREFIX)
             types = {name: feature_type(kind) for name, kind, _, _ in profile if name in features}
-            land(mart, source, CsvSource(source, paths[source]).respelled(text), calendar, {**source.columns, **types})
+            rows = CsvSource(source, paths[source]).respelled(text)
+            land(mart, source, rows, calendar, {**source.columns, **types}, is_gzipped(delivered))
         publish_silver(mart, source, calendar)
         restore_corrections(mart, source, calendar)
         gaps = _gaps(mart.silver(source).read(calendar))

@@ -29,3 +29,9 @@ def test_a_compressed_delivery_is_landed_compressed(spark, mart, tmp_path):
     rows, packed = delivery(spark, tmp_path)
     land_csv(mart, packed, CALENDAR)
     assert_compressed(mart.bronze(ATTRIBUTES), rows)
+
+
+def test_a_compressed_source_without_a_schema_is_landed_compressed(spark, mart, tmp_path):
+    rows, packed = delivery(spark, tmp_path)
+    discover_and_load(spark, {ATTRIBUTES: packed.path}, mart.root, CALENDAR.first, CALENDAR.last)
+    assert_compressed(mart.bronze(ATTRIBUTES), rows)
