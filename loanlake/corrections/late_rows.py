@@ -28,8 +28,8 @@ def find_late_rows(exported: DataFrame, corrections: DataFrame, calendar: Calend
 def load_loan_months(
     mart: Datamart, source_rows: DataFrame, months: Calendar, definition: LabelDefinition = DEFAULT_LABEL
 ) -> None:
-    """Take the given months of the loan source through bronze, silver and the label store."""
-    land(mart, LOANS, source_rows, months)
+    """Take the given months of the loan source through compressed bronze, silver and the label store."""
+    land(mart, LOANS, source_rows, months, gzip=True)
     publish_silver(mart, LOANS, months)
     restore_corrections(mart, LOANS, months)
     publish_labels(mart, months, definition)

@@ -35,3 +35,9 @@ def test_a_compressed_source_without_a_schema_is_landed_compressed(spark, mart,
     rows, packed = delivery(spark, tmp_path)
     discover_and_load(spark, {ATTRIBUTES: packed.path}, mart.root, CALENDAR.first, CALENDAR.last)
     assert_compressed(mart.bronze(ATTRIBUTES), rows)
+
+
+def test_loan_months_from_a_table_are_landed_compressed(spark, mart):
+    rows = source_rows(spark, LOANS, [loan("A", 0), loan("A", 1), loan(None, 1)])
+    load_loan_months(mart, rows, CALENDAR)
+    assert_compressed(mart.bronze(LOANS), rows)
