@@ -11,13 +11,14 @@ from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.models.versions import ModelStore
 from loanlake.months import Calendar, shift_months
 from loanlake.operators.columns import union_all
-from loanlake.operators.ranking import separation
+from loanlake.operators.ranking import separation, with_running_totals
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.gold import ROW_IDS
 from loanlake.plans.release import ReleaseGate
 from loanlake.workspace import Scratch, scratch_tables
 
 _MONTH = ["snapshot_date"]
+_TURNS = "snapshot_date date, model_version date, turn int"
 
 
 def monitor_scores(
@@ -57,12 +58,29 @@ def monitor_scores(
 
 
 def _score_drift(predictions: DataFrame, store: ModelStore, scratch: Scratch) -> DataFrame:
-    """The two-sample Kolmogorov-Smirnov statistic, which is how well the score tells the two samples apart."""
+    """The two-sample Kolmogorov-Smirnov statistic of each month's scores and its version's training scores.
+
+    A version's training scores are ranked once, together with all months that it served. Each month counts its own
+    scores in a column, and the scores of the others only repeat a gap that is there anyway.
+    """
     served = defaultdict(list)
-    for month, cutoff in predictions.select(*_MONTH, "model_version").distinct().collect():
+    for month, cutoff in sorted(predictions.select(*_MONTH, "model_version").distinct().collect()):
         served[cutoff].append(month)
-    samples = [predictions.selectExpr(*_MONTH, "probability", "1 AS label")]
-    for cutoff, months in served.items():
-        compared_with = {"snapshot_date": F.explode(F.lit(months)), "label": F.lit(0)}
-        samples.append(store.training_scores(cutoff).withColumns(compared_with))
-    return separation(union_all(samples), _MONTH, "probability", scratch).selectExpr(*_MONTH, "ks AS score_drift")
+    turns = [(month, cutoff, turn) for cutoff, months in served.items() for turn, month in enumerate(months)]
+    turn_of = F.broadcast(predictions.sparkSession.createDataFrame(turns, _TURNS))
+    samples = [predictions.join(turn_of, [*_MONTH, "model_version"]).select("model_version", "probability", "turn")]
+    samples += [store.training_scores(cutoff).withColumn("model_version", F.lit(cutoff)) for cutoff in served]
+
+    weights = [f"month_{turn}" for turn in range(max(map(len, served.values()), default=1))]
+    counts = union_all(samples).where("probability IS NOT NULL").groupBy("model_version", "probability").agg(
+        F.expr("count_if(turn IS NULL) AS training"),
+        *(F.expr(f"count_if(turn = {turn}) AS {name}") for turn, name in enumerate(weights)),
+    )
+    running = with_running_totals(counts, ["model_version"], "probability", ["training", *weights], scratch)
+    gaps = ", ".join(f"max(abs({_share_so_far('training')} - {_share_so_far(name)}))" for name in weights)
+    largest = running.groupBy("model_version").agg(F.expr(f"array({gaps}) AS gaps"))
+    return largest.join(turn_of, "model_version").selectExpr(*_MONTH, "gaps[turn] AS score_drift")
+
+
+def _share_so_far(weight: str) -> str:
+    return f"try_divide({weight}_before + {weight}, {weight}_total)"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,9 @@ from loanlake.functions.quoting import quote
 from loanlake.operators.columns import union_all
 from loanlake.operators.skew import SLOT, HotKeys
 
+# So many rows of some fifty columns can be sorted twice in the memory of an ordinary task.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class History:
@@ -32,6 +36,7 @@ def asof_join(
     hot: HotKeys | None,
     key: str = "customer_id",
     on: str = "snapshot_date",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Give each row, from every history, its key's latest version dated on or before the row.
 
@@ -41,24 +46,40 @@ def asof_join(
     Rows and versions are merged into one timeline per key, along which the last version seen is carried
     forward. That is one shuffle and one sort for any number of histories, and no row is ever paired with
     more than its match. The ``hot`` keys get several timelines; pass None only if ``rows`` has a single row
-    per key and date.
+    per key and date. ``partitions`` fixes the number of tasks, which is otherwise left to the session.
     """
     names = [f"_version_{position}" for position in range(len(histories))]
     probes = rows.selectExpr("*", "true AS _is_probe")
     versions = union_all(_packed(history, key, on, name) for history, name in zip(histories, names))
-    group = quote(key)
+    group = [quote(key)]
     if hot:
-        probes, versions, group = hot.spread(probes), hot.replicate(versions), f"{group}, {SLOT}"
+        probes, versions, group = hot.spread(probes), hot.replicate(versions), [*group, SLOT]
+    merged = union_all([probes, versions])
+    if partitions:
+        merged = merged.repartition(partitions, *group)
 
     # On one date, versions sort before the rows that look for them.
-    timeline = f"PARTITION BY {group} ORDER BY {quote(on)}, _is_probe ROWS UNBOUNDED PRECEDING"
+    timeline = f"PARTITION BY {', '.join(group)} ORDER BY {quote(on)}, _is_probe ROWS UNBOUNDED PRECEDING"
     kept = [quote(name) for name in rows.columns]
     carried = (f"last({name}, true) OVER ({timeline}) AS {name}" for name in names)
-    matched = union_all([probes, versions]).selectExpr(*kept, "_is_probe", *carried).where("_is_probe")
+    matched = merged.selectExpr(*kept, "_is_probe", *carried).where("_is_probe")
     recent = matched.selectExpr(*kept, *(_if_recent(history, on, name) for history, name in zip(histories, names)))
     return recent.selectExpr(*kept, *(f"{name}.*" for name in names))
 
 
+def partitions_for(tables: Sequence[DataFrame]) -> int | None:
+    """The ``partitions`` in which an ``asof_join`` of these tables sorts without spilling; None if any will do.
+
+    A session's own number does not grow with the input, and adaptive execution only ever lowers it. The rows are
+    counted, so the tables should be stored ones.
+    """
+    needed = ceil(union_all(table.selectExpr("1 AS one") for table in tables).count() / ROWS_PER_TASK)
+    spark = tables[0].sparkSession
+    # Adaptive execution merges small partitions until about one is left for each core.
+    fewest = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return needed if needed > fewest else None
+
+
 def _packed(history: History, key: str, on: str, name: str) -> DataFrame:
     """Each version as one struct, so that a null field is not filled in from an older version."""
     values = [quote(column) for column in history.versions.columns if column not in (key, on)]

@@ -12,7 +12,7 @@ from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.functions.quoting import quote
 from loanlake.functions.ratios import guarded_ratio, pairwise_products, product_columns, scheduled_total
 from loanlake.months import Calendar
-from loanlake.operators.asof import History, asof_join
+from loanlake.operators.asof import History, asof_join, partitions_for
 from loanlake.operators.columns import pick, union_all, with_prefix
 from loanlake.operators.dedup import matching
 from loanlake.operators.sieve import KeySieve
@@ -76,12 +76,14 @@ def busy_customers(loans: DataFrame) -> HotKeys:
     return HotKeys(loans, ["customer_id"], spread_by=["loan_id"])
 
 
-def look_up(loans: DataFrame, *histories: History, hot: HotKeys | None = None) -> DataFrame:
+def look_up(
+    loans: DataFrame, *histories: History, hot: HotKeys | None = None, partitions: int | None = None
+) -> DataFrame:
     """Attach to each loan row what the histories knew about its customer on its date.
 
     Where ``loans`` are costly to compute, pass the ``busy_customers`` of their raw source as ``hot``.
     """
-    return asof_join(loans, histories, hot=hot or busy_customers(loans))
+    return asof_join(loans, histories, hot=hot or busy_customers(loans), partitions=partitions)
 
 
 def zero_fill_clicks(rows: DataFrame) -> DataFrame:
@@ -90,11 +92,17 @@ def zero_fill_clicks(rows: DataFrame) -> DataFrame:
 
 
 def join_customer_data(
-    loans: DataFrame, clickstream: DataFrame, attributes: DataFrame, financials: DataFrame, hot: HotKeys | None = None
+    loans: DataFrame,
+    clickstream: DataFrame,
+    attributes: DataFrame,
+    financials: DataFrame,
+    hot: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each loan row with that month's clickstream and the customer's latest versions up to its date."""
     histories = clickstream_history(clickstream), attribute_history(attributes), financial_history(financials)
-    return zero_fill_clicks(look_up(loans, *histories, hot=hot).drop(*(history.date_as for history in histories)))
+    found = look_up(loans, *histories, hot=hot, partitions=partitions)
+    return zero_fill_clicks(found.drop(*(history.date_as for history in histories)))
 
 
 def with_loan_type_flags(rows: DataFrame, trim: bool = False) -> DataFrame:
@@ -156,7 +164,9 @@ def publish_features(mart: Datamart, calendar: Calendar) -> None:
 
     Customer history is read from its beginning, because a version stays valid however old it is.
     """
-    mart.features().overwrite(join_customer_data(*_feature_inputs(mart, calendar)), calendar, finish=derive_features)
+    inputs = _feature_inputs(mart, calendar)
+    joined = join_customer_data(*inputs, partitions=partitions_for(inputs))
+    mart.features().overwrite(joined, calendar, finish=derive_features)
 
 
 def refresh_features(mart: Datamart, months: Calendar, changed: Sequence[KeySieve]) -> None:
