@@ -5,11 +5,12 @@ import pytest
 
 from loanlake.months import Calendar
 from loanlake.operators import asof
-from loanlake.plans.gold import publish_features
+from loanlake.plans.gold import publish_features, publish_labels
 from loanlake.plans.silver import write_silver
+from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import ATTRIBUTES, LOANS, SOURCES
 from tests.compare import assert_same
-from tests.frames import data_files, source_rows
+from tests.frames import data_files, source_rows, tuples
 from tests.odd_rows import loan, month
 
 CALENDAR = Calendar.between(month(5), month(6))
@@ -39,3 +40,12 @@ def test_more_rows_get_more_tasks_for_their_features(silver, monkeypatch):
     publish_features(silver, CALENDAR)
     assert most_rows_in_a_task(silver.features()) <= 100
     assert_same(silver.features().read(), expected)
+
+
+def test_a_training_set_has_every_label_once_from_features_in_many_files(silver, monkeypatch):
+    monkeypatch.setattr(asof, "ROWS_PER_TASK", 100, raising=False)
+    publish_features(silver, CALENDAR)
+    publish_labels(silver, CALENDAR)
+    assert most_rows_in_a_task(silver.features()) <= 100
+    found = tuples(read_training_set(silver).select("loan_id", "age"))
+    assert found == sorted(((f"L{n}", n % 90) for n in range(ROWS)), key=repr)
