@@ -6,6 +6,7 @@ import pytest
 from loanlake.months import Calendar
 from loanlake.operators import asof
 from loanlake.plans.gold import publish_features, publish_labels
+from loanlake.plans.release import ReleaseGate
 from loanlake.plans.silver import write_silver
 from loanlake.plans.training import read_training_set
 from loanlake.sources.catalog import ATTRIBUTES, LOANS, SOURCES
@@ -49,3 +50,12 @@ def test_a_training_set_has_every_label_once_from_features_in_many_files(silver,
     assert most_rows_in_a_task(silver.features()) <= 100
     found = tuples(read_training_set(silver).select("loan_id", "age"))
     assert found == sorted(((f"L{n}", n % 90) for n in range(ROWS)), key=repr)
+
+
+def test_a_release_builds_its_features_in_bounded_tasks(silver, monkeypatch):
+    monkeypatch.setattr(asof, "ROWS_PER_TASK", 100, raising=False)
+    gate = ReleaseGate(silver)
+    gate.build(CALENDAR)
+    assert most_rows_in_a_task(silver.features()) <= 100
+    held = gate.report().select("snapshot_date", "held_feature_rows")
+    assert tuples(held) == [(month(5), 0), (month(6), ROWS + 1)]
