@@ -143,15 +143,21 @@ class PartitionedTable:
             self._replace(combine(rows), partitions)
         return partitions
 
-    def upsert_keys(self, rows: DataFrame, key: Sequence[str], combine: Transform) -> list:
-        """``upsert`` as an amendment, unless ``rows`` are a bulk change. ``combine`` reduces each ``key`` to a row."""
+    def upsert_keys(
+        self, rows: DataFrame, key: Sequence[str], combine: Transform, combine_bulk: Transform | None = None
+    ) -> list:
+        """``upsert`` as an amendment, unless ``rows`` are a bulk change. ``combine`` reduces each ``key`` to a row.
+
+        ``combine_bulk`` does the same in a way that suits whole partitions, in which most keys occur only once.
+        """
         self._finish_update()
         counts = dict(rows.groupBy(self.partition_by).count().collect())
-        partitions = sorted(counts)
+        partitions, size = sorted(counts), sum(counts.values())
+        combine_whole = combine_bulk if combine_bulk and size >= BULK_ROWS else combine
         if not self.has_any(partitions):
-            self._replace(combine(rows), partitions)
-        elif self.is_bulk(sum(counts.values()), partitions):
-            self.update(partitions, lambda stored: combine(union_all([stored, rows])))
+            self._replace(combine_whole(rows), partitions)
+        elif self.is_bulk(size, partitions):
+            self.update(partitions, lambda stored: combine_whole(union_all([stored, rows])))
         else:
             self.amend(combine(union_all([matching(self.read(partitions), rows, key), rows])), key, partitions)
         return partitions

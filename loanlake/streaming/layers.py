@@ -7,6 +7,7 @@ is a large share of its months, such as a backlog, has them rewritten.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from loanlake.corrections.merge import winning_corrections
 from loanlake.functions.labels import DEFAULT_LABEL, LabelDefinition
 from loanlake.months import Calendar
 from loanlake.operators.columns import conform, pick, union_all
-from loanlake.operators.dedup import keep_smallest, matching
+from loanlake.operators.dedup import keep_smallest, keep_smallest_of_repeats, matching
 from loanlake.plans import gold
 from loanlake.plans.datamart import Datamart
 from loanlake.plans.release import ReleaseGate
@@ -37,7 +38,8 @@ def upsert_silver(mart: Datamart, source: Source, raw: DataFrame, calendar: Cale
     cleaned = without_erased(mart, CLEANERS[source](raw.where(calendar.contains())))
     if corrected.has_any(calendar):
         cleaned = matching(cleaned, corrected.read(calendar.present_in(cleaned)), source.key, "left_anti")
-    return Calendar.of(table.upsert_keys(cleaned, source.key, lambda rows: keep_smallest(rows, source.key)))
+    combine, combine_bulk = (partial(keep, keys=source.key) for keep in (keep_smallest, keep_smallest_of_repeats))
+    return Calendar.of(table.upsert_keys(cleaned, source.key, combine, combine_bulk))
 
 
 def silver_job(mart: Datamart, source: Source, stream: DataFrame, calendar: Calendar) -> DataStreamWriter:

@@ -10,7 +10,9 @@ from loanlake.operators import dedup, sieve
 from loanlake.plans import gold
 from loanlake.plans.gold import publish_features
 from loanlake.plans.silver import to_silver, write_silver
+from loanlake.sources import partitioned
 from loanlake.sources.catalog import CLICKSTREAM, FINANCIALS, LOANS, SOURCES
+from loanlake.streaming.layers import upsert_silver
 from loanlake.workspace import materialize
 from tests.compare import assert_same
 from tests.frames import frame, source_rows, tuples
@@ -84,3 +86,22 @@ def test_silver_shuffles_whole_rows_only_for_repeated_keys(spark, mart, monkeypa
     assert write_silver(mart, CLICKSTREAM, raw, CALENDAR) == {month(6): ROWS + 50, month(7): 0}
     assert [rows.count() for rows in reduced] == [100]
     assert_same(mart.silver(CLICKSTREAM).read(), to_silver(CLICKSTREAM, raw))
+
+
+def test_a_streamed_backlog_shuffles_whole_rows_only_for_repeated_keys(spark, mart, monkeypatch):
+    monkeypatch.setattr(partitioned, "BULK_ROWS", 10)
+    first = [loan(f"L{n}", 6, balance=2.0) for n in [*range(ROWS), 0]] + [loan(None, 6, "b")]
+    second = [loan(f"L{n}", 6, balance=float(n % 4)) for n in range(ROWS - 10, 2 * ROWS)] + [loan(None, 6, "a")]
+    reduced, sizes = rows_given_to(monkeypatch, dedup, "keep_smallest"), []
+
+    def counted(table, partitions, change, update=partitioned.PartitionedTable.update):
+        change(table.read(partitions))
+        sizes.append(reduced[-1].count())
+        update(table, partitions, change)
+
+    monkeypatch.setattr(partitioned.PartitionedTable, "update", counted)
+    upsert_silver(mart, LOANS, source_rows(spark, LOANS, first), CALENDAR)
+    assert [rows.count() for rows in reduced] == [2]
+    upsert_silver(mart, LOANS, source_rows(spark, LOANS, second), CALENDAR)
+    assert sizes == [22]
+    assert_same(mart.silver(LOANS).read(), to_silver(LOANS, source_rows(spark, LOANS, first + second)))
